@@ -16,7 +16,8 @@ from starwright.scratch import materialize
 def artists_heard_together(spark: SparkSession, data_dir: str, size: int = 5, min_shared: int = 2) -> DataFrame:
     """For each artist, the others that share most sessions with them."""
     heard = artist_plays(read_raw(spark, data_dir, "activity_log")).select("session_id", "artist")
-    return top_companions(heard, size, min_shared).toDF("artist", "position", "other_artist", "shared_sessions", "jaccard")
+    companions = top_companions(heard, size, min_shared)
+    return companions.toDF("artist", "position", "other_artist", "shared_sessions", "jaccard")
 
 
 def artist_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:

@@ -32,7 +32,9 @@ def site_readings(raw: DataFrame) -> DataFrame:
 
 def port_month_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's visitors per month beside its city's mean temperature. Both sides are reduced before they meet."""
-    arrivals, label_files, raw = read_raw_tables(spark, data_dir, "arrivals", "label_files", "city_temperatures").values()
+    arrivals, label_files, raw = read_raw_tables(
+        spark, data_dir, "arrivals", "label_files", "city_temperatures"
+    ).values()
     traffic = (
         where_present(arrivals, "cicid", "arrdate")
         .groupBy(F.col("i94port").alias("port_code"), month_start(sas_date(F.col("arrdate"))).alias("month"))
@@ -111,7 +113,9 @@ def nearest_temperature_site(spark: SparkSession, data_dir: str, radius_km: floa
     )
     airports = materialize(_on_the_globe(airports), "airports")
     nearest = nearest_within(airports.select("lat", "lon"), _on_the_globe(sites), radius_km)
-    return balanced_join(airports, nearest, ["lat", "lon"], "left").select("ident", "coordinates", "site.*", "distance_km")
+    return balanced_join(airports, nearest, ["lat", "lon"], "left").select(
+        "ident", "coordinates", "site.*", "distance_km"
+    )
 
 
 def _readable(raw: DataFrame) -> DataFrame:

@@ -54,11 +54,17 @@ def rolling_active_listeners(spark: SparkSession, data_dir: str, spans: Sequence
     longest = max(spans)
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
     latest_for = _active_days(spark, data_dir).distinct().withColumn("days", F.least(until_next, F.lit(longest)))
-    spread = latest_for.groupBy("day", "days").count().withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    spread = (
+        latest_for.groupBy("day", "days")
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    )
     active = [F.sum(F.when(F.col("age") < span, F.col("count"))).alias(f"active_{span}d") for span in spans]
     days = spread.groupBy(F.date_add("day", F.col("age")).alias("day")).agg(F.min("age").alias("age"), *active)
     return days.where(F.col("age") == 0).drop("age")
 
 
 def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project(listener_plays(read_raw(spark, data_dir, "activity_log")), user_id="user_id", day=utc_date(F.col("ts")))
+    return project(
+        listener_plays(read_raw(spark, data_dir, "activity_log")), user_id="user_id", day=utc_date(F.col("ts"))
+    )

@@ -50,7 +50,8 @@ def estimate_listeners(summaries: DataFrame) -> DataFrame:
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's exact plays and estimated listeners over all months, by way of stored monthly summaries."""
-    return estimate_listeners(stored_copy(LISTENER_SUMMARIES, summarize_listeners(read_raw(spark, data_dir, "activity_log"))))
+    summaries = summarize_listeners(read_raw(spark, data_dir, "activity_log"))
+    return estimate_listeners(stored_copy(LISTENER_SUMMARIES, summaries))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str, share: float = 1 / 500) -> DataFrame:
@@ -61,23 +62,29 @@ def approx_heavy_songs(spark: SparkSession, data_dir: str, share: float = 1 / 50
     """
     tracked, reportable = math.ceil(20 / share), math.ceil(2 / share)
     played = artist_plays(read_raw(spark, data_dir, "activity_log")).where(is_filled(F.col("song")))
-    keyed = project(played, lane=F.spark_partition_id() % _MERGING_TASKS, song=F.concat_ws(":", F.length("artist"), F.concat("artist", "song")))
-    sketches = keyed.groupBy("lane").agg(
-        F.call_function("approx_top_k_accumulate", F.col("song"), F.lit(tracked)).alias("sketch"), F.count("*").alias("plays")
-    )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"), F.sum("plays").alias("plays")
+    # A sketch counts single values. The artist's length tells afterwards where the title begins.
+    song = F.concat_ws(":", F.length("artist"), F.concat("artist", "song"))
+    sketch = F.call_function("approx_top_k_accumulate", song, F.lit(tracked))
+    lanes = played.withColumn("lane", F.spark_partition_id() % _MERGING_TASKS).groupBy("lane")
+    merged = project(
+        lanes.agg(sketch.alias("sketch"), F.count("*").alias("plays")),
+        sketch=F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)),
+        plays=F.sum("plays"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reportable))
     heavy = merged.select("plays", F.inline(top)).where(F.col("count") >= 0.75 * share * F.col("plays"))
     parts = F.split("item", ":", 2)
     artist_length, names = parts[0].cast("int"), parts[1]
-    return project(heavy, artist=F.left(names, artist_length), song=F.substr(names, artist_length + 1), plays_estimate="count")
+    return project(
+        heavy, artist=F.left(names, artist_length), song=F.substr(names, artist_length + 1), plays_estimate="count"
+    )
 
 
 def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the length of stay per port of entry, within one rank in 10,000."""
-    stays = project(where_present(read_raw(spark, data_dir, "arrivals"), "i94port"), port_code="i94port", stay=stay_days())
+    stays = project(
+        where_present(read_raw(spark, data_dir, "arrivals"), "i94port"), port_code="i94port", stay=stay_days()
+    )
     estimates = F.percentile_approx("stay", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         stays.where(F.col("stay") >= 0)

@@ -20,10 +20,13 @@ _WEEK = "date_trunc('week', epoch_ms(ts))::DATE"
 _MONTH = "date_trunc('month', epoch_ms(ts))::DATE"
 _STAY = f"({integer('depdate', 'INT')}::DOUBLE - {integer('arrdate', 'INT')})"
 _READINGS = f"""(
-    SELECT *, {text_date('dt')} AS date, {number('average_temperature')} AS value FROM (SELECT DISTINCT * FROM city_temperatures)
+    SELECT *, {text_date('dt')} AS date, {number('average_temperature')} AS value
+    FROM (SELECT DISTINCT * FROM city_temperatures)
     WHERE date IS NOT NULL AND value IS NOT NULL
 )"""
-SITE_READINGS = f"(SELECT DISTINCT {_SITE}, date, value FROM {_READINGS} WHERE city || country || latitude || longitude IS NOT NULL)"
+SITE_READINGS = f"""(
+    SELECT DISTINCT {_SITE}, date, value FROM {_READINGS} WHERE city || country || latitude || longitude IS NOT NULL
+)"""
 
 
 def _denoised(value: str) -> str:
@@ -32,24 +35,29 @@ def _denoised(value: str) -> str:
 
 def _match_outcome(rule: str, length_test: str) -> str:
     return f"""
-        SELECT '{rule}' AS rule, count(*) AS plays, {count_where('n = 0')} AS unmatched, {count_where('n = 1')} AS matched_once,
+        SELECT '{rule}' AS rule, count(*) AS plays, {count_where('n = 0')} AS unmatched,
+            {count_where('n = 1')} AS matched_once,
             {count_where('n > 1')} AS matched_many, coalesce(sum(n), 0)::BIGINT AS joined_rows
-        FROM (SELECT (SELECT count(*) FROM song_catalog WHERE title = song AND artist_name = artist AND {length_test}) AS n FROM {PLAYS})"""
+        FROM (SELECT (SELECT count(*) FROM song_catalog
+            WHERE title = song AND artist_name = artist AND {length_test}) AS n FROM {PLAYS})"""
 
 
 def _rank_step(step: int) -> str:
     return f"""scores_{step + 1} AS MATERIALIZED (
         SELECT artist, 0.15 / n + 0.85 * (coalesce(inflow, 0) + (
-            SELECT coalesce(sum(score), 0) FROM scores_{step} WHERE artist NOT IN (SELECT source FROM edges)) / n) AS score
+            SELECT coalesce(sum(score), 0) FROM scores_{step}
+            WHERE artist NOT IN (SELECT source FROM edges)) / n) AS score
         FROM artists LEFT JOIN (
-            SELECT target AS artist, sum(score * share) AS inflow FROM edges JOIN scores_{step} s ON source = s.artist GROUP BY target
+            SELECT target AS artist, sum(score * share) AS inflow FROM edges JOIN scores_{step} s ON source = s.artist
+            GROUP BY target
         ) USING (artist))"""
 
 
 PAID_PLAYS_BY_DECADE = f"""
     SELECT released // 10 * 10 AS decade, count(*) AS plays, count(DISTINCT session_id) AS sessions
     FROM (
-        SELECT session_id, (SELECT min(year) FROM song_catalog WHERE title = song AND artist_name = artist AND year > 0) AS released
+        SELECT session_id, (SELECT min(year) FROM song_catalog
+            WHERE title = song AND artist_name = artist AND year > 0) AS released
         FROM {PLAYS} WHERE level = 'paid'
     ) WHERE released IS NOT NULL GROUP BY ALL"""
 
@@ -57,9 +65,11 @@ MONTHLY_CHART = f"""
     SELECT month, row_number() OVER (PARTITION BY month ORDER BY plays DESC, title, artist_name)::INT AS position,
         song_id, title, artist_name, plays, listeners
     FROM (
-        SELECT {_MONTH} AS month, song_id, title, artist_name, count(*) AS plays, count(DISTINCT {valid_id('user_id')}) AS listeners
+        SELECT {_MONTH} AS month, song_id, title, artist_name, count(*) AS plays,
+            count(DISTINCT {valid_id('user_id')}) AS listeners
         FROM (SELECT DISTINCT session_id, item_in_session, ts, user_id, artist, song FROM {PLAYS})
-        JOIN (SELECT title, artist_name, min(song_id) AS song_id FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL)
+        JOIN (SELECT title, artist_name, min(song_id) AS song_id FROM song_catalog WHERE song_id IS NOT NULL
+            GROUP BY ALL)
             ON title = song AND artist_name = artist
         GROUP BY ALL
     ) QUALIFY position <= 10"""
@@ -84,16 +94,20 @@ SESSION_SUMMARIES = f"""
     SELECT session_id, min({valid_id('user_id')}) AS user_id, epoch_ms(min(ts)) AS started, epoch_ms(max(ts)) AS ended,
         count(*) AS events, {count_where("page = 'NextSong'")} AS plays,
         coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS play_seconds,
-        first(page ORDER BY item_in_session, ts, page) AS entry_page, last(page ORDER BY item_in_session, ts, page) AS exit_page
-    FROM (SELECT DISTINCT session_id, item_in_session, ts, page, user_id, length FROM activity_log) GROUP BY session_id"""
+        first(page ORDER BY item_in_session, ts, page) AS entry_page,
+            last(page ORDER BY item_in_session, ts, page) AS exit_page
+    FROM (SELECT DISTINCT session_id, item_in_session, ts, page, user_id, length FROM activity_log)
+    GROUP BY session_id"""
 
 UPGRADE_FUNNEL = f"""
     WITH events AS {LISTENER_EVENTS}, played AS (
         SELECT user_id, min(ts) AS t1 FROM events WHERE page = 'NextSong' AND level = 'free' GROUP BY ALL
     ), viewed AS (
-        SELECT *, (SELECT min(ts) FROM events WHERE user_id = f.user_id AND page = 'Upgrade' AND ts >= t1) AS t2 FROM played f
+        SELECT *, (SELECT min(ts) FROM events WHERE user_id = f.user_id AND page = 'Upgrade' AND ts >= t1) AS t2
+        FROM played f
     ), upgraded AS (
-        SELECT *, (SELECT min(ts) FROM events WHERE user_id = f.user_id AND page = 'Submit Upgrade' AND ts >= t2) AS t3 FROM viewed f
+        SELECT *, (SELECT min(ts) FROM events WHERE user_id = f.user_id AND page = 'Submit Upgrade' AND ts >= t2) AS t3
+        FROM viewed f
     )
     SELECT user_id, epoch_ms(t1) AS first_free_play, epoch_ms(t2) AS viewed_at, epoch_ms(t3) AS upgraded_at,
         CASE WHEN t3 IS NOT NULL THEN 3 WHEN t2 IS NOT NULL THEN 2 ELSE 1 END AS stage
@@ -105,7 +119,8 @@ WEEKLY_RETENTION = f"""
     )
     SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since, count(DISTINCT user_id) AS active, cohort_size,
         count(DISTINCT user_id) / cohort_size AS retention
-    FROM weeks JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM weeks GROUP BY ALL) USING (cohort_week)
+    FROM weeks JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM weeks GROUP BY ALL)
+        USING (cohort_week)
     GROUP BY cohort_week, weeks_since, cohort_size"""
 
 ROLLING_LISTENERS = f"""
@@ -121,7 +136,8 @@ MATCH_RULE_OUTCOMES = f"""
 
 NEAREST_TITLES = f"""
     WITH missed AS (
-        SELECT artist, song, count(*) AS plays FROM {PLAYS} ANTI JOIN song_catalog ON artist = artist_name AND song = title
+        SELECT artist, song, count(*) AS plays FROM {PLAYS} ANTI JOIN song_catalog
+            ON artist = artist_name AND song = title
         WHERE artist <> '' AND song <> '' GROUP BY ALL
     ), compared AS (
         SELECT artist, song, song_id, title, regexp_extract_all(lower(trim(song, ' ')), '(?s).') AS a,
@@ -141,7 +157,8 @@ NEAREST_TITLES = f"""
 
 ARTIST_GROUPS = """
     WITH RECURSIVE credits AS (
-        SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name FROM song_catalog WHERE trim(artist_id, ' ') <> ''
+        SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name FROM song_catalog
+        WHERE trim(artist_id, ' ') <> ''
     ), links AS (
         SELECT DISTINCT a.artist_id AS one, b.artist_id AS other FROM credits a JOIN credits b USING (name)
     ), reach(artist_id, reached) AS (
@@ -156,7 +173,8 @@ SESSION_COMPANIONS = f"""
         FROM (SELECT DISTINCT session_id, artist FROM {PLAYS} WHERE artist <> '')
     )
     SELECT a.artist, row_number() OVER (PARTITION BY a.artist ORDER BY count(*) DESC, b.artist)::INT AS position,
-        b.artist AS other_artist, count(*) AS shared_sessions, count(*) / (a.sessions + b.sessions - count(*)) AS jaccard
+        b.artist AS other_artist, count(*) AS shared_sessions,
+            count(*) / (a.sessions + b.sessions - count(*)) AS jaccard
     FROM heard a JOIN heard b ON a.session_id = b.session_id AND a.artist <> b.artist
     GROUP BY a.artist, b.artist, a.sessions, b.sessions HAVING count(*) >= 2 QUALIFY position <= 5"""
 
@@ -188,14 +206,16 @@ ARRIVALS_BY_ORIGIN = f"""
     FROM (
         SELECT date_trunc('month', {sas_date('arrdate')})::DATE AS month, {integer('i94res', 'INT')} AS country_code,
             {VISA_CATEGORY} AS visa_category, {integer('i94mode', 'INT')} AS mode_code
-        FROM (SELECT DISTINCT cicid, arrdate, i94res, i94mode, visatype FROM arrivals WHERE cicid IS NOT NULL AND arrdate IS NOT NULL)
+        FROM (SELECT DISTINCT cicid, arrdate, i94res, i94mode, visatype FROM arrivals
+            WHERE cicid IS NOT NULL AND arrdate IS NOT NULL)
     )
     LEFT JOIN {LABELS} c ON c.format = 'i94cntyl' AND c.code = country_code::VARCHAR
     LEFT JOIN {LABELS} m ON m.format = 'i94model' AND m.code = mode_code::VARCHAR
     GROUP BY ALL"""
 
 AIRLINE_VISITORS = """
-    SELECT airline, gender, CASE WHEN i94yr - biryear BETWEEN 0 AND 119 THEN floor((i94yr - biryear) / 10)::INT * 10 END AS age_band,
+    SELECT airline, gender, CASE WHEN i94yr - biryear BETWEEN 0 AND 119
+        THEN floor((i94yr - biryear) / 10)::INT * 10 END AS age_band,
         count(DISTINCT cicid) AS visitors, count(DISTINCT i94port) AS ports
     FROM (SELECT DISTINCT cicid, i94yr, i94port FROM arrivals)
     JOIN (SELECT DISTINCT cicid, airline FROM arrivals WHERE airline IS NOT NULL) USING (cicid)
@@ -206,7 +226,8 @@ STAYS_BY_VISA = f"""
     WITH latest AS (
         SELECT visatype, {_STAY} AS stay, {sas_date('depdate')} > {text_date('dtaddto', '%m%d%Y')} AS left_late
         FROM arrivals WHERE cicid IS NOT NULL AND arrdate IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY cicid ORDER BY file_path DESC, depdate DESC, arrdate DESC, visatype DESC, dtaddto DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY cicid
+            ORDER BY file_path DESC, depdate DESC, arrdate DESC, visatype DESC, dtaddto DESC) = 1
     )
     SELECT visatype AS visa_type, count(*) AS visits, {count_where('stay IS NULL')} AS open_visits,
         {count_where('stay < 0')} AS bad_visits, avg(stay) FILTER (WHERE stay >= 0) AS mean_stay,
@@ -215,7 +236,8 @@ STAYS_BY_VISA = f"""
 
 VISITORS_PRESENT = f"""
     WITH visits AS (
-        SELECT i94addr AS state_code, min({integer('arrdate', 'INT')}) AS begins, max({integer('depdate', 'INT')}) AS ends
+        SELECT i94addr AS state_code, min({integer('arrdate', 'INT')}) AS begins,
+            max({integer('depdate', 'INT')}) AS ends
         FROM arrivals WHERE cicid IS NOT NULL AND {integer('arrdate', 'INT')} IS NOT NULL AND i94addr IS NOT NULL
         GROUP BY cicid, i94addr
     )
@@ -225,13 +247,27 @@ VISITORS_PRESENT = f"""
         ON begins <= d AND d <= coalesce(ends, 1e9)
     GROUP BY state_code, d"""
 
+_CITIES = f"""(
+    SELECT upper(city) AS city, state_code, coalesce(max({integer(number('male_population'))}), 0)
+        + coalesce(max({integer(number('female_population'))}), 0) AS people,
+        coalesce(max({integer(number('foreign_born'))}), 0) AS born_abroad
+    FROM city_demographics WHERE city IS NOT NULL AND state_code IS NOT NULL GROUP BY 1, 2
+)"""
+
+PORT_CITY_PROFILES = f"""
+    WITH ports AS (
+        SELECT code AS port_code, trim(split_part(label, ',', 1), ' ') AS city,
+            CASE WHEN regexp_full_match(next_word, '[A-Z][A-Z]') THEN next_word END AS state_code
+        FROM (SELECT *, split_part(ltrim(split_part(label, ',', 2), ' '), ' ', 1) AS next_word FROM {LABELS})
+        WHERE format = '$i94prtl'
+    )
+    SELECT p.*, (SELECT count(DISTINCT cicid) FROM arrivals WHERE i94port = port_code) AS visitors, (
+        SELECT count(DISTINCT ident) FROM airports WHERE upper(municipality) = p.city AND iso_region[4:8] = p.state_code
+    ) AS airports, people AS residents
+    FROM ports p LEFT JOIN {_CITIES} USING (city, state_code)"""
+
 VISITORS_PER_RESIDENT = f"""
-    WITH cities AS (
-        SELECT state_code, coalesce(max({integer(number('male_population'))}), 0)
-            + coalesce(max({integer(number('female_population'))}), 0) AS people,
-            coalesce(max({integer(number('foreign_born'))}), 0) AS born_abroad
-        FROM city_demographics WHERE city IS NOT NULL AND state_code IS NOT NULL GROUP BY upper(city), state_code
-    ), states AS (
+    WITH cities AS {_CITIES}, states AS (
         SELECT state_code, count(*) AS cities, sum(people)::BIGINT AS residents, sum(born_abroad) AS born_abroad,
             (SELECT count(DISTINCT cicid) FROM arrivals WHERE i94addr = state_code) AS visitors
         FROM cities GROUP BY state_code
@@ -242,7 +278,8 @@ VISITORS_PER_RESIDENT = f"""
 
 PORT_MONTH_CLIMATE = f"""
     WITH traffic AS (
-        SELECT port_code, date_trunc('month', {sas_date('arrdate')})::DATE AS month, city, count(DISTINCT cicid) AS visitors
+        SELECT port_code, date_trunc('month', {sas_date('arrdate')})::DATE AS month, city,
+            count(DISTINCT cicid) AS visitors
         FROM arrivals JOIN {PORTS} ON i94port = port_code WHERE cicid IS NOT NULL AND arrdate IS NOT NULL GROUP BY ALL
     )
     SELECT t.*, count(value) AS readings, {_denoised('avg(value)')} AS avg_temp
@@ -272,19 +309,23 @@ NEAREST_SITES = rf"""
     WITH places AS (
         SELECT DISTINCT ident, coordinates, {number("split_part(coordinates, ',', 1)")} AS lon,
             {number("split_part(coordinates, ',', 2)")} AS lat
-        FROM airports WHERE ident IS NOT NULL AND len(string_split(coordinates, ',')) = 2 AND abs(lon) <= 180 AND abs(lat) <= 90
+        FROM airports WHERE ident IS NOT NULL AND len(string_split(coordinates, ',')) = 2 AND abs(lon) <= 180
+            AND abs(lat) <= 90
     ), sites AS (
         SELECT DISTINCT city, latitude, longitude,
             {number('latitude[:-2]')} * if(latitude[-1] = 'S', -1, 1) AS y,
             {number('longitude[:-2]')} * if(longitude[-1] = 'W', -1, 1) AS x
         FROM city_temperatures
-        WHERE city IS NOT NULL AND regexp_full_match(latitude, '[0-9.]+[NS]') AND regexp_full_match(longitude, '[0-9.]+[EW]')
+        WHERE city IS NOT NULL AND regexp_full_match(latitude, '[0-9.]+[NS]')
+            AND regexp_full_match(longitude, '[0-9.]+[EW]')
             AND abs(x) <= 180 AND abs(y) <= 90
     ), near AS (
         SELECT ident, coordinates, city, latitude, longitude, 2 * 6371 * asin(sqrt(least(1,
-            sin(radians(y - lat) / 2) ^ 2 + cos(radians(lat)) * cos(radians(y)) * sin(radians(x - lon) / 2) ^ 2))) AS distance_km
+            sin(radians(y - lat) / 2) ^ 2 + cos(radians(lat)) * cos(radians(y)) * sin(radians(x - lon) / 2) ^ 2
+        ))) AS distance_km
         FROM places JOIN sites ON y BETWEEN lat - 0.25 AND lat + 0.25 WHERE distance_km <= 25
     )
     SELECT ident, coordinates, city AS site_city, latitude AS site_latitude, longitude AS site_longitude, distance_km
     FROM places LEFT JOIN near USING (ident, coordinates)
-    QUALIFY row_number() OVER (PARTITION BY ident, coordinates ORDER BY round(distance_km, 9), city, latitude, longitude) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY ident, coordinates
+        ORDER BY round(distance_km, 9), city, latitude, longitude) = 1"""

@@ -47,7 +47,9 @@ def top_songs_by_month(spark: SparkSession, data_dir: str, size: int = 10) -> Da
         artist_name="artist",
         listener=parse_id(F.col("user_id")),
     )
-    counts = heard.groupBy("month", *song).agg(F.count("*").alias("plays"), F.count_distinct("listener").alias("listeners"))
+    counts = heard.groupBy("month", *song).agg(
+        F.count("*").alias("plays"), F.count_distinct("listener").alias("listeners")
+    )
     song_ids = where_present(catalog, "song_id").groupBy(*song).agg(F.min("song_id").alias("song_id"))
     chart = top_per_group(counts.join(song_ids, song), ["month"], [F.desc("plays"), *song], size)
     return chart.select("month", "position", "song_id", *song, "plays", "listeners")
@@ -55,7 +57,9 @@ def top_songs_by_month(spark: SparkSession, data_dir: str, size: int = 10) -> Da
 
 def artist_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's plays per week, beside the week before, the running total and the share of all listening."""
-    heard = artist_plays(read_raw(spark, data_dir, "activity_log")).select("session_id", "item_in_session", "ts", "artist")
+    heard = artist_plays(read_raw(spark, data_dir, "activity_log")).select(
+        "session_id", "item_in_session", "ts", "artist"
+    )
     week = week_start(utc_date(F.col("ts"))).alias("week_start")
     counts = heard.distinct().groupBy("artist", week).agg(F.count("*").alias("plays"))
     week_totals = counts.groupBy("week_start").agg(F.sum("plays").alias("week_plays"))

@@ -28,7 +28,9 @@ def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(*BY_TITLE_AND_LENGTH, F.lit(is_play).alias("is_play"))
         for rows, is_play in ((plays(events), True), (as_played(catalog), False))
     )
-    counts = sides.groupBy(*BY_TITLE_AND_LENGTH).agg(F.count_if("is_play").alias("plays"), F.count_if(~F.col("is_play")).alias("songs"))
+    counts = sides.groupBy(*BY_TITLE_AND_LENGTH).agg(
+        F.count_if("is_play").alias("plays"), F.count_if(~F.col("is_play")).alias("songs")
+    )
 
     def outcome(rule: str, keyed: DataFrame, key: tuple[str, ...]) -> DataFrame:
         per_key = keyed.groupBy(*key).agg(F.sum("plays").alias("plays"), F.sum("songs").alias("songs"))
@@ -58,9 +60,16 @@ def unmatched_play_suggestions(spark: SparkSession, data_dir: str, max_distance:
     Case and surrounding spaces are ignored in the search, so a title that misses only by those has distance 0.
     """
     events, catalog = read_raw_tables(spark, data_dir, "activity_log", "song_catalog").values()
-    played = artist_plays(events).where(is_filled(F.col("song"))).groupBy("artist", "song").agg(F.count("*").alias("plays"))
+    played = (
+        artist_plays(events)
+        .where(is_filled(F.col("song")))
+        .groupBy("artist", "song")
+        .agg(F.count("*").alias("plays"))
+    )
     missed = played.join(as_played(catalog), ["artist", "song"], "left_anti")
-    missed = materialize(missed.withColumns({"scope": folded(F.col("artist")), "query": folded(F.col("song"))}), "missed")
+    missed = materialize(
+        missed.withColumns({"scope": folded(F.col("artist")), "query": folded(F.col("song"))}), "missed"
+    )
 
     titles = project(
         where_present(catalog, "song_id", "title"),
@@ -86,5 +95,7 @@ def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     members = catalog.select("artist_id").distinct().join(roots, "artist_id", "left")
-    grouped = balanced_join(members.withColumn("group_id", F.coalesce("root", "artist_id")), sizes, ["group_id"], "left")
+    grouped = balanced_join(
+        members.withColumn("group_id", F.coalesce("root", "artist_id")), sizes, ["group_id"], "left"
+    )
     return grouped.select("artist_id", "group_id", "group_size").fillna({"group_size": 1})

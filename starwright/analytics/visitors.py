@@ -14,7 +14,7 @@ from starwright.operators.dedup import last_per_key
 from starwright.operators.joins import balanced_join
 from starwright.operators.ordered import median_bounds
 from starwright.operators.reshape import project, where_present
-from starwright.plans.travel import labels
+from starwright.plans.travel import airports, labels
 from starwright.plans.travel.arrivals import as_int
 from starwright.plans.travel.codes import VISA_CATEGORIES
 
@@ -30,7 +30,9 @@ def arrivals_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals by month, country of residence, visa category and mode of travel. Labels are joined to the counts."""
     arrivals, label_files = read_raw_tables(spark, data_dir, "arrivals", "label_files").values()
     coded = project(
-        where_present(arrivals, "cicid", "arrdate").select("cicid", "arrdate", "i94res", "i94mode", "visatype").distinct(),
+        where_present(arrivals, "cicid", "arrdate")
+        .select("cicid", "arrdate", "i94res", "i94mode", "visatype")
+        .distinct(),
         month=month_start(sas_date(F.col("arrdate"))),
         country_code=as_int("i94res"),
         visa_category=VISA_CATEGORIES.encoded(unlisted=0),
@@ -105,7 +107,11 @@ def daily_visitors_present(spark: SparkSession, data_dir: str, year: int = 2016)
     """
     eve, last_day = sas_day_number(dt.date(year - 1, 12, 31)), sas_day_number(dt.date(year, 12, 31))
     records = project(
-        read_raw(spark, data_dir, "arrivals"), cicid="cicid", state_code="i94addr", begins=as_int("arrdate"), ends=as_int("depdate")
+        read_raw(spark, data_dir, "arrivals"),
+        cicid="cicid",
+        state_code="i94addr",
+        begins=as_int("arrdate"),
+        ends=as_int("depdate"),
     )
     visits = (
         where_present(records, "cicid", "state_code", "begins")
@@ -127,7 +133,9 @@ def daily_visitors_present(spark: SparkSession, data_dir: str, year: int = 2016)
             "until": F.lead("day", default=last_day + 1).over(days) - 1,
         }
     ).withColumn("each_day", F.explode(F.sequence("day", "until")))
-    on_the_day = {name: F.when(F.col("each_day") == F.col("day"), F.col(name)).otherwise(0) for name in ("arrived", "departed")}
+    on_the_day = {
+        name: F.when(F.col("each_day") == F.col("day"), F.col(name)).otherwise(0) for name in ("arrived", "departed")
+    }
     return project(
         stretches.where(F.col("each_day") > eve),
         state_code="state_code",
@@ -140,20 +148,42 @@ def daily_visitors_present(spark: SparkSession, data_dir: str, year: int = 2016)
 def arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's visitors beside the population and foreign-born share of its listed cities."""
     arrivals, demographics = read_raw_tables(spark, data_dir, "arrivals", "city_demographics").values()
-    figures = ("male_population", "female_population", "foreign_born")
-    cities = (
-        where_present(demographics, "city", "state_code")
-        .groupBy(F.upper("city"), "state_code")
-        .agg(*[F.coalesce(F.max(parse_integer(F.col(name))), F.lit(0)).alias(name) for name in figures])
-    )
-    states = cities.groupBy("state_code").agg(
-        F.count("*").alias("cities"),
-        F.sum(F.col("male_population") + F.col("female_population")).alias("residents"),
-        F.sum("foreign_born").alias("foreign_born"),
-    )
+    sums = [F.sum(name).alias(name) for name in ("residents", "foreign_born")]
+    states = _cities(demographics).groupBy("state_code").agg(F.count("*").alias("cities"), *sums)
     visitors = arrivals.groupBy(F.col("i94addr").alias("state_code")).agg(F.count_distinct("cicid").alias("visitors"))
     ratios = {
         "visitors_per_1000": F.try_divide(1000 * F.col("visitors"), F.col("residents")),
         "foreign_born_share": F.try_divide(F.col("foreign_born"), F.col("residents")),
     }
     return states.join(visitors, "state_code", "left").fillna({"visitors": 0}).withColumns(ratios).drop("foreign_born")
+
+
+def port_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port of entry with its visitors, and the airports and residents of its city.
+
+    Cities are matched by name and state, which keeps namesakes apart; a port without a state matches none.
+    """
+    arrivals, label_files, listed, demographics = read_raw_tables(
+        spark, data_dir, "arrivals", "label_files", "airports", "city_demographics"
+    ).values()
+    place = ["city", "state_code"]
+    ports = labels.port_places(labels.dictionary(label_files)).toDF("port_code", *place)
+    visitors = arrivals.groupBy(F.col("i94port").alias("port_code")).agg(F.count_distinct("cicid").alias("visitors"))
+    airfields = airports.decoded(listed).groupBy(*place).agg(F.count_distinct("ident").alias("airports"))
+    return (
+        ports.join(visitors, "port_code", "left")
+        .join(airfields, place, "left")
+        .join(_cities(demographics), place, "left")
+        .select("port_code", *place, "visitors", "airports", "residents")
+        .fillna({"visitors": 0, "airports": 0})
+    )
+
+
+def _cities(demographics: DataFrame) -> DataFrame:
+    """Each city once, with the greatest of the figures that its rows give, or 0 where they give none."""
+    male, female, foreign_born = (
+        F.coalesce(F.max(parse_integer(F.col(name))), F.lit(0))
+        for name in ("male_population", "female_population", "foreign_born")
+    )
+    cities = where_present(demographics, "city", "state_code").groupBy(F.upper("city").alias("city"), "state_code")
+    return cities.agg((male + female).alias("residents"), foreign_born.alias("foreign_born"))

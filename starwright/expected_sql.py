@@ -48,7 +48,9 @@ def is_json_object(line: str) -> str:
 
 
 PLAYS = "(SELECT * FROM activity_log WHERE page = 'NextSong')"
-LISTENER_EVENTS = f"(SELECT * REPLACE ({valid_id('user_id')} AS user_id) FROM activity_log WHERE {valid_id('user_id')} IS NOT NULL)"
+LISTENER_EVENTS = f"""(
+    SELECT * REPLACE ({valid_id('user_id')} AS user_id) FROM activity_log WHERE {valid_id('user_id')} IS NOT NULL
+)"""
 LISTENER_PLAYS = f"(SELECT * FROM {LISTENER_EVENTS} WHERE page = 'NextSong')"
 
 LABELS = r"""(
@@ -71,7 +73,9 @@ LABELS = r"""(
     SELECT format, code, label FROM entries WHERE token = '=' AND keyword = 'value'
     QUALIFY row_number() OVER (PARTITION BY format, code ORDER BY file_path DESC, place DESC) = 1
 )"""
-PORTS = f"(SELECT code AS port_code, trim(split_part(label, ',', 1), ' ') AS city FROM {LABELS} WHERE format = '$i94prtl')"
+PORTS = f"""(
+    SELECT code AS port_code, trim(split_part(label, ',', 1), ' ') AS city FROM {LABELS} WHERE format = '$i94prtl'
+)"""
 
 VISA_CATEGORY = """CASE
     WHEN visatype IN ('B1', 'E1', 'E2', 'I', 'I1', 'GMB', 'WB') THEN 1

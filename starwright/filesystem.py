@@ -19,6 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded form of a path, as a scan's ``_metadata.file_path`` spells it."""
+    return _locate(spark, qualified(spark, path))[1].toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)

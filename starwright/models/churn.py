@@ -45,12 +45,17 @@ def listener_features(events: DataFrame, month: dt.date) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.01, tol=1e-4)]
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(regParam=0.01, tol=1e-4),
+    ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.col("churned").cast("double")))
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    return model.transform(features).select(*features.columns, vector_to_array("probability")[1].alias("churn_probability"))
+    return model.transform(features).select(
+        *features.columns, vector_to_array("probability")[1].alias("churn_probability")
+    )
 
 
 def listener_churn_model(
@@ -75,6 +80,10 @@ def listener_churn_model(
     held_out = scored.where(F.col("split") == "test").withColumn("label", F.col("churned").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(held_out)
     has_both_outcomes = F.min("label") < F.max("label")
-    figures = [F.count("*").alias("test_listeners"), F.count_if("churned").alias("churned"), F.when(has_both_outcomes, area).alias("roc_area")]
+    figures = [
+        F.count("*").alias("test_listeners"),
+        F.count_if("churned").alias("churned"),
+        F.when(has_both_outcomes, area).alias("roc_area"),
+    ]
     save_report(held_out.agg(*figures), output)
     return scored.select("user_id", "split", "churned", "churn_probability")

@@ -33,8 +33,10 @@ def fit(profiles: DataFrame, clusters: int) -> KMeansModel:
     return model
 
 
-def city_climate_clusters(spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = 6) -> DataFrame:
-    """Every site with its coldest and warmest month and its cluster. The clusters' profiles go to ``output/profiles``."""
+def city_climate_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = 6
+) -> DataFrame:
+    """Every site with its coldest and warmest month and its cluster, whose profile goes to ``output/profiles``."""
     output = output or scratch_folder(spark, "climates")
     profiles = materialize(site_profiles(read_raw(spark, data_dir, "city_temperatures")), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))

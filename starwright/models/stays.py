@@ -40,11 +40,15 @@ def visit_features(arrivals: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> PipelineModel:
     """A ridge regression on the logarithm of the stay, which aims near the median of these long-tailed values.
 
-    Features are hashed categories, so a missing or unseen value needs no special treatment.
+    Features are hashed categories, so a missing or unseen value needs no special treatment. Visits with equal
+    features become one weighted row, so the solver's passes don't grow with the number of visits.
     """
-    hasher = FeatureHasher(inputCols=list(FEATURES), categoricalCols=list(FEATURES), numFeatures=_HASHED_FEATURES, outputCol="features")
-    regression = LinearRegression(regParam=1e-3, standardization=False, solver="l-bfgs", tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", F.log1p("stay_days")))
+    cells = training.groupBy(*FEATURES).agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("visits"))
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), categoricalCols=list(FEATURES), numFeatures=_HASHED_FEATURES, outputCol="features"
+    )
+    regression = LinearRegression(weightCol="visits", regParam=1e-3, standardization=False, solver="l-bfgs", tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(materialize(cells, "cells"))
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:

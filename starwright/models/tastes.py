@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.datasets import read_raw
+from starwright.functions.numbers import total
 from starwright.functions.times import epoch_millis
 from starwright.models.artifacts import save_report
 from starwright.operators.dedup import top_per_group
@@ -29,8 +30,8 @@ _PLACES_PER_BLOCK = 1024
 
 def fit(heard: DataFrame, tastes: int = 16, iterations: int = 4) -> DataFrame:
     """``(artist, listeners, chances)`` from distinct ``(user_id, artist)`` rows, with one chance per taste."""
-    nearly_even = [F.pmod(F.xxhash64("user_id", F.lit(taste)), F.lit(1000)) / 1000 for taste in range(tastes)]
-    model = _learn_tastes(_with_membership(heard.withColumn("fit", F.array(nearly_even))), tastes)
+    nearly_even = _per_taste(f"(500 + pmod(xxhash64(user_id, {{}}), 1000)) / {1000 * tastes}", tastes)
+    model = _learn_tastes(heard.withColumn("membership", nearly_even), tastes)
     for _ in range(iterations - 1):
         listeners = _with_membership(_listener_fit(heard, model, tastes))
         model = _learn_tastes(balanced_join(heard, listeners, ["user_id"]), tastes)
@@ -45,7 +46,9 @@ def recommend(heard: DataFrame, model: DataFrame, size: int = 10) -> DataFrame:
     artist_count, tastes = model.agg(F.count("*"), F.coalesce(F.max(F.size("chances")), F.lit(1))).first()
     scores = F.posexplode(F.array_append("chances", F.col("listeners").cast("double"))).alias("chart", "score")
     entries = model.select("artist", scores).withColumn("descending", -F.col("score"))
-    charts = number_rows(entries, "place", first=0, order=["chart", "descending", "artist"]).select("place", "artist", "score")
+    charts = number_rows(entries, "place", first=0, order=["chart", "descending", "artist"]).select(
+        "place", "artist", "score"
+    )
 
     own_taste = F.array_position("fit", F.array_max("fit")) - 1
     readers = _listener_fit(heard, model, tastes).withColumn("chart", F.explode(F.array(own_taste, F.lit(tastes))))
@@ -79,10 +82,13 @@ def artist_recommendations(
 
 def _listener_fit(heard: DataFrame, model: DataFrame, tastes: int) -> DataFrame:
     """Per listener, their number of ``artists`` and the log-likelihood of those under each taste."""
-    log_likelihoods = [F.sum(F.log(F.col("chances")[taste])) for taste in range(tastes)]
-    return balanced_join(heard, model, ["artist"]).groupBy("user_id").agg(
-        F.count("*").alias("artists"), F.array(log_likelihoods).alias("fit")
-    )
+    listeners = balanced_join(heard, model, ["artist"]).groupBy("user_id")
+    return listeners.agg(F.count("*").alias("artists"), _per_taste("sum(ln(chances[{}]))", tastes).alias("fit"))
+
+
+def _per_taste(expression: str, tastes: int) -> Column:
+    """An array of a SQL expression's value for each taste, whose number takes the place of ``{}``."""
+    return F.expr(f"array({', '.join(map(expression.format, range(tastes)))})")
 
 
 def _with_membership(listeners: DataFrame) -> DataFrame:
@@ -94,17 +100,23 @@ def _with_membership(listeners: DataFrame) -> DataFrame:
 
 def _learn_tastes(heard_by_members: DataFrame, tastes: int) -> DataFrame:
     """Each taste's chances from its members' artists, drawn toward overall popularity where evidence is thin."""
-    shares = [F.sum(F.col("membership")[taste]) for taste in range(tastes)]
-    weights = materialize(heard_by_members.groupBy("artist").agg(F.count("*").alias("listeners"), F.array(shares).alias("weights")))
-    sums = [F.count("*"), F.sum("listeners"), *[F.sum(F.col("weights")[taste]) for taste in range(tastes)]]
-    prior_weight, pair_count, *taste_weights = (value or 1 for value in weights.agg(*sums).first())
-    prior = F.col("listeners") * (prior_weight / pair_count)
-    chances = [(F.col("weights")[taste] + prior) / (weight + prior_weight) for taste, weight in enumerate(taste_weights)]
-    return weights.select("artist", "listeners", F.array(chances).alias("chances"))
+    shares = _per_taste("sum(membership[{}])", tastes).alias("weights")
+    weights = materialize(heard_by_members.groupBy("artist").agg(F.count("*").alias("listeners"), shares), "tastes")
+    artist_count, pair_count, taste_weights = weights.agg(
+        F.count("*"), total("listeners"), _per_taste("coalesce(sum(weights[{}]), 0)", tastes)
+    ).first()
+    prior = F.col("listeners") * (artist_count / max(pair_count, 1))
+    chances = F.zip_with("weights", F.lit(taste_weights), lambda own, whole: (own + prior) / (whole + artist_count))
+    return weights.select("artist", "listeners", chances.alias("chances"))
 
 
 def _with_places(readers: DataFrame, first: Column, last: Column) -> DataFrame:
     """One row per ``place`` from ``first`` to ``last``, made block by block so that no row holds a long array."""
-    blocks = readers.select("user_id", "chart", last.alias("last"), F.explode(F.sequence(first, last, F.lit(_PLACES_PER_BLOCK))).alias("block"))
+    blocks = readers.select(
+        "user_id",
+        "chart",
+        last.alias("last"),
+        F.explode(F.sequence(first, last, F.lit(_PLACES_PER_BLOCK))).alias("block"),
+    )
     in_block = F.sequence("block", F.least("last", F.col("block") + _PLACES_PER_BLOCK - 1))
     return blocks.select("user_id", "chart", F.explode(in_block).alias("place"))

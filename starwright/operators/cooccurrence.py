@@ -10,6 +10,7 @@ from starwright.operators.joins import balanced_join
 from starwright.operators.numbering import number_rows
 from starwright.operators.reshape import project
 from starwright.scratch import materialize
+from starwright.session import task_count
 from starwright.sources.literals import literal_table
 
 _MASK_BITS = 63
@@ -35,7 +36,9 @@ def top_companions(memberships: DataFrame, size: int, min_shared: int = 1, large
         [(row["group"], 1 << index) for index, row in enumerate(reversed(masked))],
     )
     marked = memberships.join(F.broadcast(bits), "group", "left")
-    items = marked.groupBy("item").agg(F.count("*").alias("groups"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+    items = marked.groupBy("item").agg(
+        F.count("*").alias("groups"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
+    )
     items = number_rows(items.where(F.col("groups") >= min_shared), "id", order=["item"])
 
     members = balanced_join(marked.where(F.col("bit").isNull()), items, ["item"]).select("group", "id", "mask")
@@ -72,8 +75,14 @@ def _pairs_by_mask(items: DataFrame, bit_count: int, size: int, min_shared: int,
     met = _meetings(leaders.where(F.col("position") == 1).drop("position"), leaders, tile)
     once = met.where(F.col("overlap").bitwiseAND(-F.col("overlap")) == F.col("group"))
     scored = once.select("mask", "other_id", F.bit_count("overlap").cast("bigint").alias("shared"))
-    best = top_per_group(scored.where(F.col("shared") >= min_shared), ["mask"], [F.desc("shared"), "other_id"], size + 1)
-    return balanced_join(items, best, ["mask"]).where(F.col("id") != F.col("other_id")).select("id", "other_id", "shared")
+    best = top_per_group(
+        scored.where(F.col("shared") >= min_shared), ["mask"], [F.desc("shared"), "other_id"], size + 1
+    )
+    return (
+        balanced_join(items, best, ["mask"])
+        .where(F.col("id") != F.col("other_id"))
+        .select("id", "other_id", "shared")
+    )
 
 
 def _meetings(hosts: DataFrame, guests: DataFrame, tile: int | None) -> DataFrame:
@@ -83,9 +92,10 @@ def _meetings(hosts: DataFrame, guests: DataFrame, tile: int | None) -> DataFram
     if tile is not None:
         tiles = hosts.groupBy("group").agg(F.ceil(F.count("*") / tile).alias("tiles"))
         hosts = balanced_join(hosts, tiles, on).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).drop("tiles")
-        guests = balanced_join(guests, tiles, on).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        guests = balanced_join(guests, tiles, on).withColumn(
+            "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        )
         on = ["group", "tile"]
     # The join multiplies its input, so the number of its tasks must not be lowered to suit that input.
-    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = hosts.repartition(tasks, *on).join(guests, on)
+    met = hosts.repartition(task_count(hosts.sparkSession), *on).join(guests, on)
     return met.withColumn("overlap", F.col("mask").bitwiseAND(F.col("other_mask")))

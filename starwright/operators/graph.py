@@ -11,6 +11,7 @@ from starwright.scratch import materialize
 from starwright.sources.literals import literal_table
 
 STEPS_PER_CHECKPOINT = 5
+MOVES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,9 +61,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     node_count = nodes.count()
     moves = materialize(_moves(nodes, edges, damping, node_count), "moves")
 
+    meets = F.col("source").eqNullSafe(F.col("node"))
+    if node_count > MOVES_PER_TASK:
+        # A hub has up to one move per node. As in ``balanced_join``, the digest lets Spark split it.
+        meets &= F.xxhash64("source") == F.xxhash64("node")
     held = literal_table(nodes.sparkSession, {"node": dict(nodes.dtypes)["node"], "held": "double"}, [(None, 1.0)])
     for done in range(1, iterations + 1):
-        flows = moves.join(held, F.col("source").eqNullSafe(F.col("node")))
+        flows = moves.join(held, meets)
         held = flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("held") * F.col("share")).alias("held"))
         if done % STEPS_PER_CHECKPOINT == 0 or done == iterations:
             held = materialize(held, "scores")

@@ -124,7 +124,8 @@ def _merge(table: MergeableTable, batch: DataFrame, resolve: Callable[[DataFrame
     """
 
     def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return resolve(union_by_name([stored.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))]))
+        sides = [stored.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))]
+        return resolve(union_by_name(sides))
 
     stored = table.read()
     if not table.spec.partition_by:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.numbers import floor_div
 from starwright.operators.reshape import stack
+from starwright.scratch import materialize
 
 
 def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: Sequence[str], span: int) -> DataFrame:
@@ -24,7 +25,7 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: Seque
     stretch = [key, "_stretch"]
     in_stretch = Window.partitionBy(*stretch).orderBy(time, *tiebreak, value)
     changes = (F.row_number().over(in_stretch) == 1) | ~F.lag(value).over(in_stretch).eqNullSafe(F.col(value))
-    pieces = (
+    pieces = materialize(
         rows.withColumn("_stretch", floor_div(F.col(time), span))
         .withColumns({"_changes": changes, "_next": F.lead(time).over(in_stretch)})
         .withColumn("_piece", F.count_if("_changes").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0)))
@@ -76,9 +77,12 @@ def consecutive_pairs(rows: DataFrame, key: str, position: str, value: str, span
     pairs = []
     for depth in (3, 2, 1):
         group, order = nesting[:depth], nesting[depth]
+        ends = ends.repartition(*group)
         earlier = F.lag("_last").over(Window.partitionBy(*group).orderBy(order))
         pairs.append(ends.select(earlier.alias("earlier"), F.col("_first").alias("later")))
-        ends = ends.groupBy(*group).agg(F.min_by("_first", order).alias("_first"), F.max_by("_last", order).alias("_last"))
+        ends = ends.groupBy(*group).agg(
+            F.min_by("_first", order).alias("_first"), F.max_by("_last", order).alias("_last")
+        )
     return stack(pairs).where(F.col("earlier").isNotNull())
 
 

@@ -16,15 +16,17 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def project(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
     """Select the named expressions; a string stands for the column of that name."""
-    return rows.select([(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()])
+    return rows.select(
+        [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
+    )
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
+    """Add or replace a costly column, which is computed once per row.
 
     Spark would copy a plain column's expression into every later filter; it can't reach into a generator.
     """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def rename_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -45,7 +45,8 @@ def _grid_position(lat: str, lon: str, radius_km: float) -> dict[str, Column]:
     """Cartesian coordinates in units of one cube, whose edge is a little over twice the search radius."""
     scale = 1 / (2.001 * min(radius_km / EARTH_RADIUS_KM, math.pi))
     across = scale * F.cos(F.radians(lat))
-    return dict(zip(_CELL, (across * F.cos(F.radians(lon)), across * F.sin(F.radians(lon)), scale * F.sin(F.radians(lat)))))
+    x, y, z = across * F.cos(F.radians(lon)), across * F.sin(F.radians(lon)), scale * F.sin(F.radians(lat))
+    return dict(zip(_CELL, (x, y, z)))
 
 
 def _in_cubes(rows: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
@@ -53,7 +54,8 @@ def _in_cubes(rows: DataFrame, lat: str, lon: str, radius_km: float) -> DataFram
 
 
 def _fullest_cube(sites: DataFrame, radius_km: float) -> int:
-    return _in_cubes(sites, "site_lat", "site_lon", radius_km).groupBy(*_CELL).count().agg(F.max("count")).first()[0] or 0
+    counts = _in_cubes(sites, "site_lat", "site_lon", radius_km).groupBy(*_CELL).count()
+    return counts.agg(F.max("count")).first()[0] or 0
 
 
 def _search(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the keyed tables hold, in DuckDB SQL."""
 
-from starwright.expected_sql import number, valid_id
+from starwright.expected_sql import count_where, number, valid_id
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _FIELD_NUMBERS = {
@@ -34,19 +34,41 @@ _TYPED = f"""(
     FROM {HISTORY_RECORDS}
 )"""
 
+_TABLES = {
+    "session_songs": ("session_id, item_in_session", "artist, song, length"),
+    "playlists": ("user_id, session_id, item_in_session", "artist, song, first_name, last_name"),
+    "song_listeners": ("song, user_id", "first_name, last_name"),
+}
+
+
+def _with_whole(key: str) -> str:
+    return f"(FROM {_TYPED} WHERE {key.replace(',', ' IS NOT NULL AND')} IS NOT NULL)"
+
 
 def _last_written(key: str, values: str) -> str:
     return f"""
-        SELECT {key}, {values} FROM {_TYPED} WHERE {key.replace(',', ' IS NOT NULL AND')} IS NOT NULL
+        SELECT {key}, {values} FROM {_with_whole(key)}
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_path DESC, line_no DESC) = 1"""
 
 
-SESSION_SONGS = _last_written("session_id, item_in_session", "artist, song, length")
+def _overwrites(name: str, key: str, values: str) -> str:
+    return f"""(
+        WITH keyed AS MATERIALIZED {_with_whole(key)}
+        SELECT '{name}' AS table_name, records, records - loaded AS skipped, kept AS stored,
+            loaded - kept AS overwritten, conflicting_keys
+        FROM (SELECT count(*) AS records FROM {_TYPED}), (SELECT count(*) AS loaded FROM keyed), (
+            SELECT count(*) AS kept, {count_where('variants > 1')} AS conflicting_keys
+            FROM (SELECT count(DISTINCT ({values})) AS variants FROM keyed GROUP BY {key})))"""
 
-SONG_LISTENERS = _last_written("song, user_id", "first_name, last_name")
+
+SESSION_SONGS = _last_written(*_TABLES["session_songs"])
+
+SONG_LISTENERS = _last_written(*_TABLES["song_listeners"])
 
 PLAYLISTS = f"""
     SELECT user_id, session_id, item_in_session,
         row_number() OVER (PARTITION BY user_id, session_id ORDER BY item_in_session) AS position,
         artist, song, first_name, last_name
-    FROM ({_last_written("user_id, session_id, item_in_session", "artist, song, first_name, last_name")})"""
+    FROM ({_last_written(*_TABLES["playlists"])})"""
+
+OVERWRITTEN_RECORDS = " UNION ALL ".join(_overwrites(name, *columns) for name, columns in _TABLES.items())

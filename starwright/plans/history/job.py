@@ -40,7 +40,12 @@ class Questions:
 
 
 def run(
-    spark: SparkSession, event_data: str, output: str, questions: Questions, database: str = "history", drop: bool = False
+    spark: SparkSession,
+    event_data: str,
+    output: str,
+    questions: Questions,
+    database: str = "history",
+    drop: bool = False,
 ) -> DataFrame:
     """Load a folder of daily exports into ``database`` and return :func:`answers`; then ``drop`` it if asked."""
     history = export_history(spark, event_data, output, with_origin=True)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.numbers import parse_id, parse_number
+from starwright.functions.numbers import parse_id, parse_number, total
 from starwright.operators.loads import upsert_rows
 from starwright.operators.lookup import lookup
 from starwright.operators.numbering import number_within
-from starwright.operators.reshape import where_present
+from starwright.operators.reshape import all_of, project
 from starwright.plans.history.records import ORIGIN
 from starwright.sinks import CatalogTable, Namespace
 from starwright.specs import TableSpec
@@ -31,8 +31,27 @@ TABLES = (SESSION_SONGS, PLAYLISTS, SONG_LISTENERS)
 
 def load(table: CatalogTable, history: DataFrame) -> None:
     """Upsert the records that have the table's whole key. Of several for one key, the last delivered wins."""
-    typed = history.withColumns({name: parse_id(F.col(name)) for name in _IDS} | {"length": parse_number(F.col("length"))})
-    upsert_rows(table, where_present(typed, *table.spec.key), order=list(ORIGIN))
+    upsert_rows(table, _typed(history), order=list(ORIGIN))
+
+
+def overwrites(spec: TableSpec, history: DataFrame) -> DataFrame:
+    """What loading ``history`` would cost a table, as one row; many conflicts mean that its key is too short.
+
+    ``skipped`` records lack part of the key. ``overwritten`` ones give way to a later record of their key.
+    ``conflicting_keys`` have records that differ in a stored value, so that the overwriting loses something.
+    """
+    variants = _typed(history).groupBy(*spec.names).agg(F.count("*").alias("records"))
+    keys = variants.groupBy(*spec.key).agg(F.sum("records").alias("records"), F.count("*").alias("variants"))
+    is_whole = all_of(F.col(name).isNotNull() for name in spec.key)
+    return project(
+        keys,
+        table_name=F.lit(spec.name),
+        records=total("records"),
+        skipped=total(F.when(~is_whole, F.col("records"))),
+        stored=F.count_if(is_whole),
+        overwritten=total(F.when(is_whole, F.col("records") - 1)),
+        conflicting_keys=F.count_if(is_whole & (F.col("variants") > 1)),
+    )
 
 
 def songs_of_session(namespace: Namespace, session_id: int, item: int | None = None) -> DataFrame:
@@ -55,3 +74,8 @@ def with_positions(playlists: DataFrame) -> DataFrame:
     """Number each playlist's songs from 1. Items can't serve for that: other pages leave gaps between them."""
     numbered = number_within(playlists, ["user_id", "session_id"], "item_in_session", "position")
     return numbered.select(*_IDS, "position", *PLAYLISTS.names[len(_IDS) :])
+
+
+def _typed(history: DataFrame) -> DataFrame:
+    ids = {name: parse_id(F.col(name)) for name in _IDS}
+    return history.withColumns({**ids, "length": parse_number(F.col("length"))})

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.datasets import read_raw
+from starwright.operators.reshape import stack
 from starwright.plans.history import keyed, records
+from starwright.scratch import materialize
 from starwright.sinks import Namespace
 from starwright.specs import TableSpec
 
@@ -25,7 +27,17 @@ def listeners_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, keyed.SONG_LISTENERS)
 
 
+def keyed_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyed table, the records that its load skips, stores and overwrites, to show whether its key is enough."""
+    history = materialize(_history(spark, data_dir).drop(*records.ORIGIN), "history")
+    return stack(keyed.overwrites(spec, history) for spec in keyed.TABLES)
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.listens(records.parse_lines(read_raw(spark, data_dir, "event_csv_lines")))
+
+
 def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     table = Namespace.in_scratch(spark, [spec]).table(spec)
-    keyed.load(table, records.listens(records.parse_lines(read_raw(spark, data_dir, "event_csv_lines"))))
+    keyed.load(table, _history(spark, data_dir))
     return table.read()

@@ -16,7 +16,9 @@ EXPORT_FIELDS = (
     "artist auth first_name gender item_in_session last_name length level location "
     "method page registration session_id song status ts user_id"
 ).split()
-HISTORY_FIELDS = "artist first_name gender item_in_session last_name length level location session_id song user_id".split()
+HISTORY_FIELDS = (
+    "artist first_name gender item_in_session last_name length level location session_id song user_id"
+).split()
 
 # The exports round their timestamps to six digits, so only a record's place tells which one came last.
 ORIGIN = {"file_path": "string", "line_no": "bigint"}

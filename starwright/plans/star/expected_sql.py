@@ -1,32 +1,39 @@
 """What the star's queries return, in DuckDB SQL."""
 
-from starwright.expected_sql import LISTENER_PLAYS, PLAYS, is_json_object, number, staged
+from starwright.expected_sql import LISTENER_PLAYS, PLAYS, is_blank, is_json_object, number, staged
 
 _USER = "user_id, first_name, last_name, gender, level"
-_ARTIST = "artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude"
+_ARTIST = """artist_id, artist_name AS name, artist_location AS location,
+    artist_latitude AS latitude, artist_longitude AS longitude"""
 _DECEMBER = "epoch_ms(TIMESTAMP '2018-12-01')"
 
 
 def first_by_file(key: str) -> str:
-    return f"(FROM song_catalog WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_path) = 1)"
+    return f"""(
+        FROM song_catalog WHERE {key} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_path) = 1)"""
 
 
 def _staging(lines: str, columns: list[tuple[str, str, str | int]]) -> str:
-    """``columns`` are (name, JSON key, SQL type or text width)."""
-    selected, fitting = [], []
+    """Every line but blank ones, typed, with any ``reason`` to reject it. A column is (name, key, type or width)."""
+    selected, reasons = [], ["WHEN record IS NULL THEN 'not one JSON object'"]
     for name, key, kind in columns:
-        text = f"(line ->> '$.{key}')"
+        text = f"(record ->> '$.{key}')"
         if isinstance(kind, int):
             selected.append(f"{staged(text, kind)} AS {name}")
             continue
         value = number(text)
-        if kind != "DOUBLE":
-            value = f"CASE WHEN {value} = trunc({value}) THEN TRY_CAST({text} AS {kind.replace('TIMESTAMP', 'BIGINT')}) END"
-        fitting.append(f"({staged(text)} IS NULL OR {value} IS NOT NULL)")
-        selected.append(f"epoch_ms({value}) AS {name}" if kind == "TIMESTAMP" else f"{value} AS {name}")
-    return f"""
-        WITH objects AS MATERIALIZED (SELECT line FROM {lines} WHERE {is_json_object('line')})
-        SELECT {', '.join(selected)} FROM objects WHERE {' AND '.join(fitting)}"""
+        if kind != "double":
+            whole = f"TRY_CAST(trim({text}) AS {kind.replace('timestamp_ntz', 'bigint')})"
+            value = f"CASE WHEN {value} = trunc({value}) THEN {whole} END"
+        reasons.append(f"WHEN {staged(text)} IS NOT NULL AND {value} IS NULL THEN '{name} is not a valid {kind}'")
+        selected.append(f"epoch_ms({value}) AS {name}" if kind == "timestamp_ntz" else f"{value} AS {name}")
+    return f"""(
+        WITH parsed AS MATERIALIZED (
+            SELECT *, CASE WHEN {is_json_object('line')} THEN line END AS record
+            FROM {lines} WHERE NOT {is_blank('line')}
+        )
+        SELECT {', '.join(selected)}, file_path, line_no, CASE {' '.join(reasons)} END AS reason FROM parsed)"""
 
 
 DISTINCT_SONGS = "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog"
@@ -59,46 +66,54 @@ LEVEL_HISTORY = f"""
         lead(valid_from) OVER w IS NULL AS is_current, plays
     FROM runs WINDOW w AS (PARTITION BY user_id ORDER BY opening)"""
 
-STAGED_SONG_FILES = _staging(
-    "(SELECT unnest(string_split(content, chr(10))) AS line FROM song_files)",
+_SONG_LINES = _staging(
+    "song_files, unnest(string_split(content, chr(10))) WITH ORDINALITY numbered(line, line_no)",
     [
         ("song_id", "song_id", 256),
         ("title", "title", 256),
-        ("duration", "duration", "DOUBLE"),
-        ("year", "year", "INT"),
-        ("num_songs", "num_songs", "INT"),
+        ("duration", "duration", "double"),
+        ("year", "year", "int"),
+        ("num_songs", "num_songs", "int"),
         ("artist_id", "artist_id", 256),
         ("artist_name", "artist_name", 256),
         ("artist_location", "artist_location", 256),
-        ("artist_latitude", "artist_latitude", "DOUBLE"),
-        ("artist_longitude", "artist_longitude", "DOUBLE"),
+        ("artist_latitude", "artist_latitude", "double"),
+        ("artist_longitude", "artist_longitude", "double"),
     ],
 )
 
-STAGED_LOG_LINES = _staging(
+_LOG_LINES = _staging(
     "log_lines",
     [
         ("artist", "artist", 256),
         ("auth", "auth", 256),
         ("first_name", "firstName", 256),
         ("gender", "gender", 1),
-        ("item_in_session", "itemInSession", "BIGINT"),
+        ("item_in_session", "itemInSession", "bigint"),
         ("last_name", "lastName", 256),
-        ("length", "length", "DOUBLE"),
+        ("length", "length", "double"),
         ("level", "level", 256),
         ("location", "location", 256),
         ("method", "method", 256),
         ("page", "page", 256),
-        ("registration", "registration", "DOUBLE"),
-        ("session_id", "sessionId", "BIGINT"),
+        ("registration", "registration", "double"),
+        ("session_id", "sessionId", "bigint"),
         ("song", "song", 256),
-        ("status", "status", "INT"),
-        ("ts", "ts", "TIMESTAMP"),
+        ("status", "status", "int"),
+        ("ts", "ts", "timestamp_ntz"),
         ("user_agent", "userAgent", 256),
-        ("user_id", "userId", "BIGINT"),
+        ("user_id", "userId", "bigint"),
     ],
 )
 
+STAGED_SONG_FILES = f"SELECT * EXCLUDE (file_path, line_no, reason) FROM {_SONG_LINES} WHERE reason IS NULL"
+
+STAGED_LOG_LINES = f"SELECT * EXCLUDE (file_path, line_no, reason) FROM {_LOG_LINES} WHERE reason IS NULL"
+
+QUARANTINED_LINE_COUNTS = f"""
+    SELECT file_path, reason, count(*) AS lines, min(line_no) AS first_line_no
+    FROM ({_SONG_LINES} UNION ALL BY NAME {_LOG_LINES}) WHERE reason IS NOT NULL GROUP BY ALL"""
+
 FIRST_LOADED_ARTISTS = f"""
     SELECT {_ARTIST} FROM song_catalog WHERE artist_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY coalesce(year > 0, false) DESC, file_path) = 1"""
@@ -110,7 +125,8 @@ USERS_FIRST_AND_LAST_SEEN = f"""
                 first_name NULLS FIRST, last_name NULLS FIRST, gender NULLS FIRST, level NULLS FIRST) AS place
         FROM {LISTENER_PLAYS}
     )
-    SELECT user_id, a.first_name, a.last_name, a.gender, z.level, epoch_ms(a.ts) AS first_seen, epoch_ms(z.ts) AS last_seen
+    SELECT user_id, a.first_name, a.last_name, a.gender, z.level, epoch_ms(a.ts) AS first_seen,
+        epoch_ms(z.ts) AS last_seen
     FROM placed a JOIN placed z USING (user_id) WHERE a.place = 1 AND z.place = z.plays"""
 
 USERS_AT_LATEST_LEVEL = f"SELECT {_USER} FROM ({USERS_FIRST_AND_LAST_SEEN})"
@@ -126,7 +142,8 @@ USERS_BY_LOAD_MODE = f"""
     UNION ALL SELECT DISTINCT 'truncate', {_USER} FROM {LISTENER_PLAYS} WHERE ts >= {_DECEMBER}"""
 
 CONFORMING_SONGS = """
-    SELECT song_id AS songid, title, artist_id AS artistid, year, TRY_CAST(round(duration) AS DECIMAL(18, 0)) AS duration
+    SELECT song_id AS songid, title, artist_id AS artistid, year,
+        TRY_CAST(round(duration) AS DECIMAL(18, 0)) AS duration
     FROM song_catalog
     WHERE song_id IS NOT NULL AND greatest(length(song_id), length(title), length(artist_id)) <= 256
         AND (song_catalog.duration IS NULL OR abs(song_catalog.duration) < 1e18)"""
@@ -142,7 +159,8 @@ REPAIRED_PLAYS = f"""
     WITH best AS (
         SELECT title, artist_name, duration, song_id, artist_id, CASE WHEN year > 0 THEN 1 ELSE 2 END AS resolved_by
         FROM song_catalog WHERE song_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY title, artist_name, duration ORDER BY resolved_by, song_id, file_path) = 1
+        QUALIFY row_number() OVER (PARTITION BY title, artist_name, duration
+            ORDER BY resolved_by, song_id, file_path) = 1
     )
     SELECT session_id, item_in_session, epoch_ms(ts) AS start_time, song_id, artist_id, resolved_by
     FROM {PLAYS} LEFT JOIN best ON song = title AND artist = artist_name AND length = duration"""

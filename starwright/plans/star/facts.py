@@ -48,7 +48,9 @@ def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     whole_seconds = {"length": F.round("length")}
     played, known = listener_plays(events).withColumns(whole_seconds), as_played(catalog).withColumns(whole_seconds)
-    facts = balanced_join(played, known, BY_TITLE_AND_LENGTH, "left").withColumn("start_time", utc_time(F.col("ts"), SECOND))
+    facts = balanced_join(played, known, BY_TITLE_AND_LENGTH, "left").withColumn(
+        "start_time", utc_time(F.col("ts"), SECOND)
+    )
     songplay_id = hash_key(*map(F.col, ("session_id", "start_time", "item_in_session", "song_id")))
     return facts.select(songplay_id.alias("songplay_id"), *_FACT_COLUMNS)
 

@@ -13,7 +13,9 @@ from starwright.sinks.folders import write_tables
 from starwright.specs import TableSpec
 
 BY_MONTH = ("year", "month")
-SONGPLAYS = replace(tables.SONGPLAYS, columns={**tables.SONGPLAYS.columns, "month": "int", "year": "int"}, partition_by=BY_MONTH)
+SONGPLAYS = replace(
+    tables.SONGPLAYS, columns={**tables.SONGPLAYS.columns, "month": "int", "year": "int"}, partition_by=BY_MONTH
+)
 TIME = replace(tables.TEXT_WEEKDAY_TIME, partition_by=BY_MONTH)
 
 
@@ -22,16 +24,24 @@ def songs_spec(by_artist: bool = False) -> TableSpec:
     return replace(tables.SONGS, partition_by=("year", "artist_id") if by_artist else ("year",))
 
 
-def run(spark: SparkSession, song_data: str, log_data: str, output: str, songs_by_artist: bool = False) -> dict[str, DataFrame]:
+def run(
+    spark: SparkSession, song_data: str, log_data: str, output: str, songs_by_artist: bool = False
+) -> dict[str, DataFrame]:
     """Turn the song and log JSON folders into the five tables under ``output``, and return them as stored."""
-    catalog, plays = read_inputs(spark, song_data, log_data, output)
+    return write_star(*read_inputs(spark, song_data, log_data, output), output, songs_by_artist)
+
+
+def write_star(
+    catalog: DataFrame, events: DataFrame, output: str, songs_by_artist: bool = False
+) -> dict[str, DataFrame]:
+    """Replace the five tables under ``output`` from parsed songs and events, and return them as stored."""
     return write_tables(
         output,
         [
-            (SONGPLAYS, facts.with_month(facts.matched_plays(plays, catalog))),
-            (TIME, dimensions.time_rows(dimensions.play_times(plays), WeekdayStyle.SHORT_NAME)),
+            (SONGPLAYS, facts.with_month(facts.matched_plays(events, catalog))),
+            (TIME, dimensions.time_rows(dimensions.play_times(events), WeekdayStyle.SHORT_NAME)),
             (songs_spec(songs_by_artist), dimensions.distinct_songs(catalog)),
             (tables.ARTISTS, dimensions.distinct_artists(catalog)),
-            (tables.USERS, dimensions.distinct_users(plays)),
+            (tables.USERS, dimensions.distinct_users(events)),
         ],
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starwright.concurrency import run_together
 from starwright.datasets import read_raw
 from starwright.functions.times import WeekdayStyle, epoch_millis, utc_time, weekday
 from starwright.operators import loads
+from starwright.operators.conform import Screened
 from starwright.operators.loads import LoadMode
 from starwright.operators.lookup import preview
 from starwright.operators.reshape import split_by, stack, where_present
@@ -36,11 +38,19 @@ TYPED_EVENTS = inputs.staging_spec(
     "staging_events", {**inputs.EVENT_COLUMNS, "status": "int", "ts": "timestamp_ntz", "user_id": "bigint"}, gender=1
 )
 TIME_IN_ALL_STYLES = replace(
-    tables.TIME, columns={**tables.TIME.columns, "weekday_sunday": "int", "weekday_name": "string"}, partition_by=lake.BY_MONTH
+    tables.TIME,
+    columns={**tables.TIME.columns, "weekday_sunday": "int", "weekday_name": "string"},
+    partition_by=lake.BY_MONTH,
 )
 NUMBERED_PLAYS = TableSpec(
     "numbered_plays",
-    {"songplay_id": "bigint", "batch": "int", "start_time": "timestamp_ntz", "session_id": "bigint", "item_in_session": "bigint"},
+    {
+        "songplay_id": "bigint",
+        "batch": "int",
+        "start_time": "timestamp_ntz",
+        "session_id": "bigint",
+        "item_in_session": "bigint",
+    },
     generated=("songplay_id",),
 )
 CONSTRAINED_SONGS = TableSpec(
@@ -82,7 +92,9 @@ def star_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension of all plays, with the weekday in each of its three styles."""
-    times = dimensions.time_rows(dimensions.play_times(read_raw(spark, data_dir, "activity_log")), WeekdayStyle.MONDAY_ZERO)
+    times = dimensions.time_rows(
+        dimensions.play_times(read_raw(spark, data_dir, "activity_log")), WeekdayStyle.MONDAY_ZERO
+    )
     other_styles = {"weekday_sunday": WeekdayStyle.SUNDAY_ZERO, "weekday_name": WeekdayStyle.SHORT_NAME}
     styled = times.withColumns({name: weekday(F.col("start_time"), style) for name, style in other_styles.items()})
     return stored_copy(TIME_IN_ALL_STYLES, styled)
@@ -95,15 +107,19 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_songs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song files as a typed staging table, their JSON keys matched to columns by name."""
-    table = FolderTable.in_scratch(spark, inputs.STAGING_SONGS)
-    staged = stage_json(table, split_into_lines(read_raw(spark, data_dir, "song_files")))
-    return staged.accepted.select(*tables.SONG_FIELDS)
+    return _staged_songs(spark, data_dir).accepted.select(*tables.SONG_FIELDS)
 
 
 def stage_events_by_paths(spark: SparkSession, data_dir: str, paths: Sequence[str] = inputs.EVENT_PATHS) -> DataFrame:
     """Raw log lines as a typed staging table, each column fed by its JSON path."""
-    staged = stage_json(FolderTable.in_scratch(spark, TYPED_EVENTS), read_raw(spark, data_dir, "log_lines"), paths)
-    return staged.accepted.select(*inputs.EVENT_COLUMNS)
+    return _staged_events(spark, data_dir, paths).accepted.select(*inputs.EVENT_COLUMNS)
+
+
+def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that staging quarantines, counted by file and reason, to tell which files to ask for again."""
+    staged = run_together(spark, [partial(stage, spark, data_dir) for stage in (_staged_songs, _staged_events)])
+    by_cause = stack(result.rejected for result in staged).groupBy("file_path", "reason")
+    return by_cause.agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
 
 
 def artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +138,9 @@ def users_upsert_level(spark: SparkSession, data_dir: str, second_batch_from: dt
     return table.read()
 
 
-def fact_append_sequence(spark: SparkSession, data_dir: str, first_id: int = 1, first_folder: str = "log_data/2018/") -> DataFrame:
+def fact_append_sequence(
+    spark: SparkSession, data_dir: str, first_id: int = 1, first_folder: str = "log_data/2018/"
+) -> DataFrame:
     """Plays appended in two batches, ``first_folder`` and the rest, with gapless ids in order of time."""
     table = VersionedTable.in_scratch(spark, NUMBERED_PLAYS)
     order = ["start_time", "session_id", "item_in_session"]
@@ -132,7 +150,9 @@ def fact_append_sequence(spark: SparkSession, data_dir: str, first_id: int = 1,
     return table.read()
 
 
-def dimension_load_modes(spark: SparkSession, data_dir: str, second_batch_from: dt.date = SECOND_BATCH_FROM) -> DataFrame:
+def dimension_load_modes(
+    spark: SparkSession, data_dir: str, second_batch_from: dt.date = SECOND_BATCH_FROM
+) -> DataFrame:
     """The users dimension after two batches, once loaded by appending and once by truncating and inserting."""
     batches = split_by(read_raw(spark, data_dir, "activity_log"), _is_before(second_batch_from))
 
@@ -158,10 +178,7 @@ def colocated_artist_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = (tables.SONGS_BY_ARTIST, tables.ARTISTS_BY_ID)
     songs, artists = map(Namespace.in_scratch(spark, specs).table, specs)
     catalog = dimensions.with_artist_columns(read_raw(spark, data_dir, "song_catalog"))
-    run_together(
-        spark,
-        [lambda: loads.insert_ignore(songs, catalog, ["file_path"]), lambda: loads.insert_ignore(artists, catalog, ["file_path"])],
-    )
+    run_together(spark, [partial(loads.insert_ignore, table, catalog, ["file_path"]) for table in (songs, artists)])
     return dimensions.artist_summaries(songs.read(), artists.read())
 
 
@@ -192,6 +209,15 @@ def preview_rows(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame
     return preview(read_raw(spark, data_dir, "song_catalog").select("file_path", *tables.SONGS.names), size)
 
 
+def _staged_songs(spark: SparkSession, data_dir: str) -> Screened:
+    table = FolderTable.in_scratch(spark, inputs.STAGING_SONGS)
+    return stage_json(table, split_into_lines(read_raw(spark, data_dir, "song_files")))
+
+
+def _staged_events(spark: SparkSession, data_dir: str, paths: Sequence[str] = inputs.EVENT_PATHS) -> Screened:
+    return stage_json(FolderTable.in_scratch(spark, TYPED_EVENTS), read_raw(spark, data_dir, "log_lines"), paths)
+
+
 def _is_dated() -> Column:
     return F.col("year") > 0
 

@@ -29,6 +29,7 @@ PLAYS_BY_PERIOD = TableSpec(
         "level": "string",
     },
     partition_by=("period",),
+    gather=False,
 )
 
 # Plays keep what they say about their song, and lie in the partition of the delivery that identified it.
@@ -46,6 +47,7 @@ RESOLVED_PLAYS = TableSpec(
         "length": "double",
     },
     partition_by=("resolved_by",),
+    gather=False,
 )
 
 

@@ -10,10 +10,9 @@ from starwright.operators.loads import append_numbered, insert_ignore, insert_ne
 from starwright.plans.star import dimensions, facts
 from starwright.plans.star.events import PLAY_ORDER, with_listener
 from starwright.plans.star.inputs import read_inputs
-from starwright.plans.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from starwright.plans.star.tables import STAR
 from starwright.sinks import Namespace
 
-TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 _FILE_ORDER = ("file_path", "file_position")
 
 
@@ -27,9 +26,9 @@ def run(
     """
     namespace = Namespace(spark, database, output)
     if reset:
-        namespace.drop(TABLES)
-    namespace.create(TABLES)
-    songplays, users, songs, artists, time = map(namespace.table, TABLES)
+        namespace.drop(STAR)
+    namespace.create(STAR)
+    songplays, users, songs, artists, time = map(namespace.table, STAR)
     catalog, plays = read_inputs(spark, song_data, log_data, output)
 
     def load_catalog_then_facts() -> None:
@@ -50,4 +49,4 @@ def run(
             lambda: insert_new(time, dimensions.time_rows(dimensions.play_times(plays), WeekdayStyle.MONDAY_ZERO)),
         ],
     )
-    return namespace.read(TABLES)
+    return namespace.read(STAR)

@@ -97,3 +97,5 @@ TIME = TableSpec(
 )
 
 TEXT_WEEKDAY_TIME = replace(TIME, columns={**TIME.columns, "weekday": "string"})
+
+STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.concurrency import run_together
 from starwright.functions.times import WeekdayStyle
 from starwright.operators.conform import conform
-from starwright.operators.loads import append_numbered, insert_new
+from starwright.operators.loads import LoadMode, append_numbered, insert_new, load_dimension
 from starwright.operators.reshape import where_present
 from starwright.plans.star import dimensions, facts, tables
 from starwright.plans.star.inputs import STAGING_EVENTS, STAGING_SONGS, stage_inputs
@@ -27,7 +28,9 @@ def reset(spark: SparkSession, output: str, database: str = "star_warehouse") ->
     Namespace(spark, database, output).reset(TABLES)
 
 
-def load(spark: SparkSession, song_data: str, log_data: str, output: str, database: str = "star_warehouse") -> dict[str, DataFrame]:
+def load(
+    spark: SparkSession, song_data: str, log_data: str, output: str, database: str = "star_warehouse"
+) -> dict[str, DataFrame]:
     """Stage the song and log JSON folders, add their rows to the star, and return its tables.
 
     Matched plays that lack a user, song or artist id go to ``output/rejected/songplays`` with the reason.
@@ -43,13 +46,14 @@ def load(spark: SparkSession, song_data: str, log_data: str, output: str, databa
         append_numbered(songplays, accepted, first_id=0)
         insert_new(time, dimensions.time_rows(songplays.read(), WeekdayStyle.SUNDAY_ZERO))
 
+    add_missing = partial(load_dimension, mode=LoadMode.APPEND_NEW)
     run_together(
         spark,
         [
             load_facts_then_time,
-            lambda: insert_new(users, dimensions.distinct_users(events), users.spec.names),
-            lambda: insert_new(songs, dimensions.distinct_songs(where_present(catalog, "song_id")), songs.spec.names),
-            lambda: insert_new(artists, dimensions.distinct_artists(where_present(catalog, "artist_id")), artists.spec.names),
+            lambda: add_missing(users, dimensions.distinct_users(events)),
+            lambda: add_missing(songs, dimensions.distinct_songs(where_present(catalog, "song_id"))),
+            lambda: add_missing(artists, dimensions.distinct_artists(where_present(catalog, "artist_id"))),
         ],
     )
     return namespace.read(STAR)

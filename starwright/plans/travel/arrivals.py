@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.numbers import toward_zero
+from starwright.functions.numbers import total, toward_zero
 from starwright.functions.text import replace_sentinel
 from starwright.functions.times import parse_date, sas_date
 from starwright.operators.reshape import pad_columns, project, where_present
@@ -93,19 +95,42 @@ def as_int(variable: str) -> Column:
     return toward_zero(F.col(variable), "int")
 
 
-def fact(arrivals: DataFrame, required: tuple[str, ...] | None = None) -> DataFrame:
-    """The distinct records, decoded. Those without a state, or with a null in a ``required`` column, are dropped.
+def fact(arrivals: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+    """The distinct records, decoded, that have a value in every column but the ``optional`` ones.
 
-    By default every column is required, which also drops all visitors without a departure or an occupation.
-    An unlisted flag gets code 0, so that its row survives.
+    By default that drops all visitors without a departure or an occupation; see :func:`fact_losses`.
     """
-    decoded = project(
+    if unknown := set(optional) - set(FACT.columns):
+        raise ValueError(f"{FACT.name} has no column {', '.join(sorted(unknown))}")
+    records = _decoded(arrivals)
+    return where_present(records, *[name for name in records.columns if name not in optional])
+
+
+def fact_losses(arrivals: DataFrame) -> DataFrame:
+    """Per column of the fact, the distinct records that lack it, and those dropped for lacking it alone."""
+    records = _decoded(arrivals)
+    patterns = records.groupBy([F.col(name).isNull().alias(name) for name in records.columns]).agg(
+        F.count("*").alias("records")
+    )
+    gaps = sum(F.col(name).cast("int") for name in records.columns)
+    by_column = patterns.withColumn("gaps", gaps).unpivot(["records", "gaps"], None, "column_name", "is_missing")
+    missing = F.when(F.col("is_missing"), F.col("records"))
+    return by_column.groupBy("column_name").agg(
+        F.sum("records").alias("records"),
+        total(missing).alias("missing"),
+        total(F.when(F.col("gaps") == 1, missing)).alias("missing_alone"),
+    )
+
+
+def _decoded(arrivals: DataFrame) -> DataFrame:
+    """An unlisted flag gets code 0, so that its row survives. An empty state can't name a folder, and is null."""
+    return project(
         arrivals.select(_FACT_VARIABLES).distinct(),
         cic_id=record_id(),
         year=as_int("i94yr"),
         month=as_int("i94mon"),
         city_code="i94port",
-        state_code="i94addr",
+        state_code=F.nullif("i94addr", F.lit("")),
         arrival_date=sas_date(F.col("arrdate")),
         departure_date=sas_date(F.col("depdate")),
         mode=as_int("i94mode"),
@@ -118,7 +143,6 @@ def fact(arrivals: DataFrame, required: tuple[str, ...] | None = None) -> DataFr
         occup="occup",
         count=as_int("count"),
     )
-    return where_present(decoded, *(decoded.columns if required is None else required)).where(F.col("state_code") != "")
 
 
 def flights(arrivals: DataFrame) -> DataFrame:
@@ -156,8 +180,10 @@ def read(spark: SparkSession, source: str, file_format: str = "sas") -> DataFram
     raise ValueError(f"arrivals come as sas or parquet, not {file_format}")
 
 
-def run(spark: SparkSession, source: str, output: str, file_format: str = "sas") -> dict[str, DataFrame]:
+def run(
+    spark: SparkSession, source: str, output: str, file_format: str = "sas", optional: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Replace the six arrival tables under ``output`` from a folder of monthly files, and return them."""
     arrivals = read(spark, source, file_format)
-    modelled = [(FACT, fact(arrivals)), (FLIGHTS, flights(arrivals)), (PERSONS, persons(arrivals))]
+    modelled = [(FACT, fact(arrivals, optional)), (FLIGHTS, flights(arrivals)), (PERSONS, persons(arrivals))]
     return write_tables(f"{output}/{SUBJECT}", modelled + [codes.table(spark) for codes in CODE_LISTS])

@@ -58,7 +58,9 @@ AIRPORT_TYPES = CodeList(
 RACES = CodeList(
     TableSpec("dim_demographics_race", {"race_code": "int", "race_type": "string"}),
     "race",
-    numbered(["Hispanic or Latino", "White", "Asian", "Black or African-American", "American Indian and Alaska Native"]),
+    numbered(
+        ["Hispanic or Latino", "White", "Asian", "Black or African-American", "American Indian and Alaska Native"]
+    ),
 )
 
 # The visa types of each category: 1 business, 2 pleasure, 3 student.

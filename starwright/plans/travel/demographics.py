@@ -66,4 +66,6 @@ def city_races(demographics: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: str, output: str, multiline: bool = False) -> dict[str, DataFrame]:
     """Replace the three demographics tables under ``output`` from semicolon-separated files, and return them."""
     raw = read_csv(spark, source, RAW_COLUMNS, DELIMITER, multiline)
-    return write_tables(f"{output}/{SUBJECT}", [(POPULATION, population(raw)), (CITY_RACES, city_races(raw)), RACES.table(spark)])
+    return write_tables(
+        f"{output}/{SUBJECT}", [(POPULATION, population(raw)), (CITY_RACES, city_races(raw)), RACES.table(spark)]
+    )

@@ -1,11 +1,13 @@
 """What the travel queries return, generated ids aside, in DuckDB SQL."""
 
-from starwright.expected_sql import PORTS, VISA_CATEGORY, integer, number, sas_date, text_date
+from starwright.expected_sql import PORTS, VISA_CATEGORY, count_where, integer, number, sas_date, text_date
 
 # The values of each code list, in the order of their codes.
 ARRIVAL_FLAGS = "list_append(string_split('GZTOPAKUHFBMNQJRI', ''), 'null')"
 DEPARTURE_FLAGS = "list_append(string_split('ORKNDIQJWLMVTYZG', ''), 'null')"
-AIRPORT_TYPES = "['closed', 'small_airport', 'medium_airport', 'large_airport', 'heliport', 'seaplane_base', 'balloonport']"
+AIRPORT_TYPES = (
+    "['closed', 'small_airport', 'medium_airport', 'large_airport', 'heliport', 'seaplane_base', 'balloonport']"
+)
 RACES = "['Hispanic or Latino', 'White', 'Asian', 'Black or African-American', 'American Indian and Alaska Native']"
 VISA_TYPES = "string_split('B1 E1 E2 I I1 GMB WB B2 WT CP CPL GMT SBP F1 F2 M1 M2', ' ')"
 
@@ -21,6 +23,30 @@ def _list_use(table_name: str, values: str, source: str, column: str) -> str:
         FROM (SELECT unnest({values}) AS value)"""
 
 
+DECODED_ARRIVALS = f"""
+    SELECT {integer('cicid')} AS cic_id, {integer('i94yr', 'INT')} AS year, {integer('i94mon', 'INT')} AS month,
+        i94port AS city_code, nullif(i94addr, '') AS state_code, {sas_date('arrdate')} AS arrival_date,
+        {sas_date('depdate')} AS departure_date, {integer('i94mode', 'INT')} AS mode, 'United States' AS country,
+        matflag, coalesce(list_position({ARRIVAL_FLAGS}, coalesce(entdepa, 'null')), 0) AS entdepa_code,
+        coalesce(list_position({DEPARTURE_FLAGS}, coalesce(entdepd, 'null')), 0) AS entdepd_code,
+        CASE WHEN dtaddto = 'D/S' THEN DATE '1900-01-01' ELSE {text_date('dtaddto', '%m%d%Y')} END AS dtaddto,
+        {text_date('dtadfile', '%Y%m%d')} AS dtadfile, occup, {integer('count', 'INT')} AS count
+    FROM (
+        SELECT DISTINCT cicid, i94yr, i94mon, i94port, i94addr, arrdate, depdate, i94mode, matflag,
+            entdepa, entdepd, dtaddto, dtadfile, occup, count
+        FROM arrivals
+    )"""
+
+RECORDS_LOST_PER_COLUMN = f"""
+    WITH marked AS (SELECT row_number() OVER () AS record, COLUMNS(*) IS NULL FROM ({DECODED_ARRIVALS})),
+    cells AS (
+        SELECT *, sum(is_missing::INT) OVER (PARTITION BY record) AS gaps
+        FROM (UNPIVOT marked ON COLUMNS(* EXCLUDE record) INTO NAME column_name VALUE is_missing)
+    )
+    SELECT column_name, count(*) AS records, {count_where('is_missing')} AS missing,
+        {count_where('is_missing AND gaps = 1')} AS missing_alone
+    FROM cells GROUP BY ALL"""
+
 FLIGHTS = f"""
     SELECT {integer('cicid')} AS cic_id, airline, {integer('admnum')} AS admin_num, fltno AS flight_number,
         visatype AS visa_type, visapost
@@ -28,16 +54,19 @@ FLIGHTS = f"""
 
 PERSONS = f"""
     SELECT {integer('cicid')} AS cic_id, {integer('i94res', 'INT')} AS country_residence,
-        {integer('i94cit', 'INT')} AS country_citizenship, {integer('biryear', 'INT')} AS birth_year, gender, insnum AS ins_num
+        {integer('i94cit', 'INT')} AS country_citizenship, {integer('biryear', 'INT')} AS birth_year, gender,
+            insnum AS ins_num
     FROM (SELECT DISTINCT cicid, i94cit, i94res, biryear, gender, insnum FROM arrivals)"""
 
-AIRPORT_PLACES = "SELECT upper(municipality) AS city, iso_region[4:8] AS state_code, 'United States' AS country FROM airports"
+AIRPORT_PLACES = """
+    SELECT upper(municipality) AS city, iso_region[4:8] AS state_code, 'United States' AS country FROM airports"""
 
 CITY_COORDINATES = f"""
     SELECT upper(city) AS city, {_degrees('latitude', 'N')} AS latitude, {_degrees('longitude', 'E')} AS longitude
     FROM (SELECT DISTINCT city, latitude, longitude FROM city_temperatures WHERE country = 'United States')"""
 
-CITY_RACES = f"SELECT upper(city || state_code) AS idx, list_position({RACES}, race) AS race_code FROM city_demographics"
+CITY_RACES = f"""
+    SELECT upper(city || state_code) AS idx, list_position({RACES}, race) AS race_code FROM city_demographics"""
 
 CODE_LIST_USE = f"""
     {_list_use('dim_immigration_entdepa', ARRIVAL_FLAGS, 'arrivals', "coalesce(entdepa, 'null')")}

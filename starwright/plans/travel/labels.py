@@ -40,9 +40,20 @@ def of_format(labels: DataFrame, name: str) -> DataFrame:
     return labels.where(F.col("format") == name).select("code", "label")
 
 
+def port_places(labels: DataFrame) -> DataFrame:
+    """Each port's code, its city (the label up to the first comma) and the state code that follows, if one does."""
+    state = F.regexp_extract("label", r"\A[^,]*, *([A-Z]{2})(?![^ ,])", 1)
+    return project(
+        of_format(labels, PORT_FORMAT),
+        abbr_code="code",
+        city=F.trim(split_item(F.col("label"), 0)),
+        state_code=F.nullif(state, F.lit("")),
+    )
+
+
 def ports(labels: DataFrame) -> DataFrame:
-    """Each port's code with its city: the label up to the first comma."""
-    return project(of_format(labels, PORT_FORMAT), abbr_code="code", city=F.trim(split_item(F.col("label"), 0)))
+    """Each port's code with its city."""
+    return port_places(labels).select(PORTS.names)
 
 
 def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:

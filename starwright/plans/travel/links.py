@@ -49,7 +49,9 @@ def arrivals_with_coordinates(arrivals: DataFrame, ports: DataFrame, sites: Data
 
 def sites_with_population(sites: DataFrame, population: DataFrame) -> DataFrame:
     """The distinct pairs of a measuring site and the figures of a city of its name."""
-    return distinct_join(sites, population.select("city", "state_code", "male_pop", "female_pop", "foreign_born"), ["city"])
+    return distinct_join(
+        sites, population.select("city", "state_code", "male_pop", "female_pop", "foreign_born"), ["city"]
+    )
 
 
 def _by_city_code(ports: DataFrame) -> DataFrame:

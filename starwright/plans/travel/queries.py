@@ -26,6 +26,11 @@ def travel_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_copy(arrivals.PERSONS, arrivals.persons(read_raw(spark, data_dir, "arrivals")))
 
 
+def arrival_fact_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each required column costs the arrivals fact, to decide which to make optional."""
+    return arrivals.fact_losses(read_raw(spark, data_dir, "arrivals"))
+
+
 def travel_airport_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's city, state and country, as stored."""
     return stored_copy(airports.PLACES, _airports(spark, data_dir))
@@ -69,7 +74,9 @@ def arrivals_with_port_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrivals_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals placed on the map, by way of their port's city."""
-    return links.arrivals_with_coordinates(read_raw(spark, data_dir, "arrivals"), _ports(spark, data_dir), _sites(spark, data_dir))
+    return links.arrivals_with_coordinates(
+        read_raw(spark, data_dir, "arrivals"), _ports(spark, data_dir), _sites(spark, data_dir)
+    )
 
 
 def coordinates_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,9 @@ def coordinates_with_population(spark: SparkSession, data_dir: str) -> DataFrame
     return links.sites_with_population(_sites(spark, data_dir), population)
 
 
-def arrivals_monthly_merge(spark: SparkSession, data_dir: str, second_batch_from: str = "arrival_data/2016-07") -> DataFrame:
+def arrivals_monthly_merge(
+    spark: SparkSession, data_dir: str, second_batch_from: str = "arrival_data/2016-07"
+) -> DataFrame:
     """The current version of every arrival, after merging the files before ``second_batch_from`` and then the rest."""
     table = VersionedTable.in_scratch(spark, refresh.CURRENT_ARRIVALS)
     for batch in split_by(read_raw(spark, data_dir, "arrivals"), F.col("file_path") < second_batch_from):

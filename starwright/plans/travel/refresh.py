@@ -59,5 +59,8 @@ def merge_delivery(table: VersionedTable, arrivals: DataFrame, rejects: str) ->
     )
     run_together(
         table.spark,
-        [lambda: merge_latest(table, records, _PRECEDENCE), lambda: unidentified.write.parquet(f"{rejects}/without_id", "overwrite")],
+        [
+            lambda: merge_latest(table, records, _PRECEDENCE),
+            lambda: unidentified.write.parquet(f"{rejects}/without_id", "overwrite"),
+        ],
     )

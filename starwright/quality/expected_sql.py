@@ -24,12 +24,42 @@ def _repeated(name: str, key: str, others: str, source: str) -> str:
 def _orphans(column: str, value: str, format_name: str) -> str:
     return f"""
         SELECT '{column}' AS column_name, {value}::VARCHAR AS orphan_value, count(*) AS row_count FROM arrivals
-        WHERE orphan_value IS NOT NULL AND orphan_value NOT IN (SELECT code FROM {LABELS} WHERE format = '{format_name}')
+        WHERE orphan_value IS NOT NULL
+            AND orphan_value NOT IN (SELECT code FROM {LABELS} WHERE format = '{format_name}')
         GROUP BY ALL"""
 
 
+def _broken(table: str, rule: str, column: str, is_bad: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS bad_values,
+            coalesce(sum(n), 0)::BIGINT AS bad_rows, count(*) = 0 AS passed
+        FROM (SELECT {column} AS value, count(*) AS n FROM "{table}" GROUP BY 1) WHERE {is_bad}"""
+
+
+def _broken_dimension(table: str, key: str) -> str:
+    is_orphan = f'value IS NOT NULL AND NOT EXISTS (FROM "{table}" WHERE {key} = value)'
+    return f"""{_broken(table, f'key ({key})', key, 'value IS NULL OR n > 1')}
+        UNION ALL {_broken('songplays', f'{key} references {table}', key, is_orphan)}"""
+
+
+BROKEN_STAR_CONSTRAINTS = f"""
+    WITH songplays AS (
+        SELECT ts AS start_time, {valid_id('user_id')} AS user_id, song_id, artist_id
+        FROM {PLAYS} JOIN song_catalog ON song = title AND artist = artist_name
+    ), users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM {LISTENER_PLAYS}),
+    songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog),
+    artists AS (SELECT DISTINCT COLUMNS('artist_') FROM song_catalog),
+    "time" AS (SELECT DISTINCT ts AS start_time FROM {PLAYS})
+    {_broken_dimension('users', 'user_id')}
+    UNION ALL {_broken_dimension('songs', 'song_id')}
+    UNION ALL {_broken_dimension('artists', 'artist_id')}
+    UNION ALL {_broken_dimension('time', 'start_time')}
+    UNION ALL SELECT 'songplays', 'key (songplay_id)', 0, 0, true
+    UNION ALL SELECT 'songs', 'artist_id references artists', 0, 0, true"""
+
 EXPECTATION_RESULTS = f"""
-    SELECT check_name, observed::BIGINT AS observed, expected::BIGINT AS expected, coalesce(observed = expected, false) AS passed
+    SELECT check_name, observed::BIGINT AS observed, expected::BIGINT AS expected,
+        coalesce(observed = expected, false) AS passed
     FROM (VALUES
         ('users_null_id', 0, 0),
         ('songs_null_id', 0, 0),
@@ -65,7 +95,8 @@ CATALOG_SCHEMA_DIFFERENCES = """
         UNION ALL SELECT unnest(['artist_latitude', 'artist_longitude', 'duration']), 'decimal(18,0)'
     ), present AS (
         SELECT column_name,
-            CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS actual_type
+            CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                ELSE lower(column_type) END AS actual_type
         FROM (DESCRIBE song_catalog)
     )
     SELECT *, CASE WHEN expected_type = actual_type THEN 'ok' WHEN actual_type IS NULL THEN 'missing'
@@ -80,7 +111,11 @@ JOIN_COVERAGE = _UNION.join(
             "SELECT upper(city), 0 FROM city_temperatures WHERE country = 'United States'",
             "SELECT upper(municipality), 0 FROM airports",
         ),
-        _coverage("airports_demographics", "SELECT upper(municipality), 0 FROM airports", "SELECT upper(city), 0 FROM city_demographics"),
+        _coverage(
+            "airports_demographics",
+            "SELECT upper(municipality), 0 FROM airports",
+            "SELECT upper(city), 0 FROM city_demographics",
+        ),
     ]
 )
 
@@ -88,7 +123,9 @@ REPEATED_DIMENSION_KEYS = _UNION.join(
     [
         _repeated("users", "user_id", "first_name, last_name, gender, level", LISTENER_PLAYS),
         _repeated("songs", "song_id", "title, artist_id, year, duration", "song_catalog"),
-        _repeated("artists", "artist_id", "artist_name, artist_location, artist_latitude, artist_longitude", "song_catalog"),
+        _repeated(
+            "artists", "artist_id", "artist_name, artist_location, artist_latitude, artist_longitude", "song_catalog"
+        ),
     ]
 )
 
@@ -104,7 +141,9 @@ UNLISTED_ARRIVAL_CODES = _UNION.join(
 CODE_FREQUENCIES = _UNION.join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, count(*) AS row_count,
         count(*) / (SELECT count(*) FROM {table}) AS share FROM {table} GROUP BY {column}"""
-    for table, columns in (("arrivals", "entdepa entdepd matflag visatype i94addr"), ("airports", "type"), ("city_demographics", "race"))
+    for table, columns in (
+        ("arrivals", "entdepa entdepd matflag visatype i94addr"), ("airports", "type"), ("city_demographics", "race")
+    )
     for column in columns.split()
 )
 
@@ -117,5 +156,6 @@ LATE_AND_REPEATED_DELIVERIES = f"""
         FROM dated WHERE delivery_day IS NOT NULL
     )
     SELECT delivery_day, count(*) AS row_count, {count_where('is_new')} AS new_events,
-        {count_where('NOT is_new')} AS repeated_rows, {count_where('delay > 0')} AS late_rows, max(delay)::INT AS max_delay_days
+        {count_where('NOT is_new')} AS repeated_rows, {count_where('delay > 0')} AS late_rows,
+            max(delay)::INT AS max_delay_days
     FROM marked GROUP BY ALL"""

@@ -53,7 +53,9 @@ def text_column_types(table_name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_csv(spark: SparkSession, table_name: str, path: str, delimiter: str = ",", multiline: bool = False) -> DataFrame:
+def profile_csv(
+    spark: SparkSession, table_name: str, path: str, delimiter: str = ",", multiline: bool = False
+) -> DataFrame:
     """:func:`text_column_types` of CSV files with a header."""
     return text_column_types(table_name, read_csv(spark, path, delimiter=delimiter, multiline=multiline))
 
@@ -66,9 +68,8 @@ def json_field_types(lines: DataFrame) -> DataFrame:
     # Parsing to text would make "7" and 7 alike, so every JSON string, keys too, first gets a leading "s".
     tagged = lines.select(F.regexp_replace("line", _JSON_STRING, '"s$1').alias("line"))
     record = F.col("record")
-    keys = with_json_object(tagged, F.col("line")).select(
-        F.inline(F.transform(F.array_distinct(F.map_keys(record)), lambda key: F.struct(key, record[key]))).alias("key", "value")
-    )
+    entries = F.transform(F.array_distinct(F.map_keys(record)), lambda key: F.struct(key, record[key]))
+    keys = with_json_object(tagged, F.col("line")).select(F.inline(entries).alias("key", "value"))
     value = F.col("value")
     kind = (
         F.when(value.startswith("s"), "string")

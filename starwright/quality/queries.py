@@ -11,14 +11,15 @@ from starwright.datasets import read_raw, read_raw_tables
 from starwright.functions.numbers import parse_id, toward_zero
 from starwright.functions.times import parse_date, utc_date
 from starwright.operators.reshape import project, stack, where_present
-from starwright.plans.star import dimensions
+from starwright.plans.star import dimensions, lake
 from starwright.plans.star.events import plays
 from starwright.plans.star.scheduled import NO_NULL_IDS
-from starwright.plans.star.tables import ARTISTS, SONGS, USERS
+from starwright.plans.star.tables import ARTISTS, SONGS, STAR, USERS
 from starwright.plans.travel import labels
 from starwright.plans.travel.temperatures import domestic
 from starwright.quality import checks, profile
 from starwright.quality.checks import Expectation
+from starwright.scratch import scratch_folder
 
 EXPECTATIONS = (
     *NO_NULL_IDS,
@@ -55,7 +56,9 @@ DECLARED_CATALOG = {
 }
 
 
-def check_expectations(spark: SparkSession, data_dir: str, expectations: Sequence[Expectation] = EXPECTATIONS) -> DataFrame:
+def check_expectations(
+    spark: SparkSession, data_dir: str, expectations: Sequence[Expectation] = EXPECTATIONS
+) -> DataFrame:
     """SQL checks over the tables ``plays``, ``catalog``, ``users`` and ``songs``, each beside its expected value."""
     events, catalog = read_raw_tables(spark, data_dir, "activity_log", "song_catalog").values()
     tables = {
@@ -76,7 +79,9 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_all_null_rows(spark: SparkSession, data_dir: str, ignore: Sequence[str] = ("file_path",)) -> DataFrame:
     """The rows of each source that hold nothing but nulls, as a misread file leaves them."""
-    sources = read_raw_tables(spark, data_dir, "song_catalog", "arrivals", "airports", "city_temperatures", "city_demographics")
+    sources = read_raw_tables(
+        spark, data_dir, "song_catalog", "arrivals", "airports", "city_temperatures", "city_demographics"
+    )
     return stack(checks.all_null_report(name, rows, ignore) for name, rows in sources.items())
 
 
@@ -113,11 +118,19 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The port, state and country codes of arrivals that no label file lists."""
     known = labels.dictionary(read_raw(spark, data_dir, "label_files"))
-    arrivals = read_raw(spark, data_dir, "arrivals").withColumns({name: toward_zero(F.col(name)) for name in ("i94cit", "i94res")})
+    arrivals = read_raw(spark, data_dir, "arrivals").withColumns(
+        {name: toward_zero(F.col(name)) for name in ("i94cit", "i94res")}
+    )
     parents = {column: labels.of_format(known, name).select("code") for column, name in ARRIVAL_CODE_FORMATS.items()}
     return checks.orphan_keys(arrivals, parents)
 
 
+def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key and foreign key of the star, audited on the tables that the lake job stores."""
+    catalog, events = read_raw_tables(spark, data_dir, "song_catalog", "activity_log").values()
+    return checks.constraint_report(lake.write_star(catalog, events, scratch_folder(spark, "star")), STAR)
+
+
 def code_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the coded columns with its frequency, to keep the code lists complete."""
     sources = read_raw_tables(spark, data_dir, *CODED_COLUMNS)
@@ -127,12 +140,15 @@ def code_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery day, how many log rows were new, repeated an earlier row, or came after their own day."""
     day_in_file_name = parse_date(F.substring("file_path", len("log_data/YYYY/MM/") + 1, len("YYYY-MM-DD")))
-    delivered = where_present(read_raw(spark, data_dir, "activity_log").withColumn("delivery_day", day_in_file_name), "delivery_day")
+    events = read_raw(spark, data_dir, "activity_log")
+    delivered = where_present(events.withColumn("delivery_day", day_in_file_name), "delivery_day")
     delay = F.datediff("delivery_day", utc_date(F.col("ts")))
     days = delivered.groupBy("delivery_day").agg(
         F.count("*").alias("row_count"), F.count_if(delay > 0).alias("late_rows"), F.max(delay).alias("max_delay_days")
     )
-    first_deliveries = delivered.groupBy("session_id", "item_in_session", "ts").agg(F.min("delivery_day").alias("delivery_day"))
+    first_deliveries = delivered.groupBy("session_id", "item_in_session", "ts").agg(
+        F.min("delivery_day").alias("delivery_day")
+    )
     new_events = first_deliveries.groupBy("delivery_day").agg(F.count("*").alias("new_events"))
     return project(
         days.join(new_events, "delivery_day", "left").fillna({"new_events": 0}),

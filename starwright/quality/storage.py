@@ -23,7 +23,10 @@ def find_tables(spark: SparkSession, root: str, depth: int = 2) -> list[str]:
     found = [""]
     for _ in range(depth):
         found = [
-            f"{parent}/{name}" for parent in found for name in filesystem.subfolders(spark, root + parent) if "=" not in name
+            f"{parent}/{name}"
+            for parent in found
+            for name in filesystem.subfolders(spark, root + parent)
+            if "=" not in name
         ]
     return [path.lstrip("/") for path in found]
 
@@ -80,8 +83,12 @@ def stored_schema_report(spark: SparkSession, root: str, specs: Mapping[str, Tab
                 raise
             stored = spark.range(0).drop("id")
         # Folder names carry no type, so only the presence of a partition column can be checked.
-        partitions = {name: F.col(name).cast(spec.columns[name]) for name in spec.partition_by if name in stored.columns}
-        return schema_report(stored.withColumns(partitions), spec.columns).select(F.lit(folder).alias("table_name"), "*")
+        partitions = {
+            name: F.col(name).cast(spec.columns[name]) for name in spec.partition_by if name in stored.columns
+        }
+        return schema_report(stored.withColumns(partitions), spec.columns).select(
+            F.lit(folder).alias("table_name"), "*"
+        )
 
     return stack(run_together(spark, [partial(compared, folder, spec) for folder, spec in specs.items()]))
 

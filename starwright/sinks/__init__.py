@@ -6,10 +6,20 @@
 """
 
 from starwright.sinks.catalog import CatalogTable, Namespace
+from starwright.sinks.commits import superseded_folders
 from starwright.sinks.folders import FolderTable, write_quoted_csv
 from starwright.sinks.versioned import VersionedTable
 
 Table = FolderTable | VersionedTable | CatalogTable
 MergeableTable = VersionedTable | CatalogTable
 
-__all__ = ["CatalogTable", "FolderTable", "MergeableTable", "Namespace", "Table", "VersionedTable", "write_quoted_csv"]
+__all__ = [
+    "CatalogTable",
+    "FolderTable",
+    "MergeableTable",
+    "Namespace",
+    "Table",
+    "VersionedTable",
+    "superseded_folders",
+    "write_quoted_csv",
+]

@@ -17,7 +17,7 @@ from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
-_COPIES = ("blue", "green")
+_OTHER_COPY = {"blue": "green", "green": "blue"}
 
 
 def _identifier(name: str) -> str:
@@ -112,18 +112,21 @@ class CatalogTable:
     def path(self) -> str:
         return f"{self.namespace.location}/{self.spec.name}"
 
+    @property
+    def folder(self) -> str:
+        """The folder that holds the rows now."""
+        return f"{self.path}/{self._state().folders[0]}"
+
     def create(self) -> None:
         if not self.spark.catalog.tableExists(self.name):
-            self._register(self.name, self._folder(latest_commit(self.spark, self.path).number))
+            self._register(self.folder)
 
     def drop(self) -> None:
-        """Forget the table and empty it."""
+        """Forget the table. Like any external table it leaves its files behind; a successor starts without them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        live = self._folder(latest_commit(self.spark, self.path).number)
-        if filesystem.exists(self.spark, live):
-            # A partitioned write of no rows leaves no data file, which a bucketed table would misread.
-            nothing = literal_table(self.spark, {"value": "int", "part": "int"})
-            nothing.write.option("partitionOverwriteMode", "static").parquet(live, "overwrite", partitionBy="part")
+        if filesystem.exists(self.spark, self.folder):
+            number = self._state().number + 1
+            publish_commit(self.spark, self.path, Commit(number, [f"blue_{number}"]))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(self.spec.names)
@@ -133,8 +136,7 @@ class CatalogTable:
 
         Spark ignores buckets in a query that only filters, so the bucket's files are chosen by name.
         """
-        spec = self.spec
-        folder = self._folder(latest_commit(self.spark, self.path).number)
+        spec, folder = self.spec, self.folder
         if not filesystem.exists(self.spark, folder):
             return literal_table(self.spark, spec.columns)
         probe = literal_table(self.spark, {spec.bucket_by: spec.columns[spec.bucket_by]}, [(value,)])
@@ -146,15 +148,17 @@ class CatalogTable:
         self._arranged(rows).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        number = latest_commit(self.spark, self.path).number + 1
+        current = self._state()
+        copy, generation = current.folders[0].split("_")
+        idle = f"{_OTHER_COPY[copy]}_{generation}"
         successor = f"{self.namespace.name}.{_identifier(self.spec.name + '__next')}"
         self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
         writer = self._arranged(rows).write.format("parquet").partitionBy(*self.spec.partition_by)
         if self.spec.bucket_by:
             writer = writer.bucketBy(self.namespace.buckets, self.spec.bucket_by).sortBy(*self._sort_columns)
-        writer.saveAsTable(successor, mode="overwrite", path=self._folder(number), partitionOverwriteMode="static")
+        writer.saveAsTable(successor, mode="overwrite", path=f"{self.path}/{idle}", partitionOverwriteMode="static")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        publish_commit(self.spark, self.path, Commit(number, [_COPIES[number % 2]]))
+        publish_commit(self.spark, self.path, Commit(current.number + 1, [idle]))
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
 
     def replace_partition(self, rows: DataFrame, value: int) -> None:
@@ -174,8 +178,9 @@ class CatalogTable:
     def _sort_columns(self) -> tuple[str, ...]:
         return self.spec.sort_by or (self.spec.bucket_by,)
 
-    def _folder(self, commit_number: int) -> str:
-        return f"{self.path}/{_COPIES[commit_number % 2]}"
+    def _state(self) -> Commit:
+        published = latest_commit(self.spark, self.path)
+        return published if published.number else Commit(folders=["blue_0"])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
@@ -186,7 +191,7 @@ class CatalogTable:
         in_stored_order = [name for name in spec.names if name not in spec.partition_by] + list(spec.partition_by)
         return rows.select([F.col(name).cast(spec.columns[name]) for name in in_stored_order])
 
-    def _register(self, name: str, folder: str) -> None:
+    def _register(self, folder: str) -> None:
         layout = ""
         if self.spec.partition_by:
             layout += f" PARTITIONED BY ({', '.join(map(_identifier, self.spec.partition_by))})"
@@ -195,6 +200,8 @@ class CatalogTable:
                 f" CLUSTERED BY ({_identifier(self.spec.bucket_by)})"
                 f" SORTED BY ({', '.join(map(_identifier, self._sort_columns))}) INTO {self.namespace.buckets} BUCKETS"
             )
-        self.spark.sql(f"CREATE TABLE {name} ({self.spec.schema}) USING parquet{layout} LOCATION {_text_literal(folder)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({self.spec.schema}) USING parquet{layout} LOCATION {_text_literal(folder)}"
+        )
         if self.spec.partition_by and filesystem.subfolders(self.spark, folder):
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(self.name)

@@ -29,3 +29,12 @@ def latest_commit(spark: SparkSession, table_path: str) -> Commit:
 def publish_commit(spark: SparkSession, table_path: str, commit: Commit) -> None:
     """Make ``commit`` the table's state. Fails if another writer took its number first."""
     filesystem.publish_text(spark, f"{table_path}/_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+
+
+def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """A table's folders that hold no current row. Housekeeping may remove them while no load or older reader runs."""
+    current = latest_commit(spark, table_path)
+    if not current.number:
+        return []
+    live = {folder.partition("/")[0] for folder in current.folders}
+    return [f"{table_path}/{name}" for name in filesystem.subfolders(spark, table_path) if name not in live]

@@ -19,7 +19,7 @@ def arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     missing_ids = [name for name in spec.generated if name not in rows.columns]
     rows = rows.select([name for name in spec.names if name not in missing_ids])
-    if spec.partition_by:
+    if spec.partition_by and spec.gather:
         rows = rows.hint("rebalance", *spec.partition_by)
     return rows.select(
         [F.monotonically_increasing_id().alias(name) if name in missing_ids else name for name in spec.names]

@@ -65,11 +65,6 @@ class VersionedTable:
             kept = [folder for folder in current.folders if unquote(folder.rpartition("=")[2]) not in replaced]
         self._commit(current, kept, rows, batch_id)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold no current row. Housekeeping may remove them while no load or older reader runs."""
-        live = {folder.partition("/")[0] for folder in latest_commit(self.spark, self.path).folders}
-        return [f"{self.path}/{name}" for name in filesystem.subfolders(self.spark, self.path) if name not in live]
-
     def _commit(self, current: Commit, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
         number = current.number + 1
         folder = f"write_id={unique_name(f'w{number:06d}')}"

@@ -14,10 +14,12 @@ from starwright.concurrency import run_together
 from starwright.functions.text import is_blank
 from starwright.operators.reshape import split_by, union_by_name
 from starwright.scratch import materialize
+from starwright.session import task_count
 from starwright.sources.records import with_json_fields
 from starwright.specs import ddl
 
 UNREADABLE = "unreadable_line"
+JSON_FILES = "*.json{,.gz,.bz2,.lz4,.snappy}"
 
 
 def _tree_reader(spark: SparkSession, pattern: str) -> DataFrameReader:
@@ -27,12 +29,12 @@ def _tree_reader(spark: SparkSession, pattern: str) -> DataFrameReader:
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """The path of each row's file below ``folder``, or below the last fixed folder of a glob."""
     fixed = re.sub(r"(^|/)[^/]*[*?\[{].*", "", folder) or "."
-    depth = len([step for step in filesystem.qualified(spark, fixed).split("/") if step])
-    below = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    root = filesystem.as_uri(spark, fixed).rstrip("/")
+    below = F.substr("_metadata.file_path", F.lit(len(root) + 2))
+    return F.when(below.contains("%"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).otherwise(below)
 
 
-def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str], pattern: str = "*.json") -> DataFrame:
+def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str], pattern: str = JSON_FILES) -> DataFrame:
     """JSON lines at any depth under a folder or glob, with declared fields; other keys are dropped.
 
     Three columns are added. ``file_path`` and ``file_position`` order the records as they lie in the files.
@@ -48,15 +50,23 @@ def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str], patte
 def read_json_strictly(
     spark: SparkSession, folder: str, fields: Mapping[str, str], rejects: str, pattern: str = "*.json"
 ) -> DataFrame:
-    """``file_path`` and the declared fields of every line that is exactly one JSON object.
+    """``file_path`` and the declared fields of every line, in a tree of small files, that is exactly one JSON object.
 
     A value of the wrong type is null and costs its record nothing else. Other lines, blank ones aside, are
     written with their file to ``rejects/malformed``.
     """
     line = F.col("line")
     parsed = with_json_fields(read_lines(spark, folder, pattern).where(~is_blank(line)), line, fields)
-    records = materialize(parsed.select("file_path", *fields, F.when(~F.col("is_object"), line).alias(UNREADABLE)), "records")
-    return set_aside_unreadable(records, f"{rejects}/malformed")
+    records = parsed.select("file_path", *fields, F.when(~F.col("is_object"), line).alias(UNREADABLE))
+    return set_aside_unreadable(compacted(records), f"{rejects}/malformed")
+
+
+def compacted(records: DataFrame) -> DataFrame:
+    """The records of very many small files, read once into a scratch table of few files.
+
+    Spark gives a task only a few dozen files however small they are, so its tasks are merged without a shuffle.
+    """
+    return materialize(records.coalesce(task_count(records.sparkSession)), "records")
 
 
 def set_aside_unreadable(records: DataFrame, rejects: str) -> DataFrame:
@@ -66,7 +76,7 @@ def set_aside_unreadable(records: DataFrame, rejects: str) -> DataFrame:
     return readable.drop(UNREADABLE)
 
 
-def read_json_inferred(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+def read_json_inferred(spark: SparkSession, folder: str, pattern: str = JSON_FILES) -> DataFrame:
     """JSON lines with the schema that Spark infers from all of them, at the cost of an extra pass."""
     return _tree_reader(spark, pattern).json(folder)
 
@@ -125,16 +135,17 @@ def read_csv(
     columns: Sequence[str] | None = None,
     delimiter: str = ",",
     multiline: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
     """CSV files that share a header, every column as text and named by its heading in snake case.
 
     ``columns`` declares the ones to keep; a missing one is an error, as is a file with another header.
     A field left empty is null, while ``""`` is empty text. ``multiline`` allows line ends inside quotes,
-    at the price that a file is no longer split between tasks.
+    at the price that a file is no longer split between tasks. ``infer_types`` spends an extra pass to
+    give each column the narrowest type that all its values fit.
     """
-    rows = spark.read.csv(
-        path, header=True, sep=delimiter, escape='"', nullValue="\0", enforceSchema=False, multiLine=multiline
-    )
+    reader = spark.read.options(header=True, escape='"', nullValue="\0", enforceSchema=False)
+    rows = reader.csv(path, sep=delimiter, multiLine=multiline, inferSchema=infer_types)
     rows = rows.toDF(*map(snake_case, rows.columns))
     if missing := [name for name in columns or () if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

@@ -6,6 +6,7 @@ Loads that must tell a good line from a damaged one parse with these functions i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,21 +18,24 @@ from starwright.specs import ddl
 
 INTEGER_KINDS = ("int", "bigint")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def with_json_object(lines: DataFrame, line: Column, name: str = "record") -> DataFrame:
-    """Add the line's top-level keys and values as a map of text; null unless it is exactly one JSON object.
+def with_json_object(lines: DataFrame, line: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``record``: the line's top-level values as text, or null unless the line is exactly one JSON object.
 
-    The line is parsed as the first item of a list whose second item holds the line's own hash. Anything
-    after the object breaks that list or displaces the hash.
+    The record is a struct of the given ``keys``, or else a map of all that the line has. The line is parsed
+    as the first item of a list whose second item holds the line's own hash. Anything after the object breaks
+    that list or displaces the hash.
     """
-    seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = with_computed(lines, name, F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON))
-    items = F.col(name)
-    return parsed.withColumn(name, F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0)))
+    shape = f"struct<{ddl(dict.fromkeys(keys, 'string'))}>" if keys else "map<string,string>"
+    seal_key, seal = next(iter(keys), "seal"), F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f",{{{json.dumps(seal_key)}:"), seal, F.lit("}]}"))
+    parsed = with_computed(lines, "record", F.from_json(wrapped, f"items array<{shape}>, _error string", _STRICT_JSON))
+    items = F.col("record.items")
+    is_intact = F.col("record._error").isNull() & (F.get(items, 1)[seal_key] == seal)
+    return with_computed(parsed, "record", F.when(is_intact, F.get(items, 0)))
 
 
 def with_json_fields(lines: DataFrame, line: Column, fields: Mapping[str, str]) -> DataFrame:
@@ -40,12 +44,12 @@ def with_json_fields(lines: DataFrame, line: Column, fields: Mapping[str, str])
     A number column is null unless its value is a JSON number, a whole one for integers; the line's other
     values are kept.
     """
-    checked = with_json_object(lines, line, "is_object").withColumn("is_object", F.col("is_object").isNotNull())
+    checked = with_json_object(lines, line, list(fields)).withColumn("is_object", F.col("record").isNotNull())
     as_read = {name: "double" if kind == "int" else kind for name, kind in fields.items()}
-    parsed = with_computed(checked, "_fields", F.from_json(line, ddl(as_read), _STRICT_JSON))
-    values = {name: F.col("_fields")[name] for name in fields}
+    parsed = with_computed(checked, "record", F.from_json(line, ddl(as_read), _STRICT_JSON))
+    values = {name: F.col("record")[name] for name in fields}
     typed = {name: exactly_whole(value, "int") if fields[name] == "int" else value for name, value in values.items()}
-    return parsed.withColumns(typed).drop("_fields")
+    return parsed.withColumns(typed).drop("record")
 
 
 def with_csv_fields(lines: DataFrame, line: Column, names: Sequence[str]) -> DataFrame:
@@ -54,13 +58,7 @@ def with_csv_fields(lines: DataFrame, line: Column, names: Sequence[str]) -> Dat
     A line is a record if it has exactly the named number of fields, each either free of quotes or wrapped
     in them with inner quotes doubled.
     """
-    split = with_computed(lines, "_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD)))
-    fields = F.col("_fields")
-    is_record = (F.size(fields) == len(names)) & (F.array_join(fields, ",") == line)
-    values = {name: _unquoted(F.get(fields, index)) for index, name in enumerate(names)}
-    return split.withColumns({"is_record": is_record, **values}).drop("_fields")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    is_record = line.rlike(rf"\A(?:{_CSV_FIELD},){{{len(names) - 1}}}{_CSV_FIELD}\z")
+    fields = F.from_csv(line, ddl(dict.fromkeys(names, "string")), {"escape": '"'})
+    split = with_computed(lines, "_fields", F.when(is_record, fields))
+    return split.select(*lines.columns, F.col("_fields").isNotNull().alias("is_record"), "_fields.*")

@@ -47,7 +47,9 @@ def read_sas(
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.sas7bdat")
     layouts = materialize(listing.select("path", "length").mapInPandas(partial(_layouts, encoding), _LAYOUT), "sas")
 
-    step = F.when(F.col("compressed"), F.col("size")).otherwise(F.ceil(split_bytes / F.col("page_size")) * F.col("page_size"))
+    step = F.when(F.col("compressed"), F.col("size")).otherwise(
+        F.ceil(split_bytes / F.col("page_size")) * F.col("page_size")
+    )
     starts = F.sequence("data_start", F.greatest("data_start", F.col("size") - 1), step)
     every_column = F.array_distinct(F.flatten(F.collect_set(F.map_entries("columns"))))
     declared, split_count = layouts.select(every_column, F.sum(F.size(starts))).first()
@@ -59,7 +61,9 @@ def read_sas(
 
     splits = layouts.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + step).drop("columns")
     decoded = {**columns, "source_file": "string"}
-    return splits.repartitionByRange(split_count, "path", "start").mapInArrow(partial(_decode, encoding, decoded), ddl(decoded))
+    return splits.repartitionByRange(split_count, "path", "start").mapInArrow(
+        partial(_decode, encoding, decoded), ddl(decoded)
+    )
 
 
 def _open(path: str) -> pa.NativeFile:

@@ -23,6 +23,8 @@ class TableSpec:
         references: For each foreign key column, the table whose key it must hold.
         generated: Id columns that the load makes up; they say nothing about a row's content.
         partition_by: Columns that become folders.
+        gather: Whether a write first shuffles each partition's rows together. That is wasted where the rows
+            of any one task fall in a few partitions anyway.
         bucket_by: Column whose equal values are stored together (catalog tables only).
         sort_by: Order of rows inside each bucket.
     """
@@ -35,6 +37,7 @@ class TableSpec:
     references: Mapping[str, str] = field(default_factory=dict)
     generated: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    gather: bool = True
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
 

@@ -22,7 +22,9 @@ _EVENT = {
     "artist": "string",
     "song": "string",
 }
-UNIQUE_EVENTS = TableSpec("unique_events", {**_EVENT, "event_week": "date"}, key=tuple(_EVENT), partition_by=("event_week",))
+UNIQUE_EVENTS = TableSpec(
+    "unique_events", {**_EVENT, "event_week": "date"}, key=tuple(_EVENT), partition_by=("event_week",)
+)
 
 
 def store_unique_events(events: DataFrame, output: str) -> DataFrame:
@@ -33,8 +35,10 @@ def store_unique_events(events: DataFrame, output: str) -> DataFrame:
     table = VersionedTable(events.sparkSession, UNIQUE_EVENTS, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        offered = materialize(batch.distinct().withColumn("event_week", week_start(F.col("event_time").cast("date"))), "batch")
+        week = week_start(F.col("event_time").cast("date"))
+        offered = materialize(batch.distinct().withColumn("event_week", week), "batch")
         same_weeks = table.read().where(in_partitions("event_week", partition_values(offered, "event_week")))
         table.append(not_yet_in(offered, same_weeks, UNIQUE_EVENTS.key), batch_id)
 
-    return drain_into(table, events.withColumn("event_time", utc_time(F.col("ts"))).select(*_EVENT), store).select(*_EVENT)
+    timed = events.withColumn("event_time", utc_time(F.col("ts"))).select(*_EVENT)
+    return drain_into(table, timed, store).select(*_EVENT)

@@ -6,11 +6,13 @@ from starwright.plans.star.expected_sql import USERS_FIRST_AND_LAST_SEEN
 CURRENT_USERS = USERS_FIRST_AND_LAST_SEEN
 
 UNIQUE_EVENTS = """
-    SELECT DISTINCT session_id, item_in_session, epoch_ms(ts) AS event_time, page, user_id, artist, song FROM activity_log"""
+    SELECT DISTINCT session_id, item_in_session, epoch_ms(ts) AS event_time, page, user_id, artist, song
+    FROM activity_log"""
 
 HOURLY_ACTIVITY = f"""
     SELECT date_trunc('hour', epoch_ms(ts)) AS hour_start, level, count(*) AS events,
-        {count_where("page = 'NextSong'")} AS plays, coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS play_seconds,
+        {count_where("page = 'NextSong'")} AS plays,
+            coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS play_seconds,
         {count_where('status >= 400')} AS errors
     FROM activity_log GROUP BY ALL"""
 
@@ -31,11 +33,13 @@ LINES_BY_VERDICT = f"""
         SELECT file_path, record ->> '$.page' AS page, CASE
             WHEN {is_blank('line')} THEN 'blank'
             WHEN record IS NULL THEN 'malformed'
-            WHEN {valid_id("(record ->> '$.ts')")} IS NULL OR {valid_id("(record ->> '$.sessionId')")} IS NULL THEN 'incomplete'
+            WHEN {valid_id("(record ->> '$.ts')")} IS NULL OR {valid_id("(record ->> '$.sessionId')")} IS NULL
+                THEN 'incomplete'
             ELSE 'accepted' END AS verdict
         FROM parsed
     )
     SELECT file_path, count(*) AS lines, {count_where("verdict = 'blank'")} AS blank,
         {count_where("verdict = 'malformed'")} AS malformed, {count_where("verdict = 'incomplete'")} AS incomplete,
-        {count_where("verdict = 'accepted'")} AS accepted, {count_where("verdict = 'accepted' AND page = 'NextSong'")} AS plays
+        {count_where("verdict = 'accepted'")} AS accepted,
+            {count_where("verdict = 'accepted' AND page = 'NextSong'")} AS plays
     FROM judged GROUP BY ALL"""

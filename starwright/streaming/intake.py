@@ -23,7 +23,9 @@ VERDICTS = ("blank", "malformed", "incomplete", "accepted")
 
 ACCEPTED_LINES = TableSpec("staging", {"file_path": "string", "line_no": "bigint", "line": "string"})
 QUARANTINE = TableSpec("quarantine", {**ACCEPTED_LINES.columns, "reason": "string"})
-REPORT = TableSpec("report", {"file_path": "string", **dict.fromkeys(("lines", *VERDICTS, "plays"), "bigint")}, key=("file_path",))
+REPORT = TableSpec(
+    "report", {"file_path": "string", **dict.fromkeys(("lines", *VERDICTS, "plays"), "bigint")}, key=("file_path",)
+)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .otherwise("incomplete")
     )
     judged = {"verdict": verdict, "is_play": is_complete & (record["page"] == PLAY_PAGE)}
-    return with_json_object(lines, F.col("line")).withColumns(judged).drop("record")
+    return with_json_object(lines, F.col("line"), ["ts", "sessionId", "page"]).withColumns(judged).drop("record")
 
 
 def take_in_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -46,7 +48,9 @@ def take_in_lines(lines: DataFrame, output: str) -> DataFrame:
     Returns ``output/report``, which counts the lines of each file by verdict.
     """
     spark = lines.sparkSession
-    staging, quarantine, report = (VersionedTable(spark, spec, f"{output}/{spec.name}") for spec in (ACCEPTED_LINES, QUARANTINE, REPORT))
+    staging, quarantine, report = (
+        VersionedTable(spark, spec, f"{output}/{spec.name}") for spec in (ACCEPTED_LINES, QUARANTINE, REPORT)
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         judged = materialize(judge_lines(batch), "batch")
@@ -55,9 +59,13 @@ def take_in_lines(lines: DataFrame, output: str) -> DataFrame:
             (staging, judged.where(verdict == "accepted")),
             (quarantine, judged.where(verdict.isin("malformed", "incomplete")).withColumn("reason", verdict)),
         ]
-        run_together(spark, [partial(table.append, rows, batch_id) for table, rows in routes if not table.has_batch(batch_id)])
+        run_together(
+            spark, [partial(table.append, rows, batch_id) for table, rows in routes if not table.has_batch(batch_id)]
+        )
         by_verdict = {name: F.when(verdict == name, 1) for name in VERDICTS}
-        increments = project(judged, file_path="file_path", lines=F.lit(1), **by_verdict, plays=F.when(F.col("is_play"), 1))
+        increments = project(
+            judged, file_path="file_path", lines=F.lit(1), **by_verdict, plays=F.when(F.col("is_play"), 1)
+        )
         add_to_totals(report, increments, batch_id)
 
     return drain_into(report, lines, store)

@@ -38,7 +38,8 @@ def track_spells(events: DataFrame, output: str, gap: int = IDLE_GAP) -> DataFra
         first_week = pieces.select(_week_of(F.min("start") - gap)).first()[0]
         within_reach = table.read().where(F.col("end_week") >= F.lit(first_week))
         merged = merge_spells(within_reach.drop("end_week").unionByName(pieces), "user_id", gap)
-        table.replace(merged.withColumn("end_week", _week_of(F.col("end"))), partition_values(within_reach, "end_week"), batch_id)
+        reopened_weeks = partition_values(within_reach, "end_week")
+        table.replace(merged.withColumn("end_week", _week_of(F.col("end"))), reopened_weeks, batch_id)
 
     return project(
         drain_into(table, listener_plays(events).select("user_id", "ts"), store),

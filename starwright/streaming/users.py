@@ -31,7 +31,9 @@ def upsert_users(events: DataFrame, output: str) -> DataFrame:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         known = table.read().select(batch.columns).union(batch)
-        ends = known.groupBy("user_id").agg(F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"))
+        ends = known.groupBy("user_id").agg(
+            F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play")
+        )
         current = {
             **{name: F.col(f"first_play.{name}") for name in ("first_name", "last_name", "gender")},
             "level": F.col("last_play.level"),

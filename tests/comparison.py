@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -55,5 +57,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {list(zip(expected.columns, types))}"
+        columns = list(zip(expected.columns, types))
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_rows(result, expected.fetchall())
+
+
+def assert_unique_ids(result: DataFrame, column: str, first: int | None = None) -> None:
+    """No id is null or repeated; with ``first``, the ids count up from it without a gap."""
+    ids = [value for (value,) in in_order(result.select(column))]
+    assert None not in ids and len(set(ids)) == len(ids), f"{column} is null or repeats"
+    assert first is None or sorted(ids) == list(range(first, first + len(ids))), f"{column} has gaps"
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
