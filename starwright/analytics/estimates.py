@@ -66,10 +66,11 @@ def approx_heavy_songs(spark: SparkSession, data_dir: str, share: float = 1 / 50
     song = F.concat_ws(":", F.length("artist"), F.concat("artist", "song"))
     sketch = F.call_function("approx_top_k_accumulate", song, F.lit(tracked))
     lanes = played.withColumn("lane", F.spark_partition_id() % _MERGING_TASKS).groupBy("lane")
-    merged = project(
-        lanes.agg(sketch.alias("sketch"), F.count("*").alias("plays")),
-        sketch=F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)),
-        plays=F.sum("plays"),
+    sketches = lanes.agg(sketch.alias("sketch"), F.count("*").alias("plays"))
+    # Spark fails to merge no sketches at all. With a constant key, a task without any has nothing to merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+        F.sum("plays").alias("plays"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reportable))
     heavy = merged.select("plays", F.inline(top)).where(F.col("count") >= 0.75 * share * F.col("plays"))

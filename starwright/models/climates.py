@@ -25,7 +25,7 @@ def site_profiles(raw: DataFrame) -> DataFrame:
 
 
 def fit(profiles: DataFrame, clusters: int) -> KMeansModel:
-    """k-means on the profiles. A run that ends with an empty cluster is repeated from another start."""
+    """k-means on at least two different profiles. A run that ends with an empty cluster starts anew."""
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(profiles)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
@@ -40,8 +40,9 @@ def city_climate_clusters(
     output = output or scratch_folder(spark, "climates")
     profiles = materialize(site_profiles(read_raw(spark, data_dir, "city_temperatures")), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        centres, assigned = [], profiles.withColumn("cluster", F.lit(0))
+    centres = [row.profile for row in profiles.select("profile").distinct().take(2)]
+    if len(centres) < 2:
+        assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         model = fit(profiles, clusters)
         centres, assigned = [centre.tolist() for centre in model.clusterCenters()], model.transform(profiles)

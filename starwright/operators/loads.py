@@ -18,7 +18,6 @@ from starwright.operators.dedup import first_per_key, last_per_key
 from starwright.operators.joins import not_yet_in
 from starwright.operators.numbering import number_rows
 from starwright.operators.reshape import union_by_name, where_present
-from starwright.scratch import materialize
 from starwright.sinks import MergeableTable, Table, VersionedTable
 from starwright.sinks.layout import in_partitions, partition_values
 
@@ -120,7 +119,8 @@ def _narrowed(batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame
 def _merge(table: MergeableTable, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite the table from its own rows and the batch's, told apart by ``_is_new``, in one aggregation.
 
-    Of a partitioned table, only partitions that gain a row or hold one of the batch's keys are rewritten.
+    Of a partitioned :class:`VersionedTable`, only partitions that gain a row or hold one of the batch's keys are
+    rewritten. Finding them reads the batch a second time, so it must give the same rows again.
     """
 
     def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -128,11 +128,10 @@ def _merge(table: MergeableTable, batch: DataFrame, resolve: Callable[[DataFrame
         return resolve(union_by_name(sides))
 
     stored = table.read()
-    if not table.spec.partition_by:
+    if not (isinstance(table, VersionedTable) and table.spec.partition_by) or table.is_new():
         table.replace(merged(stored, batch))
         return
     (partition,) = table.spec.partition_by
-    batch = materialize(batch, "batch")
     outdated = stored.join(batch.select(*table.spec.key).distinct(), list(table.spec.key), "left_semi")
     touched = partition_values(outdated.select(partition).union(batch.select(partition)), partition)
     table.replace(merged(stored.where(in_partitions(partition, touched)), batch), partitions=touched)

@@ -31,14 +31,15 @@ def best_match_plays(events: DataFrame, songs: DataFrame, artists: DataFrame) ->
     return _fact_rows(first_match_join(plays(events), as_played(catalog), BY_TITLE_AND_LENGTH, ["song_id"]))
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame, precision: int = 1) -> DataFrame:
+def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalogue entry of equal title and artist. Plays without one vanish."""
-    return _fact_rows(balanced_join(plays(events), as_played(catalog).drop("length"), BY_TITLE), precision)
+    return _fact_rows(balanced_join(plays(events), as_played(catalog).drop("length"), BY_TITLE))
 
 
 def distinct_matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """:func:`matched_plays` to the second and without repeats."""
-    return matched_plays(events, catalog, SECOND).distinct()
+    """:func:`matched_plays` to the second and without repeats. Copies of a song go before they can multiply plays."""
+    songs = as_played(catalog).drop("length").distinct()
+    return _fact_rows(balanced_join(plays(events), songs, BY_TITLE), SECOND).distinct()
 
 
 def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ class VersionedTable:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.spec.names)
 
+    def is_new(self) -> bool:
+        """Whether no folder is stored yet. The first load, usually the largest, then has nothing to compare with."""
+        return not latest_commit(self.spark, self.path).folders
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already stored, as it may be when the stream restarts."""
         return batch_id <= latest_commit(self.spark, self.path).batch_id

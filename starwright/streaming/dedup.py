@@ -35,10 +35,12 @@ def store_unique_events(events: DataFrame, output: str) -> DataFrame:
     table = VersionedTable(events.sparkSession, UNIQUE_EVENTS, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        week = week_start(F.col("event_time").cast("date"))
-        offered = materialize(batch.distinct().withColumn("event_week", week), "batch")
+        offered = batch.distinct().withColumn("event_week", week_start(F.col("event_time").cast("date")))
+        table.append(offered if table.is_new() else unseen(materialize(offered, "batch")), batch_id)
+
+    def unseen(offered: DataFrame) -> DataFrame:
         same_weeks = table.read().where(in_partitions("event_week", partition_values(offered, "event_week")))
-        table.append(not_yet_in(offered, same_weeks, UNIQUE_EVENTS.key), batch_id)
+        return not_yet_in(offered, same_weeks, UNIQUE_EVENTS.key)
 
     timed = events.withColumn("event_time", utc_time(F.col("ts"))).select(*_EVENT)
     return drain_into(table, timed, store).select(*_EVENT)
