@@ -5,7 +5,7 @@ A site is a city, country and position exactly as the source writes them, since
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.datasets import read_raw, read_raw_tables
@@ -14,7 +14,7 @@ from starwright.functions.numbers import parse_number, without_noise
 from starwright.functions.text import split_item
 from starwright.functions.times import month_start, parse_date, sas_date
 from starwright.operators.joins import balanced_join
-from starwright.operators.reshape import project, where_present
+from starwright.operators.reshape import where_present, with_computed
 from starwright.operators.spatial import nearest_within
 from starwright.plans.travel import labels, temperatures
 from starwright.scratch import materialize
@@ -22,8 +22,6 @@ from starwright.scratch import materialize
 SITE = ("city", "country", "latitude", "longitude")
 MIN_TREND_YEARS = 3
 
-_UNSIGNED = r"\A(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-
 
 def site_readings(raw: DataFrame) -> DataFrame:
     """The distinct ``(date, value)`` readings of each fully named site."""
@@ -94,34 +92,29 @@ def city_warming_trends(spark: SparkSession, data_dir: str, year: int = 2016) ->
 def nearest_temperature_site(spark: SparkSession, data_dir: str, radius_km: float = 25.0) -> DataFrame:
     """Each airport with the nearest measuring site within ``radius_km``, or nulls if there is none."""
     listed, raw = read_raw_tables(spark, data_dir, "airports", "city_temperatures").values()
-    coordinates = F.col("coordinates")
-    airports = (
-        where_present(listed, "ident")
-        .where(split_item(coordinates, 2).isNull())
-        .select("ident", "coordinates")
-        .distinct()
-        .withColumns({"lon": parse_number(split_item(coordinates, 0)), "lat": parse_number(split_item(coordinates, 1))})
-    )
-    sites = project(
-        where_present(raw, "city")
-        .select("city", "latitude", "longitude")
-        .distinct()
-        .where(F.col("latitude").rlike(rf"{_UNSIGNED}[NS]\z") & F.col("longitude").rlike(rf"{_UNSIGNED}[EW]\z")),
-        lat=signed_degrees(F.col("latitude"), positive="N"),
-        lon=signed_degrees(F.col("longitude"), positive="E"),
-        site=F.struct(*[F.col(name).alias(f"site_{name}") for name in ("city", "latitude", "longitude")]),
-    )
-    airports = materialize(_on_the_globe(airports), "airports")
-    nearest = nearest_within(airports.select("lat", "lon"), _on_the_globe(sites), radius_km)
-    return balanced_join(airports, nearest, ["lat", "lon"], "left").select(
-        "ident", "coordinates", "site.*", "distance_km"
-    )
+    lon, lat, surplus = (split_item(F.col("coordinates"), index) for index in range(3))
+    airports = where_present(listed, "ident").where(surplus.isNull()).select("ident", "coordinates").distinct()
+    airports = materialize(_on_the_globe(airports, parse_number(lat), parse_number(lon)), "airports")
+
+    as_written = where_present(raw, "city").select("city", "latitude", "longitude").distinct()
+    site = F.struct([F.col(name).alias(f"site_{name}") for name in as_written.columns])
+    sites = _on_the_globe(as_written, _lettered_degrees("latitude", "NS"), _lettered_degrees("longitude", "EW"))
+
+    nearest = nearest_within(airports.select("lat", "lon"), sites.select("lat", "lon", site), radius_km)
+    linked = balanced_join(airports, nearest, ["lat", "lon"], "left")
+    return linked.select("ident", "coordinates", "site.*", "distance_km")
 
 
 def _readable(raw: DataFrame) -> DataFrame:
-    typed = raw.withColumns({"date": parse_date(F.col("dt")), "value": parse_number(F.col("average_temperature"))})
+    typed = with_computed(raw, date=parse_date(F.col("dt")), value=parse_number(F.col("average_temperature")))
     return where_present(typed, "date", "value")
 
 
-def _on_the_globe(rows: DataFrame) -> DataFrame:
-    return rows.where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+def _on_the_globe(rows: DataFrame, lat: Column, lon: Column) -> DataFrame:
+    return with_computed(rows, lat=lat, lon=lon).where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+
+
+def _lettered_degrees(name: str, letters: str) -> Column:
+    """Unsigned degrees followed by one of two hemisphere letters, the positive one first; anything else is null."""
+    is_lettered = F.col(name).rlike(rf"\A(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[{letters}]\z")
+    return F.when(is_lettered, signed_degrees(F.col(name), positive=letters[0]))

@@ -85,4 +85,8 @@ def sas_date(days: Column) -> Column:
 def parse_date(text: Column, layout: str = "yyyy-MM-dd") -> Column:
     """Text that fills a numeric ``layout`` digit for digit and names a real day; anything else is null."""
     shape = re.sub("[Md]", "[0-9]", layout).replace("yyyy", "(?!0000)[0-9]{4}")
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, layout))
+    # A cast is much faster than a date format, and unlike one doesn't pass through the session's time zone.
+    iso_text = F.concat_ws(
+        "-", *[F.substring(text, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
+    )
+    return F.when(text.rlike(rf"\A{shape}\z"), iso_text.try_cast("date"))

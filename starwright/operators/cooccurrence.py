@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import top_per_group
-from starwright.operators.joins import balanced_join
+from starwright.operators.joins import balanced_join, fan_out_join
 from starwright.operators.numbering import number_rows
 from starwright.operators.reshape import project
 from starwright.scratch import materialize
@@ -86,16 +86,11 @@ def _pairs_by_mask(items: DataFrame, bit_count: int, size: int, min_shared: int,
 
 
 def _meetings(hosts: DataFrame, guests: DataFrame, tile: int | None) -> DataFrame:
-    """Hosts beside the guests of their group, about ``tile`` hosts per join key; ``None`` if no group is longer."""
+    """Hosts beside the guests of their group, in tiles of that edge; ``None`` if no group is long enough for two."""
     guests = project(guests, group="group", other_id="id", other_mask="mask")
-    on = ["group"]
-    if tile is not None:
-        tiles = hosts.groupBy("group").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-        hosts = balanced_join(hosts, tiles, on).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).drop("tiles")
-        guests = balanced_join(guests, tiles, on).withColumn(
-            "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        )
-        on = ["group", "tile"]
-    # The join multiplies its input, so the number of its tasks must not be lowered to suit that input.
-    met = hosts.repartition(task_count(hosts.sparkSession), *on).join(guests, on)
+    if tile is None:
+        # The join multiplies its input, so the number of its tasks must not be lowered to suit that input.
+        met = hosts.repartition(task_count(hosts.sparkSession), "group").join(guests, "group")
+    else:
+        met = fan_out_join(hosts, guests, ["group"], tile)
     return met.withColumn("overlap", F.col("mask").bitwiseAND(F.col("other_mask")))

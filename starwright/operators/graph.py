@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import balanced_join
 from starwright.operators.reshape import project
 from starwright.scratch import materialize
-from starwright.sources.literals import literal_table
 
 STEPS_PER_CHECKPOINT = 5
-MOVES_PER_TASK = 500_000
+# At 16 bytes per score, 8 MB.
+BROADCAST_NODES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,25 +59,40 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     ``nodes`` has one row per non-null ``node``. Score that is shared evenly, by damping or because a node
     has no outgoing edge, is parked on a null "pool" node that behaves like the average of all nodes. An
     iteration is then one join and one sum with no total to wait for, and several iterations run as one
-    query that shuffles the edges only once.
+    query. The scores of up to ``BROADCAST_NODES`` nodes are broadcast; more are joined by a shuffle.
     """
     nodes = materialize(nodes, "nodes")
-    node_count = nodes.count()
-    moves = materialize(_moves(nodes, edges, damping, node_count), "moves")
-
-    meets = F.col("source").eqNullSafe(F.col("node"))
-    if node_count > MOVES_PER_TASK:
-        # A hub has up to one move per node. As in ``balanced_join``, the digest lets Spark split it.
-        meets &= F.xxhash64("source") == F.xxhash64("node")
-    held = literal_table(nodes.sparkSession, {"node": dict(nodes.dtypes)["node"], "held": "double"}, [(None, 1.0)])
+    node_count, id_of = _numeric_ids(nodes)
+    ends = {end: id_of(F.col(end)) for end in ("source", "target")}
+    moves = materialize(_moves(nodes, edges, damping, node_count).withColumns(ends), "moves")
+
+    pool = id_of(F.lit(None))
+    held = project(nodes.sparkSession.range(1, numPartitions=1), source=pool, held=F.lit(1.0))
     for done in range(1, iterations + 1):
-        flows = moves.join(held, meets)
-        held = flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("held") * F.col("share")).alias("held"))
+        if node_count <= BROADCAST_NODES:
+            flows = moves.join(F.broadcast(held), "source")
+        else:
+            flows = balanced_join(moves, held, ["source"])
+        held = flows.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
         if done % STEPS_PER_CHECKPOINT == 0 or done == iterations:
             held = materialize(held, "scores")
 
-    pooled = held.where(F.col("node").isNull()).select(F.try_divide(F.sum("held"), F.lit(node_count))).scalar()
-    return nodes.join(held, "node", "left").withColumn("score", F.coalesce("held", F.lit(0.0)) + pooled).drop("held")
+    pooled = held.where(F.col("source") == pool).select(F.try_divide(F.sum("held"), F.lit(node_count))).scalar()
+    scored = nodes.withColumn("source", id_of(F.col("node"))).join(held, "source", "left")
+    return scored.select(*nodes.columns, (F.coalesce("held", F.lit(0.0)) + pooled).alias("score"))
+
+
+def _numeric_ids(nodes: DataFrame) -> tuple[int, Callable[[Column], Column]]:
+    """The number of nodes, and a 64-bit hash that is checked to tell them and null apart.
+
+    Iterations are several times faster on numbers than on names, and a hash takes no join to look up.
+    """
+    for seed in itertools.count():
+        id_of = partial(F.xxhash64, F.lit(seed))
+        own_id = F.nullif(id_of(F.col("node")), id_of(F.lit(None)))
+        node_count, id_count = nodes.agg(F.count_distinct("node"), F.count_distinct(own_id)).first()
+        if id_count == node_count:
+            return node_count, id_of
 
 
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:

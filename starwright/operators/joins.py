@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key
-from starwright.operators.reshape import all_of
+from starwright.operators.reshape import all_of, where_present
+from starwright.scratch import materialize
+from starwright.session import task_count
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +40,29 @@ def distinct_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     return balanced_join(left.distinct(), right.distinct(), on)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = 1024) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. ``right`` should be the smaller.
+
+    Spark sizes tasks by their input, and would leave one task to write such a key's vast output. If any key
+    has over ``tile`` rows on the right, each key is therefore cut into a grid of about ``tile`` by ``tile`` rows.
+    """
+    if where_present(right, *on).groupBy(*on).count().where(F.col("count") > tile).isEmpty():
+        return balanced_join(left, right, on)
+
+    bands = F.ceil(F.count("*") / tile)
+    grids = left.groupBy(*on).agg(bands.alias("_row")).join(right.groupBy(*on).agg(bands.alias("_column")), list(on))
+    grids = materialize(grids, "grids")
+
+    def in_tiles(side: DataFrame, own_band: str, crossing_bands: str) -> DataFrame:
+        """Each row goes to one band of its own side, and there to every tile."""
+        banded = balanced_join(side, grids, on).withColumn(own_band, F.pmod(F.xxhash64(*side.columns), own_band))
+        return banded.withColumn(crossing_bands, F.explode(F.sequence(F.lit(0), F.col(crossing_bands) - 1)))
+
+    tile_key = [*on, "_row", "_column"]
+    left_tiles = in_tiles(left, "_row", "_column").repartition(task_count(left.sparkSession), *tile_key)
+    return left_tiles.join(in_tiles(right, "_column", "_row"), tile_key).drop("_row", "_column")
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` values no stored row has, nulls counting as equal."""
     known = stored.select([F.col(name).alias(f"_stored_{name}") for name in on])

@@ -21,12 +21,20 @@ def project(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
     )
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add or replace a costly column, which is computed once per row.
+def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add or replace costly columns, which are computed once per row.
 
     Spark would copy a plain column's expression into every later filter; it can't reach into a generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of very few splits out to all cores, ahead of costly parsing. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def rename_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:

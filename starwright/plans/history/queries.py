@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.datasets import read_raw
-from starwright.operators.reshape import stack
+from starwright.operators.reshape import spread, stack
 from starwright.plans.history import keyed, records
 from starwright.scratch import materialize
 from starwright.sinks import Namespace
@@ -34,7 +34,7 @@ def keyed_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.listens(records.parse_lines(read_raw(spark, data_dir, "event_csv_lines")))
+    return records.listens(records.parse_lines(spread(read_raw(spark, data_dir, "event_csv_lines"))))
 
 
 def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

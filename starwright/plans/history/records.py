@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.concurrency import run_together
-from starwright.scratch import materialize
 from starwright.sinks import write_quoted_csv
 from starwright.sources.files import read_numbered_lines, read_quoted_csv
 from starwright.sources.records import with_csv_fields
@@ -25,14 +24,15 @@ ORIGIN = {"file_path": "string", "line_no": "bigint"}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The fields of every line but the files' headers; a line that is no valid record keeps its text instead."""
-    parsed = with_csv_fields(lines.where(F.col("line_no") > 1), F.col("line"), EXPORT_FIELDS)
-    return parsed.select(*HISTORY_FIELDS, *ORIGIN, F.when(~F.col("is_record"), F.col("line")).alias("damaged_line"))
+    """Put the history's fields in the place of ``line``; one that is no valid record stays as ``damaged_line``."""
+    damaged_line = F.when(~F.col("is_record"), F.col("line")).alias("damaged_line")
+    parsed = with_csv_fields(lines, F.col("line"), EXPORT_FIELDS)
+    return parsed.select(*HISTORY_FIELDS, *lines.drop("line").columns, damaged_line)
 
 
 def listens(parsed: DataFrame) -> DataFrame:
-    """The valid records that name an artist, whatever their page."""
-    return parsed.where(F.col("damaged_line").isNull() & F.col("artist").isNotNull()).drop("damaged_line")
+    """The valid records below the files' headers that name an artist, whatever their page."""
+    return _filled_below_header(parsed, "artist").drop("damaged_line")
 
 
 def export_history(spark: SparkSession, event_data: str, output: str, with_origin: bool = False) -> DataFrame:
@@ -41,8 +41,8 @@ def export_history(spark: SparkSession, event_data: str, output: str, with_origi
     Damaged lines go to ``output/rejected/lines``. ``with_origin`` adds each record's file and line number.
     """
     columns = dict.fromkeys(HISTORY_FIELDS, "string") | (ORIGIN if with_origin else {})
-    parsed = materialize(parse_lines(read_numbered_lines(spark, event_data, "*.csv")), "exports")
-    damaged = parsed.where(F.col("damaged_line").isNotNull()).select(*ORIGIN, "damaged_line")
+    parsed = read_numbered_lines(spark, event_data, "*.csv", parse_lines)
+    damaged = _filled_below_header(parsed, "damaged_line").select(*ORIGIN, "damaged_line")
     run_together(
         spark,
         [
@@ -51,3 +51,7 @@ def export_history(spark: SparkSession, event_data: str, output: str, with_origi
         ],
     )
     return read_quoted_csv(spark, f"{output}/history", columns)
+
+
+def _filled_below_header(parsed: DataFrame, column: str) -> DataFrame:
+    return parsed.where((F.col("line_no") > 1) & F.col(column).isNotNull())

@@ -20,7 +20,7 @@ from starwright.operators import loads
 from starwright.operators.conform import Screened
 from starwright.operators.loads import LoadMode
 from starwright.operators.lookup import preview
-from starwright.operators.reshape import split_by, stack, where_present
+from starwright.operators.reshape import split_by, spread, stack, where_present
 from starwright.plans.star import dimensions, inputs, lake, repairs, tables
 from starwright.plans.star.events import PLAY_ORDER, listener_plays, plays
 from starwright.plans.star.facts import BY_TITLE_AND_LENGTH
@@ -211,11 +211,12 @@ def preview_rows(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame
 
 def _staged_songs(spark: SparkSession, data_dir: str) -> Screened:
     table = FolderTable.in_scratch(spark, inputs.STAGING_SONGS)
-    return stage_json(table, split_into_lines(read_raw(spark, data_dir, "song_files")))
+    return stage_json(table, split_into_lines(spread(read_raw(spark, data_dir, "song_files"))))
 
 
 def _staged_events(spark: SparkSession, data_dir: str, paths: Sequence[str] = inputs.EVENT_PATHS) -> Screened:
-    return stage_json(FolderTable.in_scratch(spark, TYPED_EVENTS), read_raw(spark, data_dir, "log_lines"), paths)
+    table = FolderTable.in_scratch(spark, TYPED_EVENTS)
+    return stage_json(table, spread(read_raw(spark, data_dir, "log_lines")), paths)
 
 
 def _is_dated() -> Column:

@@ -82,8 +82,8 @@ def run(
             partial(load, ARTISTS, dimensions.distinct_artists(where_present(catalog, "artist_id"))),
         ],
     )
-    # The names go into a single file, so that the ledger gains all of them or none.
-    ledger.append(new_events.select("file_path").distinct().repartition(1).withColumn("load_id", F.lit(load_id)))
+    # Unlike an append, a replacement enters all of the names or none.
+    ledger.replace(ledger.read().union(new_events.select("file_path", F.lit(load_id)).distinct()))
 
     star = namespace.read(STAR)
     enforce({"expectations": expectation_report(spark, NO_NULL_IDS, star)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import sas_date
-from starwright.operators.joins import balanced_join, distinct_join
+from starwright.operators.joins import balanced_join, distinct_join, fan_out_join
 from starwright.operators.reshape import project
 from starwright.plans.travel.arrivals import record_id
 
@@ -14,7 +14,7 @@ from starwright.plans.travel.arrivals import record_id
 def readings_with_airports(readings: DataFrame, airports: DataFrame) -> DataFrame:
     """Every reading beside every airport of its city."""
     return project(
-        balanced_join(readings, airports, ["city"]),
+        fan_out_join(readings, airports.select("city", "ident", "airport_name", "iata_code"), ["city"]),
         date="date",
         avg_temp="avg_temp",
         temperature_city="city",
@@ -49,9 +49,8 @@ def arrivals_with_coordinates(arrivals: DataFrame, ports: DataFrame, sites: Data
 
 def sites_with_population(sites: DataFrame, population: DataFrame) -> DataFrame:
     """The distinct pairs of a measuring site and the figures of a city of its name."""
-    return distinct_join(
-        sites, population.select("city", "state_code", "male_pop", "female_pop", "foreign_born"), ["city"]
-    )
+    figures = population.select("city", "state_code", "male_pop", "female_pop", "foreign_born")
+    return fan_out_join(sites.distinct(), figures.distinct(), ["city"])
 
 
 def _by_city_code(ports: DataFrame) -> DataFrame:

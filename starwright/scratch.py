@@ -10,6 +10,8 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_roots: dict[str | None, str] = {}
+_tidying = ExitStack()
 
 
 def _new_root(spark: SparkSession, shared: str | None) -> str:
@@ -56,8 +59,15 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def before_release(step: Callable[[], None]) -> None:
+    """Have :func:`release_scratch` first undo something that points into a scratch folder."""
+    with _lock:
+        _tidying.callback(step)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Frames that read from them stop working."""
+    _tidying.close()
     with _lock:
         while _own_roots:
             root = spark._jvm.org.apache.hadoop.fs.Path(_own_roots.popitem()[1])

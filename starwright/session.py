@@ -15,6 +15,7 @@ SETTINGS = {
     # Joins on hot keys and partitioned writes count on adaptive execution to split large partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.streaming.stateless.enabled": "true",
     # The JVM compiles no method above this size, so a larger one is better left to Spark's per-operator code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem
-from starwright.scratch import scratch_folder, unique_name
+from starwright.scratch import before_release, scratch_folder, unique_name
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
@@ -49,10 +49,11 @@ class Namespace:
             raise ValueError(f"{location} is already laid out in {self.buckets} buckets")
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, specs: Iterable[TableSpec]) -> Namespace:
+    def in_scratch(cls, spark: SparkSession, specs: Sequence[TableSpec]) -> Namespace:
         """A new namespace with the given tables, empty, in a scratch folder."""
         namespace = cls(spark, unique_name("scratch"), scratch_folder(spark, "namespace"))
         namespace.create(specs)
+        before_release(lambda: namespace.drop(specs))
         return namespace
 
     def table(self, spec: TableSpec) -> CatalogTable:
@@ -77,9 +78,8 @@ class Namespace:
             if self.spark.sql(f"SHOW TABLES IN {self.name}").where(~F.col("isTemporary")).isEmpty():
                 self.spark.sql(f"DROP DATABASE {self.name}")
 
-    def reset(self, specs: Iterable[TableSpec]) -> None:
+    def reset(self, specs: Sequence[TableSpec]) -> None:
         """Drop and create the tables, leaving them empty however often it is called."""
-        specs = list(specs)
         self.drop(specs)
         self.create(specs)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -56,7 +56,8 @@ def read_json_strictly(
     written with their file to ``rejects/malformed``.
     """
     line = F.col("line")
-    parsed = with_json_fields(read_lines(spark, folder, pattern).where(~is_blank(line)), line, fields)
+    lines = split_into_lines(read_whole_files(spark, folder, pattern))
+    parsed = with_json_fields(lines.where(~is_blank(line)), line, fields)
     records = parsed.select("file_path", *fields, F.when(~F.col("is_object"), line).alias(UNREADABLE))
     return set_aside_unreadable(compacted(records), f"{rejects}/malformed")
 
@@ -82,9 +83,9 @@ def read_json_inferred(spark: SparkSession, folder: str, pattern: str = JSON_FIL
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(file_path, content)`` of small text files whose syntax spans lines."""
-    files = _tree_reader(spark, pattern).text(folder, wholetext=True)
-    return files.select(relative_path(spark, folder).alias("file_path"), F.col("value").alias("content"))
+    """``(file_path, content)`` of small UTF-8 files. Opening a file this way is cheaper than with a line reader."""
+    files = _tree_reader(spark, pattern).format("binaryFile").load(folder)
+    return files.select(relative_path(spark, folder).alias("file_path"), F.col("content").cast("string"))
 
 
 def _scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -103,19 +104,22 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return _scan_lines(spark, folder, pattern).drop("block")
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", parse: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``(file_path, line_no, line)`` with lines counted from 1 in each file.
 
-    A large file is still read in blocks by many tasks. A first pass counts the lines of each block, and
-    the second adds each block's offset. Both passes share one file listing, so they see the same blocks.
+    A large file is still read in blocks by many tasks. The lines are stored once, and each block's offset is
+    worked out from that table. ``parse`` may turn ``line`` into other columns first, but must keep every row.
     """
-    lines = _scan_lines(spark, folder, pattern).withColumn("scan_row", F.monotonically_increasing_id())
+    scan = _scan_lines(spark, folder, pattern).withColumn("scan_row", F.monotonically_increasing_id())
+    lines = materialize(parse(scan) if parse else scan, "lines")
     blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("scan_row").alias("last_row"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = materialize(blocks.select("file_path", "block", (lines_so_far - F.col("last_row")).alias("shift")))
-    return lines.join(shifts, ["file_path", "block"]).select(
-        "file_path", (F.col("scan_row") + F.col("shift")).alias("line_no"), "line"
-    )
+    content = lines.drop("file_path", "block", "scan_row").columns
+    line_no = (F.col("scan_row") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, ["file_path", "block"]).select("file_path", line_no, *content)
 
 
 def split_into_lines(files: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ def with_json_object(lines: DataFrame, line: Column, keys: Sequence[str] = ()) -
     shape = f"struct<{ddl(dict.fromkeys(keys, 'string'))}>" if keys else "map<string,string>"
     seal_key, seal = next(iter(keys), "seal"), F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit('{"items":['), line, F.lit(f",{{{json.dumps(seal_key)}:"), seal, F.lit("}]}"))
-    parsed = with_computed(lines, "record", F.from_json(wrapped, f"items array<{shape}>, _error string", _STRICT_JSON))
+    parsed = with_computed(lines, record=F.from_json(wrapped, f"items array<{shape}>, _error string", _STRICT_JSON))
     items = F.col("record.items")
     is_intact = F.col("record._error").isNull() & (F.get(items, 1)[seal_key] == seal)
-    return with_computed(parsed, "record", F.when(is_intact, F.get(items, 0)))
+    return with_computed(parsed, record=F.when(is_intact, F.get(items, 0)))
 
 
 def with_json_fields(lines: DataFrame, line: Column, fields: Mapping[str, str]) -> DataFrame:
@@ -46,7 +46,7 @@ def with_json_fields(lines: DataFrame, line: Column, fields: Mapping[str, str])
     """
     checked = with_json_object(lines, line, list(fields)).withColumn("is_object", F.col("record").isNotNull())
     as_read = {name: "double" if kind == "int" else kind for name, kind in fields.items()}
-    parsed = with_computed(checked, "record", F.from_json(line, ddl(as_read), _STRICT_JSON))
+    parsed = with_computed(checked, record=F.from_json(line, ddl(as_read), _STRICT_JSON))
     values = {name: F.col("record")[name] for name in fields}
     typed = {name: exactly_whole(value, "int") if fields[name] == "int" else value for name, value in values.items()}
     return parsed.withColumns(typed).drop("record")
@@ -60,5 +60,5 @@ def with_csv_fields(lines: DataFrame, line: Column, names: Sequence[str]) -> Dat
     """
     is_record = line.rlike(rf"\A(?:{_CSV_FIELD},){{{len(names) - 1}}}{_CSV_FIELD}\z")
     fields = F.from_csv(line, ddl(dict.fromkeys(names, "string")), {"escape": '"'})
-    split = with_computed(lines, "_fields", F.when(is_record, fields))
+    split = with_computed(lines, _fields=F.when(is_record, fields))
     return split.select(*lines.columns, F.col("_fields").isNotNull().alias("is_record"), "_fields.*")

@@ -11,7 +11,7 @@ from starwright.concurrency import run_together
 from starwright.functions.numbers import is_id
 from starwright.functions.text import is_blank
 from starwright.operators.loads import add_to_totals
-from starwright.operators.reshape import project
+from starwright.operators.reshape import project, spread
 from starwright.plans.star.events import PLAY_PAGE
 from starwright.scratch import materialize
 from starwright.sinks import VersionedTable
@@ -53,7 +53,7 @@ def take_in_lines(lines: DataFrame, output: str) -> DataFrame:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_lines(batch), "batch")
+        judged = materialize(judge_lines(spread(batch)), "batch")
         verdict = F.col("verdict")
         routes = [
             (staging, judged.where(verdict == "accepted")),

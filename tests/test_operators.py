@@ -47,6 +47,13 @@ def test_null_keys_match_nothing_and_repeated_keys_multiply(frame):
     assert_rows(joins.first_match_join(left, right, ["key"], ["b"]), [(0.0, 1, 7), *misses])
 
 
+@pytest.mark.parametrize("tile", [3, 1000])
+def test_tiles_hold_every_pair_once(frame, rng, tile):
+    left, right = ([(rng.choice([0, 0, 0, 1, 2, side, None]), rng.randrange(9)) for _ in range(40)] for side in (3, 4))
+    expected = [(key, a, b) for key, a in left for other, b in right if key == other and key is not None]
+    assert_rows(joins.fan_out_join(frame("k int, a int", left), frame("k int, b int", right), ["k"], tile), expected)
+
+
 def test_keys_of_different_types_are_refused(frame):
     with pytest.raises(TypeError, match="key"):
         joins.balanced_join(frame("key int"), frame("key bigint"), ["key"])
@@ -151,9 +158,9 @@ def test_components_span_long_chains_and_hubs(frame, rng):
     assert_rows(graph.connected_components(frame("one int, other int", edges)), expected)
 
 
-@pytest.mark.parametrize("moves_per_task", [1, graph.MOVES_PER_TASK])
-def test_page_rank_shares_the_score_of_dead_ends(frame, rng, monkeypatch, moves_per_task):
-    monkeypatch.setattr(graph, "MOVES_PER_TASK", moves_per_task)
+@pytest.mark.parametrize("broadcast_nodes", [1, graph.BROADCAST_NODES])
+def test_page_rank_shares_the_score_of_dead_ends(frame, rng, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(graph, "BROADCAST_NODES", broadcast_nodes)
     nodes, weights = range(12), Counter((rng.randrange(7), rng.randrange(10)) for _ in range(40))
     outgoing = Counter(source for source, _ in weights.elements())
     scores = [1 / 12] * 12
