@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.datasets import read_raw
 from starwright.operators.cooccurrence import top_companions
 from starwright.operators.graph import page_rank
-from starwright.operators.ordered import consecutive_pairs
+from starwright.operators.ordered import value_changes
 from starwright.plans.star.events import artist_plays
 from starwright.scratch import materialize
 
@@ -22,9 +22,8 @@ def artists_heard_together(spark: SparkSession, data_dir: str, size: int = 5, mi
 
 def artist_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Artists scored by PageRank over the moves from one artist to the next within sessions."""
-    heard = artist_plays(read_raw(spark, data_dir, "activity_log")).select("session_id", "item_in_session", "artist")
-    moves = consecutive_pairs(heard.distinct(), "session_id", "item_in_session", "artist").toDF("source", "target")
-    changes = moves.where(F.col("source") != F.col("target"))
+    heard = artist_plays(read_raw(spark, data_dir, "activity_log"))
+    changes = value_changes(heard, "session_id", "item_in_session", "artist").toDF("source", "target")
     edges = materialize(changes.groupBy("source", "target").agg(F.count("*").alias("weight")), "edges")
     arrivals = edges.select("target", "weight").union(heard.select("artist", F.lit(0)))
     artists = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming"))

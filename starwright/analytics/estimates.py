@@ -13,7 +13,7 @@ from starwright.functions.text import is_filled
 from starwright.functions.times import month_start, utc_date
 from starwright.operators.reshape import project, where_present
 from starwright.plans.star.events import artist_plays, with_listener
-from starwright.sinks.folders import stored_copy
+from starwright.sinks.folders import write_table
 from starwright.specs import TableSpec
 
 # 2**14 registers: at most 16 kB per summary, and a standard error of 0.8%.
@@ -48,10 +48,10 @@ def estimate_listeners(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's exact plays and estimated listeners over all months, by way of stored monthly summaries."""
+def approx_artist_listeners(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each artist's exact plays and estimated listeners, from monthly summaries stored under ``output``."""
     summaries = summarize_listeners(read_raw(spark, data_dir, "activity_log"))
-    return estimate_listeners(stored_copy(LISTENER_SUMMARIES, summaries))
+    return estimate_listeners(write_table(LISTENER_SUMMARIES, summaries, output))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str, share: float = 1 / 500) -> DataFrame:

@@ -9,16 +9,20 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starwright.plans.history import job as history
-from starwright.plans.star import lake, rowstore, scheduled, warehouse
+from starwright.plans.star import lake, repairs, rowstore, scheduled, warehouse
 from starwright.plans.star.inputs import read_catalog
+from starwright.plans.travel import refresh
 from starwright.plans.travel import warehouse as travel
 from starwright.quality import storage
 from starwright.quality.gate import QualityError, enforce
 from starwright.queries import QUERIES
 from starwright.scratch import release_scratch
 from starwright.session import build_session
+from starwright.sinks import VersionedTable
+from starwright.sources.sas import read_sas
 from starwright.streaming import dedup, facts, hourly, spells, users
 
 _log = logging.getLogger("starwright")
@@ -77,6 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--execution-date", type=dt.date.fromisoformat, help="read only this day's month of the log")
     job.add_argument("--truncate", nargs="+", default=(), metavar="TABLE", help="dimensions to empty and refill")
 
+    job = add_job("backfill", _backfill, ("log-data", "output"))
+    job.add_argument("--execution-date", required=True, type=dt.date.fromisoformat)
+    job.add_argument("--load-run", required=True, type=int, help="the number with which the reloaded rows are marked")
+
     add_job("stream-facts", _stream_facts, _STAR_FOLDERS)
     add_job("stream", _stream, ("log-data", "output")).add_argument("table", choices=_EVENT_STREAMS)
 
@@ -92,12 +100,16 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--multiline-csv", action="store_true", help="allow line ends inside quoted fields")
     job.add_argument("--gate", action="store_true", help="fail if any check does")
 
+    add_job("merge-arrivals", _merge_arrivals, ("delivery", "output", "rejects"))
+
     job = add_job("check-storage", _check_storage, ("root",))
+    job.add_argument("--output", metavar="PATH", help="where to list the files that hold no row")
     job.add_argument("--depth", type=int, default=2, help="how many levels below the root the tables lie")
 
     job = add_job("query", _query, ("data-dir",))
     job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    job.add_argument("--output", metavar="PATH", help="store the rows, and any model, instead of showing a few")
+    job.add_argument("--output", metavar="PATH", help="where a query that builds tables or a model keeps them")
+    job.add_argument("--result", metavar="PATH", help="store the returned rows as Parquet instead of showing a few")
     job.add_argument("--gate", action="store_true", help="treat the result as a check's report, and fail if it does")
     return parser
 
@@ -129,6 +141,12 @@ def _star_scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
     scheduled.run(spark, args.song_data, args.log_data, args.output, args.database, args.execution_date, args.truncate)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load or reload the plays of one month's log folder, leaving the other months untouched."""
+    table = VersionedTable.under(spark, repairs.PLAYS_BY_PERIOD, args.output)
+    repairs.backfill_month(table, args.log_data, args.execution_date, args.load_run, f"{args.output}/rejected")
+
+
 def _stream_facts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the plays of newly arrived log files to the fact table."""
     catalog = read_catalog(spark, args.song_data, f"{args.output}/rejected/song_lines")
@@ -157,19 +175,27 @@ def _travel(spark: SparkSession, args: argparse.Namespace) -> None:
         enforce(reports)
 
 
+def _merge_arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a folder of SAS files into the current arrivals; a record's version from the last file by name stands."""
+    records = read_sas(spark, args.delivery).withColumn("file_path", F.substring_index("source_file", "/", -1))
+    refresh.merge_delivery(VersionedTable.under(spark, refresh.CURRENT_ARRIVALS, args.output), records, args.rejects)
+
+
 def _check_storage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless every table under a root has data files and each of them holds a row."""
-    enforce({"files": storage.file_report(spark, args.root, storage.find_tables(spark, args.root, args.depth))})
+    tables = storage.find_tables(spark, args.root, args.depth)
+    enforce({"files": storage.file_report(spark, args.root, tables, args.output)})
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, check, model or single load over the raw zone."""
     query = QUERIES[args.name]
-    saves_a_model = "output" in inspect.signature(query).parameters
-    rows = query(spark, args.data_dir, output=args.output) if saves_a_model else query(spark, args.data_dir)
-    if args.output:
-        rows.write.parquet(f"{args.output}/{args.name}", "overwrite")
-        rows = spark.read.schema(rows.schema).parquet(f"{args.output}/{args.name}")
+    if args.output and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} builds no table; use --result to store its rows")
+    rows = query(spark, args.data_dir, output=args.output) if args.output else query(spark, args.data_dir)
+    if args.result:
+        rows.write.parquet(args.result, "overwrite")
+        rows = spark.read.schema(rows.schema).parquet(args.result)
     else:
         rows.show(truncate=False)
     if args.gate:

@@ -6,13 +6,13 @@ stretches of its order, work inside the stretches, and stitch them together from
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import floor_div
-from starwright.operators.reshape import stack
+from starwright.operators.reshape import project, stack
 from starwright.scratch import materialize
 
 
@@ -60,12 +60,24 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: Seque
     )
 
 
-def consecutive_pairs(rows: DataFrame, key: str, position: str, value: str, span: int = 4096) -> DataFrame:
-    """``(earlier, later)`` for every two neighbouring rows of a key, ordered by ``position`` and then ``value``.
+def value_changes(
+    rows: DataFrame, key: str, position: str, value: str, long_group: int = 100_000, span: int = 4096
+) -> DataFrame:
+    """``(earlier, later)`` wherever the non-null ``value`` changes along a key's rows, by ``position`` and then value.
 
-    Neighbours are found among the rows of one position, then among the positions of a stretch of ``span``,
-    then among the stretches of the key. Values must not be null.
+    Keys of up to ``long_group`` rows are sorted whole. Only the longer ones pay for being cut up.
     """
+    rows = rows.select(key, position, value)
+    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > long_group).select(key), "long_keys")
+    earlier = F.lag(value).over(Window.partitionBy(key).orderBy(position, value))
+    pairs = [project(rows.join(long_keys, key, "left_anti"), earlier=earlier, later=value)]
+    if not long_keys.isEmpty():
+        pairs += _nested_pairs(rows.join(long_keys, key, "left_semi").distinct(), key, position, value, span)
+    return stack(pairs).where(F.col("earlier") != F.col("later"))
+
+
+def _nested_pairs(rows: DataFrame, key: str, position: str, value: str, span: int) -> Iterator[DataFrame]:
+    """Neighbours among the rows of one position, then among the positions of a stretch, then among the stretches."""
     ends = rows.select(
         key,
         floor_div(F.col(position), span).alias("_stretch"),
@@ -74,16 +86,14 @@ def consecutive_pairs(rows: DataFrame, key: str, position: str, value: str, span
         F.col(value).alias("_last"),
     )
     nesting = [key, "_stretch", position, "_first"]
-    pairs = []
     for depth in (3, 2, 1):
         group, order = nesting[:depth], nesting[depth]
         ends = ends.repartition(*group)
         earlier = F.lag("_last").over(Window.partitionBy(*group).orderBy(order))
-        pairs.append(ends.select(earlier.alias("earlier"), F.col("_first").alias("later")))
+        yield project(ends, earlier=earlier, later="_first")
         ends = ends.groupBy(*group).agg(
             F.min_by("_first", order).alias("_first"), F.max_by("_last", order).alias("_last")
         )
-    return stack(pairs).where(F.col("earlier").isNotNull())
 
 
 def spell_pieces(rows: DataFrame, key: str, time: str, gap: int) -> DataFrame:

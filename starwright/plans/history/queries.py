@@ -1,4 +1,4 @@
-"""Each keyed table in full, loaded into a scratch namespace from the export lines in ``data_dir``."""
+"""Each keyed table in full, loaded from the export lines in ``data_dir`` and stored under ``output`` or in scratch."""
 
 from __future__ import annotations
 
@@ -12,19 +12,19 @@ from starwright.sinks import Namespace
 from starwright.specs import TableSpec
 
 
-def songs_by_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def songs_by_session_item(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which song was heard at each item of each session."""
-    return _loaded(spark, data_dir, keyed.SESSION_SONGS)
+    return _loaded(spark, data_dir, output, keyed.SESSION_SONGS)
 
 
-def playlists_by_user_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlists_by_user_session(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each listener heard in each session, numbered in order."""
-    return keyed.with_positions(_loaded(spark, data_dir, keyed.PLAYLISTS))
+    return keyed.with_positions(_loaded(spark, data_dir, output, keyed.PLAYLISTS))
 
 
-def listeners_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
+def listeners_by_song(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Everyone who heard each title."""
-    return _loaded(spark, data_dir, keyed.SONG_LISTENERS)
+    return _loaded(spark, data_dir, output, keyed.SONG_LISTENERS)
 
 
 def keyed_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.listens(records.parse_lines(spread(read_raw(spark, data_dir, "event_csv_lines"))))
 
 
-def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    table = Namespace.in_scratch(spark, [spec]).table(spec)
+def _loaded(spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec) -> DataFrame:
+    table = Namespace.under(spark, "keyed", [spec], output).table(spec)
     keyed.load(table, _history(spark, data_dir))
     return table.read()

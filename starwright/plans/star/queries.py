@@ -1,6 +1,6 @@
 """Single tables of the star, and its ways of loading, run over the raw zone in ``data_dir``.
 
-Each function stores its table in a new scratch folder and returns the rows as stored.
+Each function stores its table under ``output``, by default in a new scratch folder, and returns the rows as stored.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from starwright.operators.reshape import split_by, spread, stack, where_present
 from starwright.plans.star import dimensions, inputs, lake, repairs, tables
 from starwright.plans.star.events import PLAY_ORDER, listener_plays, plays
 from starwright.plans.star.facts import BY_TITLE_AND_LENGTH
-from starwright.scratch import scratch_folder
+from starwright.scratch import folder_under
 from starwright.sinks import FolderTable, Namespace, VersionedTable
-from starwright.sinks.folders import stored_copy
+from starwright.sinks.folders import write_table
 from starwright.sinks.jdbc import Database
 from starwright.sources.files import split_into_lines
 from starwright.sources.staging import stage_json
@@ -54,7 +54,7 @@ NUMBERED_PLAYS = TableSpec(
     generated=("songplay_id",),
 )
 CONSTRAINED_SONGS = TableSpec(
-    "songs",
+    "constrained_songs",
     {"songid": "string", "title": "string", "artistid": "string", "year": "int", "duration": "decimal(18,0)"},
     required=("songid",),
     widths={"songid": 256, "title": 256, "artistid": 256},
@@ -74,75 +74,83 @@ LEVEL_HISTORY = TableSpec(
 )
 
 
-def star_songs(spark: SparkSession, data_dir: str, by_artist: bool = False) -> DataFrame:
+def star_songs(spark: SparkSession, data_dir: str, output: str | None = None, by_artist: bool = False) -> DataFrame:
     """The songs dimension: every distinct catalogue entry, stored by year."""
-    return stored_copy(lake.songs_spec(by_artist), dimensions.distinct_songs(read_raw(spark, data_dir, "song_catalog")))
+    catalog = read_raw(spark, data_dir, "song_catalog")
+    return write_table(lake.songs_spec(by_artist), dimensions.distinct_songs(catalog), output)
 
 
-def star_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_artists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The artists dimension from the staged catalogue: one row per spelling and place of each artist id."""
     staged = inputs.as_staged(read_raw(spark, data_dir, "song_catalog"))
-    return stored_copy(tables.ARTISTS, dimensions.distinct_artists(where_present(staged, "artist_id")))
+    return write_table(tables.ARTISTS, dimensions.distinct_artists(where_present(staged, "artist_id")), output)
 
 
-def star_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_users_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users dimension with one row for each name and level that a listener has played under."""
-    return stored_copy(tables.USERS, dimensions.distinct_users(read_raw(spark, data_dir, "activity_log")))
+    return write_table(tables.USERS, dimensions.distinct_users(read_raw(spark, data_dir, "activity_log")), output)
 
 
-def star_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The time dimension of all plays, with the weekday in each of its three styles."""
-    times = dimensions.time_rows(
-        dimensions.play_times(read_raw(spark, data_dir, "activity_log")), WeekdayStyle.MONDAY_ZERO
-    )
+    events = read_raw(spark, data_dir, "activity_log")
+    times = dimensions.time_rows(dimensions.play_times(events), WeekdayStyle.MONDAY_ZERO)
     other_styles = {"weekday_sunday": WeekdayStyle.SUNDAY_ZERO, "weekday_name": WeekdayStyle.SHORT_NAME}
     styled = times.withColumns({name: weekday(F.col("start_time"), style) for name, style in other_styles.items()})
-    return stored_copy(TIME_IN_ALL_STYLES, styled)
+    return write_table(TIME_IN_ALL_STYLES, styled, output)
 
 
-def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_level_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each listener was free or paid, and how much they played then."""
-    return stored_copy(LEVEL_HISTORY, dimensions.level_history(read_raw(spark, data_dir, "activity_log")))
+    return write_table(LEVEL_HISTORY, dimensions.level_history(read_raw(spark, data_dir, "activity_log")), output)
 
 
-def stage_songs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_songs_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw song files as a typed staging table, their JSON keys matched to columns by name."""
-    return _staged_songs(spark, data_dir).accepted.select(*tables.SONG_FIELDS)
+    return _staged_songs(spark, data_dir, output).accepted.select(*tables.SONG_FIELDS)
 
 
-def stage_events_by_paths(spark: SparkSession, data_dir: str, paths: Sequence[str] = inputs.EVENT_PATHS) -> DataFrame:
+def stage_events_by_paths(
+    spark: SparkSession, data_dir: str, output: str | None = None, paths: Sequence[str] = inputs.EVENT_PATHS
+) -> DataFrame:
     """Raw log lines as a typed staging table, each column fed by its JSON path."""
-    return _staged_events(spark, data_dir, paths).accepted.select(*inputs.EVENT_COLUMNS)
+    return _staged_events(spark, data_dir, output, paths).accepted.select(*inputs.EVENT_COLUMNS)
 
 
-def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines that staging quarantines, counted by file and reason, to tell which files to ask for again."""
-    staged = run_together(spark, [partial(stage, spark, data_dir) for stage in (_staged_songs, _staged_events)])
+    staged = run_together(spark, [partial(stage, spark, data_dir, output) for stage in (_staged_songs, _staged_events)])
     by_cause = stack(result.rejected for result in staged).groupBy("file_path", "reason")
     return by_cause.agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
 
 
-def artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_insert_ignore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per artist id, preferring dated songs' credits: they load first, and a stored key never changes."""
-    table = VersionedTable.in_scratch(spark, tables.ARTISTS)
+    table = VersionedTable.under(spark, replace(tables.ARTISTS, name="unique_artists"), output)
     for batch in split_by(dimensions.with_artist_columns(read_raw(spark, data_dir, "song_catalog")), _is_dated()):
         loads.insert_ignore(table, batch, order=["file_path"])
     return table.read()
 
 
-def users_upsert_level(spark: SparkSession, data_dir: str, second_batch_from: dt.date = SECOND_BATCH_FROM) -> DataFrame:
+def users_upsert_level(
+    spark: SparkSession, data_dir: str, output: str | None = None, second_batch_from: dt.date = SECOND_BATCH_FROM
+) -> DataFrame:
     """One row per listener, upserted in two batches: names from the first play, level from the latest."""
-    table = VersionedTable.in_scratch(spark, tables.USERS)
+    table = VersionedTable.under(spark, replace(tables.USERS, name="unique_users"), output)
     for batch in split_by(listener_plays(read_raw(spark, data_dir, "activity_log")), _is_before(second_batch_from)):
         loads.upsert_columns(table, batch, update=["level"], order=PLAY_ORDER)
     return table.read()
 
 
 def fact_append_sequence(
-    spark: SparkSession, data_dir: str, first_id: int = 1, first_folder: str = "log_data/2018/"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_id: int = 1,
+    first_folder: str = "log_data/2018/",
 ) -> DataFrame:
     """Plays appended in two batches, ``first_folder`` and the rest, with gapless ids in order of time."""
-    table = VersionedTable.in_scratch(spark, NUMBERED_PLAYS)
+    table = VersionedTable.under(spark, NUMBERED_PLAYS, output)
     order = ["start_time", "session_id", "item_in_session"]
     played = plays(read_raw(spark, data_dir, "activity_log")).withColumn("start_time", utc_time(F.col("ts")))
     for number, batch in enumerate(split_by(played, F.col("file_path").startswith(first_folder)), start=1):
@@ -151,13 +159,13 @@ def fact_append_sequence(
 
 
 def dimension_load_modes(
-    spark: SparkSession, data_dir: str, second_batch_from: dt.date = SECOND_BATCH_FROM
+    spark: SparkSession, data_dir: str, output: str | None = None, second_batch_from: dt.date = SECOND_BATCH_FROM
 ) -> DataFrame:
     """The users dimension after two batches, once loaded by appending and once by truncating and inserting."""
     batches = split_by(read_raw(spark, data_dir, "activity_log"), _is_before(second_batch_from))
 
     def loaded(mode: LoadMode) -> DataFrame:
-        table = VersionedTable.in_scratch(spark, tables.USERS)
+        table = VersionedTable.under(spark, replace(tables.USERS, name=f"users_by_{mode.value}"), output)
         for batch in batches:
             loads.load_dimension(table, dimensions.distinct_users(batch), mode)
         return table.read().select(F.lit(mode.value).alias("load_mode"), "*")
@@ -165,26 +173,26 @@ def dimension_load_modes(
     return stack(run_together(spark, [lambda: loaded(LoadMode.APPEND), lambda: loaded(LoadMode.TRUNCATE)]))
 
 
-def conform_insert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def conform_insert(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The catalogue inserted by position into a table with declared types, widths and a required id."""
-    table = FolderTable.in_scratch(spark, CONSTRAINED_SONGS)
+    table = FolderTable.under(spark, CONSTRAINED_SONGS, output)
     offered = read_raw(spark, data_dir, "song_catalog").select(tables.SONGS.names)
-    loads.insert_by_position(table, offered, rejects=None if strict else scratch_folder(spark, "rejected"))
+    loads.insert_by_position(table, offered, rejects=None if strict else folder_under(spark, output, "rejected/songs"))
     return table.read()
 
 
-def colocated_artist_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def colocated_artist_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each artist's catalogue, summarised from songs and artists that are stored bucketed and sorted by artist."""
     specs = (tables.SONGS_BY_ARTIST, tables.ARTISTS_BY_ID)
-    songs, artists = map(Namespace.in_scratch(spark, specs).table, specs)
+    songs, artists = map(Namespace.under(spark, "by_artist", specs, output).table, specs)
     catalog = dimensions.with_artist_columns(read_raw(spark, data_dir, "song_catalog"))
     run_together(spark, [partial(loads.insert_ignore, table, catalog, ["file_path"]) for table in (songs, artists)])
     return dimensions.artist_summaries(songs.read(), artists.read())
 
 
-def late_catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays stored against the dated songs, after the unmatched ones were repaired against the undated songs."""
-    table = VersionedTable.in_scratch(spark, repairs.RESOLVED_PLAYS)
+def late_catalog_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Plays appended against the dated songs, after the unmatched ones were repaired against the undated songs."""
+    table = VersionedTable.under(spark, repairs.RESOLVED_PLAYS, output)
     dated, undated = split_by(read_raw(spark, data_dir, "song_catalog"), _is_dated())
     repairs.append_resolved(table, read_raw(spark, data_dir, "activity_log"), dated, delivery=1)
     repairs.repair_unresolved(table, undated, delivery=2)
@@ -209,14 +217,16 @@ def preview_rows(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame
     return preview(read_raw(spark, data_dir, "song_catalog").select("file_path", *tables.SONGS.names), size)
 
 
-def _staged_songs(spark: SparkSession, data_dir: str) -> Screened:
-    table = FolderTable.in_scratch(spark, inputs.STAGING_SONGS)
-    return stage_json(table, split_into_lines(spread(read_raw(spark, data_dir, "song_files"))))
+def _staged_songs(spark: SparkSession, data_dir: str, output: str | None) -> Screened:
+    lines = split_into_lines(spread(read_raw(spark, data_dir, "song_files")))
+    return stage_json(FolderTable.under(spark, inputs.STAGING_SONGS, output), lines)
 
 
-def _staged_events(spark: SparkSession, data_dir: str, paths: Sequence[str] = inputs.EVENT_PATHS) -> Screened:
-    table = FolderTable.in_scratch(spark, TYPED_EVENTS)
-    return stage_json(table, spread(read_raw(spark, data_dir, "log_lines")), paths)
+def _staged_events(
+    spark: SparkSession, data_dir: str, output: str | None, paths: Sequence[str] = inputs.EVENT_PATHS
+) -> Screened:
+    lines = spread(read_raw(spark, data_dir, "log_lines"))
+    return stage_json(FolderTable.under(spark, TYPED_EVENTS, output), lines, paths)
 
 
 def _is_dated() -> Column:

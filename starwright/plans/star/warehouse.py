@@ -18,7 +18,7 @@ from starwright.scratch import materialize
 from starwright.sinks import Namespace
 
 SONGPLAYS = replace(tables.SONGPLAYS, required=("user_id", "song_id", "artist_id"))
-TIME = replace(tables.TEXT_WEEKDAY_TIME, bucket_by="start_time", sort_by=("start_time",))
+TIME = replace(tables.TEXT_WEEKDAY_TIME, sort_by=("start_time",))
 STAR = (SONGPLAYS, tables.USERS, tables.SONGS_BY_ARTIST, tables.ARTISTS_BY_ID, TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR)
 

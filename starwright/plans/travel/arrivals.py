@@ -12,7 +12,6 @@ from starwright.functions.text import replace_sentinel
 from starwright.functions.times import parse_date, sas_date
 from starwright.operators.reshape import pad_columns, project, where_present
 from starwright.plans.travel.codes import ARRIVAL_FLAGS, DEPARTURE_FLAGS, HOME_COUNTRY, VISA_CATEGORIES
-from starwright.scratch import materialize
 from starwright.sinks.folders import write_tables
 from starwright.sources.files import read_parquet_batches
 from starwright.sources.sas import read_sas
@@ -174,7 +173,7 @@ def persons(arrivals: DataFrame) -> DataFrame:
 def read(spark: SparkSession, source: str, file_format: str = "sas") -> DataFrame:
     """A folder of monthly deliveries, ``sas`` or ``parquet``, whose columns may differ, in the declared schema."""
     if file_format == "sas":
-        return materialize(pad_columns(read_sas(spark, source), RAW_COLUMNS), "arrivals")
+        return pad_columns(read_sas(spark, source), RAW_COLUMNS)
     if file_format == "parquet":
         return pad_columns(read_parquet_batches(spark, source), RAW_COLUMNS)
     raise ValueError(f"arrivals come as sas or parquet, not {file_format}")

@@ -1,4 +1,7 @@
-"""Single tables of the travel warehouse, and the joins between them, run over the raw zone in ``data_dir``."""
+"""Single tables of the travel warehouse, and the joins between them, run over the raw zone in ``data_dir``.
+
+Tables are stored under ``output``, by default in a new scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +14,19 @@ from starwright.datasets import read_raw
 from starwright.operators.reshape import project, split_by, stack
 from starwright.plans.travel import airports, arrivals, demographics, labels, links, refresh, temperatures
 from starwright.plans.travel.codes import AIRPORT_TYPES, RACES, CodeList
-from starwright.scratch import scratch_folder
+from starwright.scratch import folder_under
 from starwright.sinks import VersionedTable
-from starwright.sinks.folders import stored_copy, write_tables
+from starwright.sinks.folders import write_table, write_tables
 
 
-def travel_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The flight and visa satellite of the arrivals fact, as stored."""
-    return stored_copy(arrivals.FLIGHTS, arrivals.flights(read_raw(spark, data_dir, "arrivals")))
+    return write_table(arrivals.FLIGHTS, arrivals.flights(read_raw(spark, data_dir, "arrivals")), output)
 
 
-def travel_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_persons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The traveller satellite of the arrivals fact, as stored."""
-    return stored_copy(arrivals.PERSONS, arrivals.persons(read_raw(spark, data_dir, "arrivals")))
+    return write_table(arrivals.PERSONS, arrivals.persons(read_raw(spark, data_dir, "arrivals")), output)
 
 
 def arrival_fact_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,26 +34,27 @@ def arrival_fact_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.fact_losses(read_raw(spark, data_dir, "arrivals"))
 
 
-def travel_airport_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_airport_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each airport's city, state and country, as stored."""
-    return stored_copy(airports.PLACES, _airports(spark, data_dir))
+    return write_table(airports.PLACES, _airports(spark, data_dir), output)
 
 
-def travel_city_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_city_coordinates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The domestic measuring sites in signed degrees, as stored."""
-    return stored_copy(temperatures.CITY_COORDINATES, _sites(spark, data_dir))
+    return write_table(temperatures.CITY_COORDINATES, _sites(spark, data_dir), output)
 
 
-def travel_city_races(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_city_races(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The bridge from cities to race codes, as stored."""
-    return stored_copy(demographics.CITY_RACES, demographics.city_races(read_raw(spark, data_dir, "city_demographics")))
+    raw = read_raw(spark, data_dir, "city_demographics")
+    return write_table(demographics.CITY_RACES, demographics.city_races(raw), output)
 
 
-def travel_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_code_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every entry of the five stored code lists, with the number of source rows that use it."""
     by_source = {"arrivals": arrivals.CODE_LISTS, "airports": [AIRPORT_TYPES], "city_demographics": [RACES]}
     code_lists = [codes for lists in by_source.values() for codes in lists]
-    stored = write_tables(scratch_folder(spark, "code_lists"), [codes.table(spark) for codes in code_lists])
+    stored = write_tables(output, [codes.table(spark) for codes in code_lists])
     uses = [_uses(read_raw(spark, data_dir, source), lists) for source, lists in by_source.items()]
     counted = stack(uses).groupBy("table_name", "value").agg(F.count("*").alias("source_rows"))
     return _entries(stored).join(counted, ["table_name", "value"], "left").fillna({"source_rows": 0})
@@ -86,12 +90,13 @@ def coordinates_with_population(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def arrivals_monthly_merge(
-    spark: SparkSession, data_dir: str, second_batch_from: str = "arrival_data/2016-07"
+    spark: SparkSession, data_dir: str, output: str | None = None, second_batch_from: str = "arrival_data/2016-07"
 ) -> DataFrame:
     """The current version of every arrival, after merging the files before ``second_batch_from`` and then the rest."""
-    table = VersionedTable.in_scratch(spark, refresh.CURRENT_ARRIVALS)
-    for batch in split_by(read_raw(spark, data_dir, "arrivals"), F.col("file_path") < second_batch_from):
-        refresh.merge_delivery(table, batch, scratch_folder(spark, "rejected"))
+    table = VersionedTable.under(spark, refresh.CURRENT_ARRIVALS, output)
+    batches = split_by(read_raw(spark, data_dir, "arrivals"), F.col("file_path") < second_batch_from)
+    for number, batch in enumerate(batches, start=1):
+        refresh.merge_delivery(table, batch, folder_under(spark, output, f"rejected/batch_{number}"))
     return table.read().drop(*refresh.BOOKKEEPING)
 
 

@@ -75,7 +75,7 @@ def check(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     tables = read_tables(spark, output)
     reports = {
         "tables": lambda: _contents(tables),
-        "files": lambda: storage.file_report(spark, output, list(TABLES)),
+        "files": lambda: storage.file_report(spark, output, list(TABLES), f"{output}/_quality"),
         "schemas": lambda: storage.stored_schema_report(spark, output, TABLES),
         "joins": lambda: _coverage(tables),
     }

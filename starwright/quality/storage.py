@@ -14,9 +14,13 @@ from starwright.concurrency import run_together
 from starwright.functions.numbers import total
 from starwright.operators.reshape import project, stack
 from starwright.quality.checks import schema_report
+from starwright.scratch import materialize
+from starwright.sinks.folders import write_table
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
+EMPTY_FILES = TableSpec("empty_files", {"table_name": "string", "path": "string"})
+
 
 def find_tables(spark: SparkSession, root: str, depth: int = 2) -> list[str]:
     """Relative paths of the table folders ``depth`` levels below ``root``. Partition folders are not tables."""
@@ -55,15 +59,15 @@ def file_row_counts(spark: SparkSession, root: str, tables: Sequence[str]) -> Da
     return stack([listed, counted]).groupBy("table_name", same_spelling).agg(F.sum("row_count").alias("row_count"))
 
 
-def empty_files(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
-    """``(table_name, path)`` of the data files that hold no row."""
-    return file_row_counts(spark, root, tables).where(F.col("row_count") == 0).drop("row_count")
-
+def file_report(spark: SparkSession, root: str, tables: Sequence[str], output: str | None = None) -> DataFrame:
+    """One row per table, which passes if it has data files and each of them holds a row.
 
-def file_report(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
-    """One row per table, which passes if it has data files and each of them holds a row."""
+    The paths of the files that hold none are stored as the table ``empty_files`` under ``output``.
+    """
+    counted = materialize(file_row_counts(spark, root, tables), "files")
+    write_table(EMPTY_FILES, counted.where(F.col("row_count") == 0), output)
     expected = literal_table(spark, {"table_name": "string"}, [(name,) for name in tables])
-    files = file_row_counts(spark, root, tables).unionByName(expected, allowMissingColumns=True)
+    files = counted.unionByName(expected, allowMissingColumns=True)
     counts = files.groupBy("table_name").agg(
         F.count("path").alias("data_files"),
         F.count_if(F.col("row_count") == 0).alias("empty_files"),

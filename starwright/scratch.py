@@ -46,6 +46,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         return f"{_own_roots[shared]}/{unique_name(purpose)}"
 
 
+def folder_under(spark: SparkSession, root: str | None, name: str) -> str:
+    """The folder ``name`` under ``root``; for a trial run without a root, a scratch folder."""
+    return f"{root}/{name}" if root else scratch_folder(spark, name)
+
+
 def unique_name(purpose: str) -> str:
     """A name for a folder or namespace that no other run uses."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"

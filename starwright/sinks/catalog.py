@@ -6,12 +6,13 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem
-from starwright.scratch import before_release, scratch_folder, unique_name
+from starwright.scratch import before_release, folder_under, unique_name
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
@@ -49,11 +50,12 @@ class Namespace:
             raise ValueError(f"{location} is already laid out in {self.buckets} buckets")
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, specs: Sequence[TableSpec]) -> Namespace:
-        """A new namespace with the given tables, empty, in a scratch folder."""
-        namespace = cls(spark, unique_name("scratch"), scratch_folder(spark, "namespace"))
+    def under(cls, spark: SparkSession, name: str, specs: Sequence[TableSpec], root: str | None = None) -> Namespace:
+        """A namespace with the given tables in its own folder under ``root``, or a new one that lasts for this run."""
+        namespace = cls(spark, name if root else unique_name(name), folder_under(spark, root, name))
         namespace.create(specs)
-        before_release(lambda: namespace.drop(specs))
+        if not root:
+            before_release(lambda: namespace.drop(specs))
         return namespace
 
     def table(self, spec: TableSpec) -> CatalogTable:
@@ -118,8 +120,13 @@ class CatalogTable:
         return f"{self.path}/{self._state().folders[0]}"
 
     def create(self) -> None:
+        """Register the table unless it is. A namesake that lies elsewhere is refused rather than loaded into."""
         if not self.spark.catalog.tableExists(self.name):
             self._register(self.folder)
+            return
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        if unquote(urlsplit(details["Location"]).path) != urlsplit(self.folder).path:
+            raise ValueError(f"{self.name} already exists at {details['Location']}, not under {self.path}")
 
     def drop(self) -> None:
         """Forget the table. Like any external table it leaves its files behind; a successor starts without them."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starwright import filesystem
 from starwright.concurrency import run_together
-from starwright.scratch import scratch_folder
+from starwright.scratch import folder_under
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
@@ -25,8 +25,9 @@ class FolderTable:
     path: str
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, spec: TableSpec) -> FolderTable:
-        return cls(spark, spec, scratch_folder(spark, spec.name))
+    def under(cls, spark: SparkSession, spec: TableSpec, root: str | None = None) -> FolderTable:
+        """The table in the folder of its name under ``root``, or in a new scratch folder."""
+        return cls(spark, spec, folder_under(spark, root, spec.name))
 
     def read(self) -> DataFrame:
         """The stored rows. The declared schema keeps partition values such as ``007`` from being retyped."""
@@ -45,24 +46,19 @@ class FolderTable:
         return arranged(rows, self.spec).write.partitionBy(*self.spec.partition_by)
 
 
-def write_tables(root: str, contents: Sequence[tuple[TableSpec, DataFrame]]) -> dict[str, DataFrame]:
-    """Replace several tables side by side, each in a folder of its name under ``root``; return them as stored."""
-
-    def written(spec: TableSpec, rows: DataFrame) -> tuple[str, DataFrame]:
-        table = FolderTable(rows.sparkSession, spec, f"{root}/{spec.name}")
-        table.replace(rows)
-        return spec.name, table.read()
-
-    return dict(run_together(contents[0][1].sparkSession, [partial(written, *content) for content in contents]))
-
-
-def stored_copy(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Store rows in a new scratch folder, laid out as declared, and read them back."""
-    table = FolderTable.in_scratch(rows.sparkSession, spec)
+def write_table(spec: TableSpec, rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Replace a table under ``root``, or store it in scratch, and return it as stored."""
+    table = FolderTable.under(rows.sparkSession, spec, root)
     table.replace(rows)
     return table.read()
 
 
+def write_tables(root: str | None, contents: Sequence[tuple[TableSpec, DataFrame]]) -> dict[str, DataFrame]:
+    """:func:`write_table` for several tables side by side; returns them by name."""
+    writes = {spec.name: partial(write_table, spec, rows, root) for spec, rows in contents}
+    return dict(zip(writes, run_together(contents[0][1].sparkSession, writes.values())))
+
+
 def write_quoted_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with UTF-8 CSV files: a header each, every field quoted, nothing trimmed."""
     rows.write.mode("overwrite").csv(

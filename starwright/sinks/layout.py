@@ -11,7 +11,7 @@ from starwright.specs import TableSpec
 
 
 def arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table's columns, with the rows of each partition brought together.
+    """The table's columns, with the rows of each partition brought together, and sorted if so declared.
 
     Rebalancing merges small partitions into one task and splits a hot one over many. A generated id that
     the rows lack is drawn afterwards, in the task that writes the file, so a retried task cannot hand out
@@ -21,6 +21,8 @@ def arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
     rows = rows.select([name for name in spec.names if name not in missing_ids])
     if spec.partition_by and spec.gather:
         rows = rows.hint("rebalance", *spec.partition_by)
+    if spec.sort_by and not spec.bucket_by:
+        rows = rows.orderBy(*spec.partition_by, *spec.sort_by)
     return rows.select(
         [F.monotonically_increasing_id().alias(name) if name in missing_ids else name for name in spec.names]
     )

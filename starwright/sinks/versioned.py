@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import filesystem
-from starwright.scratch import scratch_folder, unique_name
+from starwright.scratch import folder_under, unique_name
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
@@ -35,8 +35,9 @@ class VersionedTable:
             raise ValueError(f"{self.spec.name} may have one partition column at most")
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, spec: TableSpec) -> VersionedTable:
-        return cls(spark, spec, scratch_folder(spark, spec.name))
+    def under(cls, spark: SparkSession, spec: TableSpec, root: str | None = None) -> VersionedTable:
+        """The table in the folder of its name under ``root``, or in a new scratch folder."""
+        return cls(spark, spec, folder_under(spark, root, spec.name))
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the returned frame."""

@@ -28,7 +28,15 @@ from starwright.specs import ddl
 # The decoding functions travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LAYOUT = "path string, size long, columns map<string,string>, data_start long, page_size long, compressed boolean"
+_LAYOUT = {
+    "path": "string",
+    "size": "bigint",
+    "row_count": "bigint",
+    "columns": "map<string,string>",
+    "data_start": "bigint",
+    "page_size": "bigint",
+    "compressed": "boolean",
+}
 _CHUNK_ROWS = 50_000
 
 # Positions in the file header, and the codes of the two page types that hold uncompressed rows.
@@ -36,20 +44,18 @@ _IS_64_BIT_AT, _IS_PADDED_AT, _BYTE_ORDER_AT, _PAGE_SIZE_AT = 32, 35, 37, 200
 _DATA_PAGE, _MIXED_PAGE = 0x0100, 0x0200
 
 
-def read_sas(
-    spark: SparkSession, folder: str, encoding: str = "latin-1", split_bytes: int = 32 << 20
-) -> DataFrame:
+def read_sas(spark: SparkSession, folder: str, encoding: str = "latin-1", split_bytes: int = 32 << 20) -> DataFrame:
     """All rows of the data sets under ``folder``, with columns matched by lower-case name and sorted.
 
     Numbers, dates included, are doubles. Missing numbers, blank text and columns that a file lacks are null.
-    ``source_file`` tells where each row came from. A task decodes about ``split_bytes`` of a file.
+    ``source_file`` tells where each row came from. A task decodes about ``split_bytes`` of a file. The rows are
+    decoded once, into a scratch table, and a file that yields more or fewer than its header states is an error.
     """
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.sas7bdat")
-    layouts = materialize(listing.select("path", "length").mapInPandas(partial(_layouts, encoding), _LAYOUT), "sas")
+    layouts = materialize(listing.select("path", "length").mapInPandas(partial(_layouts, encoding), ddl(_LAYOUT)))
 
-    step = F.when(F.col("compressed"), F.col("size")).otherwise(
-        F.ceil(split_bytes / F.col("page_size")) * F.col("page_size")
-    )
+    whole_pages = F.ceil(split_bytes / F.col("page_size")) * F.col("page_size")
+    step = F.when(F.col("compressed"), F.col("size")).otherwise(whole_pages)
     starts = F.sequence("data_start", F.greatest("data_start", F.col("size") - 1), step)
     every_column = F.array_distinct(F.flatten(F.collect_set(F.map_entries("columns"))))
     declared, split_count = layouts.select(every_column, F.sum(F.size(starts))).first()
@@ -59,11 +65,14 @@ def read_sas(
     if clashing := sorted({name for name, kind in declared if columns[name] != kind}):
         raise ValueError(f"{', '.join(clashing)}: text in some data sets and numbers in others")
 
+    columns["source_file"] = "string"
     splits = layouts.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + step).drop("columns")
-    decoded = {**columns, "source_file": "string"}
-    return splits.repartitionByRange(split_count, "path", "start").mapInArrow(
-        partial(_decode, encoding, decoded), ddl(decoded)
-    )
+    one_per_task = splits.repartitionByRange(split_count, "path", "start")
+    rows = materialize(one_per_task.mapInArrow(partial(_decode, encoding, columns), ddl(columns)), "sas")
+    stated = layouts.where(F.col("row_count") > 0).select("path", "row_count")
+    if incomplete := stated.subtract(rows.groupBy("source_file").count()).first():
+        raise ValueError(f"{incomplete.path} does not hold the {incomplete.row_count} rows that it states")
+    return rows
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -91,7 +100,9 @@ def _layouts(encoding: str, listings: Iterable[pd.DataFrame]) -> Iterator[pd.Dat
             padding = 4 if header[_IS_PADDED_AT] == ord("3") else 0
             (page_size,) = struct.unpack_from(f"{_byte_order(header)}I", header, _PAGE_SIZE_AT + padding)
             columns = {column.name.lower(): "double" if column.ctype == b"d" else "string" for column in reader.columns}
-            yield pd.DataFrame([(path, size, columns, data_start, page_size, bool(reader.compression))])
+            yield pd.DataFrame(
+                [(path, size, reader.row_count, columns, data_start, page_size, bool(reader.compression))]
+            )
 
 
 def _decode(encoding: str, columns: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ class TableSpec:
         gather: Whether a write first shuffles each partition's rows together. That is wasted where the rows
             of any one task fall in a few partitions anyway.
         bucket_by: Column whose equal values are stored together (catalog tables only).
-        sort_by: Order of rows inside each bucket.
+        sort_by: Order of the rows of each write, or of each of its buckets.
     """
 
     name: str

@@ -1,34 +1,41 @@
-"""Each incremental load run to its end over the raw zone in ``data_dir``, into a new scratch folder."""
+"""Each incremental load run to its end over the raw zone in ``data_dir``.
+
+A load resumes from what is stored under ``output``. Without that folder it starts afresh in a scratch folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.datasets import stream_raw
-from starwright.scratch import scratch_folder
+from starwright.scratch import folder_under
 from starwright.streaming import dedup, hourly, intake, spells, users
 
 
-def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_users_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per listener, with when they were first and last seen."""
-    return users.upsert_users(stream_raw(spark, data_dir, "activity_log"), scratch_folder(spark, "users"))
+    events = stream_raw(spark, data_dir, "activity_log")
+    return users.upsert_users(events, folder_under(spark, output, users.CURRENT_USERS.name))
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every event of the log once."""
-    return dedup.store_unique_events(stream_raw(spark, data_dir, "activity_log"), scratch_folder(spark, "events"))
+    events = stream_raw(spark, data_dir, "activity_log")
+    return dedup.store_unique_events(events, folder_under(spark, output, dedup.UNIQUE_EVENTS.name))
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Events, plays and errors per hour and level."""
-    return hourly.count_hourly_activity(stream_raw(spark, data_dir, "activity_log"), scratch_folder(spark, "hourly"))
+    events = stream_raw(spark, data_dir, "activity_log")
+    return hourly.count_hourly_activity(events, folder_under(spark, output, hourly.HOURLY_ACTIVITY.name))
 
 
-def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listening_spells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each listener's spells of listening, separated by over 30 idle minutes."""
-    return spells.track_spells(stream_raw(spark, data_dir, "activity_log"), scratch_folder(spark, "spells"))
+    events = stream_raw(spark, data_dir, "activity_log")
+    return spells.track_spells(events, folder_under(spark, output, spells.SPELLS.name))
 
 
-def stream_log_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The load report of the raw log lines: per file, how many were blank, malformed, incomplete and accepted."""
-    return intake.take_in_lines(stream_raw(spark, data_dir, "log_lines"), scratch_folder(spark, "intake"))
+    return intake.take_in_lines(stream_raw(spark, data_dir, "log_lines"), folder_under(spark, output, "intake"))

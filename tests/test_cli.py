@@ -5,6 +5,8 @@ import pytest
 from starwright.cli import main
 from starwright.queries import QUERIES
 from tests import samples
+from tests.comparison import assert_matches_sql
+from tests.test_expected_sql import EXPECTED
 
 
 @pytest.fixture
@@ -21,11 +23,19 @@ def test_a_job_stores_its_fact(spark, star_options, tmp_path, job):
 
 
 def test_a_failed_gate_ends_with_status_one_after_storing_the_report(spark, zones, tmp_path, caplog):
-    command = ["query", "check_all_null_rows", "--gate", "--output", str(tmp_path), "--data-dir"]
+    command = ["query", "check_all_null_rows", "--gate", "--result", str(tmp_path), "--data-dir"]
     assert main([*command, zones["empty"]]) == 0
     assert main([*command, zones["odd"]]) == 1
     assert "city_demographics" in caplog.text
-    assert spark.read.parquet(str(tmp_path / "check_all_null_rows")).where("NOT passed").count() == 4
+    assert spark.read.parquet(str(tmp_path)).where("NOT passed").count() == 4
+
+
+@pytest.mark.parametrize("name", ["star_songs", "users_upsert_level", "listeners_by_song", "stream_hourly_activity"])
+def test_running_a_query_again_on_its_output_changes_nothing(spark, zones, tmp_path, name):
+    assert main(["query", name, "--data-dir", zones["odd"], "--output", str(tmp_path / "my tables")]) == 0
+    assert any((tmp_path / "my tables").rglob("*.parquet"))
+    again = QUERIES[name](spark, zones["odd"], output=str(tmp_path / "my tables"))
+    assert_matches_sql(again, EXPECTED[name], zones["odd"])
 
 
 def test_an_unknown_query_is_refused_with_the_choices(capsys):

@@ -24,9 +24,9 @@ TRACKS = TableSpec("tracks", {"id": "string", "seconds": "decimal(4,0)"}, requir
 @pytest.fixture(params=["versioned", "catalog"])
 def people(request, spark):
     if request.param == "versioned":
-        return VersionedTable.in_scratch(spark, PEOPLE)
+        return VersionedTable.under(spark, PEOPLE)
     bucketed = replace(PEOPLE, bucket_by="id")
-    return Namespace.in_scratch(spark, [bucketed]).table(bucketed)
+    return Namespace.under(spark, "test", [bucketed]).table(bucketed)
 
 
 def test_insert_ignore_keeps_the_stored_row_and_then_the_first(people, frame):
@@ -72,7 +72,7 @@ def test_dimension_load_modes(people, frame, mode, ids):
 
 def test_merging_moves_a_corrected_row_and_rewrites_only_its_partitions(spark, frame):
     spec = replace(PEOPLE, columns={**PEOPLE.columns, "seen": "int"}, partition_by=("level",))
-    table = VersionedTable.in_scratch(spark, spec)
+    table = VersionedTable.under(spark, spec)
     first = frame(BATCH, [(1, "Ona", None, 1), (2, "Pim", "a/b", 5), (3, "Quin", "calm", 1)])
     loads.merge_latest(table, first, ["seen"])
     files_before = set(table.read().inputFiles())
@@ -83,14 +83,14 @@ def test_merging_moves_a_corrected_row_and_rewrites_only_its_partitions(spark, f
 
 
 def test_ids_continue_from_the_stored_maximum(spark, frame):
-    table = VersionedTable.in_scratch(spark, TableSpec("facts", {"id": "bigint", "time": "int"}, generated=("id",)))
+    table = VersionedTable.under(spark, TableSpec("facts", {"id": "bigint", "time": "int"}, generated=("id",)))
     for batch in ([], [(9,), (8,)], [], [(1,)]):
         loads.append_numbered(table, frame("time int", batch), first_id=100, order=["time"])
     assert_rows(table.read(), [(100, 8), (101, 9), (102, 1)])
 
 
 def test_rows_that_break_a_constraint_are_set_aside_with_the_reason(spark, frame, tmp_path):
-    table = FolderTable.in_scratch(spark, TRACKS)
+    table = FolderTable.under(spark, TRACKS)
     offered = [("é😀 ", 2.5), ("", None), (None, 1.0), ("long", 1.0), ("nan", math.nan), ("big", 9999.5)]
     loads.insert_by_position(table, frame("a string, b double", offered), rejects=str(tmp_path / "rejects"))
     assert_rows(table.read(), [("é😀 ", Decimal(3)), ("", None)])
@@ -102,7 +102,7 @@ def test_rows_that_break_a_constraint_are_set_aside_with_the_reason(spark, frame
 
 
 def test_a_strict_insert_writes_nothing(spark, frame):
-    table = FolderTable.in_scratch(spark, TRACKS)
+    table = FolderTable.under(spark, TRACKS)
     with pytest.raises(loads.RejectedRowsError, match="id is required"):
         loads.insert_by_position(table, frame("a string, b double", [("ok", 1.0), (None, 1.0)]))
     with pytest.raises(ValueError, match="expected 2 columns"):

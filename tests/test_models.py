@@ -17,7 +17,7 @@ from starwright.functions.times import DAY
 from starwright.models import churn, climates, stays, tastes
 from starwright.scratch import scratch_folder
 from tests import samples
-from tests.comparison import in_order, sql_rows
+from tests.comparison import assert_rows, in_order, sql_rows
 
 BEFORE_2019 = "epoch_ms(ts) < DATE '2019-01-01'"
 
@@ -131,3 +131,38 @@ def test_climate_clusters_are_compact(spark, in_every_zone, zones):
             assert spark.read.parquet(f"{output}/profiles").count() == 6
 
     in_every_zone(check)
+
+
+def test_listeners_are_offered_the_artist_of_their_own_genre_that_they_missed(frame):
+    genres = {user: "folk" if user % 2 else "jazz" for user in range(120)}
+    missed = {user: user // 2 % 12 for user in genres}
+    pairs = [(user, f"{genres[user]}{artist}") for user in genres for artist in range(12) if artist != missed[user]]
+    heard = frame("user_id bigint, artist string", pairs)
+    offered = tastes.recommend(heard, tastes.fit(heard, tastes=4), size=1).where("NOT is_baseline")
+    assert_rows(offered.select("user_id", "artist"), [(user, f"{genres[user]}{missed[user]}") for user in genres])
+
+
+def test_open_visits_get_the_stay_of_their_visa_type_whatever_the_test_rows_say(spark, tmp_path):
+    def visit(cic_id: int, visa_type: str | None, days: int | None) -> dict:
+        departure = None if days is None else samples.ARRIVAL["arrdate"] + days
+        return samples.arrival(cicid=float(cic_id), visatype=visa_type, depdate=departure)
+
+    usual = [("B2", 10), ("F1", 200)]
+    closed = [visit(key, *usual[key % 2]) if key % 5 else visit(key, "B2", 9000) for key in range(100)]
+    still_open = [visit(101, "B2", None), visit(102, "F1", None), visit(103, None, None)]
+    scored = stays.stay_length_model(spark, samples.write_zone(tmp_path, arrivals=closed + still_open))
+    predicted = dict(in_order(scored.where("split = 'open'").select("cic_id", "predicted_days")))
+    assert (predicted[101], predicted[102]) == pytest.approx((10, 200), rel=0.05)
+    assert 10 < predicted[103] < 200
+
+
+def test_sites_of_one_climate_share_a_cluster(spark, tmp_path):
+    readings = [
+        samples.READING
+        | {"city": f"{kind}/{site}", "dt": f"2015-{month:02d}-01", "average_temperature": str(9 * kind + site / 10)}
+        for kind, site, month in itertools.product(range(6), range(3), range(1, 13))
+    ]
+    clustered = climates.city_climate_clusters(spark, samples.write_zone(tmp_path, city_temperatures=readings[1:]))
+    kinds = [(city[0], cluster) for city, cluster in in_order(clustered.select("city", "cluster"))]
+    assert len(kinds) == 17
+    assert len(set(kinds)) == len({cluster for _, cluster in kinds}) == 6

@@ -108,11 +108,12 @@ def test_runs_continue_across_stretches(frame, rng):
     assert_rows(ordered.value_runs(table, "key", "value", "time", ["tie"], span=5), expected)
 
 
-def test_neighbours_are_found_within_and_across_positions(frame, rng):
-    rows = {(rng.randrange(5), rng.randrange(30), rng.choice("abcd")) for _ in range(150)}
-    expected = [(a[1], b[1]) for group in grouped(rows).values() for a, b in itertools.pairwise(group)]
+@pytest.mark.parametrize("long_group", [0, 40, 1000])
+def test_changes_are_found_within_and_across_positions(frame, rng, long_group):
+    rows = [(rng.choice([0, 0, 0, 1, 2, 3]), rng.randrange(30), rng.choice("abcd")) for _ in range(180)]
+    expected = [(a[1], b[1]) for group in grouped(rows).values() for a, b in itertools.pairwise(group) if a[1] != b[1]]
     table = frame("key int, position bigint, value string", rows)
-    assert_rows(ordered.consecutive_pairs(table, "key", "position", "value", span=4), expected)
+    assert_rows(ordered.value_changes(table, "key", "position", "value", long_group, span=4), expected)
 
 
 def test_a_gap_of_exactly_the_limit_continues_a_spell(frame):

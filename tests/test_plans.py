@@ -51,7 +51,7 @@ def test_rows_are_chosen_per_key_before_the_shuffle(skewed):
 
 
 def test_a_hot_partition_is_written_by_many_tasks(spark, skewed):
-    table = FolderTable.in_scratch(spark, TableSpec("t", {"id": "bigint", "key": "bigint"}, partition_by=("key",)))
+    table = FolderTable.under(spark, TableSpec("t", {"id": "bigint", "key": "bigint"}, partition_by=("key",)))
     table.replace(skewed.withColumn("key", F.col("key") % 20))
     assert largest_file(table.read()) < ROWS / 10
 
@@ -60,7 +60,7 @@ def test_a_table_that_need_not_be_gathered_keeps_its_tasks(spark):
     spec = TableSpec("t", {"id": "bigint", "key": "int"}, partition_by=("key",))
     rows = spark.range(100, numPartitions=4).withColumn("key", F.lit(1))
     for gather, file_count in ((True, 1), (False, 4)):
-        table = FolderTable.in_scratch(spark, replace(spec, gather=gather))
+        table = FolderTable.under(spark, replace(spec, gather=gather))
         table.replace(rows)
         assert len(table.read().inputFiles()) == file_count
 

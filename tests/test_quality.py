@@ -78,13 +78,13 @@ def test_tables_are_discovered_and_counted(spark, root):
     assert_rows(storage.table_report(spark, root), expected)
 
 
-def test_a_file_without_rows_and_a_table_without_files_fail(spark, root):
+def test_a_file_without_rows_and_a_table_without_files_fail(spark, root, tmp_path):
     tables = storage.find_tables(spark, root)
     assert_rows(
-        storage.file_report(spark, root, tables),
+        storage.file_report(spark, root, tables, str(tmp_path)),
         [("subject/sound", 2, 0, 2, True), ("subject/hollow", 2, 1, 2, False), ("other/unloaded", 0, 0, 0, False)],
     )
-    ((_, path),) = storage.empty_files(spark, root, tables).collect()
+    ((_, path),) = spark.read.parquet(str(tmp_path / "empty_files")).collect()
     assert "/subject/hollow/part-" in path
 
 

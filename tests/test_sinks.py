@@ -25,14 +25,14 @@ def test_a_spec_refuses_unknown_columns():
 
 def test_replacing_a_folder_drops_old_partitions_and_keeps_their_type(spark, frame, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    table = FolderTable.in_scratch(spark, replace(ITEMS, partition_by=("code",)))
+    table = FolderTable.under(spark, replace(ITEMS, partition_by=("code",)))
     table.replace(frame(ROWS, [("old", 1)]))
     table.replace(frame(ROWS, [("007", 2), (None, 3)]))
     assert_rows(table.read(), [("007", 2), (None, 3)])
 
 
 def test_a_reader_keeps_the_version_that_it_started_with(spark, frame):
-    table = VersionedTable.in_scratch(spark, ITEMS)
+    table = VersionedTable.under(spark, ITEMS)
     table.append(frame(ROWS, [("a", 1)]))
     earlier = table.read()
     table.replace(frame(ROWS, [("b", 2)]))
@@ -60,7 +60,7 @@ def test_reset_is_repeatable_and_removes_no_data_file(spark, frame, database, tm
 
 def test_a_catalog_that_lost_a_table_finds_its_rows_again(spark, frame):
     spec = replace(ITEMS, partition_by=("size",))
-    table = Namespace.in_scratch(spark, [spec]).table(spec)
+    table = Namespace.under(spark, "test", [spec]).table(spec)
     table.replace(frame(ROWS, [("a", 1), ("b", 2)]))
     table.replace_partition(frame("code string", [("c",)]), 2)
     spark.sql(f"DROP TABLE {table.name}")
@@ -77,9 +77,15 @@ def test_a_namespace_checks_its_name_and_bucket_count(spark, database, tmp_path)
         Namespace(spark, database, str(tmp_path), buckets=4)
 
 
+def test_a_namesake_table_in_another_folder_is_refused(spark, database, tmp_path):
+    Namespace(spark, database, str(tmp_path / "here")).create([ITEMS])
+    with pytest.raises(ValueError, match="already exists"):
+        Namespace(spark, database, str(tmp_path / "there")).create([ITEMS])
+
+
 def test_a_lookup_opens_one_bucket_and_returns_key_order(spark, frame):
     spec = replace(ITEMS, bucket_by="code", sort_by=ITEMS.key)
-    table = Namespace.in_scratch(spark, [spec]).table(spec)
+    table = Namespace.under(spark, "test", [spec]).table(spec)
     assert lookup(table, {"code": "c7"}).isEmpty()
     table.append(frame(ROWS, [(f"c{code}", size) for code in range(50) for size in (3, 1, 2)]))
     found = lookup(table, {"code": "c7"})

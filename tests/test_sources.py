@@ -110,7 +110,7 @@ def test_staging_follows_nested_paths_and_quarantines_whole_lines(spark, frame):
         '{"user": {"size": 1.5}}',
         '{"user": ',
     ]
-    table = FolderTable.in_scratch(spark, STAGED)
+    table = FolderTable.under(spark, STAGED)
     stage_json(table, frame(LINES, [("earlier", 1, '{"name": "old"}')]))
     numbered = frame(LINES, [("f", number, line) for number, line in enumerate(lines, start=1)])
     accepted, rejected = stage_json(table, numbered, ["$.user.name", "$['user'].size", "$.at"])
@@ -121,7 +121,7 @@ def test_staging_follows_nested_paths_and_quarantines_whole_lines(spark, frame):
 @pytest.mark.parametrize(("paths", "complaint"), [(["$.a"], "3 columns, but 1 paths"), (["a"] * 3, "not a JSON path")])
 def test_staging_refuses_a_bad_path_list(spark, frame, paths, complaint):
     with pytest.raises(ValueError, match=complaint):
-        stage_json(FolderTable.in_scratch(spark, STAGED), frame(LINES), paths)
+        stage_json(FolderTable.under(spark, STAGED), frame(LINES), paths)
 
 
 def test_labels_skip_comments_and_the_last_entry_holds(frame):
