@@ -11,12 +11,13 @@ from starwright.datasets import read_raw, read_raw_tables
 from starwright.functions.numbers import parse_integer
 from starwright.functions.times import month_start, parse_date, sas_date, sas_day_number
 from starwright.operators.dedup import last_per_key
-from starwright.operators.joins import balanced_join
+from starwright.operators.joins import balanced_join, fan_out_join
 from starwright.operators.ordered import median_bounds
 from starwright.operators.reshape import project, where_present
 from starwright.plans.travel import airports, labels
 from starwright.plans.travel.arrivals import as_int
 from starwright.plans.travel.codes import VISA_CATEGORIES
+from starwright.scratch import materialize
 
 OLDEST_PLAUSIBLE_AGE = 119
 
@@ -54,14 +55,14 @@ def airline_visitor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = where_present(read_raw(spark, data_dir, "arrivals"), "cicid")
     visits = records.select("cicid", "i94yr", "i94port").distinct()
-    flights = where_present(records, "airline").select("cicid", "airline").distinct()
+    flights = materialize(where_present(records, "airline").select("cicid", "airline").distinct(), "flights")
     persons = records.select("cicid", "biryear", "gender").distinct()
 
     age = F.col("i94yr") - F.col("biryear")
     age_band = F.when(age.between(0, OLDEST_PLAUSIBLE_AGE), (F.floor(age / 10) * 10).cast("int"))
     banded = balanced_join(visits, persons, ["cicid"]).select("cicid", "i94port", "gender", age_band.alias("age_band"))
     return (
-        balanced_join(banded.distinct(), flights, ["cicid"])
+        fan_out_join(banded.distinct(), flights, ["cicid"], tile=32)
         .groupBy("airline", "gender", "age_band")
         .agg(F.count_distinct("cicid").alias("visitors"), F.count_distinct("i94port").alias("ports"))
     )

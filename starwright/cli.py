@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         _log.error("%s", error)
         return 1
     finally:
-        release_scratch(spark)
+        release_scratch()
     _log.info("%s finished", args.job)
     return 0
 
@@ -107,7 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--depth", type=int, default=2, help="how many levels below the root the tables lie")
 
     job = add_job("query", _query, ("data-dir",))
-    job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of the queries below")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in sorted(QUERIES.items()))
     job.add_argument("--output", metavar="PATH", help="where a query that builds tables or a model keeps them")
     job.add_argument("--result", metavar="PATH", help="store the returned rows as Parquet instead of showing a few")
     job.add_argument("--gate", action="store_true", help="treat the result as a check's report, and fail if it does")

@@ -8,29 +8,30 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as that system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form of a path, as a scan's ``_metadata.file_path`` spells it."""
-    return _locate(spark, qualified(spark, path))[1].toUri().toString()
+    return locate(spark, qualified(spark, path))[1].toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def _children(spark: SparkSession, folder: str, want_folders: bool) -> Iterator[str]:
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if system.exists(located):
         for status in system.listStatus(located):
             name = status.getPath().getName()
@@ -49,7 +50,7 @@ def files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -59,8 +60,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
-    system, located = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    system, located = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))

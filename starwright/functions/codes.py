@@ -13,7 +13,7 @@ def numbered(values: Iterable[str]) -> dict[str, int]:
     return {value: code for code, value in enumerate(values, start=1)}
 
 
-def encode(value: Column, codes: Mapping[str, int | str], unlisted: Column | None = None) -> Column:
+def encode(value: Column, codes: Mapping[str | int, str | int], unlisted: Column | None = None) -> Column:
     """The code of ``value``, without a join. Values not in the list give ``unlisted``, by default null.
 
     Pass the column itself as ``unlisted`` to recode some values and let the others through.

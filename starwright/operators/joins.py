@@ -2,32 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.codes import encode
 from starwright.operators.dedup import first_per_key
 from starwright.operators.reshape import all_of, where_present
 from starwright.scratch import materialize
 from starwright.session import task_count
 
+# For the digest of each hot key, the number of salts over which its rows are dealt.
+Salts = Mapping[int, int]
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns in a way that lets Spark split a hot key over many tasks.
+_MAX_SALTED_KEYS = 64
+_SALTS_PER_TASK = 8
 
-    Nothing is hinted: Spark broadcasts a side only if its measured size is small. Beyond that, adaptive
-    execution splits oversized partitions, but only if both sides come straight from a shuffle and no later
-    step relies on the join's partitioning. A side that was just aggregated on the key, or an aggregation
-    on it afterwards, silently turns the splitting off. Joining on a digest of the key as well gives the
-    join a partitioning of its own, which rules out both cases.
+
+def hot_key_salts(keys: DataFrame) -> Salts:
+    """Salts for the keys that would fill over half a task, found by a small sketch in one pass.
+
+    ``keys`` holds the join columns of the larger side, in the join's order. A stream can't be measured.
+    """
+    if keys.isStreaming:
+        return {}
+    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys.columns), F.lit(_MAX_SALTED_KEYS))
+    row_count, frequent = keys.agg(F.count("*"), most_frequent).first()
+    rows_per_task = row_count / task_count(keys.sparkSession)
+    return {
+        digest: min(math.ceil(_SALTS_PER_TASK * count / rows_per_task), count)
+        for digest, count in frequent
+        if count > rows_per_task / 2
+    }
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", salts: Salts | None = None
+) -> DataFrame:
+    """An inner or left join on equally named columns, in which a hot key is split over many tasks.
+
+    Nothing is hinted: Spark broadcasts a side only if its measured size is small. Beyond that, the left rows of
+    the keys in ``salts`` are dealt out by their content, and those keys' right rows are copied to every salt.
+
+    Other keys are left to adaptive execution. It splits oversized partitions, but only if both sides come
+    straight from a shuffle and no later step relies on the join's partitioning; an aggregation on the key,
+    before or after, silently turns it off. Joining on a digest of the key as well gives the join a partitioning
+    of its own, which rules that out.
     """
+    if how != "inner" and not how.startswith("left"):
+        raise ValueError(f"a hot key can't be split in a {how} join")
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if differing := [name for name in on if left_types[name] != right_types[name]]:
         raise TypeError(f"the two sides differ in the type of {', '.join(differing)}")
-    digest = F.xxhash64(*on)
-    joined = left.withColumn("_digest", digest).join(right.withColumn("_digest", digest), ["_digest", *on], how)
-    return joined.drop("_digest")
+
+    left, right = (side.withColumn("_digest", F.xxhash64(*on)) for side in (left, right))
+    if not salts:
+        return left.join(right, ["_digest", *on], how).drop("_digest")
+    salt_count = encode(F.col("_digest"), salts, unlisted=F.lit(1))
+    # The partition number deals out even exact copies of a row.
+    left = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), salt_count))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return left.join(right, ["_digest", "_salt", *on], how).drop("_digest", "_salt")
 
 
 def first_match_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,19 +72,16 @@ def first_match_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], orde
     return balanced_join(rows, first_per_key(lookup, on, order), on, "left")
 
 
-def distinct_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The distinct rows of an inner join. Repeats are removed first, before they can multiply."""
-    return balanced_join(left.distinct(), right.distinct(), on)
-
-
-def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = 1024) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = 1024, salts: Salts | None = None
+) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. ``right`` should be the smaller.
 
     Spark sizes tasks by their input, and would leave one task to write such a key's vast output. If any key
     has over ``tile`` rows on the right, each key is therefore cut into a grid of about ``tile`` by ``tile`` rows.
     """
     if where_present(right, *on).groupBy(*on).count().where(F.col("count") > tile).isEmpty():
-        return balanced_join(left, right, on)
+        return balanced_join(left, right, on, salts=salts)
 
     bands = F.ceil(F.count("*") / tile)
     grids = left.groupBy(*on).agg(bands.alias("_row")).join(right.groupBy(*on).agg(bands.alias("_column")), list(on))

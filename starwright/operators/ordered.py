@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import floor_div
+from starwright.operators.joins import balanced_join
 from starwright.operators.reshape import project, stack
 from starwright.scratch import materialize
 
+BROADCAST_KEYS = 100_000
+
 
 def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: Sequence[str], span: int) -> DataFrame:
     """The longest runs of consecutive rows of a key that share a value.
@@ -69,10 +72,15 @@ def value_changes(
     """
     rows = rows.select(key, position, value)
     long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > long_group).select(key), "long_keys")
+    long_key_count = long_keys.count()
+    if long_key_count <= BROADCAST_KEYS:
+        long_keys = F.broadcast(long_keys)
+    short, long = (balanced_join(rows, long_keys, [key], how) for how in ("left_anti", "left_semi"))
+
     earlier = F.lag(value).over(Window.partitionBy(key).orderBy(position, value))
-    pairs = [project(rows.join(long_keys, key, "left_anti"), earlier=earlier, later=value)]
-    if not long_keys.isEmpty():
-        pairs += _nested_pairs(rows.join(long_keys, key, "left_semi").distinct(), key, position, value, span)
+    pairs = [project(short, earlier=earlier, later=value)]
+    if long_key_count:
+        pairs += _nested_pairs(long.distinct(), key, position, value, span)
     return stack(pairs).where(F.col("earlier") != F.col("later"))
 
 

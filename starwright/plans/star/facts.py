@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.codes import hash_key
 from starwright.functions.numbers import parse_id
 from starwright.functions.times import SECOND, utc_time
-from starwright.operators.joins import balanced_join, first_match_join
-from starwright.operators.reshape import project
-from starwright.plans.star.events import listener_plays, plays
+from starwright.operators.dedup import first_per_key
+from starwright.operators.joins import balanced_join, hot_key_salts
+from starwright.operators.reshape import project, where_present
+from starwright.plans.star.events import plays
 from starwright.plans.star.tables import SONGPLAYS
 
 BY_TITLE = ("song", "artist")
 BY_TITLE_AND_LENGTH = (*BY_TITLE, "length")
 
 _FACT_COLUMNS = SONGPLAYS.names[1:]
+_COPIED_COLUMNS = ("level", "session_id", "item_in_session", "location", "user_agent")
 
 
 def as_played(catalog: DataFrame, *carried: str) -> DataFrame:
@@ -28,18 +32,19 @@ def as_played(catalog: DataFrame, *carried: str) -> DataFrame:
 def best_match_plays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Exactly one row per play, with the lowest stored song of equal title, artist name and length, if any."""
     catalog = balanced_join(songs, project(artists, artist_id="artist_id", artist_name="name"), ["artist_id"])
-    return _fact_rows(first_match_join(plays(events), as_played(catalog), BY_TITLE_AND_LENGTH, ["song_id"]))
+    lowest = first_per_key(as_played(catalog), BY_TITLE_AND_LENGTH, ["song_id"])
+    return with_songs(_decoded(events), lowest, BY_TITLE_AND_LENGTH, "left").select(_FACT_COLUMNS)
 
 
 def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalogue entry of equal title and artist. Plays without one vanish."""
-    return _fact_rows(balanced_join(plays(events), as_played(catalog).drop("length"), BY_TITLE))
+    return with_songs(_decoded(events), as_played(catalog).drop("length"), BY_TITLE).select(_FACT_COLUMNS)
 
 
 def distinct_matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`matched_plays` to the second and without repeats. Copies of a song go before they can multiply plays."""
     songs = as_played(catalog).drop("length").distinct()
-    return _fact_rows(balanced_join(plays(events), songs, BY_TITLE), SECOND).distinct()
+    return with_songs(_decoded(events, SECOND), songs, BY_TITLE).select(_FACT_COLUMNS).distinct()
 
 
 def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,20 +53,28 @@ def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     The id is a hash of the play's content, so it is the same in every run. ``events`` may be a stream.
     """
     whole_seconds = {"length": F.round("length")}
-    played, known = listener_plays(events).withColumns(whole_seconds), as_played(catalog).withColumns(whole_seconds)
-    facts = balanced_join(played, known, BY_TITLE_AND_LENGTH, "left").withColumn(
-        "start_time", utc_time(F.col("ts"), SECOND)
-    )
+    played = where_present(_decoded(events, SECOND), "user_id").withColumns(whole_seconds)
+    facts = with_songs(played, as_played(catalog).withColumns(whole_seconds), BY_TITLE_AND_LENGTH, "left")
     songplay_id = hash_key(*map(F.col, ("session_id", "start_time", "item_in_session", "song_id")))
     return facts.select(songplay_id.alias("songplay_id"), *_FACT_COLUMNS)
 
 
+def with_songs(played: DataFrame, songs: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join plays to songs, with the plays of each hit salted over many tasks."""
+    return balanced_join(played, songs, on, how, hot_key_salts(played.select(*on)))
+
+
 def with_month(facts: DataFrame) -> DataFrame:
     """Add the ``month`` and ``year`` by which facts are partitioned."""
     day = F.col("start_time").cast("date")
     return facts.withColumns({"month": F.month(day), "year": F.year(day)})
 
 
-def _fact_rows(matched: DataFrame, precision: int = 1) -> DataFrame:
-    decoded = {"start_time": utc_time(F.col("ts"), precision), "user_id": parse_id(F.col("user_id"))}
-    return matched.withColumns(decoded).select(_FACT_COLUMNS)
+def _decoded(events: DataFrame, precision: int = 1) -> DataFrame:
+    """The plays with what a fact row takes from them, and what they say about their song."""
+    return plays(events).select(
+        utc_time(F.col("ts"), precision).alias("start_time"),
+        parse_id(F.col("user_id")).alias("user_id"),
+        *_COPIED_COLUMNS,
+        *BY_TITLE_AND_LENGTH,
+    )

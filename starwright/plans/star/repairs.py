@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import utc_time
-from starwright.operators.joins import first_match_join
+from starwright.operators.dedup import first_per_key
 from starwright.operators.reshape import where_present
 from starwright.plans.star.events import plays
-from starwright.plans.star.facts import BY_TITLE_AND_LENGTH, as_played
+from starwright.plans.star.facts import BY_TITLE_AND_LENGTH, as_played, with_songs
 from starwright.plans.star.inputs import period_of, read_plays
 from starwright.sinks import VersionedTable
 from starwright.specs import TableSpec
@@ -85,5 +85,6 @@ def _timed_plays(events: DataFrame) -> DataFrame:
 def _resolved(played: DataFrame, catalog: DataFrame, delivery: int) -> DataFrame:
     songs = as_played(where_present(catalog, "song_id"), "file_path")
     played = played.select("session_id", "item_in_session", "start_time", *BY_TITLE_AND_LENGTH)
-    matched = first_match_join(played, songs, BY_TITLE_AND_LENGTH, ["song_id", "file_path"])
+    lowest = first_per_key(songs, BY_TITLE_AND_LENGTH, ["song_id", "file_path"])
+    matched = with_songs(played, lowest, BY_TITLE_AND_LENGTH, "left")
     return matched.withColumn("resolved_by", F.when(F.col("song_id").isNotNull(), delivery))

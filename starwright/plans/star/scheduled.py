@@ -25,6 +25,7 @@ from starwright.plans.star.inputs import STAGING_EVENTS, STAGING_SONGS, period_o
 from starwright.plans.star.tables import ARTISTS, HASHED_SONGPLAYS, SONGS, TEXT_WEEKDAY_TIME, USERS
 from starwright.quality.checks import Expectation, expectation_report
 from starwright.quality.gate import enforce
+from starwright.scratch import materialize
 from starwright.sinks import Namespace
 from starwright.specs import TableSpec
 
@@ -62,8 +63,12 @@ def run(
     subfolder = f"{period_of(execution_date)}/" if execution_date else ""
     catalog, events = stage_inputs(namespace, song_data, f"{log_data}/{subfolder}")
     events = events.withColumn("file_path", F.concat(F.lit(subfolder), "file_path"))
-    new_events = balanced_join(events, ledger.read().select("file_path"), ["file_path"], "left_anti")
     load_id = (ledger.read().agg(F.max("load_id")).first()[0] or 0) + 1
+    new_files, new_events = events.select("file_path").distinct(), events
+    if load_id > 1:
+        # The ledger grows without end, so it meets only the names; the events meet the few names that are new.
+        new_files = materialize(new_files.join(ledger.read(), "file_path", "left_anti"), "files")
+        new_events = balanced_join(events, new_files, ["file_path"], "left_semi")
 
     def load_facts_then_time() -> None:
         songplays.replace_partition(facts.hashed_plays(new_events, catalog), load_id)
@@ -83,7 +88,7 @@ def run(
         ],
     )
     # Unlike an append, a replacement enters all of the names or none.
-    ledger.replace(ledger.read().union(new_events.select("file_path", F.lit(load_id)).distinct()))
+    ledger.replace(ledger.read().union(new_files.withColumn("load_id", F.lit(load_id))))
 
     star = namespace.read(STAR)
     enforce({"expectations": expectation_report(spark, NO_NULL_IDS, star)})

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import sas_date
-from starwright.operators.joins import balanced_join, distinct_join, fan_out_join
+from starwright.operators.joins import Salts, balanced_join, fan_out_join, hot_key_salts
 from starwright.operators.reshape import project
 from starwright.plans.travel.arrivals import record_id
+from starwright.scratch import materialize
 
 
-def readings_with_airports(readings: DataFrame, airports: DataFrame) -> DataFrame:
+def readings_with_airports(readings: DataFrame, airports: DataFrame, city_salts: Salts | None = None) -> DataFrame:
     """Every reading beside every airport of its city."""
+    airports = airports.select("city", "ident", "airport_name", "iata_code")
     return project(
-        fan_out_join(readings, airports.select("city", "ident", "airport_name", "iata_code"), ["city"]),
+        fan_out_join(readings, airports, ["city"], salts=city_salts),
         date="date",
         avg_temp="avg_temp",
         temperature_city="city",
@@ -27,24 +29,24 @@ def readings_with_airports(readings: DataFrame, airports: DataFrame) -> DataFram
 
 def airports_with_ports(airports: DataFrame, ports: DataFrame) -> DataFrame:
     """The distinct pairs of an airport and a port of entry in its city."""
-    port_codes = project(ports, city="city", port_code="abbr_code")
-    return distinct_join(port_codes, airports.select("city", "state_code", "ident", "airport_name"), ["city"])
+    places = airports.select("city", "state_code", "ident", "airport_name").distinct()
+    return balanced_join(project(ports, city="city", port_code="abbr_code"), places, ["city"])
 
 
 def arrivals_with_city(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
     """The distinct arrivals through a listed port, with the port's city."""
     trips = _trips(arrivals)
-    return distinct_join(trips, _by_city_code(ports), ["city_code"]).select(*trips.columns, "city")
+    return _at_ports(trips, ports).select(*trips.columns, "city")
 
 
 def arrivals_with_coordinates(arrivals: DataFrame, ports: DataFrame, sites: DataFrame) -> DataFrame:
     """The distinct arrivals at every site named like their port's city.
 
-    Ports meet sites first, so that the arrivals take part in one join only.
+    Ports meet sites first, and are stored. The arrivals then take part in one join only, with a side of known size.
     """
     trips = _trips(arrivals).select("cic_id", "arrival_date", "city_code")
-    located_ports = balanced_join(sites.distinct(), _by_city_code(ports), ["city"])
-    return balanced_join(trips.distinct(), located_ports, ["city_code"]).select(*trips.columns, *sites.columns)
+    located_ports = materialize(balanced_join(sites, ports, ["city"]).distinct(), "ports")
+    return _at_ports(trips, located_ports).select(*trips.columns, *sites.columns)
 
 
 def sites_with_population(sites: DataFrame, population: DataFrame) -> DataFrame:
@@ -53,8 +55,12 @@ def sites_with_population(sites: DataFrame, population: DataFrame) -> DataFrame:
     return fan_out_join(sites.distinct(), figures.distinct(), ["city"])
 
 
-def _by_city_code(ports: DataFrame) -> DataFrame:
-    return ports.withColumnRenamed("abbr_code", "city_code")
+def _at_ports(trips: DataFrame, ports: DataFrame) -> DataFrame:
+    """The distinct trips beside their port's rows. Repeats are removed first, before they can multiply."""
+    salts = hot_key_salts(trips.select("city_code"))
+    return balanced_join(
+        trips.distinct(), ports.withColumnRenamed("abbr_code", "city_code"), ["city_code"], salts=salts
+    )
 
 
 def _trips(arrivals: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.datasets import read_raw
+from starwright.operators.joins import hot_key_salts
 from starwright.operators.reshape import project, split_by, stack
 from starwright.plans.travel import airports, arrivals, demographics, labels, links, refresh, temperatures
 from starwright.plans.travel.codes import AIRPORT_TYPES, RACES, CodeList
@@ -62,8 +63,9 @@ def travel_code_lists(spark: SparkSession, data_dir: str, output: str | None = N
 
 def temperatures_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domestic temperature reading beside every airport of the same city name."""
-    readings = temperatures.readings(read_raw(spark, data_dir, "city_temperatures"))
-    return links.readings_with_airports(readings, _airports(spark, data_dir))
+    raw = read_raw(spark, data_dir, "city_temperatures")
+    city_salts = hot_key_salts(project(temperatures.domestic(raw), city=F.upper("city")))
+    return links.readings_with_airports(temperatures.readings(raw), _airports(spark, data_dir), city_salts)
 
 
 def airports_with_ports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ a written table outlives the executor that computed it.
 
 from __future__ import annotations
 
-import atexit
 import tempfile
 import threading
 import uuid
@@ -25,19 +24,20 @@ _tidying = ExitStack()
 
 
 def _new_root(spark: SparkSession, shared: str | None) -> str:
-    if shared:
-        return filesystem.qualified(spark, f"{shared}/starwright-{uuid.uuid4().hex}")
-    if not spark.sparkContext.master.startswith("local"):
+    if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    temporary = tempfile.TemporaryDirectory(prefix="starwright-", ignore_cleanup_errors=True)
-    atexit.register(temporary.cleanup)
-    return f"file:{temporary.name}"
+    root = f"{shared}/starwright-{uuid.uuid4().hex}" if shared else f"file:{tempfile.mkdtemp(prefix='starwright-')}"
+    system, located = filesystem.locate(spark, root)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    _tidying.callback(lambda: system.delete(located, True))
+    return filesystem.qualified(spark, root)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder under ``spark.checkpoint.dir``.
+    """The path of a new, unused folder under ``spark.checkpoint.dir``, which lasts until the process ends.
 
-    A local session that names no such folder gets a temporary one, removed when the process ends.
+    Only a local session may leave that setting out, and then gets a temporary folder.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     with _lock:
@@ -70,10 +70,8 @@ def before_release(step: Callable[[], None]) -> None:
         _tidying.callback(step)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Frames that read from them stop working."""
-    _tidying.close()
+def release_scratch() -> None:
+    """Remove, ahead of its end, the scratch folders that this process made. Frames that read them stop working."""
     with _lock:
-        while _own_roots:
-            root = spark._jvm.org.apache.hadoop.fs.Path(_own_roots.popitem()[1])
-            root.getFileSystem(spark._jsc.hadoopConfiguration()).delete(root, True)
+        _own_roots.clear()
+        _tidying.close()

@@ -44,5 +44,8 @@ def test_an_unknown_query_is_refused_with_the_choices(capsys):
     assert "weekly_retention" in capsys.readouterr().err
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_the_help_says_what_every_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__[:20]}" in printed for name, query in QUERIES.items())

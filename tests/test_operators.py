@@ -47,6 +47,15 @@ def test_null_keys_match_nothing_and_repeated_keys_multiply(frame):
     assert_rows(joins.first_match_join(left, right, ["key"], ["b"]), [(0.0, 1, 7), *misses])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_changes_no_row(frame, rng, how):
+    left = frame("k int, a int", [(rng.choice([0, 0, 0, 1, None, None, rng.randrange(9)]), a % 50) for a in range(200)])
+    right = frame("k int, b int", [(0, 1), (0, 2), (5, 3), (None, 4)])
+    salts = joins.hot_key_salts(left.select("k"))
+    assert len(salts) == 3
+    assert_rows(joins.balanced_join(left, right, ["k"], how, salts), in_order(left.join(right, "k", how)))
+
+
 @pytest.mark.parametrize("tile", [3, 1000])
 def test_tiles_hold_every_pair_once(frame, rng, tile):
     left, right = ([(rng.choice([0, 0, 0, 1, 2, side, None]), rng.randrange(9)) for _ in range(40)] for side in (3, 4))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key, top_per_group
-from starwright.operators.joins import first_match_join
+from starwright.operators.joins import balanced_join, fan_out_join, first_match_join, hot_key_salts
 from starwright.operators.numbering import number_rows
 from starwright.queries import QUERIES
+from starwright.scratch import materialize
 from starwright.sinks import FolderTable
 from starwright.specs import TableSpec
 from tests.comparison import executed_plan
@@ -45,6 +46,18 @@ def test_a_hot_join_key_is_split_even_between_aggregations_on_it(spark, skewed):
     assert "skew=true" in executed_plan(counts)
 
 
+def test_salts_split_a_hot_key_without_adaptive_execution(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    joined = balanced_join(skewed, spark.range(ROWS).toDF("key"), ["key"], salts=hot_key_salts(skewed.select("key")))
+    assert largest_file(materialize(joined)) < ROWS / 10
+
+
+def test_a_key_with_many_rows_on_both_sides_is_written_by_many_tasks(spark, configure):
+    configure(LARGE_CLUSTER)
+    left, right = (materialize(spark.range(300).selectExpr("0 AS key", f"id AS {name}")) for name in ("a", "b"))
+    assert largest_file(materialize(fan_out_join(left, right, ["key"], tile=16))) < 300 * 300 / 10
+
+
 def test_rows_are_chosen_per_key_before_the_shuffle(skewed):
     assert "partial_min" in executed_plan(first_per_key(skewed, ["key"], ["id"]))
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top_per_group(skewed, ["key"], ["id"], 2)))

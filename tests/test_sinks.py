@@ -132,6 +132,6 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_released(spark, f
     (shared / "someone_elses").mkdir()
     (stored,) = scratch.materialize(frame(ROWS, [("a", 1)])).inputFiles()
     assert stored.startswith(shared.as_uri())
-    scratch.release_scratch(spark)
+    scratch.release_scratch()
     assert not filesystem.exists(spark, stored)
     assert (shared / "someone_elses").exists()
