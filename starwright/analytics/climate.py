@@ -33,13 +33,17 @@ def port_month_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals, label_files, raw = read_raw_tables(
         spark, data_dir, "arrivals", "label_files", "city_temperatures"
     ).values()
+    month = month_start(sas_date(F.col("arrdate")))
     traffic = (
         where_present(arrivals, "cicid", "arrdate")
-        .groupBy(F.col("i94port").alias("port_code"), month_start(sas_date(F.col("arrdate"))).alias("month"))
+        .groupBy(F.col("i94port").alias("port_code"), month.alias("month"))
         .agg(F.count_distinct("cicid").alias("visitors"))
     )
+    # Centuries of readings are cut to the months with arrivals. The calendar has under 120,000 months to broadcast.
+    months = F.broadcast(arrivals.select(month.cast("string").substr(1, 7).alias("wanted")).distinct())
+    relevant = temperatures.domestic(raw).join(months, F.substring("dt", 1, 7) == F.col("wanted"), "left_semi")
     weather = (
-        _readable(temperatures.domestic(raw).distinct())
+        _readable(relevant.distinct())
         .groupBy(F.upper("city").alias("city"), month_start(F.col("date")).alias("month"))
         .agg(F.count("*").alias("readings"), without_noise(F.avg("value")).alias("avg_temp"))
     )

@@ -11,18 +11,26 @@ from starwright.datasets import read_raw
 from starwright.functions.times import utc_date, utc_time, week_start
 from starwright.operators.joins import balanced_join
 from starwright.operators.reshape import project
-from starwright.plans.star.events import listener_plays, with_listener
+from starwright.plans.star.events import is_play, listener_plays, plays, with_listener
+from starwright.scratch import materialize
 
 UPGRADE_STEPS = {"viewed_at": "Upgrade", "upgraded_at": "Submit Upgrade"}
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free listener's first play, their next visit to the upgrade page, and their next upgrade after that."""
-    events = read_raw(spark, data_dir, "activity_log")
-    free_plays = listener_plays(events).where(F.col("level") == "free")
-    funnel = free_plays.groupBy("user_id").agg(F.min("ts").alias("first_free_play"))
-    for step, page in UPGRADE_STEPS.items():
-        visits = with_listener(events.where(F.col("page") == page)).select("user_id", "ts")
+    page = F.col("page")
+    is_step = (is_play() & (F.col("level") == "free")) | page.isin(*UPGRADE_STEPS.values())
+    # One pass keeps each listener's first free play and all of their visits to the two pages.
+    marks = materialize(
+        with_listener(read_raw(spark, data_dir, "activity_log").where(is_step))
+        .groupBy("user_id", "page", F.when(~is_play(), F.col("ts")).alias("visit"))
+        .agg(F.min("ts").alias("ts"))
+        .drop("visit")
+    )
+    funnel = project(plays(marks), user_id="user_id", first_free_play="ts")
+    for step, page_name in UPGRADE_STEPS.items():
+        visits = marks.where(page == page_name)
         in_sequence = F.when(F.col("ts") >= F.col(funnel.columns[-1]), F.col("ts"))
         # Visits are the side that may be hot, and Spark splits only the kept side of an outer join.
         reached = balanced_join(visits, funnel, ["user_id"]).groupBy("user_id").agg(F.min(in_sequence).alias(step))

@@ -1,11 +1,13 @@
-"""Folder listings and small marker files, on whichever file system Spark can reach."""
+"""Paths, folder listings and small marker files, on whichever file system Spark can reach."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -20,9 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """The absolute, percent-encoded form of a path, as a scan's ``_metadata.file_path`` spells it."""
-    return locate(spark, qualified(spark, path))[1].toUri().toString()
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of each scanned row's file below ``folder``, or below the last fixed folder of a glob."""
+    fixed = re.sub(r"(^|/)[^/]*[*?\[{].*", "", folder) or "."
+    # A scan spells its paths percent-encoded.
+    root = locate(spark, qualified(spark, fixed))[1].toUri().toString().rstrip("/")
+    below = F.substr("_metadata.file_path", F.lit(len(root) + 2))
+    return F.when(below.contains("%"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).otherwise(below)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -17,6 +17,7 @@ from starwright.session import task_count
 # For the digest of each hot key, the number of salts over which its rows are dealt.
 Salts = Mapping[int, int]
 
+_TRACKED_KEYS = 1024
 _MAX_SALTED_KEYS = 64
 _SALTS_PER_TASK = 8
 
@@ -28,9 +29,10 @@ def hot_key_salts(keys: DataFrame) -> Salts:
     """
     if keys.isStreaming:
         return {}
-    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys.columns), F.lit(_MAX_SALTED_KEYS))
-    row_count, frequent = keys.agg(F.count("*"), most_frequent).first()
-    rows_per_task = row_count / task_count(keys.sparkSession)
+    tasks = task_count(keys.sparkSession)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*keys.columns), F.lit(_MAX_SALTED_KEYS), F.lit(_TRACKED_KEYS))
+    row_count, frequent = keys.coalesce(tasks).agg(F.count("*"), sketch).first()
+    rows_per_task = row_count / tasks
     return {
         digest: min(math.ceil(_SALTS_PER_TASK * count / rows_per_task), count)
         for digest, count in frequent

@@ -19,7 +19,6 @@ from starwright.operators.joins import not_yet_in
 from starwright.operators.numbering import number_rows
 from starwright.operators.reshape import union_by_name, where_present
 from starwright.sinks import MergeableTable, Table, VersionedTable
-from starwright.sinks.layout import in_partitions, partition_values
 
 
 class LoadMode(Enum):
@@ -117,21 +116,13 @@ def _narrowed(batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame
 
 
 def _merge(table: MergeableTable, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the table from its own rows and the batch's, told apart by ``_is_new``, in one aggregation.
+    """Resolve the batch's rows together with the stored rows that they may meet, told apart by ``_is_new``.
 
-    Of a partitioned :class:`VersionedTable`, only partitions that gain a row or hold one of the batch's keys are
-    rewritten. Finding them reads the batch a second time, so it must give the same rows again.
+    Finding those may read the batch's keys a second time, so it must give the same rows again.
     """
 
-    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sides = [stored.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))]
+    def merged(stored: DataFrame) -> DataFrame:
+        sides = [stored.withColumn("_is_new", F.lit(False)), batch.withColumn("_is_new", F.lit(True))]
         return resolve(union_by_name(sides))
 
-    stored = table.read()
-    if not (isinstance(table, VersionedTable) and table.spec.partition_by) or table.is_new():
-        table.replace(merged(stored, batch))
-        return
-    (partition,) = table.spec.partition_by
-    outdated = stored.join(batch.select(*table.spec.key).distinct(), list(table.spec.key), "left_semi")
-    touched = partition_values(outdated.select(partition).union(batch.select(partition)), partition)
-    table.replace(merged(stored.where(in_partitions(partition, touched)), batch), partitions=touched)
+    table.rewrite(batch.select(*table.spec.key).distinct(), merged)

@@ -40,4 +40,4 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded(spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec) -> DataFrame:
     table = Namespace.under(spark, "keyed", [spec], output).table(spec)
     keyed.load(table, _history(spark, data_dir))
-    return table.read()
+    return table.read_files()

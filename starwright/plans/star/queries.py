@@ -18,13 +18,14 @@ from starwright.datasets import read_raw
 from starwright.functions.times import WeekdayStyle, epoch_millis, utc_time, weekday
 from starwright.operators import loads
 from starwright.operators.conform import Screened
+from starwright.operators.joins import hot_key_salts
 from starwright.operators.loads import LoadMode
 from starwright.operators.lookup import preview
 from starwright.operators.reshape import split_by, spread, stack, where_present
 from starwright.plans.star import dimensions, inputs, lake, repairs, tables
 from starwright.plans.star.events import PLAY_ORDER, listener_plays, plays
 from starwright.plans.star.facts import BY_TITLE_AND_LENGTH
-from starwright.scratch import folder_under
+from starwright.scratch import folder_under, materialize
 from starwright.sinks import FolderTable, Namespace, VersionedTable
 from starwright.sinks.folders import write_table
 from starwright.sinks.jdbc import Database
@@ -162,12 +163,13 @@ def dimension_load_modes(
     spark: SparkSession, data_dir: str, output: str | None = None, second_batch_from: dt.date = SECOND_BATCH_FROM
 ) -> DataFrame:
     """The users dimension after two batches, once loaded by appending and once by truncating and inserting."""
-    batches = split_by(read_raw(spark, data_dir, "activity_log"), _is_before(second_batch_from))
+    periods = split_by(read_raw(spark, data_dir, "activity_log"), _is_before(second_batch_from))
+    batches = run_together(spark, [partial(materialize, dimensions.distinct_users(events)) for events in periods])
 
     def loaded(mode: LoadMode) -> DataFrame:
         table = VersionedTable.under(spark, replace(tables.USERS, name=f"users_by_{mode.value}"), output)
         for batch in batches:
-            loads.load_dimension(table, dimensions.distinct_users(batch), mode)
+            loads.load_dimension(table, batch, mode)
         return table.read().select(F.lit(mode.value).alias("load_mode"), "*")
 
     return stack(run_together(spark, [lambda: loaded(LoadMode.APPEND), lambda: loaded(LoadMode.TRUNCATE)]))
@@ -182,12 +184,16 @@ def conform_insert(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def colocated_artist_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each artist's catalogue, summarised from songs and artists that are stored bucketed and sorted by artist."""
+    """Each artist's catalogue, summarised from songs and artists that are stored bucketed and sorted by artist.
+
+    That takes no shuffle. Only if one artist has too many songs for a task are the songs reduced file by file.
+    """
     specs = (tables.SONGS_BY_ARTIST, tables.ARTISTS_BY_ID)
     songs, artists = map(Namespace.under(spark, "by_artist", specs, output).table, specs)
     catalog = dimensions.with_artist_columns(read_raw(spark, data_dir, "song_catalog"))
     run_together(spark, [partial(loads.insert_ignore, table, catalog, ["file_path"]) for table in (songs, artists)])
-    return dimensions.artist_summaries(songs.read(), artists.read())
+    has_hot_artist = bool(hot_key_salts(songs.read_files().select("artist_id")))
+    return dimensions.artist_summaries(songs.read_files() if has_hot_artist else songs.read(), artists.read())
 
 
 def late_catalog_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

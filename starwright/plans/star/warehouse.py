@@ -42,8 +42,8 @@ def load(
 
     def load_facts_then_time() -> None:
         accepted, rejected = conform(materialize(facts.distinct_matched_plays(events, catalog)), SONGPLAYS)
-        rejected.write.parquet(f"{output}/rejected/songplays", "overwrite")
-        append_numbered(songplays, accepted, first_id=0)
+        set_aside = partial(rejected.write.parquet, f"{output}/rejected/songplays", "overwrite")
+        run_together(spark, [set_aside, partial(append_numbered, songplays, accepted, first_id=0)])
         insert_new(time, dimensions.time_rows(songplays.read(), WeekdayStyle.SUNDAY_ZERO))
 
     add_missing = partial(load_dimension, mode=LoadMode.APPEND_NEW)

@@ -39,7 +39,7 @@ _PRECEDENCE = ("file_path", "depdate", "arrdate", "city_code", "state_code", "vi
 def merge_delivery(table: VersionedTable, arrivals: DataFrame, rejects: str) -> None:
     """Merge raw records into the table: of all versions of a record, that from the latest file stands.
 
-    Only the months that gain or lose a row are rewritten. Records without an id replace ``rejects/without_id``,
+    Only folders that hold an earlier version are rewritten. Records without an id replace ``rejects/without_id``,
     so each delivery should get a folder of its own.
     """
     identified, unidentified = split_by(arrivals, record_id().isNotNull())

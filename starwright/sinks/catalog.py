@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem
-from starwright.scratch import before_release, folder_under, unique_name
+from starwright.scratch import before_release, folder_under, materialize, unique_name
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
@@ -136,31 +136,58 @@ class CatalogTable:
             publish_commit(self.spark, self.path, Commit(number, [f"blue_{number}"]))
 
     def read(self) -> DataFrame:
+        """The rows through the catalog. Steps keyed on the bucket column skip their shuffle, at one task per bucket."""
         return self.spark.table(self.name).select(self.spec.names)
 
+    def read_files(self, pattern: str = "*") -> DataFrame:
+        """The rows as plain files, which Spark splits evenly however large one bucket is."""
+        folder = self.folder
+        if not filesystem.exists(self.spark, folder):
+            return literal_table(self.spark, self.spec.columns)
+        return self.spark.read.schema(self.spec.schema).parquet(folder, pathGlobFilter=pattern).select(self.spec.names)
+
     def read_bucket(self, value: Any) -> DataFrame:
         """The rows of the one bucket in which ``value`` of the bucket column lies.
 
         Spark ignores buckets in a query that only filters, so the bucket's files are chosen by name.
         """
-        spec, folder = self.spec, self.folder
-        if not filesystem.exists(self.spark, folder):
-            return literal_table(self.spark, spec.columns)
-        probe = literal_table(self.spark, {spec.bucket_by: spec.columns[spec.bucket_by]}, [(value,)])
-        bucket = probe.select(self._bucket).first()[0]
-        reader = self.spark.read.schema(spec.schema).option("pathGlobFilter", f"*_{bucket:05d}.*")
-        return reader.parquet(folder).select(spec.names)
+        probe = literal_table(self.spark, {self.spec.bucket_by: self.spec.columns[self.spec.bucket_by]}, [(value,)])
+        return self.read_files(f"*_{probe.select(self._bucket).first()[0]:05d}.*")
 
     def append(self, rows: DataFrame) -> None:
         self._arranged(rows).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
+        self._switch_to(self._arranged(rows))
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change(rows)`` in the place of the stored rows that have one of ``keys``.
+
+        The other rows are already laid out. If the keys are few enough to broadcast, they are copied without a shuffle.
+        """
+        stored = self.read()
+        if not filesystem.exists(self.spark, self.folder):
+            self.replace(change(stored))
+            return
+        keys = materialize(keys, "keys")
+        met, others = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        self._switch_to(self._arranged(change(met)).unionByName(others))
+
+    def replace_partition(self, rows: DataFrame, value: int) -> None:
+        """Overwrite the partition with the given number; ``rows`` hold the table's other columns."""
+        (column,) = self.spec.partition_by
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name} PARTITION ({_identifier(column)} = {value:d}) SELECT * FROM {{rows}}",
+            rows=rows.select([name for name in self.spec.names if name != column]),
+        )
+
+    def _switch_to(self, arranged_rows: DataFrame) -> None:
         current = self._state()
         copy, generation = current.folders[0].split("_")
         idle = f"{_OTHER_COPY[copy]}_{generation}"
         successor = f"{self.namespace.name}.{_identifier(self.spec.name + '__next')}"
         self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
-        writer = self._arranged(rows).write.format("parquet").partitionBy(*self.spec.partition_by)
+        writer = arranged_rows.write.format("parquet").partitionBy(*self.spec.partition_by)
         if self.spec.bucket_by:
             writer = writer.bucketBy(self.namespace.buckets, self.spec.bucket_by).sortBy(*self._sort_columns)
         writer.saveAsTable(successor, mode="overwrite", path=f"{self.path}/{idle}", partitionOverwriteMode="static")
@@ -168,14 +195,6 @@ class CatalogTable:
         publish_commit(self.spark, self.path, Commit(current.number + 1, [idle]))
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
 
-    def replace_partition(self, rows: DataFrame, value: int) -> None:
-        """Overwrite the partition with the given number; ``rows`` hold the table's other columns."""
-        (column,) = self.spec.partition_by
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({_identifier(column)} = {value:d}) SELECT * FROM {{rows}}",
-            rows=rows.select([name for name in self.spec.names if name != column]),
-        )
-
     @property
     def _bucket(self) -> Column:
         stored_value = F.col(self.spec.bucket_by).cast(self.spec.columns[self.spec.bucket_by])

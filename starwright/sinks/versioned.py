@@ -6,16 +6,17 @@ read the rows it is replacing, and a load that stops leaves the earlier table as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright import filesystem
 from starwright.scratch import folder_under, unique_name
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
-from starwright.sinks.layout import arranged
+from starwright.sinks.layout import arranged, partition_values
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
@@ -41,11 +42,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the returned frame."""
-        folders = [f"{self.path}/{folder}" for folder in latest_commit(self.spark, self.path).folders]
-        if not folders:
-            return literal_table(self.spark, self.spec.columns)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.spec.names)
+        return self._scan(latest_commit(self.spark, self.path).folders)
 
     def is_new(self) -> bool:
         """Whether no folder is stored yet. The first load, usually the largest, then has nothing to compare with."""
@@ -70,6 +67,26 @@ class VersionedTable:
             kept = [folder for folder in current.folders if unquote(folder.rpartition("=")[2]) not in replaced]
         self._commit(current, kept, rows, batch_id)
 
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change(rows)`` in the place of some stored rows, among which are all that have one of ``keys``.
+
+        Of a partitioned table, only the folders that hold such a row are read again and rewritten.
+        """
+        current = latest_commit(self.spark, self.path)
+        touched = set(current.folders)
+        if touched and self.spec.partition_by:
+            write_and_partition = F.substring_index(filesystem.relative_path(self.spark, self.path), "/", 2)
+            stored_keys = self._scan(touched).select(*keys.columns, write_and_partition.alias("_folder"))
+            touched = set(partition_values(stored_keys.join(keys, keys.columns, "left_semi"), "_folder"))
+        kept = [folder for folder in current.folders if folder not in touched]
+        self._commit(current, kept, change(self._scan(touched)), None)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, self.spec.columns)
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(self.spec.names)
+
     def _commit(self, current: Commit, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
         number = current.number + 1
         folder = f"write_id={unique_name(f'w{number:06d}')}"

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright import filesystem
@@ -26,14 +26,6 @@ def _tree_reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """The path of each row's file below ``folder``, or below the last fixed folder of a glob."""
-    fixed = re.sub(r"(^|/)[^/]*[*?\[{].*", "", folder) or "."
-    root = filesystem.as_uri(spark, fixed).rstrip("/")
-    below = F.substr("_metadata.file_path", F.lit(len(root) + 2))
-    return F.when(below.contains("%"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).otherwise(below)
-
-
 def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str], pattern: str = JSON_FILES) -> DataFrame:
     """JSON lines at any depth under a folder or glob, with declared fields; other keys are dropped.
 
@@ -43,7 +35,7 @@ def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str], patte
     reader = _tree_reader(spark, pattern).schema(ddl({**fields, UNREADABLE: "string"}))
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     return reader.json(folder, columnNameOfCorruptRecord=UNREADABLE).withColumns(
-        {"file_path": relative_path(spark, folder), "file_position": position}
+        {"file_path": filesystem.relative_path(spark, folder), "file_position": position}
     )
 
 
@@ -85,7 +77,7 @@ def read_json_inferred(spark: SparkSession, folder: str, pattern: str = JSON_FIL
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``(file_path, content)`` of small UTF-8 files. Opening a file this way is cheaper than with a line reader."""
     files = _tree_reader(spark, pattern).format("binaryFile").load(folder)
-    return files.select(relative_path(spark, folder).alias("file_path"), F.col("content").cast("string"))
+    return files.select(filesystem.relative_path(spark, folder).alias("file_path"), F.col("content").cast("string"))
 
 
 def _scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -93,7 +85,7 @@ def _scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     files = _tree_reader(spark, pattern).text(folder, lineSep="\n")
     return files.select(
-        relative_path(spark, folder).alias("file_path"),
+        filesystem.relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         line.alias("line"),
     )

@@ -76,8 +76,11 @@ def test_merging_moves_a_corrected_row_and_rewrites_only_its_partitions(spark, f
     first = frame(BATCH, [(1, "Ona", None, 1), (2, "Pim", "a/b", 5), (3, "Quin", "calm", 1)])
     loads.merge_latest(table, first, ["seen"])
     files_before = set(table.read().inputFiles())
-    loads.merge_latest(table, frame(BATCH, [(1, "Ona", "a/b", 2), (2, "stale", "new", 4)]), ["seen"])
-    assert_rows(table.read(), [(1, "Ona", "a/b", 2), (2, "Pim", "a/b", 5), (3, "Quin", "calm", 1)])
+    loads.merge_latest(
+        table, frame(BATCH, [(1, "Ona", "a/b", 2), (2, "stale", "new", 4), (4, "Rue", "calm", 2)]), ["seen"]
+    )
+    calm = [(3, "Quin", "calm", 1), (4, "Rue", "calm", 2)]
+    assert_rows(table.read(), [(1, "Ona", "a/b", 2), (2, "Pim", "a/b", 5), *calm])
     (untouched,) = files_before.intersection(table.read().inputFiles())
     assert "level=calm" in untouched
 

@@ -91,6 +91,12 @@ def test_a_parameter_is_never_read_as_sql(spark, frame):
     assert not spark.catalog.tableExists("words")
 
 
+def test_a_view_of_the_same_name_is_hidden_and_then_put_back(spark, frame):
+    frame("word string", [("theirs",)]).createTempView("shared")
+    assert_rows(run_sql(spark, "FROM shared", {"shared": frame("word string", [("ours",)])}), [("ours",)])
+    assert_rows(spark.table("shared"), [("theirs",)])
+
+
 def test_ids_are_gapless_and_follow_the_order_across_files(spark, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1000, numPartitions=5).select((F.col("id") * 37 % 101).alias("rank"))

@@ -88,6 +88,11 @@ def test_tables_bucketed_by_artist_join_without_a_shuffle(spark, configure, zone
     assert "Exchange" not in executed_plan(QUERIES["colocated_artist_catalog"](spark, zones["usual"]))
 
 
+@pytest.mark.parametrize("name", ["colocated_artist_catalog", "playlists_by_user_session"])
+def test_a_hot_bucket_is_not_left_to_one_task(spark, zones, name):
+    assert "Exchange hashpartitioning" in executed_plan(QUERIES[name](spark, zones["odd"]))
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, configure, zones):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(QUERIES["sql_report_over_views"](spark, zones["usual"]))

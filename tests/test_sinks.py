@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright import filesystem, scratch
 from starwright.operators.lookup import lookup
@@ -112,6 +113,14 @@ def test_database_ranges_return_each_row_once(spark, frame):
     assert_rows(database.read("items", "size"), rows)
 
 
+def test_database_ranges_are_even_although_unknown_years_are_zero(spark, frame):
+    database = Database.in_process(spark)
+    database.create(ITEMS)
+    database.append(ITEMS, frame(ROWS, [("x", year) for year in (0, *range(1930, 2010))]))
+    per_range = database.read("items", "size").groupBy(F.spark_partition_id()).count()
+    assert per_range.agg(F.sum("count"), F.max("count")).first() == (81, 10)
+
+
 def test_an_upload_that_a_retried_task_doubled_is_repeated(spark, frame, monkeypatch):
     database, write, doubled = Database.in_process(spark), Database._write, []
 
