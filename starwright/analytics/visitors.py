@@ -107,19 +107,7 @@ def daily_visitors_present(spark: SparkSession, data_dir: str, year: int = 2016)
     difference is the number present; all days before the year count as one.
     """
     eve, last_day = sas_day_number(dt.date(year - 1, 12, 31)), sas_day_number(dt.date(year, 12, 31))
-    records = project(
-        read_raw(spark, data_dir, "arrivals"),
-        cicid="cicid",
-        state_code="i94addr",
-        begins=as_int("arrdate"),
-        ends=as_int("depdate"),
-    )
-    visits = (
-        where_present(records, "cicid", "state_code", "begins")
-        .groupBy("cicid", "state_code")
-        .agg(F.min("begins").alias("begins"), F.max("ends").alias("ends"))
-        .where(F.col("ends").isNull() | (F.col("ends") >= F.col("begins")))
-    )
+    visits = _state_visits(read_raw(spark, data_dir, "arrivals"))
     moves = (
         visits.select("state_code", F.posexplode(F.array("begins", "ends")).alias("is_end", "day"))
         .where(F.col("day") <= last_day)
@@ -188,3 +176,14 @@ def _cities(demographics: DataFrame) -> DataFrame:
     )
     cities = where_present(demographics, "city", "state_code").groupBy(F.upper("city").alias("city"), "state_code")
     return cities.agg((male + female).alias("residents"), foreign_born.alias("foreign_born"))
+
+
+def _state_visits(arrivals: DataFrame) -> DataFrame:
+    """One visit per record and state, from its earliest arrival to its latest departure, unless that comes first."""
+    records = project(arrivals, cicid="cicid", state_code="i94addr", begins=as_int("arrdate"), ends=as_int("depdate"))
+    return (
+        where_present(records, "cicid", "state_code", "begins")
+        .groupBy("cicid", "state_code")
+        .agg(F.min("begins").alias("begins"), F.max("ends").alias("ends"))
+        .where(F.col("ends").isNull() | (F.col("ends") >= F.col("begins")))
+    )

@@ -7,6 +7,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from starwright.scratch import release_scratch
 from starwright.session import build_session
 from starwright.sinks import VersionedTable
 from starwright.sources.sas import read_sas
-from starwright.streaming import dedup, facts, hourly, spells, users
+from starwright.streaming import dedup, facts, feeds, hourly, intake, spells, users
 
 _log = logging.getLogger("starwright")
 
@@ -35,8 +36,11 @@ _EVENT_STREAMS = {
 }
 _STAR_FOLDERS = ("song-data", "log-data", "output")
 
+_AddJob = Callable[[str, Callable, Sequence[str]], argparse.ArgumentParser]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
@@ -57,14 +61,21 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit, or all local cores")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for add_group in (_add_star_jobs, _add_stream_jobs, _add_history_job, _add_travel_jobs, _add_checks_and_queries):
+        add_group(partial(_add_job, jobs))
+    return parser
+
 
-    def add_job(name: str, run: Callable, folders: Sequence[str]) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        job.set_defaults(run=run)
-        for folder in folders:
-            job.add_argument(f"--{folder}", required=True, metavar="PATH")
-        return job
+def _add_job(jobs, name: str, run: Callable, folders: Sequence[str]) -> argparse.ArgumentParser:
+    """Add a subcommand that is described by the docstring of ``run`` and requires the given folders."""
+    job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+    job.set_defaults(run=run)
+    for folder in folders:
+        job.add_argument(f"--{folder}", required=True, metavar="PATH")
+    return job
 
+
+def _add_star_jobs(add_job: _AddJob) -> None:
     job = add_job("star-lake", _star_lake, _STAR_FOLDERS)
     job.add_argument("--songs-by-artist", action="store_true", help="partition songs by artist as well as by year")
 
@@ -85,9 +96,14 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--execution-date", required=True, type=dt.date.fromisoformat)
     job.add_argument("--load-run", required=True, type=int, help="the number with which the reloaded rows are marked")
 
+
+def _add_stream_jobs(add_job: _AddJob) -> None:
     add_job("stream-facts", _stream_facts, _STAR_FOLDERS)
+    add_job("stream-intake", _stream_intake, ("log-data", "output"))
     add_job("stream", _stream, ("log-data", "output")).add_argument("table", choices=_EVENT_STREAMS)
 
+
+def _add_history_job(add_job: _AddJob) -> None:
     job = add_job("history", _history, ("event-data", "output"))
     job.add_argument("--session-item", required=True, nargs=2, type=int, metavar=("SESSION", "ITEM"))
     job.add_argument("--user-session", required=True, nargs=2, type=int, metavar=("USER", "SESSION"))
@@ -95,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--database", default="history")
     job.add_argument("--drop", action="store_true", help="drop the tables afterwards")
 
+
+def _add_travel_jobs(add_job: _AddJob) -> None:
     job = add_job("travel", _travel, ("arrivals", "airports", "temperatures", "demographics", "labels", "output"))
     job.add_argument("--arrivals-format", choices=("sas", "parquet"), default="sas")
     job.add_argument("--multiline-csv", action="store_true", help="allow line ends inside quoted fields")
@@ -102,6 +120,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_job("merge-arrivals", _merge_arrivals, ("delivery", "output", "rejects"))
 
+
+def _add_checks_and_queries(add_job: _AddJob) -> None:
     job = add_job("check-storage", _check_storage, ("root",))
     job.add_argument("--output", metavar="PATH", help="where to list the files that hold no row")
     job.add_argument("--depth", type=int, default=2, help="how many levels below the root the tables lie")
@@ -113,7 +133,6 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--output", metavar="PATH", help="where a query that builds tables or a model keeps them")
     job.add_argument("--result", metavar="PATH", help="store the returned rows as Parquet instead of showing a few")
     job.add_argument("--gate", action="store_true", help="treat the result as a check's report, and fail if it does")
-    return parser
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -152,12 +171,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_facts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the plays of newly arrived log files to the fact table."""
     catalog = read_catalog(spark, args.song_data, f"{args.output}/rejected/song_lines")
-    facts.load_facts(facts.arriving_events(spark, args.log_data), catalog, f"{args.output}/songplays")
+    facts.load_facts(feeds.arriving_events(spark, args.log_data), catalog, f"{args.output}/songplays")
+
+
+def _stream_intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate the lines of newly arrived log files, quarantine the bad ones and report on each file."""
+    intake.take_in_lines(feeds.arriving_lines(spark, args.log_data), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the current users, unique events, hourly counts or listening spells up to date."""
-    _EVENT_STREAMS[args.table](facts.arriving_events(spark, args.log_data), f"{args.output}/{args.table}")
+    _EVENT_STREAMS[args.table](feeds.arriving_events(spark, args.log_data), f"{args.output}/{args.table}")
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:

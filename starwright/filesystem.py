@@ -56,6 +56,7 @@ def files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a marker."""
     system, located = locate(spark, path)
     stream = system.open(located)
     try:

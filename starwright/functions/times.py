@@ -21,6 +21,8 @@ SAS_EPOCH = dt.date(1960, 1, 1)
 
 
 class WeekdayStyle(Enum):
+    """How a time dimension writes the weekday; the databases that read the star differ in this."""
+
     MONDAY_ZERO = "monday_zero"
     SUNDAY_ZERO = "sunday_zero"
     SHORT_NAME = "short_name"
@@ -65,6 +67,7 @@ def calendar_parts(time: Column) -> dict[str, Column]:
 
 
 def weekday(time: Column, style: WeekdayStyle) -> Column:
+    """The weekday as a number from 0 to 6, or as ``Mon`` to ``Sun`` in any locale."""
     day = time.cast("date")
     if style is WeekdayStyle.SHORT_NAME:
         return F.dayname(day)
@@ -72,6 +75,7 @@ def weekday(time: Column, style: WeekdayStyle) -> Column:
 
 
 def sas_day_number(day: dt.date) -> int:
+    """A date as SAS stores it: days since 1960-01-01."""
     return (day - SAS_EPOCH).days
 
 

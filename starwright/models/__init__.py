@@ -1 +1 @@
-"""Models learned from the warehouses' sources. Each job saves its model and a report under ``output``."""
+"""Models learned from the sources. Each saves its model and a report under ``output/<name of its module>``."""

@@ -16,7 +16,7 @@ from starwright.datasets import read_raw
 from starwright.functions.times import DAY, epoch_millis
 from starwright.models.artifacts import save_report, split_of
 from starwright.plans.star.events import listener_plays
-from starwright.scratch import materialize, scratch_folder
+from starwright.scratch import folder_under, materialize
 
 FEATURES = ("idle_days", "log_idle_days", "tenure_days", "log_plays", "log_recent_plays", "paid_share")
 RECENT_DAYS = 14
@@ -45,6 +45,7 @@ def listener_features(events: DataFrame, month: dt.date) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
+    """A lightly regularised logistic regression on rows of :func:`listener_features`."""
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.01, tol=1e-4),
@@ -53,6 +54,7 @@ def fit(training: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add each listener's ``churn_probability``."""
     return model.transform(features).select(
         *features.columns, vector_to_array("probability")[1].alias("churn_probability")
     )
@@ -66,7 +68,7 @@ def listener_churn_model(
     The report gives the area under the ROC curve on the test split. With nobody to learn from there is no
     model, and every probability is one half.
     """
-    output = output or scratch_folder(spark, "churn")
+    output = folder_under(spark, output, "churn")
     features = listener_features(read_raw(spark, data_dir, "activity_log"), month)
     features = materialize(features.withColumn("split", split_of(F.col("user_id"))), "features")
     training = features.where(F.col("split") == "train")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.analytics.climate import SITE, site_readings
 from starwright.datasets import read_raw
 from starwright.functions.numbers import without_noise
-from starwright.scratch import materialize, scratch_folder
+from starwright.scratch import folder_under, materialize
 from starwright.sources.literals import literal_table
 
 MONTHS = range(1, 13)
@@ -36,8 +36,8 @@ def fit(profiles: DataFrame, clusters: int) -> KMeansModel:
 def city_climate_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = 6
 ) -> DataFrame:
-    """Every site with its coldest and warmest month and its cluster, whose profile goes to ``output/profiles``."""
-    output = output or scratch_folder(spark, "climates")
+    """Every site with its coldest and warmest month and its cluster, whose mean profile is stored as well."""
+    output = folder_under(spark, output, "climates")
     profiles = materialize(site_profiles(read_raw(spark, data_dir, "city_temperatures")), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
     centres = [row.profile for row in profiles.select("profile").distinct().take(2)]

@@ -15,7 +15,7 @@ from starwright.models.artifacts import save_report, split_of
 from starwright.operators.dedup import last_per_key
 from starwright.operators.reshape import project, where_present
 from starwright.plans.travel.arrivals import as_int, record_id
-from starwright.scratch import materialize, scratch_folder
+from starwright.scratch import folder_under, materialize
 
 FEATURES = ("visa_type", "residence", "mode", "birth_decade", "arrival_month")
 _HASHED_FEATURES = 1 << 14
@@ -52,6 +52,7 @@ def fit(training: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add each visit's ``predicted_days``, which is never negative."""
     days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return model.transform(features).select(*features.columns, days.alias("predicted_days"))
 
@@ -62,7 +63,7 @@ def stay_length_model(spark: SparkSession, data_dir: str, output: str | None = N
     The report sets the mean absolute error on the test split beside that of always predicting the median
     training stay. With nothing to learn from there is no model, and every prediction is zero.
     """
-    output = output or scratch_folder(spark, "stays")
+    output = folder_under(spark, output, "stays")
     split = F.when(F.col("stay_days").isNull(), "open").otherwise(split_of(F.col("cic_id")))
     features = materialize(visit_features(read_raw(spark, data_dir, "arrivals")).withColumn("split", split), "features")
     training = features.where(F.col("split") == "train")

@@ -22,7 +22,7 @@ from starwright.operators.joins import balanced_join
 from starwright.operators.numbering import number_rows
 from starwright.operators.reshape import project, split_by
 from starwright.plans.star.events import artist_plays, with_listener
-from starwright.scratch import materialize, scratch_folder
+from starwright.scratch import folder_under, materialize
 
 _PAIR = ["user_id", "artist"]
 _PLACES_PER_BLOCK = 1024
@@ -30,6 +30,7 @@ _PLACES_PER_BLOCK = 1024
 
 def fit(heard: DataFrame, tastes: int = 16, iterations: int = 4) -> DataFrame:
     """``(artist, listeners, chances)`` from distinct ``(user_id, artist)`` rows, with one chance per taste."""
+    # Every listener starts with about an equal share in each taste; the slight differences let the tastes part.
     nearly_even = _per_taste(f"(500 + pmod(xxhash64(user_id, {{}}), 1000)) / {1000 * tastes}", tastes)
     model = _learn_tastes(heard.withColumn("membership", nearly_even), tastes)
     for _ in range(iterations - 1):
@@ -44,18 +45,12 @@ def recommend(heard: DataFrame, model: DataFrame, size: int = 10) -> DataFrame:
     The baseline rows come from a chart by number of listeners, which is the same for everyone.
     """
     artist_count, tastes = model.agg(F.count("*"), F.coalesce(F.max(F.size("chances")), F.lit(1))).first()
-    scores = F.posexplode(F.array_append("chances", F.col("listeners").cast("double"))).alias("chart", "score")
-    entries = model.select("artist", scores).withColumn("descending", -F.col("score"))
-    charts = number_rows(entries, "place", first=0, order=["chart", "descending", "artist"]).select(
-        "place", "artist", "score"
-    )
-
     own_taste = F.array_position("fit", F.array_max("fit")) - 1
     readers = _listener_fit(heard, model, tastes).withColumn("chart", F.explode(F.array(own_taste, F.lit(tastes))))
     # Whoever has heard n artists finds enough unheard ones in the first n + size places of a chart.
     top = F.col("chart") * artist_count
     places = _with_places(readers, top, top + F.least(F.col("artists") + size, F.lit(artist_count)) - 1)
-    unheard = balanced_join(places, charts, ["place"]).join(heard, _PAIR, "left_anti")
+    unheard = balanced_join(places, _charts(model), ["place"]).join(heard, _PAIR, "left_anti")
     best = top_per_group(unheard, ["user_id", "chart"], ["place"], size)
     return best.select("user_id", "position", "artist", "score", (F.col("chart") == tastes).alias("is_baseline"))
 
@@ -67,7 +62,7 @@ def artist_recommendations(
 
     The report counts the recommendations that were played from that day on, beside those of the baseline.
     """
-    output = output or scratch_folder(spark, "tastes")
+    output = folder_under(spark, output, "tastes")
     played = with_listener(artist_plays(read_raw(spark, data_dir, "activity_log")))
     earlier, later = split_by(played, F.col("ts") < epoch_millis(train_before))
     heard = materialize(earlier.select(_PAIR).distinct(), "heard")
@@ -80,6 +75,14 @@ def artist_recommendations(
     return offered.where(~F.col("is_baseline")).drop("is_baseline")
 
 
+def _charts(model: DataFrame) -> DataFrame:
+    """All artists ranked once per taste and then by listeners, with ``place`` running on from chart to chart."""
+    scores = F.posexplode(F.array_append("chances", F.col("listeners").cast("double"))).alias("chart", "score")
+    entries = model.select("artist", scores).withColumn("descending", -F.col("score"))
+    ranked = number_rows(entries, "place", first=0, order=["chart", "descending", "artist"])
+    return ranked.select("place", "artist", "score")
+
+
 def _listener_fit(heard: DataFrame, model: DataFrame, tastes: int) -> DataFrame:
     """Per listener, their number of ``artists`` and the log-likelihood of those under each taste."""
     listeners = balanced_join(heard, model, ["artist"]).groupBy("user_id")

@@ -22,37 +22,44 @@ def top_companions(memberships: DataFrame, size: int, min_shared: int = 1, large
     Returns ``item``, ``position``, ``companion``, ``shared`` and ``jaccard``. No group is dropped or cut:
 
     * Items in fewer than ``min_shared`` groups can't qualify and leave before any pairing.
-    * The largest groups, of over ``large_group`` items, are not expanded into pairs. Each becomes one bit
-      of its items' masks, and the overlap of two masks is added to their count from the other groups.
-    * Items that meet in those groups alone are found mask by mask, not item by item.
-    * The remaining groups are paired in tiles, so that even a long one is spread over many tasks.
+    * Groups of up to ``large_group`` items are paired, at a bounded cost per input row.
+    * The 63 largest of the others are never expanded. Each becomes one bit of its items' masks, and the
+      overlap of two masks is added to their count. Items that meet only there are found mask by mask.
+    * Should large groups remain, they are paired in tiles, each group spread over many tasks.
     """
     memberships = materialize(memberships.toDF("group", "item").distinct(), "memberships")
-    long_groups = memberships.groupBy("group").count().where(F.col("count") > large_group)
-    masked = long_groups.orderBy(F.desc("count"), "group").limit(_MASK_BITS).collect()
-    bits = literal_table(
-        memberships.sparkSession,
-        {"group": dict(memberships.dtypes)["group"], "bit": "bigint"},
-        [(row["group"], 1 << index) for index, row in enumerate(reversed(masked))],
-    )
+    bits, bit_count = _group_bits(memberships, large_group)
     marked = memberships.join(F.broadcast(bits), "group", "left")
-    items = marked.groupBy("item").agg(
-        F.count("*").alias("groups"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
-    )
+    mask = F.coalesce(F.bit_or("bit"), F.lit(0))
+    items = marked.groupBy("item").agg(F.count("*").alias("groups"), mask.alias("mask"))
     items = number_rows(items.where(F.col("groups") >= min_shared), "id", order=["item"])
 
     members = balanced_join(marked.where(F.col("bit").isNull()), items, ["item"]).select("group", "id", "mask")
-    counts = _counted_pairs(members, min_shared, tile=large_group if len(masked) == _MASK_BITS else None)
-    if len(masked) >= min_shared:
-        counts = counts.unionByName(_pairs_by_mask(items, len(masked), size, min_shared, large_group))
+    counts = _counted_pairs(members, min_shared, tile=large_group if bit_count == _MASK_BITS else None)
+    if bit_count >= min_shared:
+        counts = counts.unionByName(_pairs_by_mask(items, bit_count, size, min_shared, large_group))
         counts = counts.groupBy("id", "other_id").agg(F.max("shared").alias("shared"))
 
-    best = top_per_group(counts, ["id"], [F.desc("shared"), "other_id"], size).join(items, "id")
+    best = _most_shared(counts, "id", size).join(items, "id")
     named = balanced_join(best, project(items, other_id="id", companion="item", other_groups="groups"), ["other_id"])
     either = F.col("groups") + F.col("other_groups") - F.col("shared")
     return named.select("item", "position", "companion", "shared", (F.col("shared") / either).alias("jaccard"))
 
 
+def _group_bits(memberships: DataFrame, large_group: int) -> tuple[DataFrame, int]:
+    """``(group, bit)`` for as many of the largest groups as a mask holds, and their number."""
+    large = memberships.groupBy("group").count().where(F.col("count") > large_group)
+    largest = large.orderBy(F.desc("count"), "group").take(_MASK_BITS)
+    columns = {"group": dict(memberships.dtypes)["group"], "bit": "bigint"}
+    bits = [(row["group"], 1 << index) for index, row in enumerate(largest)]
+    return literal_table(memberships.sparkSession, columns, bits), len(bits)
+
+
+def _most_shared(counts: DataFrame, owner: str, size: int) -> DataFrame:
+    """Each owner's best companions. Ids follow the order of the names, so they settle ties."""
+    return top_per_group(counts, [owner], [F.desc("shared"), "other_id"], size)
+
+
 def _counted_pairs(members: DataFrame, min_shared: int, tile: int | None) -> DataFrame:
     """``(id, other_id, shared)``, in both directions, for items that meet in a group without a bit."""
     met = _meetings(members, members, tile).where(F.col("id") < F.col("other_id"))
@@ -73,16 +80,13 @@ def _pairs_by_mask(items: DataFrame, bit_count: int, size: int, min_shared: int,
     leaders = top_per_group(items, ["mask"], ["id"], size + 1).withColumn("group", every_bit)
     leaders = materialize(leaders.where(F.col("mask").bitwiseAND(F.col("group")) != 0), "leaders")
     met = _meetings(leaders.where(F.col("position") == 1).drop("position"), leaders, tile)
+
+    # Two masks meet in every group that they share, and are counted in that of their lowest common bit.
     once = met.where(F.col("overlap").bitwiseAND(-F.col("overlap")) == F.col("group"))
     scored = once.select("mask", "other_id", F.bit_count("overlap").cast("bigint").alias("shared"))
-    best = top_per_group(
-        scored.where(F.col("shared") >= min_shared), ["mask"], [F.desc("shared"), "other_id"], size + 1
-    )
-    return (
-        balanced_join(items, best, ["mask"])
-        .where(F.col("id") != F.col("other_id"))
-        .select("id", "other_id", "shared")
-    )
+    best = _most_shared(scored.where(F.col("shared") >= min_shared), "mask", size + 1)
+    pairs = balanced_join(items, best, ["mask"]).select("id", "other_id", "shared")
+    return pairs.where(F.col("id") != F.col("other_id"))
 
 
 def _meetings(hosts: DataFrame, guests: DataFrame, tile: int | None) -> DataFrame:

@@ -25,18 +25,35 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: Seque
     Rows are ordered by the integer ``time`` and then ``tiebreak``; a stretch covers ``span`` units of time.
     Returns ``key``, ``run`` (from 1), ``value``, ``start``, ``next_start`` (null in the last run) and ``length``.
     """
-    stretch = [key, "_stretch"]
-    in_stretch = Window.partitionBy(*stretch).orderBy(time, *tiebreak, value)
+    stretched = rows.withColumn("_stretch", floor_div(F.col(time), span))
+    pieces = materialize(_run_pieces(stretched, key, value, [time, *tiebreak]), "runs")
+    follower = F.when(F.col("_piece") == F.col("_pieces"), F.col("_next_stretch")).otherwise(F.col("_next"))
+    return (
+        pieces.join(_seams(pieces, key, value), [key, "_stretch"])
+        .groupBy(key, (F.col("_runs_before") + F.col("_piece")).alias("run"), value)
+        .agg(
+            F.min("start").alias("start"),
+            F.max_by(follower, "_stretch").alias("next_start"),
+            F.sum("length").alias("length"),
+        )
+    )
+
+
+def _run_pieces(rows: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    """The runs inside each stretch, numbered by ``_piece``, each with the time at which the next one starts."""
+    time, in_stretch = order[0], Window.partitionBy(key, "_stretch").orderBy(*order, value)
     changes = (F.row_number().over(in_stretch) == 1) | ~F.lag(value).over(in_stretch).eqNullSafe(F.col(value))
-    pieces = materialize(
-        rows.withColumn("_stretch", floor_div(F.col(time), span))
-        .withColumns({"_changes": changes, "_next": F.lead(time).over(in_stretch)})
+    return (
+        rows.withColumns({"_changes": changes, "_next": F.lead(time).over(in_stretch)})
         .withColumn("_piece", F.count_if("_changes").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*stretch, "_piece", value)
+        .groupBy(key, "_stretch", "_piece", value)
         .agg(F.min(time).alias("start"), F.max("_next").alias("_next"), F.count("*").alias("length"))
     )
 
-    summaries = pieces.groupBy(*stretch).agg(
+
+def _seams(pieces: DataFrame, key: str, value: str) -> DataFrame:
+    """Per stretch, how many of the key's runs ended before its first piece, and when the next stretch starts."""
+    summaries = pieces.groupBy(key, "_stretch").agg(
         F.max("_piece").alias("_pieces"),
         F.min_by(value, "_piece").alias("_opening"),
         F.max_by(value, "_piece").alias("_closing"),
@@ -44,24 +61,14 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: Seque
     )
     in_key = Window.partitionBy(key).orderBy("_stretch")
     carries_on = (F.row_number().over(in_key) > 1) & F.lag("_closing").over(in_key).eqNullSafe(F.col("_opening"))
-    seams = summaries.withColumn("_new_runs", F.col("_pieces") - carries_on.cast("int")).select(
-        *stretch,
+    return summaries.withColumn("_new_runs", F.col("_pieces") - carries_on.cast("int")).select(
+        key,
+        "_stretch",
         "_pieces",
         (F.sum("_new_runs").over(in_key) - F.col("_pieces")).alias("_runs_before"),
         F.lead("_from").over(in_key).alias("_next_stretch"),
     )
 
-    follower = F.when(F.col("_piece") == F.col("_pieces"), F.col("_next_stretch")).otherwise(F.col("_next"))
-    return (
-        pieces.join(seams, stretch)
-        .groupBy(key, (F.col("_runs_before") + F.col("_piece")).alias("run"), value)
-        .agg(
-            F.min("start").alias("start"),
-            F.max_by(follower, "_stretch").alias("next_start"),
-            F.sum("length").alias("length"),
-        )
-    )
-
 
 def value_changes(
     rows: DataFrame, key: str, position: str, value: str, long_group: int = 100_000, span: int = 4096

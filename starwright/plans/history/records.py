@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.concurrency import run_together
 from starwright.sinks import write_quoted_csv
-from starwright.sources.files import read_numbered_lines, read_quoted_csv
+from starwright.sources.files import number_lines, read_lines, read_quoted_csv
 from starwright.sources.records import with_csv_fields
 
 # The fields of a daily export, in file order, and those of them that the history keeps.
@@ -41,7 +41,7 @@ def export_history(spark: SparkSession, event_data: str, output: str, with_origi
     Damaged lines go to ``output/rejected/lines``. ``with_origin`` adds each record's file and line number.
     """
     columns = dict.fromkeys(HISTORY_FIELDS, "string") | (ORIGIN if with_origin else {})
-    parsed = read_numbered_lines(spark, event_data, "*.csv", parse_lines)
+    parsed = number_lines(read_lines(spark, event_data, "*.csv"), parse_lines)
     damaged = _filled_below_header(parsed, "damaged_line").select(*ORIGIN, "damaged_line")
     run_together(
         spark,

@@ -18,10 +18,12 @@ def with_artist_columns(catalog: DataFrame) -> DataFrame:
 
 
 def distinct_songs(catalog: DataFrame) -> DataFrame:
+    """One row per variant of a song, so a ``song_id`` whose files disagree repeats."""
     return catalog.select(SONGS.names).distinct()
 
 
 def distinct_artists(catalog: DataFrame) -> DataFrame:
+    """One row per name and place of an artist, so ``artist_id`` may repeat."""
     return with_artist_columns(catalog).select(ARTISTS.names).distinct()
 
 
@@ -31,6 +33,7 @@ def distinct_users(events: DataFrame) -> DataFrame:
 
 
 def play_times(events: DataFrame) -> DataFrame:
+    """The ``start_time`` of every play, with or without a listener."""
     return project(plays(events), start_time=utc_time(F.col("ts")))
 
 

@@ -28,6 +28,7 @@ def with_listener(events: DataFrame) -> DataFrame:
 
 
 def listener_plays(events: DataFrame) -> DataFrame:
+    """Plays by a known listener, with ``user_id`` as a number."""
     return with_listener(plays(events))
 
 

@@ -58,22 +58,9 @@ def run(
         raise ValueError(f"only users, songs and artists can be truncated, not {', '.join(sorted(unknown))}")
     namespace = Namespace(spark, database, output)
     namespace.create(TABLES)
-    songplays, time, ledger = map(namespace.table, (SONGPLAYS, TEXT_WEEKDAY_TIME, LEDGER))
-
     subfolder = f"{period_of(execution_date)}/" if execution_date else ""
     catalog, events = stage_inputs(namespace, song_data, f"{log_data}/{subfolder}")
     events = events.withColumn("file_path", F.concat(F.lit(subfolder), "file_path"))
-    load_id = (ledger.read().agg(F.max("load_id")).first()[0] or 0) + 1
-    new_files, new_events = events.select("file_path").distinct(), events
-    if load_id > 1:
-        # The ledger grows without end, so it meets only the names; the events meet the few names that are new.
-        new_files = materialize(new_files.join(ledger.read(), "file_path", "left_anti"), "files")
-        new_events = balanced_join(events, new_files, ["file_path"], "left_semi")
-
-    def load_facts_then_time() -> None:
-        songplays.replace_partition(facts.hashed_plays(new_events, catalog), load_id)
-        loaded = songplays.read().where(F.col("load_id") == load_id)
-        insert_new(time, dimensions.time_rows(loaded, WeekdayStyle.SUNDAY_ZERO))
 
     def load(spec: TableSpec, rows: DataFrame) -> None:
         load_dimension(namespace.table(spec), rows, LoadMode.TRUNCATE if spec.name in truncate else LoadMode.APPEND_NEW)
@@ -81,15 +68,29 @@ def run(
     run_together(
         spark,
         [
-            load_facts_then_time,
+            partial(_load_new_plays, namespace, catalog, events),
             partial(load, USERS, dimensions.distinct_users(events)),
             partial(load, SONGS, dimensions.distinct_songs(where_present(catalog, "song_id"))),
             partial(load, ARTISTS, dimensions.distinct_artists(where_present(catalog, "artist_id"))),
         ],
     )
-    # Unlike an append, a replacement enters all of the names or none.
-    ledger.replace(ledger.read().union(new_files.withColumn("load_id", F.lit(load_id))))
-
     star = namespace.read(STAR)
     enforce({"expectations": expectation_report(spark, NO_NULL_IDS, star)})
     return star
+
+
+def _load_new_plays(namespace: Namespace, catalog: DataFrame, events: DataFrame) -> None:
+    """Store the plays and times of the files that the ledger lacks, and then enter those files in it."""
+    songplays, time, ledger = map(namespace.table, (SONGPLAYS, TEXT_WEEKDAY_TIME, LEDGER))
+    load_id = (ledger.read().agg(F.max("load_id")).first()[0] or 0) + 1
+    new_files = events.select("file_path").distinct()
+    if load_id > 1:
+        # The ledger grows without end, so it meets only the names; the events meet the few names that are new.
+        new_files = materialize(new_files.join(ledger.read(), "file_path", "left_anti"), "files")
+        events = balanced_join(events, new_files, ["file_path"], "left_semi")
+
+    songplays.replace_partition(facts.hashed_plays(events, catalog), load_id)
+    loaded = songplays.read().where(F.col("load_id") == load_id)
+    insert_new(time, dimensions.time_rows(loaded, WeekdayStyle.SUNDAY_ZERO))
+    # Unlike an append, a replacement enters all of the names or none.
+    ledger.replace(ledger.read().union(new_files.withColumn("load_id", F.lit(load_id))))

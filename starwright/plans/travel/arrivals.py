@@ -87,10 +87,12 @@ TABLES = (FACT, FLIGHTS, PERSONS, *[codes.spec for codes in CODE_LISTS])
 
 
 def record_id() -> Column:
+    """The record's id as an integer; it may pass 32 bits."""
     return toward_zero(F.col("cicid"))
 
 
 def as_int(variable: str) -> Column:
+    """A SAS number as the integer that it stands for, or null."""
     return toward_zero(F.col(variable), "int")
 
 

@@ -34,6 +34,7 @@ TABLES = (READINGS, CITY_COORDINATES)
 
 
 def domestic(temperatures: DataFrame) -> DataFrame:
+    """The rows of the worldwide source that lie in the home country."""
     return temperatures.where(F.col("country") == HOME_COUNTRY)
 
 

@@ -63,6 +63,7 @@ def build(spark: SparkSession, sources: Sources, output: str) -> None:
 
 
 def read_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The stored tables by name."""
     return {spec.name: FolderTable(spark, spec, f"{output}/{folder}").read() for folder, spec in TABLES.items()}
 
 

@@ -30,5 +30,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a step should have to use the whole cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a step should have to use the whole cluster: its cores, or more shuffle partitions if set."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)

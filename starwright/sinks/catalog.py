@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright import filesystem
 from starwright.scratch import before_release, folder_under, materialize, unique_name
+from starwright.session import task_count
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
@@ -35,7 +36,7 @@ class Namespace:
     """A database whose tables lie in folders under ``location``.
 
     All its bucketed tables share one bucket count, so that they join without a shuffle. The count is fixed
-    when the location is first used: ``buckets``, or else the session's number of shuffle partitions.
+    when the location is first used: ``buckets``, or else as many as the session has tasks per step.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None) -> None:
@@ -44,7 +45,7 @@ class Namespace:
         self.location = filesystem.qualified(spark, location)
         marker = f"{self.location}/_buckets"
         if not filesystem.exists(spark, marker):
-            filesystem.publish_text(spark, marker, str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
+            filesystem.publish_text(spark, marker, str(buckets or task_count(spark)))
         self.buckets = int(filesystem.read_text(spark, marker))
         if buckets not in (None, self.buckets):
             raise ValueError(f"{location} is already laid out in {self.buckets} buckets")
@@ -120,17 +121,14 @@ class CatalogTable:
         return f"{self.path}/{self._state().folders[0]}"
 
     def create(self) -> None:
-        """Register the table unless it is. A namesake that lies elsewhere is refused rather than loaded into."""
-        if not self.spark.catalog.tableExists(self.name):
+        """Register the table unless it is."""
+        if not self._is_registered():
             self._register(self.folder)
-            return
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        if unquote(urlsplit(details["Location"]).path) != urlsplit(self.folder).path:
-            raise ValueError(f"{self.name} already exists at {details['Location']}, not under {self.path}")
 
     def drop(self) -> None:
         """Forget the table. Like any external table it leaves its files behind; a successor starts without them."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self._is_registered():
+            self.spark.sql(f"DROP TABLE {self.name}")
         if filesystem.exists(self.spark, self.folder):
             number = self._state().number + 1
             publish_commit(self.spark, self.path, Commit(number, [f"blue_{number}"]))
@@ -217,6 +215,15 @@ class CatalogTable:
         in_stored_order = [name for name in spec.names if name not in spec.partition_by] + list(spec.partition_by)
         return rows.select([F.col(name).cast(spec.columns[name]) for name in in_stored_order])
 
+    def _is_registered(self) -> bool:
+        """Whether the catalog has the table. A namesake that lies elsewhere is neither loaded into nor dropped."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        if unquote(urlsplit(details.get("Location", "")).path) != urlsplit(self.folder).path:
+            raise ValueError(f"{self.name} already exists, but not under {self.path}")
+        return True
+
     def _register(self, folder: str) -> None:
         layout = ""
         if self.spec.partition_by:

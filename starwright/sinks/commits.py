@@ -20,6 +20,7 @@ class Commit:
 
 
 def latest_commit(spark: SparkSession, table_path: str) -> Commit:
+    """The table's current state; number 0, without folders, if nothing was ever stored."""
     names = filesystem.files(spark, f"{table_path}/_commits")
     if not names:
         return Commit()

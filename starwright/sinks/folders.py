@@ -13,6 +13,7 @@ from starwright.concurrency import run_together
 from starwright.scratch import folder_under
 from starwright.sinks.layout import arranged
 from starwright.sources.literals import literal_table
+from starwright.sources.records import DOUBLED_QUOTES
 from starwright.specs import TableSpec
 
 
@@ -65,7 +66,7 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> None:
         folder,
         header=True,
         quoteAll=True,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **DOUBLED_QUOTES,
     )

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starwright import filesystem
 from starwright.concurrency import run_together
@@ -15,7 +16,7 @@ from starwright.functions.text import is_blank
 from starwright.operators.reshape import split_by, union_by_name
 from starwright.scratch import materialize
 from starwright.session import task_count
-from starwright.sources.records import with_json_fields
+from starwright.sources.records import DOUBLED_QUOTES, with_json_fields
 from starwright.specs import ddl
 
 UNREADABLE = "unreadable_line"
@@ -80,31 +81,28 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     return files.select(filesystem.relative_path(spark, folder).alias("file_path"), F.col("content").cast("string"))
 
 
-def _scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def lines_in_blocks(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, block, line)``, without LF or CRLF, where ``block`` is the part of the file that one task reads."""
     text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    files = _tree_reader(spark, pattern).text(folder, lineSep="\n")
-    return files.select(
+    return reader.text(folder, lineSep="\n").select(
         filesystem.relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
-        line.alias("line"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
     )
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(file_path, line)`` of every line under a folder, without its LF or CRLF."""
-    return _scan_lines(spark, folder, pattern).drop("block")
+    """``(file_path, block, line)`` of every line under a folder; see :func:`lines_in_blocks`."""
+    return lines_in_blocks(_tree_reader(spark, pattern), spark, folder)
 
 
-def read_numbered_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", parse: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """``(file_path, line_no, line)`` with lines counted from 1 in each file.
+def number_lines(scan: DataFrame, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Put ``line_no``, counted from 1 in each file, in the place of ``block`` in an unshuffled scan of whole files.
 
-    A large file is still read in blocks by many tasks. The lines are stored once, and each block's offset is
-    worked out from that table. ``parse`` may turn ``line`` into other columns first, but must keep every row.
+    A large file is still read by many tasks. The lines are stored once, and each block's offset is worked out
+    from that table. ``parse`` may turn ``line`` into other columns first, but must keep every row.
     """
-    scan = _scan_lines(spark, folder, pattern).withColumn("scan_row", F.monotonically_increasing_id())
+    scan = scan.withColumn("scan_row", F.monotonically_increasing_id())
     lines = materialize(parse(scan) if parse else scan, "lines")
     blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("scan_row").alias("last_row"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
@@ -140,7 +138,7 @@ def read_csv(
     at the price that a file is no longer split between tasks. ``infer_types`` spends an extra pass to
     give each column the narrowest type that all its values fit.
     """
-    reader = spark.read.options(header=True, escape='"', nullValue="\0", enforceSchema=False)
+    reader = spark.read.options(header=True, nullValue="\0", enforceSchema=False, **DOUBLED_QUOTES)
     rows = reader.csv(path, sep=delimiter, multiLine=multiline, inferSchema=infer_types)
     rows = rows.toDF(*map(snake_case, rows.columns))
     if missing := [name for name in columns or () if name not in rows.columns]:
@@ -150,7 +148,7 @@ def read_csv(
 
 def read_quoted_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
     """Fully quoted CSV files with a header, in which ``""`` stands for null."""
-    return spark.read.csv(folder, ddl(columns), header=True, escape='"', lineSep="\n")
+    return spark.read.csv(folder, ddl(columns), header=True, lineSep="\n", **DOUBLED_QUOTES)
 
 
 def read_parquet_batches(spark: SparkSession, folder: str) -> DataFrame:

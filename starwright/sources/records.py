@@ -18,8 +18,11 @@ from starwright.specs import ddl
 
 INTEGER_KINDS = ("int", "bigint")
 
+# CSV options under which a doubled quote is the only escape. Spark's defaults would swallow backslashes and NULs.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_NEXT_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
 def with_json_object(lines: DataFrame, line: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +59,16 @@ def with_csv_fields(lines: DataFrame, line: Column, names: Sequence[str]) -> Dat
     """Add one text column per field, null if empty, and ``is_record``.
 
     A line is a record if it has exactly the named number of fields, each either free of quotes or wrapped
-    in them with inner quotes doubled.
+    in them with inner quotes doubled. ``from_csv`` is no help here, as it garbles lines with some rare characters.
     """
-    is_record = line.rlike(rf"\A(?:{_CSV_FIELD},){{{len(names) - 1}}}{_CSV_FIELD}\z")
-    fields = F.from_csv(line, ddl(dict.fromkeys(names, "string")), {"escape": '"'})
-    split = with_computed(lines, _fields=F.when(is_record, fields))
-    return split.select(*lines.columns, F.col("_fields").isNotNull().alias("is_record"), "_fields.*")
+    fields = F.col("_fields")
+    written = with_computed(lines, _fields=F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CSV_FIELD)))
+    is_record = (F.size(fields) == len(names)) & (F.array_join(fields, ",") == line)
+    values = [F.get(fields, index).alias(name) for index, name in enumerate(names)]
+    unquoted = with_computed(written, _fields=F.when(is_record, F.transform(fields, _unquoted)))
+    return unquoted.select(*lines.columns, fields.isNotNull().alias("is_record"), *values)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -2,24 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starwright.datasets import MAX_BATCH_BYTES
 from starwright.plans.star.facts import hashed_plays, with_month
-from starwright.plans.star.inputs import EVENT_NAMES
-from starwright.plans.star.tables import EVENT_FIELDS, HASHED_SONGPLAYS
-from starwright.sources.files import JSON_FILES, UNREADABLE
-from starwright.specs import ddl
-
-
-def arriving_events(spark: SparkSession, log_data: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The readable events of the JSON files under a log folder, as a stream. The intake load reports the others."""
-    reader = spark.readStream.options(
-        recursiveFileLookup=True, pathGlobFilter=JSON_FILES, maxBytesPerTrigger=max_batch_bytes
-    )
-    records = reader.json(log_data, ddl({**EVENT_FIELDS, UNREADABLE: "string"}), columnNameOfCorruptRecord=UNREADABLE)
-    return records.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE).withColumnsRenamed(EVENT_NAMES)
+from starwright.plans.star.tables import HASHED_SONGPLAYS
 
 
 def load_facts(events: DataFrame, catalog: DataFrame, output: str) -> DataFrame:

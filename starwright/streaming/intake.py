@@ -15,6 +15,7 @@ from starwright.operators.reshape import project, spread
 from starwright.plans.star.events import PLAY_PAGE
 from starwright.scratch import materialize
 from starwright.sinks import VersionedTable
+from starwright.sources.files import number_lines
 from starwright.sources.records import with_json_object
 from starwright.specs import TableSpec
 from starwright.streaming.batches import drain_into
@@ -26,6 +27,7 @@ QUARANTINE = TableSpec("quarantine", {**ACCEPTED_LINES.columns, "reason": "strin
 REPORT = TableSpec(
     "report", {"file_path": "string", **dict.fromkeys(("lines", *VERDICTS, "plays"), "bigint")}, key=("file_path",)
 )
+TABLES = (ACCEPTED_LINES, QUARANTINE, REPORT)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -43,29 +45,25 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def take_in_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Route a stream of ``(file_path, line_no, line)`` to ``output/staging`` and ``output/quarantine``.
+    """Route a stream of lines to ``output/staging`` and ``output/quarantine``.
 
-    Returns ``output/report``, which counts the lines of each file by verdict.
+    The lines come as ``(file_path, line_no, line)`` or straight from ``feeds.arriving_lines``. Returns
+    ``output/report``, which counts the lines of each file by verdict.
     """
-    spark = lines.sparkSession
-    staging, quarantine, report = (
-        VersionedTable(spark, spec, f"{output}/{spec.name}") for spec in (ACCEPTED_LINES, QUARANTINE, REPORT)
-    )
+    spark, verdict = lines.sparkSession, F.col("verdict")
+    staging, quarantine, report = (VersionedTable.under(spark, spec, output) for spec in TABLES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_lines(spread(batch)), "batch")
-        verdict = F.col("verdict")
+        is_numbered = "line_no" in batch.columns
+        judged = materialize(judge_lines(spread(batch)), "batch") if is_numbered else number_lines(batch, judge_lines)
         routes = [
             (staging, judged.where(verdict == "accepted")),
             (quarantine, judged.where(verdict.isin("malformed", "incomplete")).withColumn("reason", verdict)),
         ]
-        run_together(
-            spark, [partial(table.append, rows, batch_id) for table, rows in routes if not table.has_batch(batch_id)]
-        )
-        by_verdict = {name: F.when(verdict == name, 1) for name in VERDICTS}
-        increments = project(
-            judged, file_path="file_path", lines=F.lit(1), **by_verdict, plays=F.when(F.col("is_play"), 1)
-        )
-        add_to_totals(report, increments, batch_id)
+        appends = [partial(table.append, rows, batch_id) for table, rows in routes if not table.has_batch(batch_id)]
+        run_together(spark, appends)
+        counted = {"lines": F.lit(True), **{name: verdict == name for name in VERDICTS}, "plays": F.col("is_play")}
+        increments = {name: F.when(counts, 1) for name, counts in counted.items()}
+        add_to_totals(report, project(judged, file_path="file_path", **increments), batch_id)
 
     return drain_into(report, lines, store)

@@ -55,8 +55,8 @@ def test_recommendations_are_unheard_and_hit_about_as_often_as_the_charts(spark,
             assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
             hits += len(artists & later[user])
             baseline_hits += len(later[user].intersection(itertools.islice((a for a in chart if a not in known), 10)))
-        assert tuple(spark.read.parquet(f"{output}/report").first()) == (hits, baseline_hits)
-        assert spark.read.parquet(f"{output}/model").count() == len(chart)
+        assert tuple(spark.read.parquet(f"{output}/tastes/report").first()) == (hits, baseline_hits)
+        assert spark.read.parquet(f"{output}/tastes/model").count() == len(chart)
         assert len(heard) < 100 or hits >= 0.9 * baseline_hits
 
     in_every_zone(check)
@@ -75,8 +75,8 @@ def test_churn_is_ranked_well_on_held_out_listeners(spark, in_every_zone, zones)
             left, stayed = ([row[3] for row in rows if row[1:3] == ("test", churned)] for churned in (True, False))
             area = (np.sign(np.subtract.outer(left, stayed)).mean() + 1) / 2
             assert area >= 0.7
-            assert spark.read.parquet(f"{output}/report").first().roc_area == pytest.approx(area, abs=0.01)
-            assert PipelineModel.load(f"{output}/model").stages
+            assert spark.read.parquet(f"{output}/churn/report").first().roc_area == pytest.approx(area, abs=0.01)
+            assert PipelineModel.load(f"{output}/churn/model").stages
 
     in_every_zone(check)
 
@@ -103,8 +103,8 @@ def test_stays_are_predicted_better_than_by_their_median(spark, in_every_zone, z
             median = np.median([row[2] for row in rows if row[1] == "train"])
             error = np.abs(days - predicted).mean()
             assert error <= 0.85 * np.abs(days - median).mean()
-            assert spark.read.parquet(f"{output}/report").first().model_error == pytest.approx(error)
-            assert PipelineModel.load(f"{output}/model").stages
+            assert spark.read.parquet(f"{output}/stays/report").first().model_error == pytest.approx(error)
+            assert PipelineModel.load(f"{output}/stays/model").stages
 
     in_every_zone(check)
 
@@ -128,7 +128,7 @@ def test_climate_clusters_are_compact(spark, in_every_zone, zones):
             squared = ((profiles[:, None] - centres) ** 2).sum(axis=2)
             assert (squared.argmin(axis=1) == clusters).mean() >= 0.95
             assert ((profiles - centres[clusters]) ** 2).sum() <= 0.35 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-            assert spark.read.parquet(f"{output}/profiles").count() == 6
+            assert spark.read.parquet(f"{output}/climates/profiles").count() == 6
 
     in_every_zone(check)
 

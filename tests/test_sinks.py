@@ -80,8 +80,10 @@ def test_a_namespace_checks_its_name_and_bucket_count(spark, database, tmp_path)
 
 def test_a_namesake_table_in_another_folder_is_refused(spark, database, tmp_path):
     Namespace(spark, database, str(tmp_path / "here")).create([ITEMS])
-    with pytest.raises(ValueError, match="already exists"):
-        Namespace(spark, database, str(tmp_path / "there")).create([ITEMS])
+    elsewhere = Namespace(spark, database, str(tmp_path / "there"))
+    for step in (elsewhere.create, elsewhere.drop):
+        with pytest.raises(ValueError, match="already exists"):
+            step([ITEMS])
 
 
 def test_a_lookup_opens_one_bucket_and_returns_key_order(spark, frame):
@@ -97,10 +99,10 @@ def test_a_lookup_opens_one_bucket_and_returns_key_order(spark, frame):
 
 
 def test_quoted_csv_round_trip(spark, frame, tmp_path):
-    rows = [(' a "b", c ', 1), (None, None), ("é\\", 2)]
+    rows = [(' a "b", c ', 1), (None, None), ("é\0\\", 2)]
     write_quoted_csv(frame(ROWS, rows).coalesce(1), str(tmp_path))
     (part,) = tmp_path.glob("*.csv")
-    assert part.read_text().splitlines() == ['"code","size"', '" a ""b"", c ","1"', '"",""', '"é\\","2"']
+    assert part.read_text().splitlines() == ['"code","size"', '" a ""b"", c ","1"', '"",""', '"é\0\\","2"']
     assert_rows(read_quoted_csv(spark, str(tmp_path), ITEMS.columns), rows)
 
 

@@ -65,7 +65,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path,
     for name, lines in contents.items():
         write_lines(tmp_path / name, lines, line_end="\r\n")
     expected = [(name, *numbered) for name, lines in contents.items() for numbered in enumerate(lines, start=1)]
-    assert_rows(files.read_numbered_lines(spark, str(tmp_path)), expected)
+    assert_rows(files.number_lines(files.read_lines(spark, str(tmp_path))), expected)
 
 
 def test_csv_headings_become_snake_case_and_declared_ones_must_exist(spark, tmp_path):
@@ -78,8 +78,8 @@ def test_csv_headings_become_snake_case_and_declared_ones_must_exist(spark, tmp_
 
 
 def test_csv_lines_round_trip(frame):
-    rng = random.Random(3)
-    records = [["".join(rng.choices("a \t,\"'\\#é😀", k=rng.randrange(5))) for _ in range(3)] for _ in range(500)]
+    rng, characters = random.Random(3), "a \t,\"'\\#é😀\0\uffff"
+    records = [["".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(3)] for _ in range(500)]
     lines = frame("line string", [(csv_line(record),) for record in records])
     parsed = with_csv_fields(lines, F.col("line"), ["a", "b", "c"]).drop("line")
     assert_rows(parsed, [(True, *[field or None for field in record]) for record in records])

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from starwright.datasets import stream_raw
 from starwright.functions.times import MINUTE
 from starwright.plans.star.facts import hashed_plays
-from starwright.sinks import versioned
-from starwright.streaming import dedup, expected_sql, facts, hourly, intake, spells, users
+from starwright.sinks import VersionedTable, versioned
+from starwright.streaming import dedup, expected_sql, facts, feeds, hourly, intake, spells, users
 from tests import odd_rows, samples
 from tests.comparison import assert_matches_sql, assert_rows, in_order
 
@@ -64,13 +64,25 @@ def test_a_late_play_joins_two_spells_across_the_end_of_a_week(spark, tmp_path):
     assert plays_per_spell(10) == [(3,)]
 
 
+def test_bad_lines_of_arriving_files_are_quarantined_with_their_numbers(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    good, output = samples.event_json(samples.EVENT), str(tmp_path / "out")
+    for name, lines in {"a.json": [good, "", '{"ts": '], "b.json": ['{"ts": 1}', good]}.items():
+        samples.write_lines(tmp_path / "log/2018" / name, lines)
+        report = intake.take_in_lines(feeds.arriving_lines(spark, str(tmp_path / "log")), output)
+    assert_rows(report, [("2018/a.json", 3, 1, 1, 0, 1, 1), ("2018/b.json", 2, 0, 0, 1, 1, 1)])
+    staging, quarantine, _ = (VersionedTable.under(spark, spec, output).read() for spec in intake.TABLES)
+    assert_rows(staging, [("2018/a.json", 1, good), ("2018/b.json", 2, good)])
+    assert_rows(quarantine, [("2018/a.json", 3, '{"ts": ', "malformed"), ("2018/b.json", 1, '{"ts": 1}', "incomplete")])
+
+
 def test_each_log_file_reaches_the_fact_once(spark, tmp_path):
     tables = odd_rows.tables()
     events = tables["activity_log"]
     catalog = spark.createDataFrame(samples.as_arrow("song_catalog", tables["song_catalog"]))
 
     def resume():
-        return facts.load_facts(facts.arriving_events(spark, str(tmp_path / "log")), catalog, str(tmp_path / "out"))
+        return facts.load_facts(feeds.arriving_events(spark, str(tmp_path / "log")), catalog, str(tmp_path / "out"))
 
     samples.write_lines(tmp_path / "log/2018/11/a.json", map(samples.event_json, events[:100]))
     resume()
