@@ -115,6 +115,7 @@ def _add_history_job(add_job: _AddJob) -> None:
 def _add_travel_jobs(add_job: _AddJob) -> None:
     job = add_job("travel", _travel, ("arrivals", "airports", "temperatures", "demographics", "labels", "output"))
     job.add_argument("--arrivals-format", choices=("sas", "parquet"), default="sas")
+    job.add_argument("--optional", nargs="+", default=(), metavar="COLUMN", help="fact columns that may be null")
     job.add_argument("--multiline-csv", action="store_true", help="allow line ends inside quoted fields")
     job.add_argument("--gate", action="store_true", help="fail if any check does")
 
@@ -195,7 +196,8 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 def _travel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the 17 tables of the travel warehouse and check them."""
     folders = (args.arrivals, args.airports, args.temperatures, args.demographics, args.labels)
-    reports = travel.run(spark, travel.Sources(*folders, args.arrivals_format, args.multiline_csv), args.output)
+    sources = travel.Sources(*folders, args.arrivals_format, args.multiline_csv)
+    reports = travel.run(spark, sources, args.output, args.optional)
     reports["tables"].show(truncate=False)
     if args.gate:
         enforce(reports)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,18 +42,18 @@ class Sources:
     multiline_csv: bool = False
 
 
-def run(spark: SparkSession, sources: Sources, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, sources: Sources, output: str, optional: Collection[str] = ()) -> dict[str, DataFrame]:
     """Build the warehouse under ``output`` and return the reports of :func:`check`."""
-    build(spark, sources, output)
+    build(spark, sources, output, optional)
     return check(spark, output)
 
 
-def build(spark: SparkSession, sources: Sources, output: str) -> None:
-    """Replace all tables, in one folder per subject."""
+def build(spark: SparkSession, sources: Sources, output: str, optional: Collection[str] = ()) -> None:
+    """Replace all tables, in one folder per subject. Arrivals stay in the fact if they lack ``optional`` columns."""
     run_together(
         spark,
         [
-            partial(arrivals.run, spark, sources.arrivals, output, sources.arrivals_format),
+            partial(arrivals.run, spark, sources.arrivals, output, sources.arrivals_format, optional),
             partial(temperatures.run, spark, sources.temperatures, output, sources.multiline_csv),
             partial(airports.run, spark, sources.airports, output, sources.multiline_csv),
             partial(demographics.run, spark, sources.demographics, output, sources.multiline_csv),

@@ -44,12 +44,13 @@ _IS_64_BIT_AT, _IS_PADDED_AT, _BYTE_ORDER_AT, _PAGE_SIZE_AT = 32, 35, 37, 200
 _DATA_PAGE, _MIXED_PAGE = 0x0100, 0x0200
 
 
-def read_sas(spark: SparkSession, folder: str, encoding: str = "latin-1", split_bytes: int = 32 << 20) -> DataFrame:
+def read_sas(spark: SparkSession, folder: str, encoding: str | None = None, split_bytes: int = 32 << 20) -> DataFrame:
     """All rows of the data sets under ``folder``, with columns matched by lower-case name and sorted.
 
     Numbers, dates included, are doubles. Missing numbers, blank text and columns that a file lacks are null.
     ``source_file`` tells where each row came from. A task decodes about ``split_bytes`` of a file. The rows are
     decoded once, into a scratch table, and a file that yields more or fewer than its header states is an error.
+    Without ``encoding``, text is read in the one that each file declares, or else as Latin-1.
     """
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.sas7bdat")
     layouts = materialize(listing.select("path", "length").mapInPandas(partial(_layouts, encoding), ddl(_LAYOUT)))
@@ -81,15 +82,18 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
-def _reader(file: BinaryIO, encoding: str) -> SAS7BDATReader:
-    return SAS7BDATReader(file, convert_dates=False, encoding=encoding, chunksize=_CHUNK_ROWS)
+def _reader(file: BinaryIO, encoding: str | None) -> SAS7BDATReader:
+    reader = SAS7BDATReader(file, convert_dates=False, encoding=encoding or "latin-1", chunksize=_CHUNK_ROWS)
+    if not encoding and not reader.inferred_encoding.startswith("unknown"):
+        reader.encoding = reader.inferred_encoding
+    return reader
 
 
 def _byte_order(header: bytes) -> str:
     return "<" if header[_BYTE_ORDER_AT] == 1 else ">"
 
 
-def _layouts(encoding: str, listings: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _layouts(encoding: str | None, listings: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each file's columns and paging, read from its first pages."""
     for listing in listings:
         for path, size in zip(listing["path"], listing["length"]):
@@ -105,7 +109,9 @@ def _layouts(encoding: str, listings: Iterable[pd.DataFrame]) -> Iterator[pd.Dat
             )
 
 
-def _decode(encoding: str, columns: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    encoding: str | None, columns: Mapping[str, str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     types = {name: pa.float64() if kind == "double" else pa.string() for name, kind in columns.items()}
     for split in (split for batch in batches for split in batch.to_pylist()):
         for chunk in _chunks(split, encoding):
@@ -120,7 +126,7 @@ def _decode(encoding: str, columns: Mapping[str, str], batches: Iterable[pa.Reco
             )
 
 
-def _chunks(split: Mapping, encoding: str) -> Iterator[pd.DataFrame]:
+def _chunks(split: Mapping, encoding: str | None) -> Iterator[pd.DataFrame]:
     """The rows of one split. Rows on the last describing page belong to the file's first split."""
     with _open(split["path"]) as file:
         if split["compressed"]:
