@@ -22,6 +22,20 @@ def test_a_job_stores_its_fact(spark, star_options, tmp_path, job):
     assert spark.read.parquet(str(tmp_path / "out/songplays")).first().song_id == "SO1"
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-intake", "report"),
+        ("stream hourly", "hourly"),
+        ("backfill --execution-date 2018-11-20 --load-run 2", "plays_by_period"),
+    ],
+)
+def test_a_load_of_the_log_alone_stores_its_table(spark, tmp_path, command, table):
+    samples.write_lines(tmp_path / "log/2018/11/a.json", [samples.event_json(samples.EVENT)])
+    assert main([*command.split(), "--log-data", str(tmp_path / "log"), "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out" / table)).count() == 1
+
+
 def test_a_failed_gate_ends_with_status_one_after_storing_the_report(spark, zones, tmp_path, caplog):
     command = ["query", "check_all_null_rows", "--gate", "--result", str(tmp_path), "--data-dir"]
     assert main([*command, zones["empty"]]) == 0

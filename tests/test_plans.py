@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key, top_per_group
 from starwright.operators.joins import balanced_join, fan_out_join, first_match_join, hot_key_salts
+from starwright.operators.loads import upsert_rows
 from starwright.operators.numbering import number_rows
 from starwright.queries import QUERIES
 from starwright.scratch import materialize
-from starwright.sinks import FolderTable
+from starwright.sinks import CatalogTable, FolderTable, Namespace
 from starwright.specs import TableSpec
 from tests.comparison import executed_plan
 
@@ -93,6 +94,17 @@ def test_a_hot_bucket_is_not_left_to_one_task(spark, zones, name):
     assert "Exchange hashpartitioning" in executed_plan(QUERIES[name](spark, zones["odd"]))
 
 
+def test_a_small_merge_copies_the_other_rows_without_a_shuffle(spark, monkeypatch):
+    spec, plans = TableSpec("t", {"id": "bigint", "value": "int"}, key=("id",), bucket_by="id"), []
+    table = Namespace.under(spark, "test", [spec]).table(spec)
+    table.append(spark.range(1000).withColumn("value", F.lit(0)))
+    monkeypatch.setattr(CatalogTable, "_switch_to", lambda _, rows: plans.append(executed_plan(rows)))
+    upsert_rows(table, spark.range(3).withColumn("value", F.lit(1)), order=[])
+    above_both, _, branches = plans[0].partition("Union")
+    copying = branches[re.search(r"BroadcastHashJoin .* LeftAnti", branches).start() :]
+    assert "Exchange hashpartitioning" not in above_both + copying
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, configure, zones):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(QUERIES["sql_report_over_views"](spark, zones["usual"]))
