@@ -18,6 +18,8 @@ from starwright import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 _lock = threading.Lock()
 _own_roots: dict[str | None, str] = {}
 _tidying = ExitStack()
@@ -56,11 +58,14 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back, which cuts their lineage."""
+def materialize(rows: DataFrame, purpose: str = "rows", wide_rows: bool = False) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back, which cuts their lineage.
+
+    ``wide_rows`` is for rows of up to megabytes, of which a reader should hold only a few at once.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
