@@ -7,7 +7,6 @@ of random strings and one of ordinary identifiers, and is a secret if the first
 from __future__ import annotations
 
 import json
-import random
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starwright.llm.frames import let, with_fields
 from starwright.operators.reshape import project, where_present, with_computed
-from starwright.sources.literals import literal_table
 
 
 @dataclass(frozen=True)
@@ -45,6 +43,7 @@ _ALPHABET = "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # The share of a transition's probability that comes from its two characters' classes, so that none is impossible.
 _CLASS_SMOOTHING = 0.1
+_LEAST_CODE_PHRASES = 5000
 _TOTALS_CHUNK = 256
 
 # Words that are common in source code, so that a corpus of prose still teaches what identifiers look like.
@@ -92,14 +91,16 @@ def train_markov(samples: DataFrame) -> MarkovModel:
 def labelled_samples(documents: DataFrame, sample_documents: int = 500) -> DataFrame:
     """``(text, is_secret)`` to train on, for a corpus in which nobody has labelled secrets.
 
-    The ordinary samples are phrases of about ``sample_documents`` documents, and of ``CODE_WORDS``, written in the
-    usual styles of identifiers. Each is matched by a hash in one of the usual encodings of keys.
+    The ordinary samples are phrases of about ``sample_documents`` documents, and as many again of ``CODE_WORDS``,
+    written in the usual styles of identifiers. Each is matched by a hash in one of the usual encodings of keys.
     """
     chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(documents.count() // sample_documents + 1)) == 0)
     in_corpus = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z])[a-z]++(?: [a-z]++){2}"), 0))
-    draws = random.Random(0)
-    in_code = [(" ".join(draws.sample(CODE_WORDS, 3)),) for _ in range(40 * len(CODE_WORDS))]
-    phrases = project(chosen, phrase=in_corpus).union(literal_table(chosen.sparkSession, {"phrase": "string"}, in_code))
+    phrases = project(chosen, phrase=in_corpus).withColumn("id", F.xxhash64("phrase"))
+    phrases = phrases.unionByName(chosen.sparkSession.range(0, _LEAST_CODE_PHRASES, 1, 1), allowMissingColumns=True)
+    code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
+    in_code = F.concat_ws(" ", *[code_words[F.pmod(F.hash("id", F.lit(word)), len(CODE_WORDS))] for word in range(3)])
+    phrases = project(phrases, phrase=F.explode(F.array_compact(F.array("phrase", in_code))))
     pairs = with_computed(phrases, digest=F.sha2("phrase", 256)).select(
         _one_of(_identifiers(F.col("phrase"))).alias("ordinary"), _one_of(_keys(F.col("digest"))).alias("secret")
     )
@@ -154,9 +155,10 @@ def _one_of(choices: list[Column]) -> Column:
 def _identifiers(phrase: Column) -> list[Column]:
     snake, pascal = F.translate(phrase, " ", "_"), F.translate(F.initcap(phrase), " ", "")
     number = F.pmod(F.xxhash64(phrase), 3000).cast("string")
-    ruler = F.repeat(F.substr(F.lit(_ALPHABET), F.pmod(F.crc32(phrase), len(_ALPHABET)) + 1, F.lit(1)), 6)
+    numbered = [F.concat_ws("_", snake, number), F.replace(F.initcap(phrase), F.lit(" "), F.left(number, F.lit(2)))]
+    ruler = F.repeat(F.substr(F.lit(_ALPHABET), F.pmod(F.crc32(phrase), len(_ALPHABET)) + 1, F.lit(1)), 24)
     joined = [F.translate(phrase, " ", separator) for separator in ("", "-", "/")]
-    return [snake, F.upper(snake), pascal, *joined, F.concat_ws("_", snake, number), F.concat(pascal, number), ruler]
+    return [snake, F.upper(snake), pascal, *joined, *numbered, ruler]
 
 
 def _keys(hexadecimal: Column) -> list[Column]:
