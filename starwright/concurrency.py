@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,8 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run every step and return their results in order; once all have ended, raise the first failure.
 
-    Steps inherit the caller's job group and scheduler pool, so cancelling the job cancels them too.
+    Steps inherit the caller's job group, scheduler pool and scratch scope; cancelling the job cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import balanced_join
 from starwright.operators.reshape import project
-from starwright.scratch import materialize
+from starwright.scratch import discard, materialize
 
 STEPS_PER_CHECKPOINT = 5
 # At 16 bytes per score, 8 MB.
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = project(edges, node=F.greatest(*ends), root=F.least(*ends)).where(F.col("node") != F.col("root"))
     links = materialize(links.distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        earlier, links = links, materialize(_small_star(_large_star(links)), "links")
+        discard(earlier)
     return links
 
 

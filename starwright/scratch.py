@@ -9,8 +9,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,8 @@ _WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parq
 _lock = threading.Lock()
 _own_roots: dict[str | None, str] = {}
 _tidying = ExitStack()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _new_root(spark: SparkSession, shared: str | None) -> str:
@@ -41,6 +45,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out, and then gets a temporary folder.
     """
+    if enclosing := _scope.get():
+        return f"{enclosing}/{unique_name(purpose)}"
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     with _lock:
         if shared not in _own_roots:
@@ -66,7 +72,31 @@ def materialize(rows: DataFrame, purpose: str = "rows", wide_rows: bool = False)
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned, once nothing will read it again."""
+    _remove(stored.sparkSession, _materialized.pop(stored))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block when it ends, as after each batch of a stream."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, located = filesystem.locate(spark, own_folder)
+    system.delete(located, True)
 
 
 def before_release(step: Callable[[], None]) -> None:
