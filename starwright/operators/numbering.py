@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import floor_div
 from starwright.scratch import materialize
-from starwright.sources.literals import literal_table
 
-_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.")
+# Spark's increasing ids hold the row's place in these low bits, and the number of its task above them.
+_PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, first: int = 1, order: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, first: int = 1, order: Sequence[str] = (), only: Column | None = None
+) -> DataFrame:
     """Add the ids ``first``, ``first + 1``, ... in ascending ``order``, or in any order if none is given.
 
-    The rows are written to a scratch table, and an id is a file's offset plus the row's place in that file.
-    A retried task therefore gives every row the id it had before. Only one count per file is collected.
-    Without an order nothing is shuffled.
+    The rows are written to a scratch table with their place in the task that wrote them, and an id is that place
+    plus the rows of all earlier tasks. A retried reader therefore gives every row the id it had before. Without an
+    order nothing is shuffled. Rows for which ``only`` is false stay, with a null id.
     """
     if order:
         # With the source partition as last sort key, a mass of tied rows spreads over many ranges.
         rows = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
-    placed = materialize(rows, "numbering").withColumns(
-        {"_file": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index")}
-    )
-    sizes = dict(placed.groupBy("_file").count().collect())
-    files = sorted(sizes, key=lambda file: tuple(map(int, _PART_FILE.match(file).groups())))
-    starts = accumulate((sizes[file] for file in files), initial=first)
-    offsets = literal_table(rows.sparkSession, {"_file": "string", "_start": "bigint"}, list(zip(files, starts)))
-    return placed.join(offsets, "_file").select((F.col("_start") + F.col("_place")).alias(name), *rows.columns)
+    if only is not None:
+        rows = rows.sortWithinPartitions(only.desc(), *order)
+    is_numbered = F.lit(True) if only is None else only
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "numbering")
+    placed = placed.withColumn("_task", F.shiftright("_place", _PLACE_BITS))
+
+    # One row per task, so this window and broadcast are as small as the job's own list of tasks.
+    sizes = placed.where(is_numbered).groupBy("_task").count()
+    offsets = sizes.select("_task", (F.sum("count").over(Window.orderBy("_task")) - F.col("count")).alias("_before"))
+    number = F.when(is_numbered, first + F.col("_before") + F.col("_place") % (1 << _PLACE_BITS))
+    return placed.join(F.broadcast(offsets), "_task", "left").select(number.alias(name), *rows.columns)
 
 
 def number_within(rows: DataFrame, group: Sequence[str], by: str, name: str, span: int = 4096) -> DataFrame:
