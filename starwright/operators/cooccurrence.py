@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import top_per_group
@@ -13,7 +15,8 @@ from starwright.scratch import materialize
 from starwright.session import task_count
 from starwright.sources.literals import literal_table
 
-_MASK_BITS = 63
+_WORD_BITS = 63
+MASKED_GROUPS = 16 * _WORD_BITS
 
 
 def top_companions(memberships: DataFrame, size: int, min_shared: int = 1, large_group: int = 512) -> DataFrame:
@@ -22,22 +25,24 @@ def top_companions(memberships: DataFrame, size: int, min_shared: int = 1, large
     Returns ``item``, ``position``, ``companion``, ``shared`` and ``jaccard``. No group is dropped or cut:
 
     * Items in fewer than ``min_shared`` groups can't qualify and leave before any pairing.
-    * Groups of up to ``large_group`` items are paired, at a bounded cost per input row.
-    * The 63 largest of the others are never expanded. Each becomes one bit of its items' masks, and the
-      overlap of two masks is added to their count. Items that meet only there are found mask by mask.
-    * Should large groups remain, they are paired in tiles, each group spread over many tasks.
+    * Of the groups of over ``large_group`` items, the ``MASKED_GROUPS`` largest are never expanded. Each becomes one
+      bit of its items' masks, and the overlap of two masks is added to their count. Items that meet only there are
+      found mask by mask.
+    * All other groups are paired in tiles of about ``large_group`` by ``large_group`` items, each pair once.
     """
     memberships = materialize(memberships.toDF("group", "item").distinct(), "memberships")
-    bits, bit_count = _group_bits(memberships, large_group)
+    large = materialize(memberships.groupBy("group").count().where(F.col("count") > large_group), "large_groups")
+    bits, bit_count = _group_bits(large)
+    words = range(math.ceil(bit_count / _WORD_BITS))
     marked = memberships.join(F.broadcast(bits), "group", "left")
-    mask = F.coalesce(F.bit_or("bit"), F.lit(0))
-    items = marked.groupBy("item").agg(F.count("*").alias("groups"), mask.alias("mask"))
-    items = number_rows(items.where(F.col("groups") >= min_shared), "id", order=["item"])
+    mask = F.array([F.bit_or(F.when(F.col("word") == word, F.col("bit")).otherwise(0)) for word in words])
+    items = marked.groupBy("item").agg(F.count("*").alias("groups"), mask.cast("array<bigint>").alias("mask"))
+    items = materialize(number_rows(items.where(F.col("groups") >= min_shared), "id", order=["item"]), "items")
 
     members = balanced_join(marked.where(F.col("bit").isNull()), items, ["item"]).select("group", "id", "mask")
-    counts = _counted_pairs(members, min_shared, tile=large_group if bit_count == _MASK_BITS else None)
+    counts = _counted_pairs(_pairs_in_tiles(members, large, large_group), words, min_shared)
     if bit_count >= min_shared:
-        counts = counts.unionByName(_pairs_by_mask(items, bit_count, size, min_shared, large_group))
+        counts = counts.unionByName(_pairs_by_mask(items, words, size, min_shared, large_group))
         counts = counts.groupBy("id", "other_id").agg(F.max("shared").alias("shared"))
 
     best = _most_shared(counts, "id", size).join(items, "id")
@@ -46,13 +51,20 @@ def top_companions(memberships: DataFrame, size: int, min_shared: int = 1, large
     return named.select("item", "position", "companion", "shared", (F.col("shared") / either).alias("jaccard"))
 
 
-def _group_bits(memberships: DataFrame, large_group: int) -> tuple[DataFrame, int]:
-    """``(group, bit)`` for as many of the largest groups as a mask holds, and their number."""
-    large = memberships.groupBy("group").count().where(F.col("count") > large_group)
-    largest = large.orderBy(F.desc("count"), "group").take(_MASK_BITS)
-    columns = {"group": dict(memberships.dtypes)["group"], "bit": "bigint"}
-    bits = [(row["group"], 1 << index) for index, row in enumerate(largest)]
-    return literal_table(memberships.sparkSession, columns, bits), len(bits)
+def _group_bits(large: DataFrame) -> tuple[DataFrame, int]:
+    """``(group, word, bit)`` for as many of the largest groups as a mask holds, and their number."""
+    largest = large.orderBy(F.desc("count"), "group").take(MASKED_GROUPS)
+    columns = {"group": dict(large.dtypes)["group"], "word": "int", "bit": "bigint"}
+    bits = [(row["group"], index // _WORD_BITS, 1 << index % _WORD_BITS) for index, row in enumerate(largest)]
+    return literal_table(large.sparkSession, columns, bits), len(bits)
+
+
+def _common_bits(words: range, mask: str = "mask", other_mask: str = "other_mask") -> list[Column]:
+    return [F.col(mask)[word].bitwiseAND(F.col(other_mask)[word]) for word in words]
+
+
+def _bit_count(bits: list[Column]) -> Column:
+    return sum(map(F.bit_count, bits), F.lit(0).cast("bigint"))
 
 
 def _most_shared(counts: DataFrame, owner: str, size: int) -> DataFrame:
@@ -60,41 +72,59 @@ def _most_shared(counts: DataFrame, owner: str, size: int) -> DataFrame:
     return top_per_group(counts, [owner], [F.desc("shared"), "other_id"], size)
 
 
-def _counted_pairs(members: DataFrame, min_shared: int, tile: int | None) -> DataFrame:
+def _pairs_in_tiles(members: DataFrame, large: DataFrame, tile: int) -> DataFrame:
+    """``(id, mask, other_id, other_mask)`` for each unordered pair of each group.
+
+    A group is cut into bands, most groups into one, and only the tiles on and above the diagonal are made.
+    """
+    bands = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
+    banded = balanced_join(members, large, ["group"], "left").withColumn("bands", bands)
+    own, other = F.pmod(F.xxhash64("id"), "bands"), F.col("other_band")
+    placed = banded.withColumn("other_band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1))).select(
+        "group",
+        F.array(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.when(own <= other, F.struct("id", "mask")).alias("host"),
+        F.when(own > other, F.struct("id", "mask")).alias("guest"),
+    )
+    # Pairing multiplies its input, so the number of its tasks must not be lowered to suit that input.
+    tiles = placed.repartition(task_count(members.sparkSession), "group", "tile").groupBy("group", "tile")
+    tiles = tiles.agg(F.collect_list("host").alias("hosts"), F.collect_list("guest").alias("guests"))
+    later_hosts = F.slice("hosts", F.col("place") + 2, F.size("hosts"))
+    partners = F.when(F.col("tile")[0] == F.col("tile")[1], later_hosts).otherwise(F.col("guests"))
+    hosted = tiles.select("*", F.posexplode("hosts").alias("place", "host"))
+    return hosted.select("host.*", F.inline(partners).alias("other_id", "other_mask"))
+
+
+def _counted_pairs(pairs: DataFrame, words: range, min_shared: int) -> DataFrame:
     """``(id, other_id, shared)``, in both directions, for items that meet in a group without a bit."""
-    met = _meetings(members, members, tile).where(F.col("id") < F.col("other_id"))
-    counts = met.groupBy("id", "other_id").agg((F.count("*") + F.max(F.bit_count("overlap"))).alias("shared"))
+    by_pair = pairs.groupBy(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
+    counts = by_pair.agg((F.count("*") + F.max(_bit_count(_common_bits(words)))).alias("shared"))
     forward = F.struct("id", "other_id")
     backward = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
     return counts.where(F.col("shared") >= min_shared).select(F.inline(F.array(forward, backward)), "shared")
 
 
-def _pairs_by_mask(items: DataFrame, bit_count: int, size: int, min_shared: int, tile: int) -> DataFrame:
+def _pairs_by_mask(items: DataFrame, words: range, size: int, min_shared: int, tile: int) -> DataFrame:
     """Each item's best companions by mask overlap alone.
 
     Items with equal masks are interchangeable here and ties go by id, so only the first ``size + 1`` of
     each mask can be anyone's companion; the extra one stands in for the item itself.
     """
-    items = items.where(F.bit_count("mask") >= min_shared).select("id", "mask")
-    every_bit = F.explode(F.array([F.lit(1 << index).cast("bigint") for index in range(bit_count)]))
-    leaders = top_per_group(items, ["mask"], ["id"], size + 1).withColumn("group", every_bit)
-    leaders = materialize(leaders.where(F.col("mask").bitwiseAND(F.col("group")) != 0), "leaders")
-    met = _meetings(leaders.where(F.col("position") == 1).drop("position"), leaders, tile)
+    items = items.where(_bit_count(_common_bits(words, "mask", "mask")) >= min_shared).select("id", "mask")
+    leaders = top_per_group(items, ["mask"], ["id"], size + 1).select("*", F.posexplode("mask").alias("word", "bits"))
+    leaders = leaders.withColumn("bit", F.explode(F.lit([1 << index for index in range(_WORD_BITS)])))
+    leaders = materialize(leaders.where(F.col("bits").bitwiseAND(F.col("bit")) != 0), "leaders")
+    hosts = leaders.where(F.col("position") == 1).select("word", "bit", "mask")
+    guests = project(leaders, word="word", bit="bit", other_id="id", other_mask="mask")
+    met = fan_out_join(hosts, guests, ["word", "bit"], tile)
 
     # Two masks meet in every group that they share, and are counted in that of their lowest common bit.
-    once = met.where(F.col("overlap").bitwiseAND(-F.col("overlap")) == F.col("group"))
-    scored = once.select("mask", "other_id", F.bit_count("overlap").cast("bigint").alias("shared"))
+    common = _common_bits(words)
+    is_lowest = [
+        F.when(bits != 0, (F.col("word") == word) & (F.col("bit") == bits.bitwiseAND(-bits)))
+        for word, bits in enumerate(common)
+    ]
+    scored = met.where(F.coalesce(*is_lowest)).select("mask", "other_id", _bit_count(common).alias("shared"))
     best = _most_shared(scored.where(F.col("shared") >= min_shared), "mask", size + 1)
     pairs = balanced_join(items, best, ["mask"]).select("id", "other_id", "shared")
     return pairs.where(F.col("id") != F.col("other_id"))
-
-
-def _meetings(hosts: DataFrame, guests: DataFrame, tile: int | None) -> DataFrame:
-    """Hosts beside the guests of their group, in tiles of that edge; ``None`` if no group is long enough for two."""
-    guests = project(guests, group="group", other_id="id", other_mask="mask")
-    if tile is None:
-        # The join multiplies its input, so the number of its tasks must not be lowered to suit that input.
-        met = hosts.repartition(task_count(hosts.sparkSession), "group").join(guests, "group")
-    else:
-        met = fan_out_join(hosts, guests, ["group"], tile)
-    return met.withColumn("overlap", F.col("mask").bitwiseAND(F.col("other_mask")))

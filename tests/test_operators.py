@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators import dedup, graph, joins, ordered, reshape
+from starwright.operators import cooccurrence, dedup, graph, joins, ordered, reshape
 from starwright.operators.cooccurrence import top_companions
 from starwright.operators.fuzzy import edit_distance_join
 from starwright.operators.numbering import number_rows, number_within
@@ -190,9 +190,12 @@ def test_page_rank_shares_the_score_of_dead_ends(frame, rng, monkeypatch, broadc
 
 
 @pytest.mark.parametrize(
-    ("large_group", "min_shared"), [(512, 2), (10, 2), (10, 1), (2, 2)], ids=["none", "few", "any_overlap", "most"]
+    ("large_group", "min_shared", "masked"),
+    [(512, 2, 200), (10, 2, 200), (10, 1, 200), (2, 2, 200), (2, 2, 3)],
+    ids=["none", "few", "any_overlap", "most", "more_than_a_mask_holds"],
 )
-def test_companions_are_exact_however_many_groups_are_large(frame, rng, large_group, min_shared):
+def test_companions_are_exact_however_many_groups_are_large(frame, rng, monkeypatch, large_group, min_shared, masked):
+    monkeypatch.setattr(cooccurrence, "MASKED_GROUPS", masked)
     sizes = [rng.randrange(1, 8) for _ in range(120)] + [25, 40, 60, 60]
     groups = [rng.sample(range(45 if size < 8 else 70), size) for size in sizes]
     memberships = [(group, f"item{item}") for group, items in enumerate(groups) for item in items]
