@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or a glob matches one."""
+    system, located = locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def _children(spark: SparkSession, folder: str, want_folders: bool) -> Iterator[str]:
     system, located = locate(spark, folder)
     if system.exists(located):
@@ -45,9 +51,12 @@ def _children(spark: SparkSession, folder: str, want_folders: bool) -> Iterator[
                 yield name
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the folders directly inside ``folder``, hidden ones aside."""
-    return sorted(_children(spark, folder, want_folders=True))
+def subfolders(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """Sorted relative paths of the folders ``depth`` levels below ``folder``, hidden ones aside."""
+    names = sorted(_children(spark, folder, want_folders=True))
+    if depth == 1:
+        return names
+    return [f"{name}/{below}" for name in names for below in subfolders(spark, f"{folder}/{name}", depth - 1)]
 
 
 def files(spark: SparkSession, folder: str) -> list[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import total
@@ -19,6 +19,7 @@ from starwright.operators.joins import not_yet_in
 from starwright.operators.numbering import number_rows
 from starwright.operators.reshape import union_by_name, where_present
 from starwright.sinks import MergeableTable, Table, VersionedTable
+from starwright.sinks.commits import Commit, latest_commit, publish_commit
 
 
 class LoadMode(Enum):
@@ -58,16 +59,35 @@ def insert_by_position(table: Table, rows: DataFrame, rejects: str | None = None
     table.append(accepted)
 
 
+def next_id(table: Table, first_id: int = 1) -> int:
+    """One more than the highest stored id, or ``first_id`` for a table without rows.
+
+    The highest id is noted beside the table, and the next call looks only from there up. Parquet's statistics then
+    skip the rows of all earlier loads, and a note that a stop or a reset has made stale can't lead to a wrong id.
+    """
+    (id_column,) = table.spec.generated
+    notes = f"{table.path}/_ids"
+    note, ids = latest_commit(table.spark, notes), table.read().select(F.col(id_column).alias("id"))
+    highest = None if note.highest_id is None else ids.where(F.col("id") >= note.highest_id).agg(F.max("id")).first()[0]
+    if highest is None and (highest := ids.agg(F.max("id")).first()[0]) is None:
+        return first_id
+    publish_commit(table.spark, notes, Commit(note.number + 1, highest_id=highest))
+    return highest + 1
+
+
 def append_numbered(table: Table, rows: DataFrame, first_id: int = 1, order: Sequence[str] = ()) -> None:
     """Append rows with gapless ids that continue from the stored maximum, or start at ``first_id``."""
     (id_column,) = table.spec.generated
-    last_id = table.read().agg(F.max(id_column)).first()[0]
-    table.append(number_rows(rows, id_column, first_id if last_id is None else last_id + 1, order))
+    table.append(number_rows(rows, id_column, next_id(table, first_id), order))
 
 
-def insert_new(table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> None:
-    """Append the rows whose key, or whose ``on`` columns, no stored row has. No stored file is rewritten."""
-    table.append(not_yet_in(rows, table.read(), on or table.spec.key))
+def insert_new(table: Table, rows: DataFrame, on: Sequence[str] | None = None, among: Column | None = None) -> None:
+    """Append the rows whose key, or whose ``on`` columns, no stored row has. No stored file is rewritten.
+
+    ``among`` may narrow the comparison to the stored rows that could match at all, such as those of some partitions.
+    """
+    stored = table.read() if among is None else table.read().where(among)
+    table.append(not_yet_in(rows, stored, on or table.spec.key))
 
 
 def insert_ignore(table: Table, batch: DataFrame, order: Sequence[str] = ()) -> None:
@@ -105,9 +125,13 @@ def upsert_columns(table: MergeableTable, batch: DataFrame, update: Sequence[str
 
 def add_to_totals(table: VersionedTable, increments: DataFrame, batch_id: int | None = None) -> None:
     """Add rows to a table whose columns, the key aside, are all sums. A null increment counts as zero."""
-    spec = table.spec
-    sums = [total(name).alias(name) for name in spec.names if name not in spec.key]
-    table.replace(table.read().unionByName(increments).groupBy(*spec.key).agg(*sums), batch_id=batch_id)
+    key = table.spec.key
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[total(name).alias(name) for name in table.spec.names if name not in key])
+
+    keys = increments.select(*key).distinct()
+    table.rewrite(keys, lambda stored: summed(stored.unionByName(increments)), batch_id)
 
 
 def _narrowed(batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:

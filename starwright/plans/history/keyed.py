@@ -20,7 +20,7 @@ _TYPES = dict.fromkeys(_IDS, "bigint") | {"length": "double"}
 
 def _keyed(name: str, key: tuple[str, ...], values: tuple[str, ...]) -> TableSpec:
     columns = {column: _TYPES.get(column, "string") for column in key + values}
-    return TableSpec(name, columns, key=key, bucket_by=key[0], sort_by=key)
+    return TableSpec(name, columns, key=key, hash_by=key[0], bucket_by=key[0], sort_by=key)
 
 
 SESSION_SONGS = _keyed("session_songs", ("session_id", "item_in_session"), ("artist", "song", "length"))

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem
 from starwright.scratch import before_release, folder_under, materialize, unique_name
 from starwright.session import task_count
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
-from starwright.sinks.layout import arranged
+from starwright.sinks.layout import (
+    KEY_PART,
+    arranged,
+    bucket_of,
+    folder_columns,
+    merged,
+    partition_values,
+    with_key_part,
+)
 from starwright.sources.literals import literal_table
-from starwright.specs import TableSpec
+from starwright.specs import TableSpec, ddl
 
-_OTHER_COPY = {"blue": "green", "green": "blue"}
+# The table property that says which commit the catalog shows.
+_SHOWN_COMMIT = "starwright.commit"
 
 
 def _identifier(name: str) -> str:
@@ -32,6 +42,13 @@ def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(folder: str) -> str:
+    """``year=2018/month=11`` as SQL names that partition."""
+    pairs = (level.split("=", 1) for level in folder.split("/"))
+    values = [f"{_identifier(name)} = {_text_literal(unquote(value))}" for name, value in pairs]
+    return f"PARTITION ({', '.join(values)})"
+
+
 class Namespace:
     """A database whose tables lie in folders under ``location``.
 
@@ -59,6 +76,11 @@ class Namespace:
             before_release(lambda: namespace.drop(specs))
         return namespace
 
+    @staticmethod
+    def lies_at(spark: SparkSession, location: str) -> bool:
+        """Whether some namespace keeps its tables under ``location``."""
+        return filesystem.exists(spark, f"{location}/_buckets")
+
     def table(self, spec: TableSpec) -> CatalogTable:
         return CatalogTable(self, spec)
 
@@ -93,11 +115,12 @@ class Namespace:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An external table that alternates between two folders.
+    """An external table, whose name is pointed at new folders as they are written.
 
-    A replacement is written to the idle folder and then takes over the table's name. It may thus be computed
-    from the table itself, and the earlier rows stay readable if the write stops. A marker file records the
-    live folder, so a session with a fresh catalog finds the rows again.
+    A replacement may thus be computed from the table itself, and the table stays readable wherever a load stops.
+    A marker file records the live folders before the catalog is told, so a name that was left behind, or a fresh
+    catalog, is brought up to date by the next :meth:`create` or load. The marker names a base folder, followed by
+    any parts that merges have since rewritten elsewhere.
     """
 
     namespace: Namespace
@@ -115,126 +138,189 @@ class CatalogTable:
     def path(self) -> str:
         return f"{self.namespace.location}/{self.spec.name}"
 
-    @property
-    def folder(self) -> str:
-        """The folder that holds the rows now."""
-        return f"{self.path}/{self._state().folders[0]}"
-
     def create(self) -> None:
-        """Register the table unless it is."""
-        if not self._is_registered():
-            self._register(self.folder)
+        """Register the table unless it is, and make its name show the latest commit."""
+        self._synchronised()
 
     def drop(self) -> None:
         """Forget the table. Like any external table it leaves its files behind; a successor starts without them."""
-        if self._is_registered():
+        if self._shown_commit() is not None:
             self.spark.sql(f"DROP TABLE {self.name}")
-        if filesystem.exists(self.spark, self.folder):
-            number = self._state().number + 1
-            publish_commit(self.spark, self.path, Commit(number, [f"blue_{number}"]))
+        state = self._state()
+        if self._has_files(state):
+            publish_commit(self.spark, self.path, Commit(state.number + 1, [self._next_folder(state)]))
 
     def read(self) -> DataFrame:
         """The rows through the catalog. Steps keyed on the bucket column skip their shuffle, at one task per bucket."""
         return self.spark.table(self.name).select(self.spec.names)
 
-    def read_files(self, pattern: str = "*") -> DataFrame:
+    def read_files(self) -> DataFrame:
         """The rows as plain files, which Spark splits evenly however large one bucket is."""
-        folder = self.folder
-        if not filesystem.exists(self.spark, folder):
-            return literal_table(self.spark, self.spec.columns)
-        return self.spark.read.schema(self.spec.schema).parquet(folder, pathGlobFilter=pattern).select(self.spec.names)
+        return self._scan(live_folders(self.spark, self.path))
 
     def read_bucket(self, value: Any) -> DataFrame:
         """The rows of the one bucket in which ``value`` of the bucket column lies.
 
         Spark ignores buckets in a query that only filters, so the bucket's files are chosen by name.
         """
-        probe = literal_table(self.spark, {self.spec.bucket_by: self.spec.columns[self.spec.bucket_by]}, [(value,)])
-        return self.read_files(f"*_{probe.select(self._bucket).first()[0]:05d}.*")
+        column = self.spec.bucket_by
+        probe = literal_table(self.spark, {column: self.spec.columns[column]}, [(value,)])
+        bucket = probe.select(bucket_of(self.spec, column, self.namespace.buckets)).first()[0]
+        return self._scan(live_folders(self.spark, self.path), f"*_{bucket:05d}.*")
 
     def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.insertInto(self.name)
+        self._synchronised()
+        self._as_stored(arranged(rows, self.spec, self.namespace.buckets)).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        self._switch_to(self._arranged(rows))
+        state = self._synchronised()
+        self._switch_to(state, [self._write(state, arranged(rows, self.spec, self.namespace.buckets))])
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put ``change(rows)`` in the place of the stored rows that have one of ``keys``.
+        """Put ``change(rows)``, which must keep a row per key, in the place of the stored rows with one of ``keys``.
 
-        The other rows are already laid out. If the keys are few enough to broadcast, they are copied without a shuffle.
+        Of a table that is laid out by a hash alone, only the parts that the keys fall in are read and rewritten.
         """
-        stored = self.read()
-        if not filesystem.exists(self.spark, self.folder):
-            self.replace(change(stored))
+        state, spec, buckets = self._synchronised(), self.spec, self.namespace.buckets
+        if not self._has_files(state):
+            self.replace(change(literal_table(self.spark, spec.columns)))
             return
         keys = materialize(keys, "keys")
-        met, others = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-        self._switch_to(self._arranged(change(met)).unionByName(others))
+        if folder_columns(spec) != [KEY_PART]:
+            self._switch_to(state, [self._write(state, merged(self.read(), keys, change, spec, buckets))])
+            return
+        touched = F.col(KEY_PART).isin(partition_values(with_key_part(keys, spec, buckets), KEY_PART))
+        stored = self.spark.table(self.name).where(touched).select(spec.names)
+        folder = self._write(state, merged(stored, keys, change, spec, buckets))
+        parts = filesystem.subfolders(self.spark, f"{self.path}/{folder}")
+        kept = [earlier for earlier in state.folders if earlier.partition("/")[2] not in parts]
+        self._switch_to(state, kept + [f"{folder}/{part}" for part in parts], parts)
 
     def replace_partition(self, rows: DataFrame, value: int) -> None:
-        """Overwrite the partition with the given number; ``rows`` hold the table's other columns."""
-        (column,) = self.spec.partition_by
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({_identifier(column)} = {value:d}) SELECT * FROM {{rows}}",
-            rows=rows.select([name for name in self.spec.names if name != column]),
-        )
-
-    def _switch_to(self, arranged_rows: DataFrame) -> None:
-        current = self._state()
-        copy, generation = current.folders[0].split("_")
-        idle = f"{_OTHER_COPY[copy]}_{generation}"
-        successor = f"{self.namespace.name}.{_identifier(self.spec.name + '__next')}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
-        writer = arranged_rows.write.format("parquet").partitionBy(*self.spec.partition_by)
+        """Overwrite the outermost partition with the given number; ``rows`` hold the table's other columns."""
+        self._synchronised()
+        outermost = self.spec.partition_by[0]
+        rows = self._as_stored(rows.withColumn(outermost, F.lit(value))).drop(outermost)
+        partition = ", ".join([f"{_identifier(outermost)} = {value:d}", *map(_identifier, self.spec.partition_by[1:])])
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=rows)
+
+    def _write(self, state: Commit, arranged_rows: DataFrame) -> str:
+        """Write rows to a new folder, which no reader knows yet, and return its name."""
+        folder = self._next_folder(state)
+        writer = self._as_stored(arranged_rows).write.format("parquet").partitionBy(*folder_columns(self.spec))
         if self.spec.bucket_by:
+            # Spark writes buckets only to a table, so the folder is one for as long as the write takes.
+            carrier = f"{self.namespace.name}.{_identifier(self.spec.name + '__next')}"
             writer = writer.bucketBy(self.namespace.buckets, self.spec.bucket_by).sortBy(*self._sort_columns)
-        writer.saveAsTable(successor, mode="overwrite", path=f"{self.path}/{idle}", partitionOverwriteMode="static")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        publish_commit(self.spark, self.path, Commit(current.number + 1, [idle]))
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
+            writer.saveAsTable(carrier, mode="overwrite", path=f"{self.path}/{folder}")
+            self.spark.sql(f"DROP TABLE {carrier}")
+        else:
+            writer.save(f"{self.path}/{folder}")
+        return folder
+
+    def _switch_to(self, state: Commit, folders: list[str], changed: Collection[str] | None = None) -> None:
+        commit = Commit(state.number + 1, folders)
+        publish_commit(self.spark, self.path, commit)
+        self._show(commit, changed)
+
+    def _synchronised(self) -> Commit:
+        state, shown = self._state(), self._shown_commit()
+        if shown is None:
+            self._register(state)
+        elif shown != state.number:
+            self._show(state)
+        return state
+
+    def _show(self, commit: Commit, changed: Collection[str] | None = None) -> None:
+        """Point the name at a commit, all of whose partitions may have moved unless ``changed`` lists them.
+
+        The table is never dropped, every step may be repeated, and the commit's number is recorded last.
+        """
+        steps = []
+        if folder_columns(self.spec):
+            wanted = _partition_folders(self.spark, self.path, commit, len(folder_columns(self.spec)))
+            known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            located = {name: f"LOCATION {_text_literal(folder)}" for name, folder in wanted.items()}
+            moved = known.intersection(wanted if changed is None else changed)
+            steps += [f"{_partition_clause(name)} SET {located[name]}" for name in moved]
+            if added := [f"{_partition_clause(name)} {located[name]}" for name in wanted.keys() - known]:
+                steps.append(f"ADD {' '.join(added)}")
+            steps += [f"DROP {_partition_clause(name)}" for name in known - wanted.keys()]
+        steps.append(f"SET LOCATION {_text_literal(f'{self.path}/{commit.folders[0]}')}")
+        for step in (*steps, f"SET TBLPROPERTIES ('{_SHOWN_COMMIT}' = {commit.number})"):
+            self.spark.sql(f"ALTER TABLE {self.name} {step}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _shown_commit(self) -> int | None:
+        """``None`` unless the catalog has the table. A namesake elsewhere is neither loaded into nor dropped."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+        if unquote(urlsplit(details.get("location", "")).path).rpartition("/")[0] != urlsplit(self.path).path:
+            raise ValueError(f"{self.name} already exists, but not under {self.path}")
+        return int(details.get("table_properties", {}).get(_SHOWN_COMMIT, -1))
 
-    @property
-    def _bucket(self) -> Column:
-        stored_value = F.col(self.spec.bucket_by).cast(self.spec.columns[self.spec.bucket_by])
-        return F.pmod(F.hash(stored_value), F.lit(self.namespace.buckets))
+    def _register(self, state: Commit) -> None:
+        clauses = [f"LOCATION {_text_literal(f'{self.path}/{state.folders[0]}')}"]
+        if partitioning := folder_columns(self.spec):
+            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partitioning))})")
+        if self.spec.bucket_by:
+            clauses.append(
+                f"CLUSTERED BY ({_identifier(self.spec.bucket_by)})"
+                f" SORTED BY ({', '.join(map(_identifier, self._sort_columns))}) INTO {self.namespace.buckets} BUCKETS"
+            )
+        if not (has_partitions := partitioning and self._has_files(state)):
+            clauses.append(f"TBLPROPERTIES ('{_SHOWN_COMMIT}' = {state.number})")
+        self.spark.sql(f"CREATE TABLE {self.name} ({ddl(self._stored_columns)}) USING parquet {' '.join(clauses)}")
+        if has_partitions:
+            self._show(state)
+
+    def _state(self) -> Commit:
+        return _state(self.spark, self.path)
+
+    def _has_files(self, state: Commit) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{state.folders[0]}")
+
+    @staticmethod
+    def _next_folder(state: Commit) -> str:
+        return unique_name(f"v{state.number + 1:06d}")
+
+    def _scan(self, folders: Sequence[str], pattern: str = "*") -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, self.spec.columns)
+        reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", not self.spec.partition_by)
+        return reader.parquet(*folders, pathGlobFilter=pattern).select(self.spec.names)
 
     @property
     def _sort_columns(self) -> tuple[str, ...]:
         return self.spec.sort_by or (self.spec.bucket_by,)
 
-    def _state(self) -> Commit:
-        published = latest_commit(self.spark, self.path)
-        return published if published.number else Commit(folders=["blue_0"])
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        spec = self.spec
-        rows = arranged(rows, spec)
-        if spec.bucket_by:
-            # Gathering by bucket number gives one file per bucket, and several only for a hot one.
-            rows = rows.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
-        in_stored_order = [name for name in spec.names if name not in spec.partition_by] + list(spec.partition_by)
-        return rows.select([F.col(name).cast(spec.columns[name]) for name in in_stored_order])
-
-    def _is_registered(self) -> bool:
-        """Whether the catalog has the table. A namesake that lies elsewhere is neither loaded into nor dropped."""
-        if not self.spark.catalog.tableExists(self.name):
-            return False
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        if unquote(urlsplit(details.get("Location", "")).path) != urlsplit(self.folder).path:
-            raise ValueError(f"{self.name} already exists, but not under {self.path}")
-        return True
+    @property
+    def _stored_columns(self) -> dict[str, str]:
+        """The columns in the catalog's order, in which those that name folders come last."""
+        kinds, last = {**self.spec.columns, KEY_PART: "int"}, folder_columns(self.spec)
+        return {name: kinds[name] for name in [*(name for name in self.spec.names if name not in last), *last]}
 
-    def _register(self, folder: str) -> None:
-        layout = ""
-        if self.spec.partition_by:
-            layout += f" PARTITIONED BY ({', '.join(map(_identifier, self.spec.partition_by))})"
-        if self.spec.bucket_by:
-            layout += (
-                f" CLUSTERED BY ({_identifier(self.spec.bucket_by)})"
-                f" SORTED BY ({', '.join(map(_identifier, self._sort_columns))}) INTO {self.namespace.buckets} BUCKETS"
-            )
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.spec.schema}) USING parquet{layout} LOCATION {_text_literal(folder)}"
-        )
-        if self.spec.partition_by and filesystem.subfolders(self.spark, folder):
-            self.spark.catalog.recoverPartitions(self.name)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"CAST(`{name}` AS {kind})" for name, kind in self._stored_columns.items()])
+
+
+def live_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders that hold the rows of the catalog table at a path, found without the catalog."""
+    state = _state(spark, table_path)
+    if len(state.folders) > 1:
+        return list(_partition_folders(spark, table_path, state, depth=1).values())
+    base = f"{table_path}/{state.folders[0]}"
+    return [base] if filesystem.exists(spark, base) else []
+
+
+def _state(spark: SparkSession, table_path: str) -> Commit:
+    published = latest_commit(spark, table_path)
+    return published if published.number else Commit(folders=["v000000"])
+
+
+def _partition_folders(spark: SparkSession, table_path: str, commit: Commit, depth: int) -> dict[str, str]:
+    """The path of each partition by its name, such as ``key_part=3``."""
+    base, *rewritten = commit.folders
+    in_base = [f"{base}/{name}" for name in filesystem.subfolders(spark, f"{table_path}/{base}", depth)]
+    return {folder.partition("/")[2]: f"{table_path}/{folder}" for folder in in_base + rewritten}

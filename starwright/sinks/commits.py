@@ -12,11 +12,20 @@ from starwright import filesystem
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its data folders, and the last stream batch that they include."""
+    """One state of a table.
+
+    Attributes:
+        folders: Where its rows lie.
+        batch_id: The last stream batch that they include.
+        buckets: The range of the hash by which they are laid out, if any; fixed by the first write.
+        highest_id: A generated id that the table has held, below which the next load needn't look for the maximum.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batch_id: int = -1
+    buckets: int | None = None
+    highest_id: int | None = None
 
 
 def latest_commit(spark: SparkSession, table_path: str) -> Commit:

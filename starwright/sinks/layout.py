@@ -2,30 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.reshape import all_of
 from starwright.specs import TableSpec
 
+KEY_PART = "key_part"
+MAX_KEY_PARTS = 256
 
-def arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table's columns, with the rows of each partition brought together, and sorted if so declared.
+
+def folder_columns(spec: TableSpec) -> list[str]:
+    """The columns whose values name a table's folders, outermost first."""
+    return [*spec.partition_by, KEY_PART] if spec.hash_by else list(spec.partition_by)
+
+
+def bucket_of(spec: TableSpec, column: str, buckets: int) -> Column:
+    """The bucket in which Spark stores each value of a column."""
+    return F.pmod(F.hash(F.col(column).cast(spec.columns[column])), F.lit(buckets))
+
+
+def with_key_part(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
+    """Add each row's ``key_part``, if the table is laid out by a hash. A bucket lies in one part."""
+    return rows.withColumn(KEY_PART, bucket_of(spec, spec.hash_by, buckets) % MAX_KEY_PARTS) if spec.hash_by else rows
+
+
+def arranged(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> DataFrame:
+    """The table's columns, with the rows of each folder or bucket brought together, and sorted if so declared.
 
     Rebalancing merges small partitions into one task and splits a hot one over many. A generated id that
     the rows lack is drawn afterwards, in the task that writes the file, so a retried task cannot hand out
     an id twice. Such ids are unique within one write, have gaps and differ between runs.
     """
     missing_ids = [name for name in spec.generated if name not in rows.columns]
-    rows = rows.select([name for name in spec.names if name not in missing_ids])
-    if spec.partition_by and spec.gather:
-        rows = rows.hint("rebalance", *spec.partition_by)
-    if spec.sort_by and not spec.bucket_by:
-        rows = rows.orderBy(*spec.partition_by, *spec.sort_by)
-    return rows.select(
-        [F.monotonically_increasing_id().alias(name) if name in missing_ids else name for name in spec.names]
-    )
+    rows = with_key_part(rows.select([name for name in spec.names if name not in missing_ids]), spec, buckets)
+    if spec.bucket_by:
+        rows = rows.withColumn("_bucket", bucket_of(spec, spec.bucket_by, buckets))
+        rows = rows.hint("rebalance", *spec.partition_by, "_bucket")
+    elif spec.sort_by:
+        rows = rows.orderBy(*folder_columns(spec), *spec.sort_by)
+    elif folder_columns(spec) and spec.gather:
+        rows = rows.hint("rebalance", *folder_columns(spec))
+    names = dict.fromkeys([*spec.names, *folder_columns(spec)])
+    return rows.select([F.monotonically_increasing_id().alias(name) if name in missing_ids else name for name in names])
+
+
+def merged(
+    stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame], spec: TableSpec, buckets: int
+) -> DataFrame:
+    """``change`` of the stored rows that have one of ``keys``, arranged, and the other stored rows.
+
+    Those are already laid out. If the keys are few enough to broadcast, they are copied without a shuffle.
+    """
+    offered = keys.toDF(*[f"_offered_{name}" for name in keys.columns])
+    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_offered_{name}")) for name in keys.columns)
+    met, others = (stored.join(offered, same_key, how) for how in ("left_semi", "left_anti"))
+    return arranged(change(met), spec, buckets).unionByName(with_key_part(others, spec, buckets))
 
 
 def partition_values(rows: DataFrame, column: str) -> list:

@@ -10,13 +10,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem
-from starwright.scratch import folder_under, unique_name
+from starwright.scratch import folder_under, materialize, unique_name
+from starwright.session import task_count
 from starwright.sinks.commits import Commit, latest_commit, publish_commit
-from starwright.sinks.layout import arranged, partition_values
+from starwright.sinks.layout import KEY_PART, arranged, folder_columns, merged, partition_values, with_key_part
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
@@ -25,16 +26,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with at most one partition column, whose partitions can be replaced one by one."""
+    """A table whose partition folders can be replaced one by one."""
 
     spark: SparkSession
     spec: TableSpec
     path: str
 
-    def __post_init__(self) -> None:
-        if len(self.spec.partition_by) > 1:
-            raise ValueError(f"{self.spec.name} may have one partition column at most")
-
     @classmethod
     def under(cls, spark: SparkSession, spec: TableSpec, root: str | None = None) -> VersionedTable:
         """The table in the folder of its name under ``root``, or in a new scratch folder."""
@@ -52,34 +49,57 @@ class VersionedTable:
         """Whether a stream's batch is already stored, as it may be when the stream restarts."""
         return batch_id <= latest_commit(self.spark, self.path).batch_id
 
+    def last_batch(self) -> int:
+        """The id of the last batch that is stored, or -1."""
+        return latest_commit(self.spark, self.path).batch_id
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         current = latest_commit(self.spark, self.path)
-        self._commit(current, current.folders, rows, batch_id)
+        self._commit(current, current.folders, arranged(rows, self.spec, self._buckets(current)), batch_id)
 
     def replace(self, rows: DataFrame, partitions: Sequence | None = None, batch_id: int | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows, or only of those in the listed ``partitions``."""
+        """Put ``rows`` in the place of all stored rows, or only of those in the listed outermost ``partitions``."""
         current = latest_commit(self.spark, self.path)
         kept = []
         if partitions is not None:
             if not self.spec.partition_by:
                 raise ValueError(f"{self.spec.name} has no partitions")
-            replaced = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-            kept = [folder for folder in current.folders if unquote(folder.rpartition("=")[2]) not in replaced]
-        self._commit(current, kept, rows, batch_id)
-
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+            replaced = _in_partitions(current.folders, self.spec.partition_by[0], partitions)
+            kept = [folder for folder in current.folders if folder not in replaced]
+        self._commit(current, kept, arranged(rows, self.spec, self._buckets(current)), batch_id)
+
+    def rewrite(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        among: Column | None = None,
+    ) -> None:
         """Put ``change(rows)`` in the place of some stored rows, among which are all that have one of ``keys``.
 
-        Of a partitioned table, only the folders that hold such a row are read again and rewritten.
+        Only the parts that the keys hash to are read, and of a partitioned table only the folders that hold such a
+        row are rewritten. ``among`` may narrow the search by a condition on the partition columns.
         """
-        current = latest_commit(self.spark, self.path)
-        touched = set(current.folders)
-        if touched and self.spec.partition_by:
-            write_and_partition = F.substring_index(filesystem.relative_path(self.spark, self.path), "/", 2)
-            stored_keys = self._scan(touched).select(*keys.columns, write_and_partition.alias("_folder"))
-            touched = set(partition_values(stored_keys.join(keys, keys.columns, "left_semi"), "_folder"))
+        current, spec = latest_commit(self.spark, self.path), self.spec
+        if not current.folders or not folder_columns(spec):
+            self.replace(change(self._scan(current.folders)), batch_id=batch_id)
+            return
+        keys, touched, buckets = materialize(keys, "keys"), set(current.folders), self._buckets(current)
+        if spec.hash_by:
+            touched = _in_partitions(touched, KEY_PART, partition_values(with_key_part(keys, spec, buckets), KEY_PART))
+        if spec.partition_by and touched:
+            folder = F.substring_index(filesystem.relative_path(self.spark, self.path), "/", 1 + self._depth)
+            stored = self._scan(touched).withColumn("_folder", folder).where(F.lit(True) if among is None else among)
+            touched = set(partition_values(stored.join(keys, keys.columns, "left_semi"), "_folder"))
         kept = [folder for folder in current.folders if folder not in touched]
-        self._commit(current, kept, change(self._scan(touched)), None)
+        self._commit(current, kept, merged(self._scan(touched), keys, change, spec, buckets), batch_id)
+
+    @property
+    def _depth(self) -> int:
+        return len(folder_columns(self.spec))
+
+    def _buckets(self, current: Commit) -> int:
+        return current.buckets or task_count(self.spark)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -87,12 +107,18 @@ class VersionedTable:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(self.spec.names)
 
-    def _commit(self, current: Commit, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
+    def _commit(self, current: Commit, kept: list[str], arranged_rows: DataFrame, batch_id: int | None) -> None:
         number = current.number + 1
         folder = f"write_id={unique_name(f'w{number:06d}')}"
-        arranged(rows, self.spec).write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{folder}")
+        arranged_rows.write.partitionBy(*folder_columns(self.spec)).parquet(f"{self.path}/{folder}")
         written = [folder]
-        if self.spec.partition_by:
-            written = [f"{folder}/{name}" for name in filesystem.subfolders(self.spark, f"{self.path}/{folder}")]
+        if self._depth:
+            partitions = filesystem.subfolders(self.spark, f"{self.path}/{folder}", self._depth)
+            written = [f"{folder}/{name}" for name in partitions]
         last_batch = current.batch_id if batch_id is None else batch_id
-        publish_commit(self.spark, self.path, Commit(number, kept + written, last_batch))
+        publish_commit(self.spark, self.path, Commit(number, kept + written, last_batch, self._buckets(current)))
+
+
+def _in_partitions(folders: Collection[str], column: str, values: Sequence) -> set[str]:
+    names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
+    return {folder for folder in folders if names.intersection(map(unquote, folder.split("/")))}

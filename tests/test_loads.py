@@ -21,11 +21,12 @@ BATCH = "id int, name string, level string, seen int"
 TRACKS = TableSpec("tracks", {"id": "string", "seconds": "decimal(4,0)"}, required=("id",), widths={"id": 3})
 
 
-@pytest.fixture(params=["versioned", "catalog"])
+@pytest.fixture(params=["versioned", "catalog", "versioned in parts", "catalog in parts"])
 def people(request, spark):
-    if request.param == "versioned":
-        return VersionedTable.under(spark, PEOPLE)
-    bucketed = replace(PEOPLE, bucket_by="id")
+    spec = replace(PEOPLE, hash_by="id") if request.param.endswith("parts") else PEOPLE
+    if request.param.startswith("versioned"):
+        return VersionedTable.under(spark, spec)
+    bucketed = replace(spec, bucket_by="id")
     return Namespace.under(spark, "test", [bucketed]).table(bucketed)
 
 
@@ -50,6 +51,17 @@ def test_the_last_write_replaces_a_row_whole(people, frame):
     assert_rows(people.read(), [(1, None, "paid"), (2, "Pim", "paid")])
 
 
+@pytest.mark.parametrize("people", ["versioned in parts", "catalog in parts"], indirect=True)
+def test_a_batch_of_one_key_leaves_the_files_of_other_parts(people, frame):
+    loads.upsert_rows(people, frame(BATCH, [(key, "old", "free", 0) for key in range(100)]), ["seen"])
+    for key in (7, 8, 7):
+        files_before = set(people.read().inputFiles())
+        loads.upsert_rows(people, frame(BATCH, [(key, "new", "paid", 1)]), ["seen"])
+        rewritten = {file.rpartition("/")[0] for file in files_before.difference(people.read().inputFiles())}
+        assert len(rewritten) == 1 < len(files_before)
+    assert_rows(people.read().select("id", "name"), [(key, "new" if key in (7, 8) else "old") for key in range(100)])
+
+
 def test_a_write_that_stops_leaves_the_earlier_rows(spark, people, frame):
     people.append(frame(BATCH, [(1, "Ona", "free", 1)]))
     fails_midway = F.when(F.col("id") == 50, F.raise_error("lost")).otherwise("x")
@@ -90,6 +102,8 @@ def test_ids_continue_from_the_stored_maximum(spark, frame):
     for batch in ([], [(9,), (8,)], [], [(1,)]):
         loads.append_numbered(table, frame("time int", batch), first_id=100, order=["time"])
     assert_rows(table.read(), [(100, 8), (101, 9), (102, 1)])
+    table.replace(frame("id bigint, time int", [(5, 0)]))
+    assert loads.next_id(table) == 6
 
 
 def test_rows_that_break_a_constraint_are_set_aside_with_the_reason(spark, frame, tmp_path):

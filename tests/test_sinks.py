@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import itertools
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem, scratch
+from starwright.concurrency import run_together
 from starwright.operators.lookup import lookup
-from starwright.sinks import FolderTable, Namespace, VersionedTable, superseded_folders, write_quoted_csv
+from starwright.sinks import FolderTable, Namespace, VersionedTable, catalog, superseded_folders, write_quoted_csv
 from starwright.sinks.commits import Commit, publish_commit
 from starwright.sinks.jdbc import Database
 from starwright.sources.files import read_quoted_csv
@@ -69,6 +72,35 @@ def test_a_catalog_that_lost_a_table_finds_its_rows_again(spark, frame):
     assert_rows(table.read(), [("a", 1), ("c", 2)])
 
 
+@pytest.mark.parametrize("layout", [{}, {"hash_by": "code", "bucket_by": "code"}], ids=["plain", "in parts"])
+def test_a_table_stays_readable_wherever_its_replacement_stops(spark, frame, monkeypatch, layout):
+    spec = replace(ITEMS, **layout)
+    table = Namespace.under(spark, "test", [spec]).table(spec)
+    table.replace(frame(ROWS, [("a", -1)]))
+
+    def stopping(step, allowed_steps):
+        def counted(*arguments):
+            if next(allowed_steps, None) is None:
+                raise InterruptedError
+            return step(*arguments)
+
+        return counted
+
+    for steps in itertools.count():
+        before, allowed, after = in_order(table.read()), iter(range(steps)), [("a", steps)]
+        try:
+            with monkeypatch.context() as patched:
+                patched.setattr(SparkSession, "sql", stopping(SparkSession.sql, allowed))
+                patched.setattr(catalog, "publish_commit", stopping(catalog.publish_commit, allowed))
+                table.replace(frame(ROWS, after))
+            break
+        except InterruptedError:
+            assert in_order(table.read()) in (before, after)
+            table.create()
+            assert in_order(table.read()) == in_order(table.read_files())
+    assert steps > 3 and in_order(table.read()) == after
+
+
 def test_a_namespace_checks_its_name_and_bucket_count(spark, database, tmp_path):
     with pytest.raises(ValueError, match="not a plain SQL name"):
         Namespace(spark, "a; DROP DATABASE b", str(tmp_path))
@@ -146,3 +178,14 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_released(spark, f
     scratch.release_scratch()
     assert not filesystem.exists(spark, stored)
     assert (shared / "someone_elses").exists()
+
+
+def test_a_scope_removes_what_its_own_threads_made(spark, frame):
+    rows = frame(ROWS, [("a", 1)])
+    outside = scratch.materialize(rows)
+    with scratch.scratch_scope(spark):
+        ((inside,),) = run_together(spark, [lambda: scratch.materialize(rows).inputFiles()])
+    assert not filesystem.exists(spark, inside) and outside.count() == 1
+    (file,) = outside.inputFiles()
+    scratch.discard(outside)
+    assert not filesystem.exists(spark, file)
