@@ -2,51 +2,78 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starwright.functions.codes import encode
 from starwright.operators.dedup import first_per_key
 from starwright.operators.reshape import all_of, where_present
 from starwright.scratch import materialize
 from starwright.session import task_count
+from starwright.sources.literals import literal_table
 
-# For the digest of each hot key, the number of salts over which its rows are dealt.
+# For the digest of each hot key, the number of salts over which its rows are dealt. A key is hot if it would fill
+# over half a task, so there are fewer of them than twice the tasks.
 Salts = Mapping[int, int]
 
-_TRACKED_KEYS = 1024
-_MAX_SALTED_KEYS = 64
 _SALTS_PER_TASK = 8
+_SAMPLED_ROWS_PER_TASK = 1000
+_SKETCHED_ONE_IN = 256
 
 
 def hot_key_salts(keys: DataFrame) -> Salts:
-    """Salts for the keys that would fill over half a task, found by a small sketch in one pass.
+    """Salts for all hot keys, found in a sample. ``keys`` holds the larger side's join columns, in the join's order."""
+    tasks, row_count = task_count(keys.sparkSession), keys.count()
+    sample_size = min(row_count, _SAMPLED_ROWS_PER_TASK * tasks)
+    counts = keys.sample(sample_size / max(row_count, 1), seed=0).groupBy(F.xxhash64(*keys.columns)).count()
+    return _salts(counts.where(F.col("count") > sample_size / tasks / 2).collect(), sample_size / tasks)
 
-    ``keys`` holds the join columns of the larger side, in the join's order. A stream can't be measured.
-    """
-    if keys.isStreaming:
-        return {}
-    tasks = task_count(keys.sparkSession)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys.columns), F.lit(_MAX_SALTED_KEYS), F.lit(_TRACKED_KEYS))
-    row_count, frequent = keys.coalesce(tasks).agg(F.count("*"), sketch).first()
-    rows_per_task = row_count / tasks
+
+class HotKeySketch:
+    """Finds hot keys while their rows are being written, which saves the scan of :func:`hot_key_salts`."""
+
+    def __init__(self, *key: str) -> None:
+        self._key, self._observation, self._tasks = key, Observation(), 0
+
+    def watch(self, rows: DataFrame, row_id: Column) -> DataFrame:
+        """The same rows. Writing them sketches a sample of the keys, chosen by the unique ``row_id``."""
+        self._tasks = task_count(rows.sparkSession)
+        is_sampled = all_of([F.hash(row_id) % _SKETCHED_ONE_IN == 0, *[F.col(name).isNotNull() for name in self._key]])
+        digest = F.when(is_sampled, F.xxhash64(*self._key))
+        frequent = F.call_function("approx_top_k", digest, F.lit(2 * self._tasks + 1), F.lit(16 * self._tasks))
+        return rows.observe(self._observation, F.count(digest).alias("sampled"), F.to_json(frequent).alias("frequent"))
+
+    def salts(self) -> Salts:
+        """The salts, once the watched rows are written."""
+        seen = self._observation.get
+        counts = [(entry["item"], entry["count"]) for entry in json.loads(seen["frequent"]) if "item" in entry]
+        return _salts(counts, seen["sampled"] / self._tasks)
+
+
+def _salts(counts: Iterable[tuple[int, int]], rows_per_task: float) -> Salts:
     return {
         digest: min(math.ceil(_SALTS_PER_TASK * count / rows_per_task), count)
-        for digest, count in frequent
-        if count > rows_per_task / 2
+        for digest, count in counts
+        if count > max(rows_per_task / 2, 1)
     }
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", salts: Salts | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salts: Salts | None = None,
+    salted_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner or left join on equally named columns, in which a hot key is split over many tasks.
 
     Nothing is hinted: Spark broadcasts a side only if its measured size is small. Beyond that, the left rows of
     the keys in ``salts`` are dealt out by their content, and those keys' right rows are copied to every salt.
+    ``salted_by`` names the columns that the salts were found for, if those are only some of ``on``.
 
     Other keys are left to adaptive execution. It splits oversized partitions, but only if both sides come
     straight from a shuffle and no later step relies on the join's partitioning; an aggregation on the key,
@@ -62,7 +89,12 @@ def balanced_join(
     left, right = (side.withColumn("_digest", F.xxhash64(*on)) for side in (left, right))
     if not salts:
         return left.join(right, ["_digest", *on], how).drop("_digest")
-    salt_count = encode(F.col("_digest"), salts, unlisted=F.lit(1))
+    hot_keys = literal_table(left.sparkSession, {"_hot_key": "bigint", "_salt": "int"}, list(salts.items()))
+    left, right = (
+        side.join(F.broadcast(hot_keys), F.xxhash64(*(salted_by or on)) == F.col("_hot_key"), "left").drop("_hot_key")
+        for side in (left, right)
+    )
+    salt_count = F.coalesce("_salt", F.lit(1))
     # The partition number deals out even exact copies of a row.
     left = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), salt_count))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starwright.concurrency import run_together
 from starwright.sinks import write_quoted_csv
-from starwright.sources.files import number_lines, read_lines, read_quoted_csv
+from starwright.sinks.quarantine import set_aside
+from starwright.sources.files import CSV_FILES, list_files, number_lines, read_lines, read_quoted_csv, skipped_files
 from starwright.sources.records import with_csv_fields
 
 # The fields of a daily export, in file order, and those of them that the history keeps.
@@ -38,16 +39,19 @@ def listens(parsed: DataFrame) -> DataFrame:
 def export_history(spark: SparkSession, event_data: str, output: str, with_origin: bool = False) -> DataFrame:
     """Consolidate a folder of daily exports into fully quoted CSV at ``output/history``, and read that back.
 
-    Damaged lines go to ``output/rejected/lines``. ``with_origin`` adds each record's file and line number.
+    Damaged lines, and the names of files that aren't CSV, are set aside under ``output/rejected/lines``.
+    ``with_origin`` adds each record's file and line number.
     """
     columns = dict.fromkeys(HISTORY_FIELDS, "string") | (ORIGIN if with_origin else {})
-    parsed = number_lines(read_lines(spark, event_data, "*.csv"), parse_lines)
-    damaged = _filled_below_header(parsed, "damaged_line").select(*ORIGIN, "damaged_line")
+    parsed = number_lines(read_lines(spark, event_data, CSV_FILES.pattern), parse_lines)
+    damaged = _filled_below_header(parsed, "damaged_line")
+    rejected = damaged.select(*ORIGIN, F.col("damaged_line").alias("line"), F.lit("not a valid record").alias("reason"))
+    rejected = rejected.unionByName(skipped_files(list_files(spark, event_data), CSV_FILES), allowMissingColumns=True)
     run_together(
         spark,
         [
             lambda: write_quoted_csv(listens(parsed).select(*columns), f"{output}/history"),
-            lambda: damaged.write.parquet(f"{output}/rejected/lines", "overwrite"),
+            lambda: set_aside(rejected, f"{output}/rejected/lines"),
         ],
     )
     return read_quoted_csv(spark, f"{output}/history", columns)

@@ -1,4 +1,7 @@
-"""The four ways of turning plays into fact rows."""
+"""The four ways of turning plays into fact rows.
+
+Each takes the salts of the ``hits``, the titles with a large share of the plays; without them it scans for them.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from starwright.functions.codes import hash_key
 from starwright.functions.numbers import parse_id
 from starwright.functions.times import SECOND, utc_time
 from starwright.operators.dedup import first_per_key
-from starwright.operators.joins import balanced_join, hot_key_salts
+from starwright.operators.joins import Salts, balanced_join, hot_key_salts
 from starwright.operators.reshape import project, where_present
 from starwright.plans.star.events import plays
 from starwright.plans.star.tables import SONGPLAYS
@@ -21,6 +24,7 @@ BY_TITLE_AND_LENGTH = (*BY_TITLE, "length")
 
 _FACT_COLUMNS = SONGPLAYS.names[1:]
 _COPIED_COLUMNS = ("level", "session_id", "item_in_session", "location", "user_agent")
+EVENT_COLUMNS = ("page", "ts", "user_id", *_COPIED_COLUMNS, *BY_TITLE_AND_LENGTH)
 
 
 def as_played(catalog: DataFrame, *carried: str) -> DataFrame:
@@ -29,39 +33,43 @@ def as_played(catalog: DataFrame, *carried: str) -> DataFrame:
     return renamed.select(*BY_TITLE_AND_LENGTH, "song_id", "artist_id", *carried)
 
 
-def best_match_plays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def best_match_plays(events: DataFrame, songs: DataFrame, artists: DataFrame, hits: Salts | None = None) -> DataFrame:
     """Exactly one row per play, with the lowest stored song of equal title, artist name and length, if any."""
     catalog = balanced_join(songs, project(artists, artist_id="artist_id", artist_name="name"), ["artist_id"])
     lowest = first_per_key(as_played(catalog), BY_TITLE_AND_LENGTH, ["song_id"])
-    return with_songs(_decoded(events), lowest, BY_TITLE_AND_LENGTH, "left").select(_FACT_COLUMNS)
+    return with_songs(_decoded(events), lowest, BY_TITLE_AND_LENGTH, "left", hits).select(_FACT_COLUMNS)
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def matched_plays(events: DataFrame, catalog: DataFrame, hits: Salts | None = None) -> DataFrame:
     """One row per play and catalogue entry of equal title and artist. Plays without one vanish."""
-    return with_songs(_decoded(events), as_played(catalog).drop("length"), BY_TITLE).select(_FACT_COLUMNS)
+    songs = as_played(catalog).drop("length")
+    return with_songs(_decoded(events), songs, BY_TITLE, hits=hits).select(_FACT_COLUMNS)
 
 
-def distinct_matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def distinct_matched_plays(events: DataFrame, catalog: DataFrame, hits: Salts | None = None) -> DataFrame:
     """:func:`matched_plays` to the second and without repeats. Copies of a song go before they can multiply plays."""
     songs = as_played(catalog).drop("length").distinct()
-    return with_songs(_decoded(events, SECOND), songs, BY_TITLE).select(_FACT_COLUMNS).distinct()
+    return with_songs(_decoded(events, SECOND), songs, BY_TITLE, hits=hits).select(_FACT_COLUMNS).distinct()
 
 
-def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def hashed_plays(events: DataFrame, catalog: DataFrame, hits: Salts | None = None) -> DataFrame:
     """Every listener's play, once per song of equal title, artist and whole seconds, or once without a song.
 
-    The id is a hash of the play's content, so it is the same in every run. ``events`` may be a stream.
+    The id is a hash of the play's content, so it is the same in every run.
     """
     whole_seconds = {"length": F.round("length")}
     played = where_present(_decoded(events, SECOND), "user_id").withColumns(whole_seconds)
-    facts = with_songs(played, as_played(catalog).withColumns(whole_seconds), BY_TITLE_AND_LENGTH, "left")
+    facts = with_songs(played, as_played(catalog).withColumns(whole_seconds), BY_TITLE_AND_LENGTH, "left", hits)
     songplay_id = hash_key(*map(F.col, ("session_id", "start_time", "item_in_session", "song_id")))
     return facts.select(songplay_id.alias("songplay_id"), *_FACT_COLUMNS)
 
 
-def with_songs(played: DataFrame, songs: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def with_songs(
+    played: DataFrame, songs: DataFrame, on: Sequence[str], how: str = "inner", hits: Salts | None = None
+) -> DataFrame:
     """Join plays to songs, with the plays of each hit salted over many tasks."""
-    return balanced_join(played, songs, on, how, hot_key_salts(played.select(*on)))
+    hits = hot_key_salts(where_present(played, *BY_TITLE).select(*BY_TITLE)) if hits is None else hits
+    return balanced_join(played, songs, on, how, hits, salted_by=BY_TITLE)
 
 
 def with_month(facts: DataFrame) -> DataFrame:

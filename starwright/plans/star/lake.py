@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.concurrency import run_together
 from starwright.functions.times import WeekdayStyle
+from starwright.operators.joins import Salts
 from starwright.plans.star import dimensions, facts, tables
 from starwright.plans.star.inputs import read_inputs
 from starwright.sinks.folders import write_tables
@@ -27,18 +30,23 @@ def songs_spec(by_artist: bool = False) -> TableSpec:
 def run(
     spark: SparkSession, song_data: str, log_data: str, output: str, songs_by_artist: bool = False
 ) -> dict[str, DataFrame]:
-    """Turn the song and log JSON folders into the five tables under ``output``, and return them as stored."""
-    return write_star(*read_inputs(spark, song_data, log_data, output), output, songs_by_artist)
+    """Turn the song and log JSON folders into the five tables under ``output``, and return them as stored.
+
+    Lines and files that can't be read are set aside under ``output/rejected``.
+    """
+    inputs = read_inputs(spark, song_data, log_data)
+    write = partial(write_star, inputs.songs.accepted, inputs.events.accepted, output, songs_by_artist, inputs.hits)
+    return run_together(spark, [write, partial(inputs.keep_rejects, output)])[0]
 
 
 def write_star(
-    catalog: DataFrame, events: DataFrame, output: str, songs_by_artist: bool = False
+    catalog: DataFrame, events: DataFrame, output: str, songs_by_artist: bool = False, hits: Salts | None = None
 ) -> dict[str, DataFrame]:
     """Replace the five tables under ``output`` from parsed songs and events, and return them as stored."""
     return write_tables(
         output,
         [
-            (SONGPLAYS, facts.with_month(facts.matched_plays(events, catalog))),
+            (SONGPLAYS, facts.with_month(facts.matched_plays(events, catalog, hits))),
             (TIME, dimensions.time_rows(dimensions.play_times(events), WeekdayStyle.SHORT_NAME)),
             (songs_spec(songs_by_artist), dimensions.distinct_songs(catalog)),
             (tables.ARTISTS, dimensions.distinct_artists(catalog)),

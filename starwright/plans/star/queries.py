@@ -17,12 +17,11 @@ from starwright.concurrency import run_together
 from starwright.datasets import read_raw
 from starwright.functions.times import WeekdayStyle, epoch_millis, utc_time, weekday
 from starwright.operators import loads
-from starwright.operators.conform import Screened
 from starwright.operators.joins import hot_key_salts
 from starwright.operators.loads import LoadMode
 from starwright.operators.lookup import preview
 from starwright.operators.reshape import split_by, spread, stack, where_present
-from starwright.plans.star import dimensions, inputs, lake, repairs, tables
+from starwright.plans.star import dimensions, inputs, lake, repairs, stored, tables
 from starwright.plans.star.events import PLAY_ORDER, listener_plays, plays
 from starwright.plans.star.facts import BY_TITLE_AND_LENGTH
 from starwright.scratch import folder_under, materialize
@@ -30,14 +29,19 @@ from starwright.sinks import FolderTable, Namespace, VersionedTable
 from starwright.sinks.folders import write_table
 from starwright.sinks.jdbc import Database
 from starwright.sources.files import split_into_lines
-from starwright.sources.staging import stage_json
+from starwright.sources.staging import NUMBERED, as_staging_would, stage_json, staging_spec
 from starwright.specs import TableSpec
 
 SECOND_BATCH_FROM = dt.date(2018, 12, 1)
 
-TYPED_EVENTS = inputs.staging_spec(
-    "staging_events", {**inputs.EVENT_COLUMNS, "status": "int", "ts": "timestamp_ntz", "user_id": "bigint"}, gender=1
+TYPED_SONGS = staging_spec("staging_songs", tables.SONG_FIELDS, NUMBERED)
+TYPED_EVENTS = staging_spec(
+    "staging_events",
+    {**inputs.EVENT_COLUMNS, "status": "int", "ts": "timestamp_ntz", "user_id": "bigint"},
+    NUMBERED,
+    widths={"gender": 1},
 )
+EVENT_PATHS = inputs.JsonPaths().events
 TIME_IN_ALL_STYLES = replace(
     tables.TIME,
     columns={**tables.TIME.columns, "weekday_sunday": "int", "weekday_name": "string"},
@@ -108,21 +112,32 @@ def user_level_history(spark: SparkSession, data_dir: str, output: str | None =
 
 def stage_songs_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw song files as a typed staging table, their JSON keys matched to columns by name."""
-    return _staged_songs(spark, data_dir, output).accepted.select(*tables.SONG_FIELDS)
+    staged = stage_json(FolderTable.under(spark, TYPED_SONGS, output), _song_lines(spark, data_dir))
+    return staged.accepted.select(*tables.SONG_FIELDS)
 
 
 def stage_events_by_paths(
-    spark: SparkSession, data_dir: str, output: str | None = None, paths: Sequence[str] = inputs.EVENT_PATHS
+    spark: SparkSession, data_dir: str, output: str | None = None, paths: Sequence[str] = EVENT_PATHS
 ) -> DataFrame:
     """Raw log lines as a typed staging table, each column fed by its JSON path."""
-    return _staged_events(spark, data_dir, output, paths).accepted.select(*inputs.EVENT_COLUMNS)
+    staged = stage_json(FolderTable.under(spark, TYPED_EVENTS, output), _log_lines(spark, data_dir), paths)
+    return staged.accepted.select(*inputs.EVENT_COLUMNS)
 
 
-def staging_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The lines that staging quarantines, counted by file and reason, to tell which files to ask for again."""
-    staged = run_together(spark, [partial(stage, spark, data_dir, output) for stage in (_staged_songs, _staged_events)])
-    by_cause = stack(result.rejected for result in staged).groupBy("file_path", "reason")
-    return by_cause.agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
+def staging_rejects(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
+    """The lines that staging quarantines, counted by file and reason, to tell which files to ask for again.
+
+    With ``star``, a job's output folder, these are the lines that its loads have set aside. Without it they are
+    those of the raw zone that staging would reject, and nothing is written.
+    """
+    if star:
+        return stored.rejects_by_file(stored.read_rejected_lines(spark, star))
+    judged = [
+        as_staging_would(TYPED_SONGS, _song_lines(spark, data_dir)),
+        as_staging_would(TYPED_EVENTS, _log_lines(spark, data_dir), EVENT_PATHS),
+    ]
+    rejected = [lines.where(F.col("outcome") == "rejected").select(*NUMBERED, "reason") for lines in judged]
+    return stored.rejects_by_file(stack(rejected))
 
 
 def artists_insert_ignore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -137,7 +152,7 @@ def users_upsert_level(
     spark: SparkSession, data_dir: str, output: str | None = None, second_batch_from: dt.date = SECOND_BATCH_FROM
 ) -> DataFrame:
     """One row per listener, upserted in two batches: names from the first play, level from the latest."""
-    table = VersionedTable.under(spark, replace(tables.USERS, name="unique_users"), output)
+    table = VersionedTable.under(spark, replace(tables.USERS, name="unique_users", hash_by="user_id"), output)
     for batch in split_by(listener_plays(read_raw(spark, data_dir, "activity_log")), _is_before(second_batch_from)):
         loads.upsert_columns(table, batch, update=["level"], order=PLAY_ORDER)
     return table.read()
@@ -223,16 +238,12 @@ def preview_rows(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame
     return preview(read_raw(spark, data_dir, "song_catalog").select("file_path", *tables.SONGS.names), size)
 
 
-def _staged_songs(spark: SparkSession, data_dir: str, output: str | None) -> Screened:
-    lines = split_into_lines(spread(read_raw(spark, data_dir, "song_files")))
-    return stage_json(FolderTable.under(spark, inputs.STAGING_SONGS, output), lines)
+def _song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_into_lines(spread(read_raw(spark, data_dir, "song_files")))
 
 
-def _staged_events(
-    spark: SparkSession, data_dir: str, output: str | None, paths: Sequence[str] = inputs.EVENT_PATHS
-) -> Screened:
-    lines = spread(read_raw(spark, data_dir, "log_lines"))
-    return stage_json(FolderTable.under(spark, TYPED_EVENTS, output), lines, paths)
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_raw(spark, data_dir, "log_lines"))
 
 
 def _is_dated() -> Column:

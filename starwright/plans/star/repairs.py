@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright import filesystem
 from starwright.functions.times import utc_time
 from starwright.operators.dedup import first_per_key
 from starwright.operators.reshape import where_present
@@ -14,6 +15,7 @@ from starwright.plans.star.events import plays
 from starwright.plans.star.facts import BY_TITLE_AND_LENGTH, as_played, with_songs
 from starwright.plans.star.inputs import period_of, read_plays
 from starwright.sinks import VersionedTable
+from starwright.sinks.quarantine import set_aside
 from starwright.specs import TableSpec
 
 PLAYS_BY_PERIOD = TableSpec(
@@ -61,9 +63,16 @@ def load_all_periods(table: VersionedTable, events: DataFrame, load_run: int) ->
 
 
 def backfill_month(table: VersionedTable, log_data: str, execution_date: dt.date, load_run: int, rejects: str) -> None:
-    """Reload the folder of ``execution_date``'s month. No other month is read or rewritten."""
+    """Reload the folder of ``execution_date``'s month. No other month is read or rewritten.
+
+    A month without a folder is refused, and its stored plays stay.
+    """
     period = period_of(execution_date)
-    reloaded = _timed_plays(read_plays(table.spark, f"{log_data}/{period}", f"{rejects}/{period}"))
+    if not filesystem.matches_any(table.spark, f"{log_data}/{period}"):
+        raise FileNotFoundError(f"{log_data} has no folder {period} to reload; the stored month is unchanged")
+    played, rejected = read_plays(table.spark, f"{log_data}/{period}")
+    set_aside(rejected.withColumn("file_path", F.concat(F.lit(f"{period}/"), "file_path")), f"{rejects}/log_lines")
+    reloaded = _timed_plays(played)
     table.replace(reloaded.withColumns({"period": F.lit(period), "load_run": F.lit(load_run)}), partitions=[period])
 
 

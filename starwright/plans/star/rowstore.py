@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.concurrency import run_together
 from starwright.functions.times import WeekdayStyle
+from starwright.operators.joins import Salts
 from starwright.operators.loads import append_numbered, insert_ignore, insert_new, upsert_columns
-from starwright.plans.star import dimensions, facts
-from starwright.plans.star.events import PLAY_ORDER, with_listener
+from starwright.plans.star import dimensions, facts, tables
+from starwright.plans.star.events import PLAY_ORDER, listener_plays
 from starwright.plans.star.inputs import read_inputs
-from starwright.plans.star.tables import STAR
 from starwright.sinks import Namespace
+from starwright.sources.staging import SCANNED
 
-_FILE_ORDER = ("file_path", "file_position")
+USERS = replace(tables.USERS, hash_by="user_id")
+STAR = (tables.SONGPLAYS, USERS, tables.SONGS, tables.ARTISTS, tables.TIME)
 
 
 def run(
@@ -23,30 +28,38 @@ def run(
 
     With ``reset`` the database is dropped and created first. Without it the folders are a further delivery:
     stored songs, artists and times stay, users take their new level, and the plays are appended.
+    Lines and files that can't be read are set aside under ``output/rejected``.
     """
     namespace = Namespace(spark, database, output)
+    inputs = read_inputs(spark, song_data, log_data)
     if reset:
         namespace.drop(STAR)
+    load_star = partial(load, namespace, inputs.songs.accepted, inputs.events.accepted, inputs.hits)
+    return run_together(spark, [load_star, partial(inputs.keep_rejects, output)])[0]
+
+
+def load(namespace: Namespace, catalog: DataFrame, events: DataFrame, hits: Salts | None = None) -> dict[str, DataFrame]:
+    """Upsert parsed songs and events. Of several records of one song or artist, the first in the files stays."""
     namespace.create(STAR)
     songplays, users, songs, artists, time = map(namespace.table, STAR)
-    catalog, plays = read_inputs(spark, song_data, log_data, output)
+    file_order = [name for name in SCANNED if name in catalog.columns]
 
     def load_catalog_then_facts() -> None:
         run_together(
-            spark,
+            namespace.spark,
             [
-                lambda: insert_ignore(songs, catalog, _FILE_ORDER),
-                lambda: insert_ignore(artists, dimensions.with_artist_columns(catalog), _FILE_ORDER),
+                lambda: insert_ignore(songs, catalog, file_order),
+                lambda: insert_ignore(artists, dimensions.with_artist_columns(catalog), file_order),
             ],
         )
-        append_numbered(songplays, facts.best_match_plays(plays, songs.read(), artists.read()), first_id=1)
+        append_numbered(songplays, facts.best_match_plays(events, songs.read(), artists.read(), hits), first_id=1)
 
     run_together(
-        spark,
+        namespace.spark,
         [
             load_catalog_then_facts,
-            lambda: upsert_columns(users, with_listener(plays), update=["level"], order=PLAY_ORDER),
-            lambda: insert_new(time, dimensions.time_rows(dimensions.play_times(plays), WeekdayStyle.MONDAY_ZERO)),
+            lambda: upsert_columns(users, listener_plays(events), update=["level"], order=PLAY_ORDER),
+            lambda: insert_new(time, dimensions.time_rows(dimensions.play_times(events), WeekdayStyle.MONDAY_ZERO)),
         ],
     )
     return namespace.read(STAR)

@@ -1,38 +1,47 @@
 """One run of the recurring load: stage, append the fact, load the dimensions, pass the quality gate.
 
 Any scheduler may start it, and start it again after a failure. A ledger names the log files that are loaded;
-each run writes the plays of all other files into a partition of its own and enters them in the ledger last.
-A retry overwrites that partition, so nothing is appended twice. Log files must not change once delivered.
+each run parses only the other files, writes their plays into a partition of its own and enters them in the ledger
+last. A retry overwrites that partition, so nothing is appended twice. Log files must not change once delivered.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright import filesystem
 from starwright.concurrency import run_together
 from starwright.functions.times import WeekdayStyle
 from starwright.operators.joins import balanced_join
 from starwright.operators.loads import LoadMode, insert_new, load_dimension
 from starwright.operators.reshape import where_present
 from starwright.plans.star import dimensions, facts
-from starwright.plans.star.inputs import STAGING_EVENTS, STAGING_SONGS, period_of, stage_inputs
+from starwright.plans.star.inputs import STAGING_EVENTS, STAGING_SONGS, Delivery, JsonPaths, period_of, stage_inputs
 from starwright.plans.star.tables import ARTISTS, HASHED_SONGPLAYS, SONGS, TEXT_WEEKDAY_TIME, USERS
 from starwright.quality.checks import Expectation, expectation_report
 from starwright.quality.gate import enforce
 from starwright.scratch import materialize
-from starwright.sinks import Namespace
+from starwright.sinks import Namespace, VersionedTable
+from starwright.sinks.layout import partition_values
+from starwright.sources.files import with_scan_rows
+from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
-SONGPLAYS = replace(HASHED_SONGPLAYS, columns={**HASHED_SONGPLAYS.columns, "load_id": "int"}, partition_by=("load_id",))
+SONGPLAYS = replace(
+    HASHED_SONGPLAYS,
+    columns={**HASHED_SONGPLAYS.columns, "load_id": "int", "year": "int", "month": "int"},
+    partition_by=("load_id", "year", "month"),
+)
+TIME = replace(TEXT_WEEKDAY_TIME, partition_by=("year", "month"), gather=False)
 LEDGER = TableSpec("loaded_files", {"file_path": "string", "load_id": "int"}, key=("file_path",))
-STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TEXT_WEEKDAY_TIME)
-TABLES = (STAGING_EVENTS, STAGING_SONGS, LEDGER, *STAR)
+STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR)
 
 NO_NULL_IDS = (
     Expectation("users_null_id", "SELECT count_if(user_id IS NULL) FROM users", 0),
@@ -48,19 +57,35 @@ def run(
     database: str = "star_scheduled",
     execution_date: dt.date | None = None,
     truncate: Collection[str] = (),
+    checks: Sequence[Expectation] = (),
+    paths: JsonPaths = JsonPaths(),
 ) -> dict[str, DataFrame]:
     """Load what is new in the log, or in ``execution_date``'s month of it, and return the star's tables.
 
-    Dimensions named in ``truncate`` are emptied and filled from this run's staging tables; the others gain
-    the rows that they lack. Raises ``QualityError`` if users or songs hold a null id afterwards.
+    Dimensions named in ``truncate`` are emptied and filled anew, for which ``users`` has the loaded log files staged
+    again; the others gain the rows that they lack. A month that has no folder yet brings no play and leaves the users
+    as they are. Lines and files that can't be read are set aside under ``output/rejected``.
+
+    Raises ``QualityError`` if afterwards users or songs hold a null id, or one of the caller's ``checks`` fails;
+    their SQL knows the five tables by name. All failures are kept under ``output/failures``.
     """
     if unknown := set(truncate) - {USERS.name, SONGS.name, ARTISTS.name}:
         raise ValueError(f"only users, songs and artists can be truncated, not {', '.join(sorted(unknown))}")
-    namespace = Namespace(spark, database, output)
-    namespace.create(TABLES)
+    if not filesystem.matches_any(spark, log_data):
+        raise FileNotFoundError(f"there is no log at {log_data}")
     subfolder = f"{period_of(execution_date)}/" if execution_date else ""
-    catalog, events = stage_inputs(namespace, song_data, f"{log_data}/{subfolder}")
-    events = events.withColumn("file_path", F.concat(F.lit(subfolder), "file_path"))
+    if filesystem.matches_any(spark, f"{log_data}/{subfolder}"):
+        log = _named_from_root(Delivery.at(spark, f"{log_data}/{subfolder}"), subfolder)
+    else:
+        log, truncate = None, set(truncate) - {USERS.name}
+
+    namespace, ledger = Namespace(spark, database, output), VersionedTable.under(spark, LEDGER, output)
+    load_id = max(ledger.last_batch(), 0) + 1
+    new, _ = run_together(spark, [partial(_not_yet_loaded, log, ledger), partial(namespace.create, TABLES)])
+    staged = new._replace(lines=log.lines) if USERS.name in truncate else new
+    inputs = stage_inputs(namespace, Delivery.at(spark, song_data), staged, paths)
+    catalog, events = inputs.songs.accepted, inputs.events.accepted
+    new_events = _of_files(events, new.files) if USERS.name in truncate else events
 
     def load(spec: TableSpec, rows: DataFrame) -> None:
         load_dimension(namespace.table(spec), rows, LoadMode.TRUNCATE if spec.name in truncate else LoadMode.APPEND_NEW)
@@ -68,29 +93,46 @@ def run(
     run_together(
         spark,
         [
-            partial(_load_new_plays, namespace, catalog, events),
-            partial(load, USERS, dimensions.distinct_users(events)),
-            partial(load, SONGS, dimensions.distinct_songs(where_present(catalog, "song_id"))),
-            partial(load, ARTISTS, dimensions.distinct_artists(where_present(catalog, "artist_id"))),
+            lambda: _store_plays(namespace, facts.hashed_plays(new_events, catalog, inputs.hits), load_id),
+            lambda: load(USERS, dimensions.distinct_users(events)),
+            lambda: load(SONGS, dimensions.distinct_songs(where_present(catalog, "song_id"))),
+            lambda: load(ARTISTS, dimensions.distinct_artists(where_present(catalog, "artist_id"))),
+            partial(inputs.keep_rejects, output, load_id),
         ],
     )
+    ledger.append(new.files.withColumn("load_id", F.lit(load_id)), batch_id=load_id)
     star = namespace.read(STAR)
-    enforce({"expectations": expectation_report(spark, NO_NULL_IDS, star)})
+    enforce({"expectations": expectation_report(spark, [*NO_NULL_IDS, *checks], star)}, f"{output}/failures")
     return star
 
 
-def _load_new_plays(namespace: Namespace, catalog: DataFrame, events: DataFrame) -> None:
-    """Store the plays and times of the files that the ledger lacks, and then enter those files in it."""
-    songplays, time, ledger = map(namespace.table, (SONGPLAYS, TEXT_WEEKDAY_TIME, LEDGER))
-    load_id = (ledger.read().agg(F.max("load_id")).first()[0] or 0) + 1
-    new_files = events.select("file_path").distinct()
-    if load_id > 1:
-        # The ledger grows without end, so it meets only the names; the events meet the few names that are new.
-        new_files = materialize(new_files.join(ledger.read(), "file_path", "left_anti"), "files")
-        events = balanced_join(events, new_files, ["file_path"], "left_semi")
+def _named_from_root(log: Delivery, subfolder: str) -> Delivery:
+    return Delivery(*(rows.withColumn("file_path", F.concat(F.lit(subfolder), "file_path")) for rows in log))
+
+
+def _not_yet_loaded(log: Delivery | None, ledger: VersionedTable) -> Delivery:
+    """The files that the ledger lacks, found from the listing alone, and their lines.
+
+    Files older than all of those aren't opened. A loaded file that is younger is read, but dropped before parsing.
+    """
+    if log is None:
+        nothing = literal_table(ledger.spark, {"file_path": "string", "block": "bigint", "line": "string"})
+        return Delivery(nothing, nothing)
+    new_files = materialize(log.files.join(ledger.read(), "file_path", "left_anti"), "files")
+    oldest = new_files.agg(F.min(F.unix_micros("modified"))).first()[0]
+    recent = log.lines.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
+    return Delivery(_of_files(with_scan_rows(recent), new_files), new_files)
+
+
+def _of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return balanced_join(rows, files.select("file_path"), ["file_path"], "left_semi")
+
 
-    songplays.replace_partition(facts.hashed_plays(events, catalog), load_id)
+def _store_plays(namespace: Namespace, plays: DataFrame, load_id: int) -> None:
+    """Store a load's plays, and those of their times that the same months of ``time`` lack."""
+    songplays = namespace.table(SONGPLAYS)
+    songplays.replace_partition(facts.with_month(plays), load_id)
     loaded = songplays.read().where(F.col("load_id") == load_id)
-    insert_new(time, dimensions.time_rows(loaded, WeekdayStyle.SUNDAY_ZERO))
-    # Unlike an append, a replacement enters all of the names or none.
-    ledger.replace(ledger.read().union(new_files.withColumn("load_id", F.lit(load_id))))
+    period = F.concat_ws("-", "year", "month")
+    same_months = period.isin(partition_values(loaded.withColumn("period", period), "period"))
+    insert_new(namespace.table(TIME), dimensions.time_rows(loaded, WeekdayStyle.SUNDAY_ZERO), among=same_months)

@@ -1,4 +1,7 @@
-"""The raw JSON fields and the five tables of the star. Each job adds its own layout to these."""
+"""The raw JSON fields and the five tables of the star. Each job adds its own layout to these.
+
+The loads keep rows that break a required column or a width; the constraint audit reports them.
+"""
 
 from __future__ import annotations
 
@@ -54,6 +57,7 @@ SONGPLAYS = TableSpec(
         "user_agent": "string",
     },
     key=("songplay_id",),
+    required=("start_time", "user_id"),
     references={"start_time": "time", "user_id": "users", "song_id": "songs", "artist_id": "artists"},
     generated=("songplay_id",),
 )
@@ -64,12 +68,15 @@ USERS = TableSpec(
     "users",
     {"user_id": "bigint", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"},
     key=("user_id",),
+    required=("first_name", "last_name", "level"),
 )
 
 SONGS = TableSpec(
     "songs",
     {"song_id": "string", "title": "string", "artist_id": "string", "year": "int", "duration": "double"},
     key=("song_id",),
+    required=("title", "artist_id"),
+    widths={"title": 255, "artist_id": 255},
     references={"artist_id": "artists"},
 )
 
@@ -77,6 +84,8 @@ ARTISTS = TableSpec(
     "artists",
     {"artist_id": "string", "name": "string", "location": "string", "latitude": "double", "longitude": "double"},
     key=("artist_id",),
+    required=("name",),
+    widths={"artist_id": 255, "name": 255},
 )
 
 SONGS_BY_ARTIST = replace(SONGS, bucket_by="artist_id", sort_by=("artist_id", "song_id"))

@@ -6,16 +6,18 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.concurrency import run_together
 from starwright.functions.times import WeekdayStyle
-from starwright.operators.conform import conform
-from starwright.operators.loads import LoadMode, append_numbered, insert_new, load_dimension
-from starwright.operators.reshape import where_present
+from starwright.operators.conform import with_reason
+from starwright.operators.loads import LoadMode, insert_new, load_dimension, next_id
+from starwright.operators.numbering import number_rows
+from starwright.operators.reshape import split_by, where_present
 from starwright.plans.star import dimensions, facts, tables
-from starwright.plans.star.inputs import STAGING_EVENTS, STAGING_SONGS, stage_inputs
-from starwright.scratch import materialize
+from starwright.plans.star.inputs import STAGING_EVENTS, STAGING_SONGS, Delivery, JsonPaths, stage_inputs
 from starwright.sinks import Namespace
+from starwright.sinks.quarantine import set_aside
 
 SONGPLAYS = replace(tables.SONGPLAYS, required=("user_id", "song_id", "artist_id"))
 TIME = replace(tables.TEXT_WEEKDAY_TIME, sort_by=("start_time",))
@@ -29,22 +31,32 @@ def reset(spark: SparkSession, output: str, database: str = "star_warehouse") ->
 
 
 def load(
-    spark: SparkSession, song_data: str, log_data: str, output: str, database: str = "star_warehouse"
+    spark: SparkSession,
+    song_data: str,
+    log_data: str,
+    output: str,
+    database: str = "star_warehouse",
+    paths: JsonPaths = JsonPaths(),
 ) -> dict[str, DataFrame]:
-    """Stage the song and log JSON folders, add their rows to the star, and return its tables.
+    """Stage the song and log JSON folders by ``paths``, add their rows to the star, and return its tables.
 
-    Matched plays that lack a user, song or artist id go to ``output/rejected/songplays`` with the reason.
+    Lines and files that can't be read, and matched plays that lack a user, song or artist id, are set aside with the
+    reason under ``output/rejected``.
     """
     namespace = Namespace(spark, database, output)
     namespace.create(TABLES)
     songplays, users, songs, artists, time = map(namespace.table, STAR)
-    catalog, events = stage_inputs(namespace, song_data, log_data)
+    inputs = stage_inputs(namespace, Delivery.at(spark, song_data), Delivery.at(spark, log_data), paths)
+    catalog, events = inputs.songs.accepted, inputs.events.accepted
 
     def load_facts_then_time() -> None:
-        accepted, rejected = conform(materialize(facts.distinct_matched_plays(events, catalog)), SONGPLAYS)
-        set_aside = partial(rejected.write.parquet, f"{output}/rejected/songplays", "overwrite")
-        run_together(spark, [set_aside, partial(append_numbered, songplays, accepted, first_id=0)])
-        insert_new(time, dimensions.time_rows(songplays.read(), WeekdayStyle.SUNDAY_ZERO))
+        first_id, is_whole = next_id(songplays, first_id=0), F.col("reason").isNull()
+        matched = with_reason(facts.distinct_matched_plays(events, catalog, inputs.hits), SONGPLAYS)
+        accepted, rejected = split_by(number_rows(matched, "songplay_id", first_id, only=is_whole), is_whole)
+        keep_rejected = partial(set_aside, rejected.drop("songplay_id"), f"{output}/rejected/songplays")
+        run_together(spark, [keep_rejected, partial(songplays.append, accepted)])
+        appended = songplays.read().where(F.col("songplay_id") >= first_id)
+        insert_new(time, dimensions.time_rows(appended, WeekdayStyle.SUNDAY_ZERO))
 
     add_missing = partial(load_dimension, mode=LoadMode.APPEND_NEW)
     run_together(
@@ -54,6 +66,7 @@ def load(
             lambda: add_missing(users, dimensions.distinct_users(events)),
             lambda: add_missing(songs, dimensions.distinct_songs(where_present(catalog, "song_id"))),
             lambda: add_missing(artists, dimensions.distinct_artists(where_present(catalog, "artist_id"))),
+            partial(inputs.keep_rejects, output),
         ],
     )
     return namespace.read(STAR)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import is_integer, is_numeric
 from starwright.functions.text import is_filled
 from starwright.operators.reshape import project
-from starwright.sources.files import read_csv, read_lines
+from starwright.sources.files import JSON_FILES, read_csv, read_lines
 from starwright.sources.records import with_json_object
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
@@ -89,6 +89,6 @@ def json_field_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_json(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+def profile_json(spark: SparkSession, folder: str, pattern: str = JSON_FILES.pattern) -> DataFrame:
     """:func:`json_field_types` of the JSON files under a folder, for which no schema is declared."""
     return json_field_types(read_lines(spark, folder, pattern))

@@ -4,40 +4,60 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starwright import filesystem
-from starwright.concurrency import run_together
 from starwright.functions.text import is_blank
-from starwright.operators.reshape import split_by, union_by_name
+from starwright.operators.reshape import project, split_by
 from starwright.scratch import materialize
 from starwright.session import task_count
+from starwright.sinks.quarantine import set_aside
 from starwright.sources.records import DOUBLED_QUOTES, with_json_fields
 from starwright.specs import ddl
 
-UNREADABLE = "unreadable_line"
-JSON_FILES = "*.json{,.gz,.bz2,.lz4,.snappy}"
+# The endings of the compressed files that Spark unpacks as it reads.
+_CODECS = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
 
 
-def _tree_reader(spark: SparkSession, pattern: str) -> DataFrameReader:
+class FileFormat(NamedTuple):
+    """The files that a reader takes, by the ending of their name, plain or compressed."""
+
+    name: str
+    endings: tuple[str, ...]
+
+    @property
+    def pattern(self) -> str:
+        return f"*.{{{','.join(self.endings)}}}{{,.{',.'.join(_CODECS)}}}"
+
+    def includes(self, path: Column) -> Column:
+        return path.rlike(rf"\.(?:{'|'.join(self.endings)})(?:\.(?:{'|'.join(_CODECS)}))?\z")
+
+
+JSON_FILES = FileFormat("JSON", ("json", "jsonl", "ndjson"))
+CSV_FILES = FileFormat("CSV", ("csv",))
+
+
+def _tree_reader(spark: SparkSession, pattern: str = "*") -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
-def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str], pattern: str = JSON_FILES) -> DataFrame:
-    """JSON lines at any depth under a folder or glob, with declared fields; other keys are dropped.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, modified)`` of the files at any depth under a folder, hidden and zero-length ones aside."""
+    files = _tree_reader(spark).format("binaryFile").load(folder)
+    listed = project(files, file_path=filesystem.relative_path(spark, folder), modified="modificationTime")
+    # No file is opened, so a task can take far more of them than Spark would give it.
+    return listed.coalesce(task_count(spark))
 
-    Three columns are added. ``file_path`` and ``file_position`` order the records as they lie in the files.
-    ``unreadable_line`` holds the text of a line that is damaged or doesn't fit the declared types.
-    """
-    reader = _tree_reader(spark, pattern).schema(ddl({**fields, UNREADABLE: "string"}))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return reader.json(folder, columnNameOfCorruptRecord=UNREADABLE).withColumns(
-        {"file_path": filesystem.relative_path(spark, folder), "file_position": position}
-    )
+
+def skipped_files(listed: DataFrame, wanted: FileFormat) -> DataFrame:
+    """``(file_path, reason)`` of the listed files that a reader of the ``wanted`` format passes over."""
+    others = listed.where(~wanted.includes(F.col("file_path")))
+    return project(others, file_path="file_path", reason=F.lit(f"not named as a {wanted.name} file"))
 
 
 def read_json_strictly(
@@ -46,31 +66,23 @@ def read_json_strictly(
     """``file_path`` and the declared fields of every line, in a tree of small files, that is exactly one JSON object.
 
     A value of the wrong type is null and costs its record nothing else. Other lines, blank ones aside, are
-    written with their file to ``rejects/malformed``.
+    set aside with their file under ``rejects/malformed``.
     """
     line = F.col("line")
     lines = split_into_lines(read_whole_files(spark, folder, pattern))
     parsed = with_json_fields(lines.where(~is_blank(line)), line, fields)
-    records = parsed.select("file_path", *fields, F.when(~F.col("is_object"), line).alias(UNREADABLE))
-    return set_aside_unreadable(compacted(records), f"{rejects}/malformed")
+    records = parsed.select("file_path", *fields, F.when(~F.col("is_object"), line).alias("line"))
+    readable, malformed = split_by(materialize(in_few_tasks(records), "records"), line.isNull())
+    set_aside(malformed.select("file_path", "line"), f"{rejects}/malformed")
+    return readable.drop("line")
 
 
-def compacted(records: DataFrame) -> DataFrame:
-    """The records of very many small files, read once into a scratch table of few files.
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the tasks of a scan without a shuffle. Spark gives each only a few dozen files, however small they are."""
+    return scan.coalesce(task_count(scan.sparkSession))
 
-    Spark gives a task only a few dozen files however small they are, so its tasks are merged without a shuffle.
-    """
-    return materialize(records.coalesce(task_count(records.sparkSession)), "records")
-
-
-def set_aside_unreadable(records: DataFrame, rejects: str) -> DataFrame:
-    """The readable records. The file and text of the others replace the Parquet folder ``rejects``."""
-    unreadable, readable = split_by(records, F.col(UNREADABLE).isNotNull())
-    unreadable.select("file_path", UNREADABLE).write.parquet(rejects, "overwrite")
-    return readable.drop(UNREADABLE)
 
-
-def read_json_inferred(spark: SparkSession, folder: str, pattern: str = JSON_FILES) -> DataFrame:
+def read_json_inferred(spark: SparkSession, folder: str, pattern: str = JSON_FILES.pattern) -> DataFrame:
     """JSON lines with the schema that Spark infers from all of them, at the cost of an extra pass."""
     return _tree_reader(spark, pattern).json(folder)
 
@@ -102,11 +114,25 @@ def number_lines(scan: DataFrame, parse: Callable[[DataFrame], DataFrame] | None
     A large file is still read by many tasks. The lines are stored once, and each block's offset is worked out
     from that table. ``parse`` may turn ``line`` into other columns first, but must keep every row.
     """
-    scan = scan.withColumn("scan_row", F.monotonically_increasing_id())
+    scan = with_scan_rows(scan)
     lines = materialize(parse(scan) if parse else scan, "lines")
+    return with_line_numbers(lines, materialize(block_shifts(lines), "shifts"))
+
+
+def with_scan_rows(scan: DataFrame) -> DataFrame:
+    """Add, unless it is there, ``scan_row``: it counts up within each block of a scan that is not yet shuffled."""
+    return scan if "scan_row" in scan.columns else scan.withColumn("scan_row", F.monotonically_increasing_id())
+
+
+def block_shifts(lines: DataFrame) -> DataFrame:
+    """Per ``(file_path, block)``, the ``shift`` from ``scan_row`` to the line number, given a row for every line."""
     blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("scan_row").alias("last_row"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = materialize(blocks.select("file_path", "block", (lines_so_far - F.col("last_row")).alias("shift")))
+    return blocks.select("file_path", "block", (lines_so_far - F.col("last_row")).alias("shift"))
+
+
+def with_line_numbers(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Put ``line_no`` in the place of ``block`` and ``scan_row`` in any of the lines that ``shifts`` came from."""
     content = lines.drop("file_path", "block", "scan_row").columns
     line_no = (F.col("scan_row") + F.col("shift")).alias("line_no")
     return lines.join(shifts, ["file_path", "block"]).select("file_path", line_no, *content)
@@ -152,11 +178,21 @@ def read_quoted_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]
 
 
 def read_parquet_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Combine the Parquet deliveries in a folder, one per file or subfolder, whose columns may differ.
+    """Combine the Parquet files at any depth under a folder, whose columns may differ, in one scan.
 
-    Each delivery's columns are found from its own files.
+    Every file's columns count, sorted by name. A row has null in those that its own file lacks.
     """
-    names = filesystem.subfolders(spark, folder) + filesystem.files(spark, folder)
-    if not names:
+    if not (filesystem.subfolders(spark, folder) or filesystem.files(spark, folder)):
         raise FileNotFoundError(f"{folder} holds no delivery")
-    return union_by_name(run_together(spark, [partial(spark.read.parquet, f"{folder}/{name}") for name in names]))
+    rows = _tree_reader(spark).parquet(folder, mergeSchema=True)
+    return rows.select(sorted(rows.columns))
+
+
+def read_parquet_if_any(spark: SparkSession, *folders: str) -> DataFrame | None:
+    """The table in one folder, or in several parts of one, in its files' own schema; ``None`` if it has no file."""
+    try:
+        return spark.read.parquet(*folders, recursiveFileLookup=len(folders) > 1)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        return None

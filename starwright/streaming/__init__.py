@@ -2,4 +2,6 @@
 
 Events may come weeks late and must all count, so no watermark can ever close a window. Rather than let Spark's
 state store grow without end, each load merges its batches into the stored table, which serves as the state.
+
+A load takes its ``log`` as a stream of raw JSON lines, from ``feeds.arriving_lines``, or of events that are parsed.
 """

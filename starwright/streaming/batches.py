@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwright.plans.star.inputs import parse_events
+from starwright.scratch import scratch_scope
 from starwright.sinks import VersionedTable
+from starwright.sinks.quarantine import set_aside
+
+# As at the intake, an event is incomplete without these.
+REQUIRED_COLUMNS = ("ts", "session_id")
 
 
 def drain_into(table: VersionedTable, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataFrame:
@@ -14,13 +20,38 @@ def drain_into(table: VersionedTable, stream: DataFrame, store: Callable[[DataFr
 
     ``store`` must end by writing to ``table`` under that batch id. Spark offers a batch again if it stopped
     before recording its progress, and the id tells whether the table has it already. The progress is kept
-    inside the table's folder, so that the two can't be restored or discarded apart.
+    inside the table's folder, so that the two can't be restored or discarded apart. The scratch tables of a
+    batch are removed once it is stored.
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            store(batch, batch_id)
+            with scratch_scope(table.spark):
+                store(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(store_once).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{table.path}/_progress").awaitTermination()
     return table.read()
+
+
+def drain_events(
+    table: VersionedTable, log: DataFrame, columns: Sequence[str], store: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """:func:`drain_into` with the given columns of the events in ``log``, a stream of events or of raw lines.
+
+    A line that gives no event, unless it is blank, is set aside with the reason in :func:`rejected_lines_folder`.
+    """
+    if "line" not in log.columns:
+        return drain_into(table, log.select(*columns), store)
+
+    def parse_and_store(lines: DataFrame, batch_id: int) -> None:
+        events, rejected = parse_events(lines, columns, REQUIRED_COLUMNS)
+        set_aside(rejected, rejected_lines_folder(table.path), batch_id)
+        store(events.select(*columns), batch_id)
+
+    return drain_into(table, log, parse_and_store)
+
+
+def rejected_lines_folder(table_path: str) -> str:
+    """Where a stream into the table at a path keeps the lines that it couldn't load, in one folder per batch."""
+    return f"{table_path}/_rejected/lines"

@@ -11,7 +11,7 @@ from starwright.scratch import materialize
 from starwright.sinks import VersionedTable
 from starwright.sinks.layout import in_partitions, partition_values
 from starwright.specs import TableSpec
-from starwright.streaming.batches import drain_into
+from starwright.streaming.batches import drain_events
 
 _EVENT = {
     "session_id": "bigint",
@@ -27,20 +27,21 @@ UNIQUE_EVENTS = TableSpec(
 )
 
 
-def store_unique_events(events: DataFrame, output: str) -> DataFrame:
+def store_unique_events(log: DataFrame, output: str) -> DataFrame:
     """Append the events that the table doesn't hold yet, and return the table.
 
     A repeat has the time of its original, so a batch is compared only with the weeks that its own events fall in.
     """
-    table = VersionedTable(events.sparkSession, UNIQUE_EVENTS, output)
+    table = VersionedTable(log.sparkSession, UNIQUE_EVENTS, output)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        offered = batch.distinct().withColumn("event_week", week_start(F.col("event_time").cast("date")))
+    def store(events: DataFrame, batch_id: int) -> None:
+        timed = events.withColumn("event_time", utc_time(F.col("ts"))).select(*_EVENT)
+        offered = timed.distinct().withColumn("event_week", week_start(F.col("event_time").cast("date")))
         table.append(offered if table.is_new() else unseen(materialize(offered, "batch")), batch_id)
 
     def unseen(offered: DataFrame) -> DataFrame:
         same_weeks = table.read().where(in_partitions("event_week", partition_values(offered, "event_week")))
         return not_yet_in(offered, same_weeks, UNIQUE_EVENTS.key)
 
-    timed = events.withColumn("event_time", utc_time(F.col("ts"))).select(*_EVENT)
-    return drain_into(table, timed, store).select(*_EVENT)
+    columns = ["ts" if name == "event_time" else name for name in _EVENT]
+    return drain_events(table, log, columns, store).select(*_EVENT)

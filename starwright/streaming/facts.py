@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from starwright.plans.star.facts import hashed_plays, with_month
+from starwright.plans.star.facts import EVENT_COLUMNS, hashed_plays, with_month
 from starwright.plans.star.tables import HASHED_SONGPLAYS
+from starwright.sinks import VersionedTable
+from starwright.streaming.batches import drain_events
+
+SONGPLAYS = replace(
+    HASHED_SONGPLAYS,
+    columns={**HASHED_SONGPLAYS.columns, "year": "int", "month": "int"},
+    partition_by=("year", "month"),
+    gather=False,
+)
 
 
-def load_facts(events: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
-    """Match a stream of events to the catalogue, append the plays to ``output`` by month, and return the fact.
+def load_facts(log: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
+    """Match the plays of a stream to the catalogue, append them to ``output`` by month, and return the fact.
 
-    The join keeps no state, and Spark's file sink shows readers only the files of completed batches.
+    The join keeps no state, and the hits of each batch are salted.
     """
-    facts = with_month(hashed_plays(events, catalog))
-    writer = facts.writeStream.partitionBy("year", "month").trigger(availableNow=True)
-    writer.start(output, "parquet", checkpointLocation=f"{output}/_progress").awaitTermination()
-    return events.sparkSession.read.schema(facts.schema).parquet(output).select(HASHED_SONGPLAYS.names)
+    table = VersionedTable(log.sparkSession, SONGPLAYS, output)
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        table.append(with_month(hashed_plays(events, catalog)), batch_id)
+
+    return drain_events(table, log, EVENT_COLUMNS, store).select(HASHED_SONGPLAYS.names)

@@ -1,31 +1,25 @@
-"""The JSON files under a log folder, as streams. A file is read once, so it must be complete when it appears."""
+"""The JSON files under a log folder, as a stream. A file is read once, so it must be complete when it appears."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from starwright.datasets import MAX_BATCH_BYTES
-from starwright.plans.star.inputs import EVENT_NAMES
-from starwright.plans.star.tables import EVENT_FIELDS
-from starwright.sources.files import JSON_FILES, UNREADABLE, lines_in_blocks
-from starwright.specs import ddl
+from starwright.sinks.folders import write_table
+from starwright.sources.files import JSON_FILES, lines_in_blocks, list_files, skipped_files
+from starwright.specs import TableSpec
 
-
-def arriving_events(spark: SparkSession, log_data: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The readable events, in the declared schema. The intake load is what quarantines the other lines."""
-    schema = ddl({**EVENT_FIELDS, UNREADABLE: "string"})
-    records = _reader(spark, max_batch_bytes).json(log_data, schema, columnNameOfCorruptRecord=UNREADABLE)
-    return records.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE).withColumnsRenamed(EVENT_NAMES)
+SKIPPED_FILES = TableSpec("skipped_files", {"file_path": "string", "reason": "string"})
 
 
 def arriving_lines(spark: SparkSession, log_data: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """``(file_path, block, line)`` of every line, unparsed."""
-    return lines_in_blocks(_reader(spark, max_batch_bytes), spark, log_data)
+    """``(file_path, block, line)`` of every line, unparsed. Each load parses the fields that it declares."""
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, pathGlobFilter=JSON_FILES.pattern, maxBytesPerTrigger=max_batch_bytes
+    )
+    return lines_in_blocks(reader, spark, log_data)
 
 
-def _reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.options(
-        recursiveFileLookup=True, pathGlobFilter=JSON_FILES, maxBytesPerTrigger=max_batch_bytes
-    )
+def report_skipped_files(spark: SparkSession, log_data: str, output: str) -> DataFrame:
+    """Replace ``output/skipped_files`` with the files now in the log folder that the stream passes over."""
+    return write_table(SKIPPED_FILES, skipped_files(list_files(spark, log_data), JSON_FILES), output)

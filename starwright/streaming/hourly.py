@@ -11,7 +11,7 @@ from starwright.operators.reshape import project
 from starwright.plans.star.events import is_play
 from starwright.sinks import VersionedTable
 from starwright.specs import TableSpec
-from starwright.streaming.batches import drain_into
+from starwright.streaming.batches import drain_events
 
 FIRST_ERROR_STATUS = 400
 
@@ -29,16 +29,20 @@ HOURLY_ACTIVITY = TableSpec(
 )
 
 
-def count_hourly_activity(events: DataFrame, output: str) -> DataFrame:
+def count_hourly_activity(log: DataFrame, output: str) -> DataFrame:
     """Add each batch's events, plays and errors to the hours they happened in, and return the table."""
-    table = VersionedTable(events.sparkSession, HOURLY_ACTIVITY, output)
-    increments = project(
-        events,
-        hour_start=utc_time(F.col("ts"), HOUR),
-        level="level",
-        events=F.lit(1),
-        plays=F.when(is_play(), 1),
-        play_seconds=F.when(is_play(), F.col("length")),
-        errors=F.when(F.col("status") >= FIRST_ERROR_STATUS, 1),
-    )
-    return drain_into(table, increments, lambda batch, batch_id: add_to_totals(table, batch, batch_id))
+    table = VersionedTable(log.sparkSession, HOURLY_ACTIVITY, output)
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        increments = project(
+            events,
+            hour_start=utc_time(F.col("ts"), HOUR),
+            level="level",
+            events=F.lit(1),
+            plays=F.when(is_play(), 1),
+            play_seconds=F.when(is_play(), F.col("length")),
+            errors=F.when(F.col("status") >= FIRST_ERROR_STATUS, 1),
+        )
+        add_to_totals(table, increments, batch_id)
+
+    return drain_events(table, log, ("ts", "level", "page", "length", "status"), store)

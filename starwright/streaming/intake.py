@@ -25,7 +25,10 @@ VERDICTS = ("blank", "malformed", "incomplete", "accepted")
 ACCEPTED_LINES = TableSpec("staging", {"file_path": "string", "line_no": "bigint", "line": "string"})
 QUARANTINE = TableSpec("quarantine", {**ACCEPTED_LINES.columns, "reason": "string"})
 REPORT = TableSpec(
-    "report", {"file_path": "string", **dict.fromkeys(("lines", *VERDICTS, "plays"), "bigint")}, key=("file_path",)
+    "report",
+    {"file_path": "string", **dict.fromkeys(("lines", *VERDICTS, "plays"), "bigint")},
+    key=("file_path",),
+    hash_by="file_path",
 )
 TABLES = (ACCEPTED_LINES, QUARANTINE, REPORT)
 

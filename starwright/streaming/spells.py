@@ -11,9 +11,8 @@ from starwright.operators.reshape import project
 from starwright.plans.star.events import listener_plays
 from starwright.scratch import materialize
 from starwright.sinks import VersionedTable
-from starwright.sinks.layout import partition_values
 from starwright.specs import TableSpec
-from starwright.streaming.batches import drain_into
+from starwright.streaming.batches import drain_events
 
 IDLE_GAP = 30 * MINUTE
 
@@ -22,27 +21,30 @@ SPELLS = TableSpec(
     {"user_id": "bigint", "start": "bigint", "end": "bigint", "size": "bigint", "end_week": "date"},
     key=("user_id", "start"),
     partition_by=("end_week",),
+    hash_by="user_id",
 )
 
 
-def track_spells(events: DataFrame, output: str, gap: int = IDLE_GAP) -> DataFrame:
+def track_spells(log: DataFrame, output: str, gap: int = IDLE_GAP) -> DataFrame:
     """Keep every listener's spells current, and return them. A pause of over ``gap`` milliseconds ends a spell.
 
-    A late play may lengthen a stored spell or join two. Spells are stored by the week in which they end, and
-    weeks that closed before a batch's earliest play are neither read nor rewritten.
+    A late play may lengthen a stored spell or join two. Spells are stored by the week in which they end and by a hash
+    of the listener, and a batch reopens only its own listeners' spells, from the week of its earliest play on.
     """
-    table = VersionedTable(events.sparkSession, SPELLS, output)
+    table = VersionedTable(log.sparkSession, SPELLS, output)
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        pieces = materialize(spell_pieces(listener_plays(events), "user_id", "ts", gap), "batch")
+
+        def joined(stored: DataFrame) -> DataFrame:
+            spells = merge_spells(stored.drop("end_week").unionByName(pieces), "user_id", gap)
+            return spells.withColumn("end_week", _week_of(F.col("end")))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(spell_pieces(batch, "user_id", "ts", gap), "batch")
         first_week = pieces.select(_week_of(F.min("start") - gap)).first()[0]
-        within_reach = table.read().where(F.col("end_week") >= F.lit(first_week))
-        merged = merge_spells(within_reach.drop("end_week").unionByName(pieces), "user_id", gap)
-        reopened_weeks = partition_values(within_reach, "end_week")
-        table.replace(merged.withColumn("end_week", _week_of(F.col("end"))), reopened_weeks, batch_id)
+        table.rewrite(pieces.select("user_id").distinct(), joined, batch_id, F.col("end_week") >= F.lit(first_week))
 
     return project(
-        drain_into(table, listener_plays(events).select("user_id", "ts"), store),
+        drain_events(table, log, ("page", "user_id", "ts"), store),
         user_id="user_id",
         spell_start=utc_time(F.col("start")),
         spell_end=utc_time(F.col("end")),

@@ -12,7 +12,7 @@ from starwright.plans.star.inputs import EVENT_COLUMNS
 from starwright.plans.star.tables import USERS
 from starwright.sinks import VersionedTable
 from starwright.specs import TableSpec
-from starwright.streaming.batches import drain_into
+from starwright.streaming.batches import drain_events
 
 _PLAY = f"struct<{','.join(f'{name}:{EVENT_COLUMNS[name]}' for name in PLAY_ORDER)}>"
 _ENDS = ("first_play", "last_play")
@@ -22,25 +22,29 @@ CURRENT_USERS = TableSpec(
     "current_users",
     {**USERS.columns, "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", **dict.fromkeys(_ENDS, _PLAY)},
     key=("user_id",),
+    hash_by="user_id",
 )
 
 
-def upsert_users(events: DataFrame, output: str) -> DataFrame:
+def upsert_users(log: DataFrame, output: str) -> DataFrame:
     """Keep each listener's name from their first play and level from their last, and return the table."""
-    table = VersionedTable(events.sparkSession, CURRENT_USERS, output)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        known = table.read().select(batch.columns).union(batch)
-        ends = known.groupBy("user_id").agg(
-            F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play")
-        )
-        current = {
+    table = VersionedTable(log.sparkSession, CURRENT_USERS, output)
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        played = project(listener_plays(events), user_id="user_id", **dict.fromkeys(_ENDS, F.struct(*PLAY_ORDER)))
+        listeners = played.select("user_id").distinct()
+        table.rewrite(listeners, lambda stored: _current(stored.select(played.columns).union(played)), batch_id)
+
+    return drain_events(table, log, ("page", "user_id", *PLAY_ORDER), store).drop(*_ENDS)
+
+
+def _current(known: DataFrame) -> DataFrame:
+    ends = known.groupBy("user_id").agg(F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"))
+    return ends.withColumns(
+        {
             **{name: F.col(f"first_play.{name}") for name in ("first_name", "last_name", "gender")},
             "level": F.col("last_play.level"),
             "first_seen": utc_time(F.col("first_play.ts")),
             "last_seen": utc_time(F.col("last_play.ts")),
         }
-        table.replace(ends.withColumns(current), batch_id=batch_id)
-
-    played = project(listener_plays(events), user_id="user_id", **dict.fromkeys(_ENDS, F.struct(*PLAY_ORDER)))
-    return drain_into(table, played, store).drop(*_ENDS)
+    )

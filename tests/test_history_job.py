@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
 from starwright.plans.history import job, keyed, records
@@ -23,14 +25,18 @@ SECOND_DAY = [event(item_in_session=10, song='Say "Hi", Then Go', length=None, u
 def exports(tmp_path) -> str:
     # The short line is made up for the test.
     write_lines(tmp_path / "in/01.csv", [HEADER, *map(event_csv, FIRST_DAY), "too,short"], line_end="\r\n")
-    return write_lines(tmp_path / "in/02.csv", [HEADER, *map(event_csv, SECOND_DAY)])
+    (tmp_path / "in/02.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *map(event_csv, SECOND_DAY)]).encode()))
+    return write_lines(tmp_path / "in/03.xls", [HEADER])
 
 
-def test_export_skips_headers_and_sets_damaged_lines_aside(spark, exports, tmp_path):
+def test_export_skips_headers_and_sets_damaged_lines_and_other_files_aside(spark, exports, tmp_path):
     history = records.export_history(spark, exports, str(tmp_path / "out"))
     assert history.columns == records.HISTORY_FIELDS
     assert_rows(history.select("user_id"), list(zip(["7", "7", "10", "junk", "007"])))
-    assert_rows(spark.read.parquet(str(tmp_path / "out/rejected/lines")), [("01.csv", 7, "too,short")])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/rejected/lines")).drop("load"),
+        [("01.csv", 7, "too,short", "not a valid record"), ("03.xls", None, None, "not named as a CSV file")],
+    )
 
 
 def test_lookups_show_the_last_write_in_key_order_also_after_a_reload(spark, exports, database, tmp_path):

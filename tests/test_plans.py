@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key, top_per_group
-from starwright.operators.joins import balanced_join, fan_out_join, first_match_join, hot_key_salts
+from starwright.operators.joins import HotKeySketch, balanced_join, fan_out_join, first_match_join, hot_key_salts
 from starwright.operators.loads import upsert_rows
 from starwright.operators.numbering import number_rows
 from starwright.queries import QUERIES
@@ -53,6 +53,14 @@ def test_salts_split_a_hot_key_without_adaptive_execution(spark, skewed, configu
     assert largest_file(materialize(joined)) < ROWS / 10
 
 
+def test_hot_keys_are_as_many_as_the_tasks_allow_and_are_also_found_during_a_write(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    rows = spark.range(3_000_000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, id % 200, id) AS key")
+    sketch = HotKeySketch("key")
+    sketch.watch(rows, F.col("id")).write.format("noop").mode("overwrite").save()
+    assert len(sketch.salts()) == 100 and sketch.salts().keys() == hot_key_salts(rows.select("key")).keys()
+
+
 def test_a_key_with_many_rows_on_both_sides_is_written_by_many_tasks(spark, configure):
     configure(LARGE_CLUSTER)
     left, right = (materialize(spark.range(300).selectExpr("0 AS key", f"id AS {name}")) for name in ("a", "b"))
@@ -98,7 +106,8 @@ def test_a_small_merge_copies_the_other_rows_without_a_shuffle(spark, monkeypatc
     spec, plans = TableSpec("t", {"id": "bigint", "value": "int"}, key=("id",), bucket_by="id"), []
     table = Namespace.under(spark, "test", [spec]).table(spec)
     table.append(spark.range(1000).withColumn("value", F.lit(0)))
-    monkeypatch.setattr(CatalogTable, "_switch_to", lambda _, rows: plans.append(executed_plan(rows)))
+    write = CatalogTable._write
+    monkeypatch.setattr(CatalogTable, "_write", lambda *given: plans.append(executed_plan(given[-1])) or write(*given))
     upsert_rows(table, spark.range(3).withColumn("value", F.lit(1)), order=[])
     above_both, _, branches = plans[0].partition("Union")
     copying = branches[re.search(r"BroadcastHashJoin .* LeftAnti", branches).start() :]

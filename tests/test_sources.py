@@ -9,38 +9,52 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.quality.profile import profile_json
 from starwright.sinks import FolderTable
 from starwright.sources import files
+from starwright.sources.json_lines import read_json
 from starwright.sources.labels import parse_labels
 from starwright.sources.records import with_csv_fields
 from starwright.sources.sas import read_sas
-from starwright.sources.staging import stage_json, with_quarantine
-from starwright.specs import TableSpec
+from starwright.sources.staging import NUMBERED, stage_json, staging_spec
 from tests.comparison import assert_rows
 from tests.samples import csv_line, write_lines
 
-STAGED = with_quarantine(
-    TableSpec("staged", {"name": "string", "size": "int", "at": "timestamp_ntz"}, widths={"name": 3})
-)
+STAGED = staging_spec("staged", {"name": "string", "size": "int", "at": "timestamp_ntz"}, NUMBERED, widths={"name": 3})
 LINES = "file_path string, line_no bigint, line string"
 
 
-def test_json_is_found_at_any_depth_and_damaged_lines_are_set_aside(spark, tmp_path):
+def test_json_is_found_at_any_depth_and_damaged_lines_and_other_files_are_named(spark, tmp_path):
     root = tmp_path / "my data"
-    write_lines(root / "top.json", ['{"n": 1, "undeclared": 0}', '{"n": '])
-    write_lines(root / "a b/c+d/deep.json", ['{"n": 2}'])
+    write_lines(root / "top.json", ['{"n": 1, "undeclared": 0}', "", '{"n": ', '{"n": "x"}', '{"n": 5} junk', ""])
+    write_lines(root / "a b/c+d/deep.jsonl", ['{"n": "2"}'])
     write_lines(root / "old.json.bak", ['{"n": 3}'])
     (root / "packed.json.gz").write_bytes(gzip.compress(b'{"n": 4}'))
-    records = files.compacted(files.read_json(spark, str(root), {"n": "int"}))
-    readable = files.set_aside_unreadable(records, str(tmp_path / "rejects"))
-    assert_rows(readable.select("file_path", "n"), [("top.json", 1), ("a b/c+d/deep.json", 2), ("packed.json.gz", 4)])
-    assert_rows(spark.read.parquet(str(tmp_path / "rejects")), [("top.json", '{"n": ')])
+    accepted, rejected = read_json(spark, str(root), {"n": "int"})
+    assert_rows(accepted.select("file_path", "n"), [("top.json", 1), ("a b/c+d/deep.jsonl", 2), ("packed.json.gz", 4)])
+    assert_rows(
+        rejected,
+        [
+            ("top.json", 3, '{"n": ', "not one JSON object"),
+            ("top.json", 4, '{"n": "x"}', "n is not a valid int"),
+            ("top.json", 5, '{"n": 5} junk', "not one JSON object"),
+            ("old.json.bak", None, None, "not named as a JSON file"),
+        ],
+    )
+    assert_rows(profile_json(spark, str(root)).select("field", "present"), [("n", 4), ("undeclared", 1)])
 
 
 def test_paths_under_a_glob_start_at_its_last_fixed_folder(spark, tmp_path):
     write_lines(tmp_path / "2018/11/a.json", ['{"n": 1}'])
-    found = files.read_json(spark, f"{tmp_path}/*/*/*.json", {"n": "int"})
-    assert_rows(found.select("file_path"), [("2018/11/a.json",)])
+    found = read_json(spark, f"{tmp_path}/*/*/*.json", {"n": "int"})
+    assert_rows(found.accepted.select("file_path"), [("2018/11/a.json",)])
+
+
+def test_a_number_read_as_text_keeps_its_spelling(spark, tmp_path):
+    spellings = ["1.50", "1e3", "-2.0E-7", "12", "true"]
+    lines = [f'{{"other": 1.5, "s" : {value}}}' for value in (*spellings, '"1.5"', '"3. Satz"', '" ."')]
+    found = read_json(spark, write_lines(tmp_path / "a.json", lines), {"s": "string"})
+    assert_rows(found.accepted.select("s"), list(zip([*spellings, "1.5", "3. Satz", " ."])))
 
 
 def test_strict_reading_keeps_a_record_with_one_bad_value(spark, tmp_path):
@@ -48,7 +62,8 @@ def test_strict_reading_keeps_a_record_with_one_bad_value(spark, tmp_path):
     folder = write_lines(tmp_path / "in/a.json", lines)
     records = files.read_json_strictly(spark, folder, {"n": "int", "s": "string"}, rejects=str(tmp_path / "out"))
     assert_rows(records, [("a.json", None, "kept"), ("a.json", 2, None)])
-    assert_rows(spark.read.parquet(str(tmp_path / "out/malformed")), [("a.json", lines[2]), ("a.json", "[]")])
+    malformed = spark.read.parquet(str(tmp_path / "out/malformed")).drop("load")
+    assert_rows(malformed, [("a.json", lines[2]), ("a.json", "[]")])
 
 
 def test_types_can_be_inferred_from_all_rows(spark, tmp_path):
@@ -96,6 +111,12 @@ def test_deliveries_are_combined_by_their_own_columns(spark, frame, tmp_path):
     assert_rows(files.read_parquet_batches(spark, str(tmp_path)), [(2, 1, None), (3, None, "x")])
 
 
+def test_files_of_one_folder_keep_all_their_columns(spark, frame, tmp_path):
+    for columns in ("a int, b int", "a int, c int"):
+        frame(columns, [(1, 2)]).write.parquet(str(tmp_path / "2016"), "append")
+    assert_rows(files.read_parquet_batches(spark, str(tmp_path)), [(1, 2, None), (1, None, 2)])
+
+
 @pytest.mark.parametrize("read", [files.read_parquet_batches, read_sas])
 def test_a_folder_without_deliveries_is_an_error(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError):
@@ -118,6 +139,13 @@ def test_staging_follows_nested_paths_and_quarantines_whole_lines(spark, frame):
     assert_rows(rejected, [("f", 4, lines[3], "size is not a valid int"), ("f", 5, lines[4], "not one JSON object")])
 
 
+def test_a_path_that_leads_nowhere_gives_null(spark, frame):
+    queues = ["[7, 8]", "[]", "[null]", "3", '{"0": 1}', "null"]
+    lines = frame(LINES, [("f", number, f'{{"queue": {queue}}}') for number, queue in enumerate(queues)])
+    accepted, _ = stage_json(FolderTable.under(spark, STAGED), lines, ["$.queue.name", '$["queue"][0]', "$.absent[1]"])
+    assert_rows(accepted.select("name", "size", "at"), [(None, 7, None), *[(None, None, None)] * 5])
+
+
 @pytest.mark.parametrize(("paths", "complaint"), [(["$.a"], "3 columns, but 1 paths"), (["a"] * 3, "not a JSON path")])
 def test_staging_refuses_a_bad_path_list(spark, frame, paths, complaint):
     with pytest.raises(ValueError, match=complaint):

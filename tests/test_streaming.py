@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,9 @@ from starwright.datasets import stream_raw
 from starwright.functions.times import MINUTE
 from starwright.plans.star.facts import hashed_plays
 from starwright.sinks import VersionedTable, versioned
+from starwright.sinks.commits import latest_commit
 from starwright.streaming import dedup, expected_sql, facts, feeds, hourly, intake, spells, users
+from starwright.streaming.batches import rejected_lines_folder
 from tests import odd_rows, samples
 from tests.comparison import assert_matches_sql, assert_rows, in_order
 
@@ -24,14 +27,10 @@ LOADS = {
 }
 
 
-@pytest.mark.parametrize("name", LOADS)
-def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, monkeypatch, name):
-    load, table, sql = LOADS[name]
-    zone, rows, publish = tmp_path / "zone", odd_rows.tables()[table], versioned.publish_commit
-    random.Random(1).shuffle(rows)
-
-    def resume():
-        return load(stream_raw(spark, str(zone), table, max_batch_bytes=1), str(tmp_path / "out"))
+@pytest.fixture
+def stop_twice(monkeypatch):
+    """Run a load so that it stops before a batch is stored, and again before its progress is recorded."""
+    publish = versioned.publish_commit
 
     def stop_before_storing(*_):
         raise InterruptedError
@@ -40,13 +39,28 @@ def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, monkeypatch,
         publish(*arguments)
         raise InterruptedError
 
+    def run(load):
+        for stop in (stop_before_storing, stop_before_recording_progress):
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+                patched.setattr(versioned, "publish_commit", stop)
+                load()
+
+    return run
+
+
+@pytest.mark.parametrize("name", LOADS)
+def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, stop_twice, name):
+    load, table, sql = LOADS[name]
+    zone, rows = tmp_path / "zone", odd_rows.tables()[table]
+    random.Random(1).shuffle(rows)
+
+    def resume():
+        return load(stream_raw(spark, str(zone), table, max_batch_bytes=1), str(tmp_path / "out"))
+
     samples.deliver(zone, table, rows[0::3])
     resume()
     samples.deliver(zone, table, rows[1::3])
-    for stop in (stop_before_storing, stop_before_recording_progress):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patched.setattr(versioned, "publish_commit", stop)
-            resume()
+    stop_twice(resume)
     samples.deliver(zone, table, [])
     samples.deliver(zone, table, rows[2::3])
     assert_matches_sql(resume(), sql, str(zone))
@@ -76,18 +90,38 @@ def test_bad_lines_of_arriving_files_are_quarantined_with_their_numbers(spark, t
     assert_rows(quarantine, [("2018/a.json", 3, '{"ts": ', "malformed"), ("2018/b.json", 1, '{"ts": 1}', "incomplete")])
 
 
-def test_each_log_file_reaches_the_fact_once(spark, tmp_path):
+def test_each_log_file_reaches_the_fact_once_across_stops(spark, tmp_path, stop_twice):
     tables = odd_rows.tables()
     events = tables["activity_log"]
     catalog = spark.createDataFrame(samples.as_arrow("song_catalog", tables["song_catalog"]))
 
     def resume():
-        return facts.load_facts(feeds.arriving_events(spark, str(tmp_path / "log")), catalog, str(tmp_path / "out"))
+        return facts.load_facts(feeds.arriving_lines(spark, str(tmp_path / "log")), catalog, str(tmp_path / "out"))
 
-    samples.write_lines(tmp_path / "log/2018/11/a.json", map(samples.event_json, events[:100]))
-    resume()
-    # The last line is made up for the test, as one that was cut off in delivery.
-    samples.write_lines(tmp_path / "log/2018/12/a.json", [*map(samples.event_json, events[100:]), '{"page": "Next'])
+    quoted_ids = [row | {"session_id": str(row["session_id"]), "status": "OK"} for row in events[:100]]
+    samples.write_lines(tmp_path / "log/2018/11/a.json", map(samples.event_json, quoted_ids))
     resume()
+    # These lines are made up for the test, as ones that were damaged in delivery.
+    damaged = ['{"page": "Next', "", f"{samples.event_json(samples.EVENT)} junk", '{"page": "NextSong", "ts": 1}']
+    samples.write_lines(tmp_path / "log/2018/12/a.json", [*damaged, *map(samples.event_json, events[100:])])
+    stop_twice(resume)
     in_one_batch = hashed_plays(spark.createDataFrame(samples.as_arrow("activity_log", events)), catalog)
     assert_rows(resume(), in_order(in_one_batch))
+    rejected = spark.read.parquet(rejected_lines_folder(str(tmp_path / "out"))).select("line_no", "reason")
+    assert_rows(rejected, [(1, "not one JSON object"), (3, "not one JSON object"), (4, "session_id is required")])
+
+
+@pytest.mark.parametrize(("name", "table"), [("users", ""), ("spells", ""), ("intake", "/report")])
+def test_a_batch_of_one_key_leaves_the_files_of_other_parts(spark, tmp_path, name, table):
+    load, source, _ = LOADS[name]
+
+    def live_folders_after(keys):
+        rows = [samples.event(user_id=str(key), file_path=str(key), line_no=1, line="{}") for key in keys]
+        samples.deliver(tmp_path, source, rows)
+        load(stream_raw(spark, str(tmp_path), source), str(tmp_path / "out"))
+        return set(latest_commit(spark, f"{tmp_path}/out{table}").folders)
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before, before = set(shared.rglob("*.parquet")), live_folders_after(range(50))
+    assert len(before - live_folders_after([7])) == 1 < len(before)
+    assert set(shared.rglob("*.parquet")) == scratch_before
