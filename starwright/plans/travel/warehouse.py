@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.concurrency import run_together
-from starwright.operators.reshape import stack
 from starwright.plans.travel import airports, arrivals, demographics, labels, temperatures
 from starwright.quality import checks, storage
 from starwright.sinks import FolderTable
+from starwright.sinks.folders import write_table
+from starwright.specs import TableSpec
 
 SUBJECTS = (arrivals, airports, temperatures, demographics, labels)
 TABLES = {f"{subject.SUBJECT}/{spec.name}": spec for subject in SUBJECTS for spec in subject.TABLES}
@@ -74,29 +75,34 @@ def check(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     stored with declared columns, and ``joins`` tells how well the subjects connect.
     """
     tables = read_tables(spark, output)
-    reports = {
-        "tables": lambda: _contents(tables),
-        "files": lambda: storage.file_report(spark, output, list(TABLES), f"{output}/_quality"),
-        "schemas": lambda: storage.stored_schema_report(spark, output, TABLES),
-        "joins": lambda: _coverage(tables),
-    }
 
-    def stored(name: str) -> DataFrame:
-        report, folder = reports[name](), f"{output}/_quality/{name}"
-        report.write.parquet(folder, "overwrite")
-        return spark.read.schema(report.schema).parquet(folder)
+    def stored(name: str, report: DataFrame) -> dict[str, DataFrame]:
+        return {name: write_table(TableSpec(name, dict(report.dtypes)), report, f"{output}/_quality")}
 
-    return dict(zip(reports, run_together(spark, [partial(stored, name) for name in reports])))
+    def rows_and_files() -> dict[str, DataFrame]:
+        marked = {folder: _marked(tables[spec.name], spec) for folder, spec in TABLES.items()}
+        counted = storage.file_counts(spark, output, marked, "all_null_rows")
+        files = storage.judged_files(counted, f"{output}/_quality")
+        return stored("tables", _contents(counted)) | stored("files", files)
 
+    steps = [
+        rows_and_files,
+        lambda: stored("schemas", storage.stored_schema_report(spark, output, TABLES)),
+        lambda: stored("joins", _coverage(tables)),
+    ]
+    return {name: report for reports in run_together(spark, steps) for name, report in reports.items()}
 
-def _contents(tables: Mapping[str, DataFrame]) -> DataFrame:
-    counts = stack(checks.all_null_report(spec.name, tables[spec.name], spec.generated) for spec in TABLES.values())
-    return counts.withColumn("passed", F.col("passed") & (F.col("row_count") > 0))
+
+def _marked(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.select(checks.is_all_null(rows, ignore=spec.generated).alias("all_null_rows"))
+
+
+def _contents(counted: DataFrame) -> DataFrame:
+    by_table = counted.groupBy(F.substring_index("table_name", "/", -1).alias("table_name"))
+    counts = by_table.agg(*[F.sum(name).alias(name) for name in ("row_count", "all_null_rows")])
+    return counts.withColumn("passed", (F.col("all_null_rows") == 0) & (F.col("row_count") > 0))
 
 
 def _coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
-    coverage = stack(
-        checks.join_coverage(name, *[tables[spec.name].select(column) for spec, column in sides])
-        for name, sides in LINKS.items()
-    )
-    return coverage.withColumn("passed", F.col("joined_rows") > 0)
+    joins = {name: [tables[spec.name].select(column) for spec, column in sides] for name, sides in LINKS.items()}
+    return checks.join_coverage(joins).withColumn("passed", F.col("joined_rows") > 0)

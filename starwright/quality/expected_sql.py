@@ -42,18 +42,28 @@ def _broken_dimension(table: str, key: str) -> str:
         UNION ALL {_broken('songplays', f'{key} references {table}', key, is_orphan)}"""
 
 
+def _broken_columns(table: str, required: str, limited: str = "") -> str:
+    missing = [_broken(table, f"{name} is required", name, "value IS NULL") for name in required.split()]
+    long = [_broken(table, f"{name} is over 255 characters", name, "length(value) > 255") for name in limited.split()]
+    return _UNION.join(missing + long)
+
+
 BROKEN_STAR_CONSTRAINTS = f"""
     WITH songplays AS (
         SELECT ts AS start_time, {valid_id('user_id')} AS user_id, song_id, artist_id
         FROM {PLAYS} JOIN song_catalog ON song = title AND artist = artist_name
     ), users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM {LISTENER_PLAYS}),
     songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog),
-    artists AS (SELECT DISTINCT COLUMNS('artist_') FROM song_catalog),
+    artists AS (SELECT DISTINCT artist_name AS name, COLUMNS('artist_') FROM song_catalog),
     "time" AS (SELECT DISTINCT ts AS start_time FROM {PLAYS})
     {_broken_dimension('users', 'user_id')}
     UNION ALL {_broken_dimension('songs', 'song_id')}
     UNION ALL {_broken_dimension('artists', 'artist_id')}
     UNION ALL {_broken_dimension('time', 'start_time')}
+    UNION ALL {_broken_columns('songplays', 'start_time user_id')}
+    UNION ALL {_broken_columns('users', 'first_name last_name level')}
+    UNION ALL {_broken_columns('songs', 'title artist_id', 'title artist_id')}
+    UNION ALL {_broken_columns('artists', 'name', 'artist_id name')}
     UNION ALL SELECT 'songplays', 'key (songplay_id)', 0, 0, true
     UNION ALL SELECT 'songs', 'artist_id references artists', 0, 0, true"""
 

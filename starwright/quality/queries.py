@@ -11,7 +11,7 @@ from starwright.datasets import read_raw, read_raw_tables
 from starwright.functions.numbers import parse_id, toward_zero
 from starwright.functions.times import parse_date, utc_date
 from starwright.operators.reshape import project, stack, where_present
-from starwright.plans.star import dimensions, lake
+from starwright.plans.star import dimensions, lake, stored
 from starwright.plans.star.events import plays
 from starwright.plans.star.scheduled import NO_NULL_IDS
 from starwright.plans.star.tables import ARTISTS, SONGS, STAR, USERS
@@ -101,7 +101,7 @@ def check_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "temperatures_airports": (domestic(temperatures).select(F.upper("city")), airport_cities),
         "airports_demographics": (airport_cities, demographics.select(F.upper("city"))),
     }
-    return stack(checks.join_coverage(name, left, right) for name, (left, right) in sides.items())
+    return checks.join_coverage(sides)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +125,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphan_keys(arrivals, parents)
 
 
-def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key and foreign key of the star, audited on the tables that the lake job stores."""
+def check_star_constraints(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
+    """Every key, foreign key, required column and width of a stored star, with the values and rows that break it.
+
+    ``star`` names its database or folder. Without it, the audit is a trial of what the lake job makes of the raw zone.
+    """
+    if star:
+        return checks.constraint_report(stored.read_star(spark, star), STAR)
     catalog, events = read_raw_tables(spark, data_dir, "song_catalog", "activity_log").values()
     return checks.constraint_report(lake.write_star(catalog, events, scratch_folder(spark, "star")), STAR)
 

@@ -1,21 +1,21 @@
-"""Checks on what a load left in storage. They read Parquet footers only, no column data."""
+"""Checks on what a load left in storage. Unless asked about the rows' values, they read Parquet footers only."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import filesystem
 from starwright.concurrency import run_together
 from starwright.functions.numbers import total
-from starwright.operators.reshape import project, stack
+from starwright.operators.reshape import project, stack, union_by_name
 from starwright.quality.checks import schema_report
 from starwright.scratch import materialize
 from starwright.sinks.folders import write_table
+from starwright.sources.files import in_few_tasks, read_parquet_if_any
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
@@ -42,50 +42,56 @@ def table_report(spark: SparkSession, root: str, depth: int = 2) -> DataFrame:
     return counts.withColumn("passed", F.col("row_count") > 0)
 
 
-def file_row_counts(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
-    """``(table_name, path, row_count)`` for every data file of the tables, at any depth.
+def file_counts(spark: SparkSession, root: str, scans: Mapping[str, DataFrame], *marks: str) -> DataFrame:
+    """``(table_name, path, row_count)`` for every data file of the scanned folders under ``root``, stored once.
 
-    A scan shows no trace of a file without rows, so each listed file also enters with a count of zero.
+    ``marks`` name boolean columns of the scans, whose true rows are counted in the same pass. A scan shows no trace
+    of a file without rows, so a listing adds each file with a count of zero, and each table gets a row without a path.
     """
-    scans = _scans(spark, root, tables)
-    listed = literal_table(
-        spark,
-        {"table_name": "string", "path": "string", "row_count": "bigint"},
-        [(name, path, 0) for name, scan in scans.items() for path in scan.inputFiles()],
-    )
-    scanned = stack(project(scan, table_name=F.lit(name), path="_metadata.file_path") for name, scan in scans.items())
-    counted = scanned.groupBy("table_name", "path").agg(F.count("*").alias("row_count"))
-    same_spelling = F.regexp_replace("path", r"\Afile:/+", "file:/").alias("path")
-    return stack([listed, counted]).groupBy("table_name", same_spelling).agg(F.sum("row_count").alias("row_count"))
+
+    def listed(name: str) -> DataFrame:
+        return spark.read.load(f"{root}/{name}", "binaryFile", recursiveFileLookup=True)
+
+    def by_file(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+        path = F.col("_metadata.file_path").alias("path")
+        return stack(rows.select(F.lit(name).alias("table_name"), path, *columns) for name, rows in tables.items())
+
+    files = by_file(dict(zip(scans, run_together(spark, [partial(listed, name) for name in scans]))))
+    tables = literal_table(spark, {"table_name": "string"}, [(name,) for name in scans])
+    entries = union_by_name([by_file(scans, *marks).withColumn("row_count", F.lit(True)), in_few_tasks(files), tables])
+    counts = [F.count_if(name).alias(name) for name in ("row_count", *marks)]
+    return materialize(entries.groupBy("table_name", "path").agg(*counts), "files")
 
 
 def file_report(spark: SparkSession, root: str, tables: Sequence[str], output: str | None = None) -> DataFrame:
-    """One row per table, which passes if it has data files and each of them holds a row.
+    """:func:`judged_files` for the given table folders under ``root``."""
+    return judged_files(file_counts(spark, root, _scans(spark, root, tables)), output)
+
+
+def judged_files(counted: DataFrame, output: str | None = None) -> DataFrame:
+    """From :func:`file_counts`, one row per table, which passes if it has data files and each of them holds a row.
 
     The paths of the files that hold none are stored as the table ``empty_files`` under ``output``.
     """
-    counted = materialize(file_row_counts(spark, root, tables), "files")
-    write_table(EMPTY_FILES, counted.where(F.col("row_count") == 0), output)
-    expected = literal_table(spark, {"table_name": "string"}, [(name,) for name in tables])
-    files = counted.unionByName(expected, allowMissingColumns=True)
-    counts = files.groupBy("table_name").agg(
+    is_empty = F.col("path").isNotNull() & (F.col("row_count") == 0)
+    write_table(EMPTY_FILES, counted.where(is_empty), output)
+    counts = counted.groupBy("table_name").agg(
         F.count("path").alias("data_files"),
-        F.count_if(F.col("row_count") == 0).alias("empty_files"),
+        F.count_if(is_empty).alias("empty_files"),
         total("row_count").alias("row_count"),
     )
     return counts.withColumn("passed", (F.col("data_files") > 0) & (F.col("empty_files") == 0))
 
 
 def stored_schema_report(spark: SparkSession, root: str, specs: Mapping[str, TableSpec]) -> DataFrame:
-    """The schema found in each folder's files against its spec. A table without files has every column missing."""
+    """The schema found in each folder's files against its spec. A table without files has every column missing.
+
+    Columns whose names start with an underscore are a load's bookkeeping, and aren't compared.
+    """
 
     def compared(folder: str, spec: TableSpec) -> DataFrame:
-        try:
-            stored = spark.read.parquet(f"{root}/{folder}")
-        except AnalysisException as error:
-            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-                raise
-            stored = spark.range(0).drop("id")
+        stored = read_parquet_if_any(spark, f"{root}/{folder}") or spark.range(0).drop("id")
+        stored = stored.drop(*[name for name in stored.columns if name.startswith("_")])
         # Folder names carry no type, so only the presence of a partition column can be checked.
         partitions = {
             name: F.col(name).cast(spec.columns[name]) for name in spec.partition_by if name in stored.columns

@@ -6,6 +6,7 @@ import pytest
 
 from starwright.quality import checks, gate, storage
 from starwright.quality.checks import Expectation
+from starwright.scratch import release_scratch
 from starwright.specs import TableSpec
 from tests.comparison import assert_rows
 
@@ -31,7 +32,9 @@ def test_the_gate_names_the_failures_of_all_checks(frame):
 def test_a_long_list_of_failures_is_kept_whole_beside_a_short_message(spark):
     with pytest.raises(gate.QualityError, match="many: 1000") as raised:
         gate.enforce({"many": spark.range(1000)})
-    assert raised.value.failures.count() == 1000
+    release_scratch()
+    assert raised.value.folder in str(raised.value)
+    assert raised.value.failures.count() == spark.read.parquet(raised.value.folder).count() == 1000
     assert len(str(raised.value).splitlines()) == gate.FAILURES_SHOWN_PER_CHECK + 2
 
 
@@ -58,9 +61,18 @@ def test_declared_keys_and_references_are_audited(frame):
     )
 
 
+def test_required_columns_and_widths_are_audited(frame):
+    spec = TableSpec("t", {"id": "int", "name": "string"}, required=("id", "name"), widths={"name": 2})
+    rows = frame("id int, name string", [(1, None), (2, None), (3, "é😀"), (4, "long"), (5, "long"), (6, "longer")])
+    assert_rows(
+        checks.constraint_report({"t": rows}, [spec]).drop("table_name"),
+        [("id is required", 0, 0, True), ("name is required", 1, 2, False), ("name is over 2 characters", 2, 3, False)],
+    )
+
+
 def test_join_coverage_counts_pairs_without_making_them(spark):
     side = spark.range(1_000_000).selectExpr("nullif(id % 2, 1)")
-    assert_rows(checks.join_coverage("j", side, side), [("j", 10**6, 10**6, 500_000, 500_000, 500_000**2)])
+    assert_rows(checks.join_coverage({"j": (side, side)}), [("j", 10**6, 10**6, 500_000, 500_000, 500_000**2)])
 
 
 @pytest.fixture
