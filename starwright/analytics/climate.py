@@ -35,8 +35,8 @@ def port_month_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).values()
     month = month_start(sas_date(F.col("arrdate")))
     traffic = (
-        where_present(arrivals, "cicid", "arrdate")
-        .groupBy(F.col("i94port").alias("port_code"), month.alias("month"))
+        where_present(arrivals.withColumn("month", month), "cicid", "month")
+        .groupBy(F.col("i94port").alias("port_code"), "month")
         .agg(F.count_distinct("cicid").alias("visitors"))
     )
     # Centuries of readings are cut to the months with arrivals. The calendar has under 120,000 months to broadcast.

@@ -207,7 +207,7 @@ ARRIVALS_BY_ORIGIN = f"""
         SELECT date_trunc('month', {sas_date('arrdate')})::DATE AS month, {integer('i94res', 'INT')} AS country_code,
             {VISA_CATEGORY} AS visa_category, {integer('i94mode', 'INT')} AS mode_code
         FROM (SELECT DISTINCT cicid, arrdate, i94res, i94mode, visatype FROM arrivals
-            WHERE cicid IS NOT NULL AND arrdate IS NOT NULL)
+            WHERE cicid IS NOT NULL AND {sas_date('arrdate')} IS NOT NULL)
     )
     LEFT JOIN {LABELS} c ON c.format = 'i94cntyl' AND c.code = country_code::VARCHAR
     LEFT JOIN {LABELS} m ON m.format = 'i94model' AND m.code = mode_code::VARCHAR
@@ -225,7 +225,9 @@ AIRLINE_VISITORS = """
 STAYS_BY_VISA = f"""
     WITH latest AS (
         SELECT visatype, {_STAY} AS stay, {sas_date('depdate')} > {text_date('dtaddto', '%m%d%Y')} AS left_late
-        FROM arrivals WHERE cicid IS NOT NULL AND arrdate IS NOT NULL
+        FROM (SELECT * REPLACE ({integer('arrdate', 'INT')} AS arrdate, {integer('depdate', 'INT')} AS depdate)
+            FROM arrivals)
+        WHERE cicid IS NOT NULL AND arrdate IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY cicid
             ORDER BY file_path DESC, depdate DESC, arrdate DESC, visatype DESC, dtaddto DESC) = 1
     )
@@ -262,9 +264,10 @@ PORT_CITY_PROFILES = f"""
         WHERE format = '$i94prtl'
     )
     SELECT p.*, (SELECT count(DISTINCT cicid) FROM arrivals WHERE i94port = port_code) AS visitors, (
-        SELECT count(DISTINCT ident) FROM airports WHERE upper(municipality) = p.city AND iso_region[4:8] = p.state_code
+        SELECT count(DISTINCT ident) FROM airports
+        WHERE upper(municipality) = upper(p.city) AND iso_region = 'US-' || p.state_code
     ) AS airports, people AS residents
-    FROM ports p LEFT JOIN {_CITIES} USING (city, state_code)"""
+    FROM ports p LEFT JOIN {_CITIES} c ON c.city = upper(p.city) AND c.state_code = p.state_code"""
 
 VISITORS_PER_RESIDENT = f"""
     WITH cities AS {_CITIES}, states AS (
@@ -280,7 +283,7 @@ PORT_MONTH_CLIMATE = f"""
     WITH traffic AS (
         SELECT port_code, date_trunc('month', {sas_date('arrdate')})::DATE AS month, city,
             count(DISTINCT cicid) AS visitors
-        FROM arrivals JOIN {PORTS} ON i94port = port_code WHERE cicid IS NOT NULL AND arrdate IS NOT NULL GROUP BY ALL
+        FROM arrivals JOIN {PORTS} ON i94port = port_code WHERE cicid IS NOT NULL AND month IS NOT NULL GROUP BY ALL
     )
     SELECT t.*, count(value) AS readings, {_denoised('avg(value)')} AS avg_temp
     FROM traffic t LEFT JOIN {_READINGS} r

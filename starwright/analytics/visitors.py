@@ -15,8 +15,8 @@ from starwright.operators.joins import balanced_join, fan_out_join
 from starwright.operators.ordered import median_bounds
 from starwright.operators.reshape import project, where_present
 from starwright.plans.travel import airports, labels
-from starwright.plans.travel.arrivals import as_int
-from starwright.plans.travel.codes import VISA_CATEGORIES
+from starwright.plans.travel.arrivals import as_int, with_whole_days
+from starwright.plans.travel.codes import HOME_REGION_PREFIX, VISA_CATEGORIES
 from starwright.scratch import materialize
 
 OLDEST_PLAUSIBLE_AGE = 119
@@ -31,15 +31,13 @@ def arrivals_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals by month, country of residence, visa category and mode of travel. Labels are joined to the counts."""
     arrivals, label_files = read_raw_tables(spark, data_dir, "arrivals", "label_files").values()
     coded = project(
-        where_present(arrivals, "cicid", "arrdate")
-        .select("cicid", "arrdate", "i94res", "i94mode", "visatype")
-        .distinct(),
+        where_present(arrivals, "cicid").select("cicid", "arrdate", "i94res", "i94mode", "visatype").distinct(),
         month=month_start(sas_date(F.col("arrdate"))),
         country_code=as_int("i94res"),
         visa_category=VISA_CATEGORIES.encoded(unlisted=0),
         mode_code=as_int("i94mode"),
     )
-    counts = coded.groupBy(coded.columns).agg(F.count("*").alias("arrivals"))
+    counts = where_present(coded, "month").groupBy(coded.columns).agg(F.count("*").alias("arrivals"))
     known = labels.dictionary(label_files)
     for name, format_name in {"country": labels.COUNTRY_FORMAT, "mode": labels.MODE_FORMAT}.items():
         names = labels.of_format(known, format_name).toDF("code", name)
@@ -74,7 +72,8 @@ def stays_and_overstays(spark: SparkSession, data_dir: str) -> DataFrame:
     The median is exact, and comes from a count of visits per length of stay.
     """
     precedence = ["file_path", "depdate", "arrdate", "visatype", "dtaddto"]
-    records = where_present(read_raw(spark, data_dir, "arrivals"), "cicid", "arrdate").select("cicid", *precedence)
+    arrivals = with_whole_days(read_raw(spark, data_dir, "arrivals"))
+    records = where_present(arrivals, "cicid", "arrdate").select("cicid", *precedence)
     stay = stay_days()
     left_late = (stay >= 0) & (sas_date(F.col("depdate")) > parse_date(F.col("dtaddto"), "MMddyyyy"))
     histogram = (
@@ -150,20 +149,23 @@ def arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
 def port_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port of entry with its visitors, and the airports and residents of its city.
 
-    Cities are matched by name and state, which keeps namesakes apart; a port without a state matches none.
+    Cities are matched by name in any case, state and country, which keeps namesakes apart. A port without a state
+    matches none.
     """
     arrivals, label_files, listed, demographics = read_raw_tables(
         spark, data_dir, "arrivals", "label_files", "airports", "city_demographics"
     ).values()
     place = ["city", "state_code"]
     ports = labels.port_places(labels.dictionary(label_files)).toDF("port_code", *place)
+    ports = ports.withColumns({"as_labelled": F.col("city"), "city": F.upper("city")})
     visitors = arrivals.groupBy(F.col("i94port").alias("port_code")).agg(F.count_distinct("cicid").alias("visitors"))
-    airfields = airports.decoded(listed).groupBy(*place).agg(F.count_distinct("ident").alias("airports"))
+    domestic = listed.where(F.col("iso_region").startswith(HOME_REGION_PREFIX))
+    airfields = airports.decoded(domestic).groupBy(*place).agg(F.count_distinct("ident").alias("airports"))
     return (
         ports.join(visitors, "port_code", "left")
         .join(airfields, place, "left")
         .join(_cities(demographics), place, "left")
-        .select("port_code", *place, "visitors", "airports", "residents")
+        .select("port_code", F.col("as_labelled").alias("city"), "state_code", "visitors", "airports", "residents")
         .fillna({"visitors": 0, "airports": 0})
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +15,21 @@ def numbered(values: Iterable[str]) -> dict[str, int]:
 
 
 def encode(value: Column, codes: Mapping[str | int, str | int], unlisted: Column | None = None) -> Column:
-    """The code of ``value``, without a join. Values not in the list give ``unlisted``, by default null.
-
-    Pass the column itself as ``unlisted`` to recode some values and let the others through.
-    """
+    """The code of ``value``, without a join. Values not in the list give ``unlisted``, by default null."""
     code = F.try_element_at(F.create_map(*[F.lit(part) for entry in codes.items() for part in entry]), value)
     return code if unlisted is None else F.coalesce(code, unlisted)
 
 
+class Recoding(NamedTuple):
+    """Replacements for some values of a column, and for null. All other values pass through, and so stay visible."""
+
+    replacements: Mapping[str | int, str | int]
+    for_null: str | int | None = None
+
+    def applied_to(self, value: Column) -> Column:
+        return encode(value, self.replacements, unlisted=F.coalesce(value, F.lit(self.for_null)))
+
+
 def hash_key(*parts: Column) -> Column:
     """The MD5 of the parts as text, joined by ``|``; a null part counts as empty text."""
     return F.md5(F.concat_ws("|", *[F.coalesce(part.cast("string"), F.lit("")) for part in parts]))

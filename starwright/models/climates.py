@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from starwright.functions.numbers import without_noise
 from starwright.scratch import folder_under, materialize
 from starwright.sources.literals import literal_table
 
+_log = logging.getLogger(__name__)
+
 MONTHS = range(1, 13)
 _SEEDS = range(5)
 
@@ -25,11 +29,15 @@ def site_profiles(raw: DataFrame) -> DataFrame:
 
 
 def fit(profiles: DataFrame, clusters: int) -> KMeansModel:
-    """k-means on at least two different profiles. A run that ends with an empty cluster starts anew."""
+    """k-means on at least two different profiles. A run that ends with an empty cluster starts anew.
+
+    If every seed does, the last model stands and a warning says so.
+    """
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(profiles)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
+            return model
+    _log.warning("k-means left a cluster empty with all %d seeds; sizes: %s", len(_SEEDS), model.summary.clusterSizes)
     return model
 
 

@@ -14,7 +14,7 @@ from starwright.functions.times import sas_date
 from starwright.models.artifacts import save_report, split_of
 from starwright.operators.dedup import last_per_key
 from starwright.operators.reshape import project, where_present
-from starwright.plans.travel.arrivals import as_int, record_id
+from starwright.plans.travel.arrivals import as_int, record_id, with_whole_days
 from starwright.scratch import folder_under, materialize
 
 FEATURES = ("visa_type", "residence", "mode", "birth_decade", "arrival_month")
@@ -26,7 +26,7 @@ def visit_features(arrivals: DataFrame) -> DataFrame:
     precedence = ["file_path", "depdate", "arrdate"]
     records = arrivals.select(record_id().alias("cic_id"), *precedence, "visatype", "i94res", "i94mode", "biryear")
     return project(
-        last_per_key(where_present(records, "cic_id", "arrdate"), ["cic_id"], precedence),
+        last_per_key(where_present(with_whole_days(records), "cic_id", "arrdate"), ["cic_id"], precedence),
         cic_id="cic_id",
         stay_days=F.when(stay_days() >= 0, stay_days()),
         visa_type="visatype",

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SOURCE_DIGEST = "_source_digest"
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
@@ -21,6 +23,12 @@ def project(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
     )
 
 
+def project_distinct(rows: DataFrame, traced: bool, /, **columns: Column | str) -> DataFrame:
+    """:func:`project` of the distinct rows. If ``traced``, a digest of the source row tells equal results apart."""
+    trace = {SOURCE_DIGEST: F.unhex(F.md5(F.to_json(F.struct(*rows.columns))))} if traced else {}
+    return project(rows.distinct(), **columns, **trace)
+
+
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace costly columns, which are computed once per row.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import total, toward_zero
 from starwright.functions.text import replace_sentinel
 from starwright.functions.times import parse_date, sas_date
-from starwright.operators.reshape import pad_columns, project, where_present
+from starwright.operators.reshape import pad_columns, project_distinct, where_present
 from starwright.plans.travel.codes import ARRIVAL_FLAGS, DEPARTURE_FLAGS, HOME_COUNTRY, VISA_CATEGORIES
 from starwright.sinks.folders import write_tables
 from starwright.sources.files import read_parquet_batches
@@ -96,14 +96,19 @@ def as_int(variable: str) -> Column:
     return toward_zero(F.col(variable), "int")
 
 
-def fact(arrivals: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+def with_whole_days(arrivals: DataFrame) -> DataFrame:
+    """The records with ``arrdate`` and ``depdate`` as integers: null if not finite or too large to be a day."""
+    return arrivals.withColumns({name: as_int(name) for name in ("arrdate", "depdate")})
+
+
+def fact(arrivals: DataFrame, optional: Collection[str] = (), traced: bool = False) -> DataFrame:
     """The distinct records, decoded, that have a value in every column but the ``optional`` ones.
 
     By default that drops all visitors without a departure or an occupation; see :func:`fact_losses`.
     """
     if unknown := set(optional) - set(FACT.columns):
         raise ValueError(f"{FACT.name} has no column {', '.join(sorted(unknown))}")
-    records = _decoded(arrivals)
+    records = _decoded(arrivals, traced)
     return where_present(records, *[name for name in records.columns if name not in optional])
 
 
@@ -123,10 +128,11 @@ def fact_losses(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(arrivals: DataFrame) -> DataFrame:
+def _decoded(arrivals: DataFrame, traced: bool = False) -> DataFrame:
     """An unlisted flag gets code 0, so that its row survives. An empty state can't name a folder, and is null."""
-    return project(
-        arrivals.select(_FACT_VARIABLES).distinct(),
+    return project_distinct(
+        arrivals.select(_FACT_VARIABLES),
+        traced,
         cic_id=record_id(),
         year=as_int("i94yr"),
         month=as_int("i94mon"),
@@ -146,10 +152,11 @@ def _decoded(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def flights(arrivals: DataFrame) -> DataFrame:
+def flights(arrivals: DataFrame, traced: bool = False) -> DataFrame:
     """The distinct flight and visa details of all records, including those that the fact drops."""
-    return project(
-        arrivals.select("cicid", "airline", "admnum", "fltno", "visatype", "visapost").distinct(),
+    return project_distinct(
+        arrivals.select("cicid", "airline", "admnum", "fltno", "visatype", "visapost"),
+        traced,
         cic_id=record_id(),
         airline="airline",
         admin_num=toward_zero(F.col("admnum")),
@@ -159,10 +166,11 @@ def flights(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def persons(arrivals: DataFrame) -> DataFrame:
+def persons(arrivals: DataFrame, traced: bool = False) -> DataFrame:
     """The distinct traveller details of all records, including those that the fact drops."""
-    return project(
-        arrivals.select("cicid", "i94res", "i94cit", "biryear", "gender", "insnum").distinct(),
+    return project_distinct(
+        arrivals.select("cicid", "i94res", "i94cit", "biryear", "gender", "insnum"),
+        traced,
         cic_id=record_id(),
         country_residence=as_int("i94res"),
         country_citizenship=as_int("i94cit"),

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.codes import encode, numbered
+from starwright.functions.codes import Recoding, encode, numbered
 from starwright.sources.literals import literal_table
 from starwright.specs import TableSpec
 
 HOME_COUNTRY = "United States"
+HOME_REGION_PREFIX = "US-"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,11 @@ class CodeList:
         """The code of the raw column, or ``unlisted`` for a value that isn't in the list."""
         return encode(self.entry(F.col(self.source_column)), self.codes, F.lit(unlisted))
 
+    def recoding(self) -> Recoding:
+        """The codes as text, to be written over the raw values."""
+        codes = {value: str(code) for value, code in self.codes.items()}
+        return Recoding(codes, for_null=codes.get(self.null_value))
+
     def table(self, spark: SparkSession) -> tuple[TableSpec, DataFrame]:
         kinds = self.spec.columns.values()
         rows = [[code if kind == "int" else value for kind in kinds] for value, code in self.codes.items()]

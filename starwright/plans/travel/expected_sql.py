@@ -109,3 +109,9 @@ CURRENT_ARRIVALS = f"""
     FROM arrivals WHERE cic_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY cic_id ORDER BY
         file_path DESC, depdate DESC, arrdate DESC, i94port DESC, i94addr DESC, visatype DESC, fltno DESC) = 1"""
+
+RECODED_FLAGS = f"""
+    SELECT {integer('cicid')} AS cic_id,
+        coalesce(list_position({ARRIVAL_FLAGS}, coalesce(entdepa, 'null'))::VARCHAR, entdepa) AS entdepa_code,
+        coalesce(list_position({DEPARTURE_FLAGS}, coalesce(entdepd, 'null'))::VARCHAR, entdepd) AS entdepd_code, matflag
+    FROM arrivals"""

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.datasets import read_raw
+from starwright.functions.codes import Recoding
 from starwright.operators.joins import hot_key_salts
 from starwright.operators.reshape import project, split_by, stack
 from starwright.plans.travel import airports, arrivals, demographics, labels, links, refresh, temperatures
-from starwright.plans.travel.codes import AIRPORT_TYPES, RACES, CodeList
+from starwright.plans.travel.codes import AIRPORT_TYPES, ARRIVAL_FLAGS, DEPARTURE_FLAGS, RACES, CodeList
 from starwright.scratch import folder_under
 from starwright.sinks import VersionedTable
 from starwright.sinks.folders import write_table, write_tables
 
+FLAG_RECODINGS = {codes.source_column: codes.recoding() for codes in (ARRIVAL_FLAGS, DEPARTURE_FLAGS)}
+
 
 def travel_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The flight and visa satellite of the arrivals fact, as stored."""
@@ -35,6 +38,14 @@ def arrival_fact_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.fact_losses(read_raw(spark, data_dir, "arrivals"))
 
 
+def arrival_flags_recode(
+    spark: SparkSession, data_dir: str, recodings: Mapping[str, Recoding] = FLAG_RECODINGS
+) -> DataFrame:
+    """Every arrival with its listed flags as codes, and any unknown flag as it came, so that it stays visible."""
+    codes = {f"{name}_code": recoding.applied_to(F.col(name)) for name, recoding in recodings.items()}
+    return project(read_raw(spark, data_dir, "arrivals"), cic_id=arrivals.record_id(), **codes, matflag="matflag")
+
+
 def travel_airport_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each airport's city, state and country, as stored."""
     return write_table(airports.PLACES, _airports(spark, data_dir), output)

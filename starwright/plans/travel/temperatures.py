@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.geo import signed_degrees
 from starwright.functions.numbers import parse_number
 from starwright.functions.times import parse_date
-from starwright.operators.reshape import project
+from starwright.operators.reshape import project_distinct
 from starwright.plans.travel.codes import HOME_COUNTRY
 from starwright.sinks.folders import write_tables
 from starwright.sources.files import read_csv
@@ -38,10 +38,11 @@ def domestic(temperatures: DataFrame) -> DataFrame:
     return temperatures.where(F.col("country") == HOME_COUNTRY)
 
 
-def readings(temperatures: DataFrame) -> DataFrame:
+def readings(temperatures: DataFrame, traced: bool = False) -> DataFrame:
     """The distinct domestic readings, typed. What can't be read becomes null, and its row stays."""
-    typed = project(
-        domestic(temperatures).select(RAW_COLUMNS).drop("latitude", "longitude").distinct(),
+    typed = project_distinct(
+        domestic(temperatures).select(RAW_COLUMNS).drop("latitude", "longitude"),
+        traced,
         date=parse_date(F.col("dt")),
         avg_temp=parse_number(F.col("average_temperature")),
         avg_temp_uncertainty=parse_number(F.col("average_temperature_uncertainty")),
@@ -51,10 +52,11 @@ def readings(temperatures: DataFrame) -> DataFrame:
     return typed.withColumns({"year": F.year("date"), "month": F.month("date")})
 
 
-def city_coordinates(temperatures: DataFrame) -> DataFrame:
+def city_coordinates(temperatures: DataFrame, traced: bool = False) -> DataFrame:
     """Each domestic measuring site in signed degrees. Namesakes at different places keep a row each."""
-    return project(
-        domestic(temperatures).select(CITY_COORDINATES.names).distinct(),
+    return project_distinct(
+        domestic(temperatures).select(CITY_COORDINATES.names),
+        traced,
         city=F.upper("city"),
         latitude=signed_degrees(F.col("latitude"), positive="N"),
         longitude=signed_degrees(F.col("longitude"), positive="E"),
