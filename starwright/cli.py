@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. It exits with 1 if a quality gate fails."""
+"""The command line: one subcommand per job. It exits with 1 if a quality gate fails or an input is missing."""
 
 from __future__ import annotations
 
@@ -9,20 +9,24 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.plans import configured
 from starwright.plans.history import job as history
-from starwright.plans.star import lake, repairs, rowstore, scheduled, warehouse
-from starwright.plans.star.inputs import read_catalog
-from starwright.plans.travel import refresh
+from starwright.plans.star import analysis, lake, repairs, rowstore, scheduled, stored, warehouse
+from starwright.plans.star.inputs import JsonPaths, read_catalog
+from starwright.plans.star.tables import STAR
+from starwright.plans.travel import deliveries, refresh
 from starwright.plans.travel import warehouse as travel
-from starwright.quality import storage
+from starwright.quality import checks, storage
 from starwright.quality.gate import QualityError, enforce
 from starwright.queries import QUERIES
 from starwright.scratch import release_scratch
 from starwright.session import build_session
 from starwright.sinks import VersionedTable
+from starwright.sinks.quarantine import set_aside
+from starwright.sources.json_lines import read_json_paths
 from starwright.sources.sas import read_sas
 from starwright.streaming import dedup, facts, feeds, hourly, intake, spells, users
 
@@ -47,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, dict(args.conf))
     try:
         args.run(spark, args)
-    except QualityError as error:
+    except (QualityError, FileNotFoundError) as error:
         _log.error("%s", error)
         return 1
     finally:
@@ -61,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit, or all local cores")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for add_group in (_add_star_jobs, _add_stream_jobs, _add_history_job, _add_travel_jobs, _add_checks_and_queries):
+    loads = (_add_star_jobs, _add_configured_job, _add_stream_jobs, _add_history_job, _add_travel_jobs)
+    for add_group in (*loads, _add_checks_and_queries):
         add_group(partial(_add_job, jobs))
     return parser
 
@@ -85,18 +90,49 @@ def _add_star_jobs(add_job: _AddJob) -> None:
 
     job = add_job("star-warehouse", _star_warehouse, _STAR_FOLDERS)
     job.add_argument("--database", default="star_warehouse")
+    _add_paths_options(job)
     job.add_argument("--reset", action="store_true", help="drop and create the tables first")
 
     job = add_job("star-scheduled", _star_scheduled, _STAR_FOLDERS)
     job.add_argument("--database", default="star_scheduled")
     job.add_argument("--execution-date", type=dt.date.fromisoformat, help="read only this day's month of the log")
     job.add_argument("--truncate", nargs="+", default=(), metavar="TABLE", help="dimensions to empty and refill")
+    job.add_argument("--checks", metavar="FILE", help="JSON list of further checks, each with name, sql and expected")
+    _add_paths_options(job)
+
+    _add_star_option(add_job("star-analysis", _star_analysis, ("output",)))
 
     job = add_job("backfill", _backfill, ("log-data", "output"))
     job.add_argument("--execution-date", required=True, type=dt.date.fromisoformat)
     job.add_argument("--load-run", required=True, type=int, help="the number with which the reloaded rows are marked")
 
 
+def _add_paths_options(job: argparse.ArgumentParser) -> None:
+    for source in ("song", "log"):
+        job.add_argument(f"--{source}-paths", metavar="FILE", help=f"JSON paths that feed the staged {source} columns")
+
+
+def _add_star_option(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--star", required=True, help="the database of a stored star, or the folder that its job wrote to")
+
+
+def _add_report_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--result", metavar="PATH", help="store the returned rows as Parquet instead of showing a few")
+    job.add_argument("--gate", action="store_true", help="treat the result as a check's report, and fail if it does")
+    _add_failures_option(job)
+
+
+def _add_failures_option(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--failures", metavar="PATH", help="where a failed gate keeps every failure")
+
+
+def _add_configured_job(add_job: _AddJob) -> None:
+    job = add_job("load", _load, ("definition", "output"))
+    job.add_argument("--source", required=True, action="append", type=_setting, metavar="STAGING_TABLE=PATH")
+    job.add_argument("--database", required=True)
+    job.add_argument("--load-run", required=True, type=int, help="the run's number; a retry takes the same one")
+
+
 def _add_stream_jobs(add_job: _AddJob) -> None:
     add_job("stream-facts", _stream_facts, _STAR_FOLDERS)
     add_job("stream-intake", _stream_intake, ("log-data", "output"))
@@ -114,26 +150,37 @@ def _add_history_job(add_job: _AddJob) -> None:
 
 def _add_travel_jobs(add_job: _AddJob) -> None:
     job = add_job("travel", _travel, ("arrivals", "airports", "temperatures", "demographics", "labels", "output"))
-    job.add_argument("--arrivals-format", choices=("sas", "parquet"), default="sas")
-    job.add_argument("--optional", nargs="+", default=(), metavar="COLUMN", help="fact columns that may be null")
-    job.add_argument("--multiline-csv", action="store_true", help="allow line ends inside quoted fields")
+    _add_travel_options(job)
     job.add_argument("--gate", action="store_true", help="fail if any check does")
 
+    _add_travel_options(add_job("travel-refresh", _travel_refresh, ("delivery", "output")))
     add_job("merge-arrivals", _merge_arrivals, ("delivery", "output", "rejects"))
 
 
+def _add_travel_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--arrivals-format", choices=("sas", "parquet"), default="sas")
+    job.add_argument("--optional", nargs="+", default=(), metavar="COLUMN", help="fact columns that may be null")
+    job.add_argument("--multiline-csv", action="store_true", help="allow line ends inside quoted fields")
+
+
 def _add_checks_and_queries(add_job: _AddJob) -> None:
     job = add_job("check-storage", _check_storage, ("root",))
     job.add_argument("--output", metavar="PATH", help="where to list the files that hold no row")
     job.add_argument("--depth", type=int, default=2, help="how many levels below the root the tables lie")
+    _add_failures_option(job)
+
+    job = add_job("check-star", _check_star, ())
+    _add_star_option(job)
+    _add_report_options(job)
+
+    _add_report_options(add_job("rejects", _rejects, ("output",)))
 
     job = add_job("query", _query, ("data-dir",))
     job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of the queries below")
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in sorted(QUERIES.items()))
     job.add_argument("--output", metavar="PATH", help="where a query that builds tables or a model keeps them")
-    job.add_argument("--result", metavar="PATH", help="store the returned rows as Parquet instead of showing a few")
-    job.add_argument("--gate", action="store_true", help="treat the result as a check's report, and fail if it does")
+    _add_report_options(job)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -155,12 +202,30 @@ def _star_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a delivery in bulk and add its fully identified plays to the star."""
     if args.reset:
         warehouse.reset(spark, args.output, args.database)
-    warehouse.load(spark, args.song_data, args.log_data, args.output, args.database)
+    warehouse.load(spark, args.song_data, args.log_data, args.output, args.database, _json_paths(spark, args))
 
 
 def _star_scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the log files that are new into the star, and pass the quality gate. Safe to retry."""
-    scheduled.run(spark, args.song_data, args.log_data, args.output, args.database, args.execution_date, args.truncate)
+    folders, paths = (args.song_data, args.log_data, args.output), _json_paths(spark, args)
+    own_checks = checks.read_expectations(spark, args.checks) if args.checks else ()
+    scheduled.run(spark, *folders, args.database, args.execution_date, args.truncate, own_checks, paths)
+
+
+def _json_paths(spark: SparkSession, args: argparse.Namespace) -> JsonPaths:
+    files = {"songs": args.song_paths, "events": args.log_paths}
+    return JsonPaths(**{source: read_json_paths(spark, file) for source, file in files.items() if file})
+
+
+def _star_analysis(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join a stored star's fact with its four dimensions into one table for analysts."""
+    analysis.run(spark, args.star, args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a load that a JSON file defines: stage, fill tables from SQL, and pass its checks. Safe to retry."""
+    definition = configured.read_definition(spark, args.definition)
+    configured.run(spark, definition, dict(args.source), args.output, args.database, args.load_run)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,18 +236,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_facts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the plays of newly arrived log files to the fact table."""
-    catalog = read_catalog(spark, args.song_data, f"{args.output}/rejected/song_lines")
-    facts.load_facts(feeds.arriving_events(spark, args.log_data), catalog, f"{args.output}/songplays")
+    catalog, rejected = read_catalog(spark, args.song_data)
+    set_aside(rejected, f"{args.output}/rejected/song_lines")
+    facts.load_facts(_arriving_lines(spark, args), catalog, f"{args.output}/songplays")
+
+
+def _arriving_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if skipped := feeds.report_skipped_files(spark, args.log_data, f"{args.output}/rejected").count():
+        _log.warning("%d files are not named as JSON; see %s/rejected/skipped_files", skipped, args.output)
+    return feeds.arriving_lines(spark, args.log_data)
 
 
 def _stream_intake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the lines of newly arrived log files, quarantine the bad ones and report on each file."""
-    intake.take_in_lines(feeds.arriving_lines(spark, args.log_data), args.output)
+    intake.take_in_lines(_arriving_lines(spark, args), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the current users, unique events, hourly counts or listening spells up to date."""
-    _EVENT_STREAMS[args.table](feeds.arriving_events(spark, args.log_data), f"{args.output}/{args.table}")
+    _EVENT_STREAMS[args.table](_arriving_lines(spark, args), f"{args.output}/{args.table}")
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -200,7 +272,13 @@ def _travel(spark: SparkSession, args: argparse.Namespace) -> None:
     reports = travel.run(spark, sources, args.output, args.optional)
     reports["tables"].show(truncate=False)
     if args.gate:
-        enforce(reports)
+        enforce(reports, f"{args.output}/_quality/failures")
+
+
+def _travel_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add what is new in a delivery of arrivals and temperatures to the travel warehouse. Safe to retry."""
+    report = deliveries.run(spark, args.delivery, args.output, args.arrivals_format, args.multiline_csv, args.optional)
+    report.show(truncate=False)
 
 
 def _merge_arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -212,7 +290,17 @@ def _merge_arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
 def _check_storage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless every table under a root has data files and each of them holds a row."""
     tables = storage.find_tables(spark, args.root, args.depth)
-    enforce({"files": storage.file_report(spark, args.root, tables, args.output)})
+    enforce({"files": storage.file_report(spark, args.root, tables, args.output)}, args.failures)
+
+
+def _check_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit the keys, foreign keys, required columns and widths of a stored star."""
+    _report("constraints", checks.constraint_report(stored.read_star(spark, args.star), STAR), args)
+
+
+def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count, by file and reason, the lines that the loads into an output folder have set aside."""
+    _report("rejects", stored.rejects_by_file(stored.read_rejected_lines(spark, args.output)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -221,10 +309,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} builds no table; use --result to store its rows")
     rows = query(spark, args.data_dir, output=args.output) if args.output else query(spark, args.data_dir)
+    _report(args.name, rows, args)
+
+
+def _report(name: str, rows: DataFrame, args: argparse.Namespace) -> None:
     if args.result:
         rows.write.parquet(args.result, "overwrite")
-        rows = spark.read.schema(rows.schema).parquet(args.result)
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(args.result)
     else:
         rows.show(truncate=False)
     if args.gate:
-        enforce({args.name: rows})
+        enforce({name: rows}, args.failures)

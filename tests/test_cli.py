@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import json
+import re
+
 import pytest
 
 from starwright.cli import main
+from starwright.plans.star.tables import EVENT_FIELDS
 from starwright.queries import QUERIES
 from tests import samples
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.test_expected_sql import EXPECTED
 
 
@@ -44,6 +48,24 @@ def test_a_failed_gate_ends_with_status_one_after_storing_the_report(spark, zone
     assert spark.read.parquet(str(tmp_path)).where("NOT passed").count() == 4
 
 
+def test_every_failure_outlasts_the_command(spark, zones, caplog):
+    assert main(["query", "check_primary_keys", "--gate", "--data-dir", zones["usual"]]) == 1
+    count, folder = re.search(r"(\d+) quality failures, all stored in (.*)", caplog.text).groups()
+    assert spark.read.parquet(folder).count() == int(count) > 100
+
+
+def test_checks_and_json_paths_come_from_files(spark, star_options, tmp_path, database, caplog):
+    samples.write_lines(tmp_path / "log/a.json", [f'{{"event": {samples.event_json(samples.EVENT)}}}'])
+    (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": [f"$.event.{field}" for field in EVENT_FIELDS]}))
+    check = {"name": "nobody_is_free", "sql": "SELECT count(*) FROM users WHERE level = 'free'", "expected": 0}
+    (tmp_path / "checks.json").write_text(json.dumps([check]))
+    files = ["--log-paths", str(tmp_path / "paths.json"), "--checks", str(tmp_path / "checks.json")]
+    assert main(["star-scheduled", *star_options, *files, "--database", database]) == 1
+    assert "nobody_is_free" in caplog.text
+    assert main(["check-star", "--star", str(tmp_path / "out"), "--gate"]) == 0
+    assert_rows(spark.table(f"{database}.songplays").select("song_id"), [("SO1",)])
+
+
 @pytest.mark.parametrize("name", ["star_songs", "users_upsert_level", "listeners_by_song", "stream_hourly_activity"])
 def test_running_a_query_again_on_its_output_changes_nothing(spark, zones, tmp_path, name):
     assert main(["query", name, "--data-dir", zones["odd"], "--output", str(tmp_path / "my tables")]) == 0

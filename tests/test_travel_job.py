@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from starwright.plans.travel import airports, arrivals, warehouse
+from starwright.plans.travel import airports, arrivals, deliveries, warehouse
 from starwright.quality.gate import QualityError, enforce
 from tests import samples
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_unique_ids, in_order
 from tests.samples import arrival
 
 
@@ -67,6 +67,29 @@ def test_a_rerun_replaces_the_tables_and_reports_failures_without_stopping(spark
         enforce(reports)
 
 
+def test_a_delivery_adds_only_new_rows_to_a_built_warehouse_and_keeps_its_ids(spark, sources, tmp_path):
+    output, delivery = str(tmp_path / "out"), tmp_path / "delivery"
+    warehouse.build(spark, sources, output)
+    built = set(in_order(warehouse.read_tables(spark, output)["fact_immigration"]))
+
+    (delivery / "arrivals").mkdir(parents=True)
+    corrected = samples.as_arrow("arrivals", [arrival(insnum=None), arrival(insnum=None, depdate=20560.0)])
+    pq.write_table(corrected, delivery / "arrivals/07.parquet")
+    # The last two readings differ as delivered, and are equal once decoded.
+    readings = [samples.READING | {"average_temperature": value} for value in ("13.5", "14", "14.0")]
+    write_csv(delivery / "temperatures/a.csv", readings)
+
+    def counts():
+        return in_order(deliveries.run(spark, str(delivery), output, "parquet").drop("table_name"))
+
+    assert counts() == [(2, 1, 3), (1, 0, 3), (1, 0, 3), (3, 2, 3), (1, 0, 1)]
+    assert counts() == [(2, 0, 3), (1, 0, 3), (1, 0, 3), (3, 0, 3), (1, 0, 1)]
+    fact = warehouse.read_tables(spark, output)["fact_immigration"]
+    assert built < set(in_order(fact))
+    assert_unique_ids(fact, "immigration_id")
+    enforce(warehouse.check(spark, output))
+
+
 def test_airports_can_be_limited_to_a_region(spark, sources, tmp_path):
     stored = airports.run(spark, sources.airports, str(tmp_path / "out"), region_prefix="US-")
     assert_rows(stored["dim_airport_city_state_code"], [("ELMFORD", "EF", "United States")])
