@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,7 +14,6 @@ from starwright.operators.dedup import first_per_key
 from starwright.operators.reshape import all_of, where_present
 from starwright.scratch import materialize
 from starwright.session import task_count
-from starwright.sources.literals import literal_table
 
 # For the digest of each hot key, the number of salts over which its rows are dealt. A key is hot if it would fill
 # over half a task, so there are fewer of them than twice the tasks.
@@ -89,18 +89,23 @@ def balanced_join(
     left, right = (side.withColumn("_digest", F.xxhash64(*on)) for side in (left, right))
     if not salts:
         return left.join(right, ["_digest", *on], how).drop("_digest")
-    hot_keys = literal_table(left.sparkSession, {"_hot_key": "bigint", "_salt": "int"}, list(salts.items()))
-    left, right = (
-        side.join(F.broadcast(hot_keys), F.xxhash64(*(salted_by or on)) == F.col("_hot_key"), "left").drop("_hot_key")
-        for side in (left, right)
-    )
-    salt_count = F.coalesce("_salt", F.lit(1))
+    salt_count = _salt_count(salts, salted_by or on)
     # The partition number deals out even exact copies of a row.
     left = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), salt_count))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return left.join(right, ["_digest", "_salt", *on], how).drop("_digest", "_salt")
 
 
+def _salt_count(salts: Salts, key: Sequence[str]) -> Column:
+    """Each row's salts, rounded up to a power of two so that a few set lookups serve any number of keys."""
+    tiers = defaultdict(list)
+    for digest, count in salts.items():
+        tiers[1 << (count - 1).bit_length()].append(f"{digest}L")
+    own_digest = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    cases = (f"WHEN {own_digest} IN ({', '.join(digests)}) THEN {count}" for count, digests in tiers.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
 def first_match_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Exactly one output row per input row, with its first match by ``order`` or else nulls."""
     return balanced_join(rows, first_per_key(lookup, on, order), on, "left")
