@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starwright.llm.segments import from_lists, owners, places, to_lists
+from starwright.llm.segments import from_lists, owners, to_lists
 from starwright.scratch import materialize
 from starwright.session import task_count
 
@@ -31,7 +31,7 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, tile_components: int = 1 << 20, fan_in: int = 32
+    queries: DataFrame, candidates: DataFrame, k: int = 10, tile_components: int = 1 << 22, fan_in: int = 32
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` of each query's ``k`` best candidates; both have ``vec_id`` and ``vector``.
 
@@ -120,7 +120,7 @@ def _best_of_tile(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     components, sizes = from_lists(vectors)
     matrix = np.zeros((len(sizes), sizes.max(initial=0)), components.dtype)
-    matrix[owners(sizes), places(sizes)] = components
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
     return matrix
 
 
