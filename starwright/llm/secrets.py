@@ -94,7 +94,8 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 500) -> DataF
     The ordinary samples are phrases of about ``sample_documents`` documents, and as many again of ``CODE_WORDS``,
     written in the usual styles of identifiers. Each is matched by a hash in one of the usual encodings of keys.
     """
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(documents.count() // sample_documents + 1)) == 0)
+    one_in = documents.count() // sample_documents + 1
+    chosen = documents.where(F.xxhash64("doc_id", "text") % one_in == 0)
     in_corpus = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z])[a-z]++(?: [a-z]++){2}"), 0))
     phrases = project(chosen, phrase=in_corpus).withColumn("id", F.xxhash64("phrase"))
     phrases = phrases.unionByName(chosen.sparkSession.range(0, _LEAST_CODE_PHRASES, 1, 1), allowMissingColumns=True)
@@ -114,7 +115,7 @@ def find_secrets(
 
     Positions count code points from 0, and ``end`` is exclusive. Finds are ordered by start, then by kind as in
     ``RULES``, and may overlap. The model adds, as ``random``, each token of ``min_length`` or more characters whose
-    log-likelihood ratio reaches ``nats_per_character``, unless a rule found exactly that span. A null or empty text
+    log-likelihood ratio reaches ``nats_per_character``, whether or not a rule found it too. A null or empty text
     has no finds. Every input row gives one output row.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -172,15 +173,12 @@ def _secrets(text: Column, model: MarkovModel, min_length: int, nats_per_charact
     def looks_random(token: Column) -> Column:
         return model.log_ratio(token) >= nats_per_character * F.length(token)
 
-    def with_random(by_rule: Column) -> Column:
-        tokens = Rule(RANDOM, f"{_TOKEN_CHARACTER}{{{max(min_length, 2)},}}")
-        return F.array_append(by_rule, F.array_except(_spans(text, tokens, looks_random), F.flatten(by_rule)))
-
     def ranked(spans: Column, rank: Column) -> Column:
         return F.transform(spans, lambda span: F.array(F.shiftright(span, 32), rank, span.bitwiseAND(0xFFFFFFFF)))
 
-    by_rule = F.array(*[_spans(text, rule) for rule in RULES])
-    finds = F.sort_array(F.flatten(F.transform(let(by_rule, with_random), ranked))).cast("array<array<int>>")
+    tokens = Rule(RANDOM, f"{_TOKEN_CHARACTER}{{{max(min_length, 2)},}}")
+    by_kind = F.array(*[_spans(text, rule) for rule in RULES], _spans(text, tokens, looks_random))
+    finds = F.sort_array(F.flatten(F.transform(by_kind, ranked))).cast("array<array<int>>")
     kinds = F.lit([*(rule.kind for rule in RULES), RANDOM])
     return F.transform(
         finds, lambda find: F.struct(find[0].alias("start"), kinds[find[1]].alias("kind"), find[2].alias("end"))

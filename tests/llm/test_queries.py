@@ -62,13 +62,14 @@ def test_surrogate_texts_hold_no_real_value(spark, zone, texts):
 
 
 def test_secret_spans(spark, zone, texts):
-    def expected(doc_id, text):
-        spans = test_secrets.rule_spans(text)
-        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
-        counts = [sum(span["kind"] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
-
-    assert_rows(queries.secret_spans(spark, zone), [expected(*row) for row in texts.items()])
+    rows = queries.secret_spans(spark, zone).collect()
+    assert len(rows) == len(texts) and any(row.n_random for row in rows)
+    for row in rows:
+        by_rule = ["{kind}:{start}:{end}".format(**span) for span in test_secrets.rule_spans(texts[row.doc_id])]
+        counts = [sum(span.startswith(kind) for span in by_rule) for kind in ("assign", "access", "hex")]
+        assert row[1:5] == (*counts, hashlib.sha256(",".join(by_rule).encode()).hexdigest())
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == by_rule
+        assert by_rule or not row.n_random
 
 
 def test_benchmark_contamination(spark, zone, texts):

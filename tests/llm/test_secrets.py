@@ -71,10 +71,9 @@ def test_the_labels_decide_what_looks_secret(spark, frame):
     assert [[find["kind"] for find in row[-1]] for row in sorted(in_order(scanned))] == [["random"], []]
 
 
-def test_the_model_adds_spans_but_repeats_none(spark, model):
-    assert finds(spark, model, [f"é {KEY} token={KEY}"]) == [
-        [{"start": 2, "kind": "random", "end": 30}, {"start": 37, "kind": "assign", "end": 65}]
-    ]
+def test_the_model_adds_its_spans_to_those_of_the_rules(spark, model):
+    (found,) = finds(spark, model, [f"é {KEY} token={KEY}"])
+    assert [tuple(find.values()) for find in found] == [(2, "random", 30), (37, "assign", 65), (37, "random", 65)]
 
 
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark, model):
