@@ -12,7 +12,7 @@ ever sorts a whole source, and the sources themselves stay a table.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -84,10 +84,15 @@ def allocate_copies(
     return project(balanced_join(described, plan, ["group"]), row=row.withField("copies", copies)).select("row.*")
 
 
-def repeat_copies(allocated: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`allocate_copies` as often as its ``copies`` say, numbered in ``copy``."""
-    taken = allocated.where(F.col("copies") > 0)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("source_size", "target", "copies")
+def mix_documents(documents: DataFrame, allocate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The mix itself: each document as often as ``allocate``, a form of :func:`allocate_copies`, says.
+
+    Adds the document's ``size`` in words, and the number of the ``copy`` from 1.
+    """
+    sized = project(documents, document=F.struct("*"), doc_id="doc_id", source="source", size=word_count())
+    copies = allocate(sized).select("document", "size", F.posexplode(F.array_repeat(F.lit(True), "copies")))
+    document = F.col("document").withField("size", F.col("size")).withField("copy", F.col("pos") + 1)
+    return project(copies, document=document).select("document.*")
 
 
 def _group() -> Column:

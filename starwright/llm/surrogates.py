@@ -92,8 +92,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, value, surrogate)`` for every distinct ``(kind, value)`` of ``entities``, and every listed given name.
 
-    In each round the entities still without a surrogate draw one. Draws that are already in use are discarded, and
-    of equal draws the smallest entity keeps its own. Each round is a small fraction of the one before.
+    In each pass the entities still without a surrogate draw one. Draws that are already in use are discarded, and
+    of equal draws the smallest entity keeps its own. Each pass is a small fraction of the one before.
     """
     given = literal_table(entities.sparkSession, dict.fromkeys(("kind", "value", "surrogate"), "string"), _given(key))
     pending = materialize(entities.where(F.col("kind") != "given").select("kind", "value").distinct(), "entities")

@@ -65,7 +65,13 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap(frame):
     sized = frame(SIZED, [(1, "a", 10), (2, "b", 100), (3, "c", 400), (4, None, 490)])
     allocated = mixing.allocate_copies(sized, mixing.cycled_weights(sized, [1]))
     assert_rows(allocated.select("target", "copies"), [(30.0, 3), (300.0, 3), (335.0, 1), (335.0, 1)])
-    assert_rows(mixing.repeat_copies(allocated).where("doc_id = 1"), [(1, "a", 10, copy) for copy in (1, 2, 3)])
+
+
+def test_the_mix_repeats_whole_rows(spark, frame):
+    given = with_clashes(documents(spark, [(1, "a b", "a"), (2, "c d", "b"), (3, None, "a")], source="string"))
+    mix = mixing.mix_documents(given, lambda sized: mixing.allocate_copies(sized, frame(WEIGHTS, [("a", 1.0)])))
+    assert mix.columns == [*given.columns, "size", "copy"]
+    assert_rows(mix.select("text", "target", "size", "copy"), [("a b", "own", 2, 1), ("a b", "own", 2, 2)])
 
 
 def test_weights_cycle_by_code_point_with_null_last(frame):
