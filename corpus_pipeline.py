@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per copy that the mix takes of a document, with its ``size`` in words and the number of the ``copy``."""
-    return mixing.repeat_copies(weighted_copies(docs.withColumn("size", mixing.word_count())))
+    return mixing.mix_documents(docs, weighted_copies)
 
 
 STAGES = [
