@@ -95,7 +95,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, word_penalty:
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents that are mainly in one learned language, with ``lang`` set to it.
 
-    A model without languages can't judge, so it rejects only the texts that have no letter.
+    A model without languages can't tell, so it rejects only the texts that have no letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

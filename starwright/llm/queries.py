@@ -39,7 +39,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted languages. A third of the documents is ``held_out`` of training, to judge it by."""
+    """Every document's predicted languages. A third of the documents is ``held_out`` of training, to test it on."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     documents = read_raw(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_languages(documents.where(~F.col("held_out")))

@@ -38,8 +38,8 @@ def test_whole_partial_and_scattered_items_against_brute_force(spark, frame, thr
 
 def test_a_saturated_filter_changes_nothing(spark, frame, monkeypatch):
     monkeypatch.setattr(contamination, "_FILTER_BITS", range(1, 2))
-    items = [(seed, f"which of the following is true {prose(seed, 20)}") for seed in range(40)]
-    rows = [(seed, f"{prose(seed + 100, 99)} which of the following is true {prose(seed, 20)}") for seed in range(30, 50)]
+    questions = [(seed, f"which of the following is true {prose(seed, 20)}") for seed in range(50)]
+    items, rows = questions[:40], [(seed, f"{prose(seed + 100, 99)} {text}") for seed, text in questions[30:]]
     found = contamination.find_contamination(documents(spark, rows), frame(BENCHMARK, items))
     assert_rows(found, [(seed, seed, 1.0) for seed in range(30, 40)])
 

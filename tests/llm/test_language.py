@@ -53,7 +53,8 @@ def test_an_unknown_script_scores_nothing(spark, model):
 def test_expectation_maximisation_finds_the_maximum_of_a_grid_search():
     likelihoods = np.random.default_rng(0).random((2, 400)) ** 8 * [[3], [1]]
     shares, fit = language.fit_mixture(likelihoods, np.array([400]), np.ones((2, 1), bool))
-    best_fit, best_share = max((np.log([share, 1 - share] @ likelihoods).sum(), share) for share in np.arange(0, 1, 0.01))
+    grid = np.arange(0, 1, 0.01)
+    best_fit, best_share = max((np.log([share, 1 - share] @ likelihoods).sum(), share) for share in grid)
     assert (shares[0, 0], fit[0]) == (pytest.approx(best_share, abs=0.02), pytest.approx(best_fit, abs=0.4))
 
 

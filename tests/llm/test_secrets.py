@@ -40,7 +40,8 @@ def finds(spark, model, texts):
 
 
 def test_rules_against_brute_force(spark, model):
-    parts = ["token", "API_key", "Passwd", "=", " : ", '"', " ", "😀é", "\n", "AKIA", "AB12CD", HEX[:16], "x.y", "ſecret"]
+    parts = ["token", "API_key", "Passwd", "ſecret"]
+    parts += ["=", " : ", '"', " ", "😀é", "\n", "AKIA", "AB12CD", HEX[:16], "x.y"]
     draws = random.Random(0)
     texts = ["".join(draws.choices(parts, k=25)) for _ in range(1000)]
     texts += ["token=token = abcdefghij", HEX, f"😀 secret={HEX} " * 3000]

@@ -17,7 +17,8 @@ def signed(bits):
 
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
+    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
 
 
@@ -55,7 +56,8 @@ def corpus():
     prints = [plain_fingerprint(text) for _, text in rows]
     group = components(prints, close_pairs(prints, 2))
     assert any(len(members) > 2 for members in group.values())
-    return [(row, own, [other for other, its in zip(rows, prints) if its in group[own]]) for row, own in zip(rows, prints)]
+    printed = list(zip(rows, prints))
+    return [(row, own, [other for other, its in printed if its in group[own]]) for row, own in printed]
 
 
 def smallest_id(rows):
