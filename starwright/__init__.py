@@ -1,3 +1,3 @@
 """Dimensional ETL on Spark: ingest raw files, model them as stars, load, check and report."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

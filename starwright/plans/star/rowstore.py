@@ -38,7 +38,9 @@ def run(
     return run_together(spark, [load_star, partial(inputs.keep_rejects, output)])[0]
 
 
-def load(namespace: Namespace, catalog: DataFrame, events: DataFrame, hits: Salts | None = None) -> dict[str, DataFrame]:
+def load(
+    namespace: Namespace, catalog: DataFrame, events: DataFrame, hits: Salts | None = None
+) -> dict[str, DataFrame]:
     """Upsert parsed songs and events. Of several records of one song or artist, the first in the files stays."""
     namespace.create(STAR)
     songplays, users, songs, artists, time = map(namespace.table, STAR)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import is_integer, is_numeric
 from starwright.functions.text import is_filled
 from starwright.operators.reshape import project
-from starwright.sources.files import JSON_FILES, read_csv, read_lines
+from starwright.sources.files import JSON_FILES, list_files, read_csv, read_lines, skipped_files
 from starwright.sources.records import with_json_object
 
+_log = logging.getLogger(__name__)
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
@@ -89,6 +92,9 @@ def json_field_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_json(spark: SparkSession, folder: str, pattern: str = JSON_FILES.pattern) -> DataFrame:
-    """:func:`json_field_types` of the JSON files under a folder, for which no schema is declared."""
-    return json_field_types(read_lines(spark, folder, pattern))
+def profile_json(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`json_field_types` of the JSON files under a folder, with a warning if it holds other files too."""
+    skipped, first = skipped_files(list_files(spark, folder), JSON_FILES).agg(F.count("*"), F.min("file_path")).first()
+    if skipped:
+        _log.warning("%d files under %s are not named as JSON and not profiled, such as %s", skipped, folder, first)
+    return json_field_types(read_lines(spark, folder, JSON_FILES.pattern))
