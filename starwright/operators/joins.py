@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key
@@ -21,42 +20,33 @@ Salts = Mapping[int, int]
 
 _SALTS_PER_TASK = 8
 _SAMPLED_ROWS_PER_TASK = 1000
-_SKETCHED_ONE_IN = 256
+_STORED_SAMPLE_ONE_IN = 256
 
 
 def hot_key_salts(keys: DataFrame) -> Salts:
-    """Salts for all hot keys, found in a sample. ``keys`` holds the larger side's join columns, in the join's order."""
-    tasks, row_count = task_count(keys.sparkSession), keys.count()
-    sample_size = min(row_count, _SAMPLED_ROWS_PER_TASK * tasks)
-    counts = keys.sample(sample_size / max(row_count, 1), seed=0).groupBy(F.xxhash64(*keys.columns)).count()
-    return _salts(counts.where(F.col("count") > sample_size / tasks / 2).collect(), sample_size / tasks)
+    """Salts for all hot keys, found by scanning ``keys``: the larger side's join columns, in the join's order."""
+    sample_size = _SAMPLED_ROWS_PER_TASK * task_count(keys.sparkSession)
+    sample = keys.sample(sample_size / max(keys.count(), sample_size), seed=0)
+    return sampled_key_salts(sample.select(F.xxhash64(*keys.columns)))
 
 
-class HotKeySketch:
-    """Finds hot keys while their rows are being written, which saves the scan of :func:`hot_key_salts`."""
+def key_sample(key: Sequence[str], row_id: Column) -> Column:
+    """The key's digest in a few rows, chosen by the unique ``row_id``, and else null.
 
-    def __init__(self, *key: str) -> None:
-        self._key, self._observation, self._tasks = key, Observation(), 0
-
-    def watch(self, rows: DataFrame, row_id: Column) -> DataFrame:
-        """The same rows. Writing them sketches a sample of the keys, chosen by the unique ``row_id``."""
-        self._tasks = task_count(rows.sparkSession)
-        is_sampled = all_of([F.hash(row_id) % _SKETCHED_ONE_IN == 0, *[F.col(name).isNotNull() for name in self._key]])
-        digest = F.when(is_sampled, F.xxhash64(*self._key))
-        frequent = F.call_function("approx_top_k", digest, F.lit(2 * self._tasks + 1), F.lit(16 * self._tasks))
-        return rows.observe(self._observation, F.count(digest).alias("sampled"), F.to_json(frequent).alias("frequent"))
-
-    def salts(self) -> Salts:
-        """The salts, once the watched rows are written."""
-        seen = self._observation.get
-        counts = [(entry["item"], entry["count"]) for entry in json.loads(seen["frequent"]) if "item" in entry]
-        return _salts(counts, seen["sampled"] / self._tasks)
+    Stored beside the rows it takes next to no space, and spares a later join the scan of :func:`hot_key_salts`.
+    """
+    return F.when(F.hash(row_id) % _STORED_SAMPLE_ONE_IN == 0, F.xxhash64(*key))
 
 
-def _salts(counts: Iterable[tuple[int, int]], rows_per_task: float) -> Salts:
+def sampled_key_salts(digests: DataFrame) -> Salts:
+    """Salts for all hot keys, from one column of sampled digests."""
+    tasks = task_count(digests.sparkSession)
+    counts = where_present(digests, *digests.columns).rollup(*digests.columns).count()
+    frequent = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
+    rows_per_task = frequent.pop(None, 0) / tasks
     return {
         digest: min(math.ceil(_SALTS_PER_TASK * count / rows_per_task), count)
-        for digest, count in counts
+        for digest, count in frequent.items()
         if count > max(rows_per_task / 2, 1)
     }
 

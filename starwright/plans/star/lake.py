@@ -35,7 +35,7 @@ def run(
     Lines and files that can't be read are set aside under ``output/rejected``.
     """
     inputs = read_inputs(spark, song_data, log_data)
-    write = partial(write_star, inputs.songs.accepted, inputs.events.accepted, output, songs_by_artist, inputs.hits)
+    write = partial(write_star, inputs.songs.accepted, inputs.events.accepted, output, songs_by_artist, inputs.hits())
     return run_together(spark, [write, partial(inputs.keep_rejects, output)])[0]
 
 

@@ -34,7 +34,7 @@ def run(
     inputs = read_inputs(spark, song_data, log_data)
     if reset:
         namespace.drop(STAR)
-    load_star = partial(load, namespace, inputs.songs.accepted, inputs.events.accepted, inputs.hits)
+    load_star = partial(load, namespace, inputs.songs.accepted, inputs.events.accepted, inputs.hits())
     return run_together(spark, [load_star, partial(inputs.keep_rejects, output)])[0]
 
 

@@ -93,7 +93,7 @@ def run(
     run_together(
         spark,
         [
-            lambda: _store_plays(namespace, facts.hashed_plays(new_events, catalog, inputs.hits), load_id),
+            lambda: _store_plays(namespace, facts.hashed_plays(new_events, catalog, inputs.hits()), load_id),
             lambda: load(USERS, dimensions.distinct_users(events)),
             lambda: load(SONGS, dimensions.distinct_songs(where_present(catalog, "song_id"))),
             lambda: load(ARTISTS, dimensions.distinct_artists(where_present(catalog, "artist_id"))),

@@ -51,7 +51,7 @@ def load(
 
     def load_facts_then_time() -> None:
         first_id, is_whole = next_id(songplays, first_id=0), F.col("reason").isNull()
-        matched = with_reason(facts.distinct_matched_plays(events, catalog, inputs.hits), SONGPLAYS)
+        matched = with_reason(facts.distinct_matched_plays(events, catalog, inputs.hits()), SONGPLAYS)
         accepted, rejected = split_by(number_rows(matched, "songplay_id", first_id, only=is_whole), is_whole)
         keep_rejected = partial(set_aside, rejected.drop("songplay_id"), f"{output}/rejected/songplays")
         run_together(spark, [keep_rejected, partial(songplays.append, accepted)])

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key, top_per_group
-from starwright.operators.joins import HotKeySketch, balanced_join, fan_out_join, first_match_join, hot_key_salts
+from starwright.operators.joins import (
+    balanced_join,
+    fan_out_join,
+    first_match_join,
+    hot_key_salts,
+    key_sample,
+    sampled_key_salts,
+)
 from starwright.operators.loads import upsert_rows
 from starwright.operators.numbering import number_rows
 from starwright.queries import QUERIES
@@ -53,12 +60,11 @@ def test_salts_split_a_hot_key_without_adaptive_execution(spark, skewed, configu
     assert largest_file(materialize(joined)) < ROWS / 10
 
 
-def test_hot_keys_are_as_many_as_the_tasks_allow_and_are_also_found_during_a_write(spark, configure):
+def test_hot_keys_are_as_many_as_the_tasks_allow_and_show_in_a_stored_sample(spark, configure):
     configure({"spark.sql.shuffle.partitions": "400"})
     rows = spark.range(3_000_000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, id % 200, id) AS key")
-    sketch = HotKeySketch("key")
-    sketch.watch(rows, F.col("id")).write.format("noop").mode("overwrite").save()
-    assert len(sketch.salts()) == 100 and sketch.salts().keys() == hot_key_salts(rows.select("key")).keys()
+    salts = sampled_key_salts(rows.select(key_sample(["key"], F.col("id"))))
+    assert len(salts) == 100 and salts.keys() == hot_key_salts(rows.select("key")).keys()
 
 
 def test_a_key_with_many_rows_on_both_sides_is_written_by_many_tasks(spark, configure):
