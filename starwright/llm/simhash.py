@@ -101,7 +101,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 256
         finer = F.transform(F.slice(free, 1, max_distance + 1), lambda byte: F.col("mask").bitwiseOR(byte))
         members = materialize(_in_cells(balanced_join(members, crowded, cell, "left_semi"), finer).distinct(), "cells")
 
-    cells = stack([*settled, members]).groupBy(cell).agg(F.collect_list("fingerprint").alias("members"))
+    cells = stack([*settled, members]).groupBy(cell).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     shared = cells.where(F.size("members") > 1).select("mask", "members")
     return shared.mapInArrow(partial(_link_cells, max_distance), "fingerprint bigint, other bigint")
 
@@ -136,16 +136,16 @@ def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
 
 
 def _link_cells(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each fingerprint to the smallest that it reaches in its cell, so that a retried task gives the same rows."""
     for masks, members in (batch.columns for batch in batches):
         for cells in portions(from_lists(members)[1], _MEMBERS_AT_ONCE):
             prints, sizes = from_lists(members[cells])
-            distinct, node = np.unique(prints, return_inverse=True)
-            roots = np.arange(len(distinct))
+            roots = np.arange(len(prints))
             for left, right in _candidates(prints, sizes, np.asarray(masks[cells]), 8 - max_distance):
                 close = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
-                roots = _united(roots, node[left[close]], node[right[close]])
-            linked = distinct != distinct[roots]
-            yield pa.record_batch({"fingerprint": distinct[linked], "other": distinct[roots[linked]]})
+                roots = _united(roots, left[close], right[close])
+            linked = prints != prints[roots]
+            yield pa.record_batch({"fingerprint": prints[linked], "other": prints[roots[linked]]})
 
 
 def _candidates(
