@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from starwright.llm.frames import with_fields
 from starwright.llm.segments import to_lists, totals
 from starwright.llm.words import PORTION_BYTES, decoded, in_portions, spelled_words, utf8
-from starwright.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -57,13 +56,13 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     from each. A label whose texts have no letter isn't learned, and no rows give a model without languages.
     """
     examples = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), utf8())
-    counted = examples.toDF("lang", "text").mapInArrow(_count_ngrams, "lang string, bucket int, count bigint")
-    counts = materialize(counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count")), "ngrams")
-    languages = sorted(lang for (lang,) in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    if examples.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
+    counted = examples.toDF("lang", "text").mapInArrow(_count_ngrams, "lang string, bucket int, count bigint")
+    table = counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
-    table, seen = counts.toArrow(), np.zeros((len(languages), _BUCKETS))
+    languages = sorted(pc.unique(table["lang"]).to_pylist())
+    seen = np.zeros((len(languages), _BUCKETS))
     rows = pc.index_in(table["lang"], pa.array(languages, table["lang"].type))
     seen[np.asarray(rows), np.asarray(table["bucket"])] = np.asarray(table["count"])
     odds = (1 - _UNSEEN) * _BUCKETS * seen / seen.sum(axis=1, keepdims=True) + _UNSEEN
