@@ -63,7 +63,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     comes first and the surrogate is longer.
 
     Texts without an entity, empty and null ones among them, pass unchanged and aren't shuffled. Every input row
-    gives one output row, and no id is needed. The same key and corpus give the same result.
+    gives one output row, and no id is needed. The same key and corpus give the same result. Query plans show
+    values derived from the key, so event logs need the same care as the key itself.
     """
     rows = documents.select(F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
