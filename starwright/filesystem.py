@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that system takes it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -64,6 +64,13 @@ def files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_children(spark, folder, want_folders=False))
 
 
+def last_numbered_file(spark: SparkSession, folder: str) -> str | None:
+    """The greatest name in ``folder`` that starts with a digit, found without fetching the others from the JVM."""
+    system, located = locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + "/[0-9]*")
+    by_name = system.globStatus(located)
+    return by_name[-1].getPath().getName() if by_name else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a marker."""
     system, located = locate(spark, path)

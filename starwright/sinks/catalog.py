@@ -246,7 +246,9 @@ class CatalogTable:
             if added := [f"{_partition_clause(name)} {located[name]}" for name in wanted.keys() - known]:
                 steps.append(f"ADD {' '.join(added)}")
             steps += [f"DROP {_partition_clause(name)}" for name in known - wanted.keys()]
-        steps.append(f"SET LOCATION {_text_literal(f'{self.path}/{commit.folders[0]}')}")
+        self._alter(commit, [*steps, f"SET LOCATION {_text_literal(f'{self.path}/{commit.folders[0]}')}"])
+
+    def _alter(self, commit: Commit, steps: Sequence[str]) -> None:
         for step in (*steps, f"SET TBLPROPERTIES ('{_SHOWN_COMMIT}' = {commit.number})"):
             self.spark.sql(f"ALTER TABLE {self.name} {step}")
         self.spark.catalog.refreshTable(self.name)
@@ -272,8 +274,11 @@ class CatalogTable:
         if not (has_partitions := partitioning and self._has_files(state)):
             clauses.append(f"TBLPROPERTIES ('{_SHOWN_COMMIT}' = {state.number})")
         self.spark.sql(f"CREATE TABLE {self.name} ({ddl(self._stored_columns)}) USING parquet {' '.join(clauses)}")
-        if has_partitions:
+        if has_partitions and self.spec.hash_by:
             self._show(state)
+        elif has_partitions:
+            # Spark finds thousands of partitions far sooner than they can be listed from here.
+            self._alter(state, ["RECOVER PARTITIONS"])
 
     def _state(self) -> Commit:
         return _state(self.spark, self.path)

@@ -30,10 +30,8 @@ class Commit:
 
 def latest_commit(spark: SparkSession, table_path: str) -> Commit:
     """The table's current state; number 0, without folders, if nothing was ever stored."""
-    names = filesystem.files(spark, f"{table_path}/_commits")
-    if not names:
-        return Commit()
-    return Commit(**json.loads(filesystem.read_text(spark, f"{table_path}/_commits/{names[-1]}")))
+    name = filesystem.last_numbered_file(spark, f"{table_path}/_commits")
+    return Commit(**json.loads(filesystem.read_text(spark, f"{table_path}/_commits/{name}"))) if name else Commit()
 
 
 def publish_commit(spark: SparkSession, table_path: str, commit: Commit) -> None:

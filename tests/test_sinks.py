@@ -12,7 +12,7 @@ from starwright import filesystem, scratch
 from starwright.concurrency import run_together
 from starwright.operators.lookup import lookup
 from starwright.sinks import FolderTable, Namespace, VersionedTable, catalog, superseded_folders, write_quoted_csv
-from starwright.sinks.commits import Commit, publish_commit
+from starwright.sinks.commits import Commit, latest_commit, publish_commit
 from starwright.sinks.jdbc import Database
 from starwright.sources.files import read_quoted_csv
 from starwright.specs import TableSpec
@@ -51,6 +51,12 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         publish_commit(spark, str(tmp_path), Commit(1, ["theirs"]))
 
 
+def test_the_highest_commit_counts_whatever_the_folder_is_called(spark, tmp_path):
+    for number in (9, 11, 2, 10):
+        publish_commit(spark, f"{tmp_path}/a [b] {{c}}", Commit(number))
+    assert latest_commit(spark, f"{tmp_path}/a [b] {{c}}").number == 11
+
+
 def test_reset_is_repeatable_and_removes_no_data_file(spark, frame, database, tmp_path):
     namespace = Namespace(spark, database, str(tmp_path))
     for _ in range(2):
