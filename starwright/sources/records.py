@@ -6,8 +6,7 @@ Loads that must tell a good line from a damaged one parse with these functions i
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +21,33 @@ INTEGER_KINDS = ("int", "bigint")
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+_SEAL = "_seal"
 _NEXT_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
-def with_json_object(lines: DataFrame, line: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``record``: the line's top-level values as text, or null unless the line is exactly one JSON object.
+def of_json_object(line: Column, fields: Mapping[str, str], use: Callable[[Column], Column]) -> Column:
+    """``use(record)``, where the record is null unless the line is exactly one JSON object that fits ``fields``.
 
-    The record is a struct of the given ``keys``, or else a map of all that the line has. The line is parsed
+    The record is a struct of those fields, or without any a map of all that the line has, as text. The line is parsed
     as the first item of a list whose second item holds the line's own hash. Anything after the object breaks
     that list or displaces the hash.
     """
-    shape = f"struct<{ddl(dict.fromkeys(keys, 'string'))}>" if keys else "map<string,string>"
-    seal_key, seal = next(iter(keys), "seal"), F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f",{{{json.dumps(seal_key)}:"), seal, F.lit("}]}"))
-    parsed = with_computed(lines, record=F.from_json(wrapped, f"items array<{shape}>, _error string", _STRICT_JSON))
-    items = F.col("record.items")
-    is_intact = F.col("record._error").isNull() & (F.get(items, 1)[seal_key] == seal)
-    return with_computed(parsed, record=F.when(is_intact, F.get(items, 0)))
+    shape = f"struct<{ddl({**fields, _SEAL: 'string'})}>" if fields else "map<string,string>"
+    seal = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    parsed = F.array(F.from_json(wrapped, f"items array<{shape}>, _error string", _STRICT_JSON))
+
+    def first_item(whole: Column) -> Column:
+        items = whole["items"]
+        return F.when(whole["_error"].isNull() & (F.get(items, 1)[_SEAL] == seal), F.get(items, 0))
+
+    # Lists of one element give the parsed values a name, so that they are computed once.
+    return F.transform(F.transform(parsed, first_item), lambda record: use(record))[0]
+
+
+def with_json_object(lines: DataFrame, line: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``record``: the line's top-level values, or those of ``keys``, as text; see :func:`of_json_object`."""
+    return with_computed(lines, record=of_json_object(line, dict.fromkeys(keys, "string"), lambda record: record))
 
 
 def with_json_fields(lines: DataFrame, line: Column, fields: Mapping[str, str]) -> DataFrame:
