@@ -22,6 +22,7 @@ from starwright.specs import ddl
 
 # The endings of the compressed files that Spark unpacks as it reads.
 _CODECS = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+_PARTITION = "([^/=]+)=[^/]*/"
 
 
 class FileFormat(NamedTuple):
@@ -180,12 +181,25 @@ def read_quoted_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]
 def read_parquet_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the Parquet files at any depth under a folder, whose columns may differ, in one scan.
 
-    Every file's columns count, sorted by name. A row has null in those that its own file lacks.
+    Every file's columns count, and so do those that partition folders name; they come sorted by name. A row has null
+    in the columns that its own file lacks.
     """
-    if not (filesystem.subfolders(spark, folder) or filesystem.files(spark, folder)):
+    levels = list_files(spark, folder).select(F.explode_outer(F.regexp_extract_all("file_path", F.lit(_PARTITION))))
+    partition_columns = {name for (name,) in levels.distinct().collect()}
+    if not partition_columns:
         raise FileNotFoundError(f"{folder} holds no delivery")
     rows = _tree_reader(spark).parquet(folder, mergeSchema=True)
-    return rows.select(sorted(rows.columns))
+    columns, kinds = {name: F.col(name) for name in rows.columns}, dict(rows.dtypes)
+    for name in partition_columns - {None}:
+        value = _partition_value(filesystem.relative_path(spark, folder), name)
+        columns[name] = F.coalesce(name, value.try_cast(kinds[name])) if name in kinds else value
+    return project(rows, **{name: columns[name] for name in sorted(columns)})
+
+
+def _partition_value(path: Column, name: str) -> Column:
+    escaped = F.regexp_extract(path, rf"(?:^|/)\Q{name}\E=([^/]*)/", 1)
+    is_null = escaped.isin("", "__HIVE_DEFAULT_PARTITION__")
+    return F.when(~is_null, F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
 
 
 def read_parquet_if_any(spark: SparkSession, *folders: str) -> DataFrame | None:

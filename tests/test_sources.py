@@ -114,7 +114,9 @@ def test_deliveries_are_combined_by_their_own_columns(spark, frame, tmp_path):
 def test_files_of_one_folder_keep_all_their_columns(spark, frame, tmp_path):
     for columns in ("a int, b int", "a int, c int"):
         frame(columns, [(1, 2)]).write.parquet(str(tmp_path / "2016"), "append")
-    assert_rows(files.read_parquet_batches(spark, str(tmp_path)), [(1, 2, None), (1, None, 2)])
+    frame("a int, c int, d string", [(3, 4, "x/y+")]).write.partitionBy("c", "d").parquet(str(tmp_path / "2017"))
+    expected = [(1, 2, None, None), (1, None, 2, None), (3, None, 4, "x/y+")]
+    assert_rows(files.read_parquet_batches(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("read", [files.read_parquet_batches, read_sas])
