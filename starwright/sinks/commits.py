@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -44,5 +46,14 @@ def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
     current = latest_commit(spark, table_path)
     if not current.number:
         return []
-    live = {folder.partition("/")[0] for folder in current.folders}
-    return [f"{table_path}/{name}" for name in filesystem.subfolders(spark, table_path) if name not in live]
+    live = set(current.folders)
+    above_live = {str(parent) for folder in live for parent in PurePosixPath(folder).parents}
+
+    def superseded(prefix: str) -> Iterator[str]:
+        for folder in (prefix + name for name in filesystem.subfolders(spark, f"{table_path}/{prefix}")):
+            if folder in above_live:
+                yield from superseded(f"{folder}/")
+            elif folder not in live:
+                yield f"{table_path}/{folder}"
+
+    return list(superseded(""))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import loads
 from starwright.operators.loads import LoadMode
-from starwright.sinks import FolderTable, Namespace, VersionedTable
+from starwright.sinks import FolderTable, Namespace, VersionedTable, superseded_folders
 from starwright.specs import TableSpec
 from tests.comparison import assert_rows
 
@@ -59,7 +59,10 @@ def test_a_batch_of_one_key_leaves_the_files_of_other_parts(people, frame):
         loads.upsert_rows(people, frame(BATCH, [(key, "new", "paid", 1)]), ["seen"])
         rewritten = {file.rpartition("/")[0] for file in files_before.difference(people.read().inputFiles())}
         assert len(rewritten) == 1 < len(files_before)
-    assert_rows(people.read().select("id", "name"), [(key, "new" if key in (7, 8) else "old") for key in range(100)])
+    people.append(frame(BATCH, [(key, "old", "free", 2) for key in range(100, 200)]))
+    assert_rows(people.read().select("id", "name"), [(key, "new" if key in (7, 8) else "old") for key in range(200)])
+    superseded = [folder.removeprefix("file:") for folder in superseded_folders(people.spark, people.path)]
+    assert superseded and not any(f"{folder}/" in file for folder in superseded for file in people.read().inputFiles())
 
 
 def test_a_write_that_stops_leaves_the_earlier_rows(spark, people, frame):
