@@ -6,11 +6,11 @@ merged, until no pair has a rank; the count is the bytes less the merges.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +21,40 @@ from starwright import filesystem
 from starwright.llm.frames import with_fields
 from starwright.llm.words import decoded, in_portions, utf8
 
-Ranks = Mapping[tuple[str, str], int]
-
 # The characters of Unicode's White_Space property. No piece reaches from another character into one of these.
 _SPACE = r"\t-\r \x85\xa0\U00001680\U00002000-\U0000200a\U00002028\U00002029\U0000202f\U0000205f\U00003000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# Latin-1 letters before an ASCII character are one piece under any version of Unicode.
+_PLAIN_PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])")
+_CHUNK = re.compile(f"{_PLAIN_PIECE.pattern}|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 
-# A task remembers the counts of this many short strings, in about 40 MB, and then starts afresh.
-_REMEMBERED = 1 << 18
+# A task remembers the counts of this many short chunks, in about 60 MB, and then starts afresh.
+_REMEMBERED = 600_000
 _REMEMBERED_LENGTH = 32
 
+# Symbols are numbers below this one, which stands for none: the bytes themselves, then the results of merges.
+_NO_SYMBOL = (1 << 24) - 1
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each mergeable pair, and the special strings that count as one token wherever they stand."""
+    """The rank of each mergeable pair ``left << 24 | right``, the symbol that each rank makes, and the special strings.
+
+    A special string counts as one token wherever it stands.
+    """
 
-    ranks: Ranks
-    specials: tuple[str, ...] = ()
+    ranks: Mapping[int, int]
+    results: Sequence[int]
+    specials: Sequence[str] = ()
+
+    @classmethod
+    def of_merges(cls, merges: Iterable[tuple[bytes, bytes]], specials: Sequence[str] = ()) -> Vocabulary:
+        """From the mergeable pairs in order of rank."""
+        symbols, ranks, results = {bytes([byte]): byte for byte in range(256)}, {}, []
+        for rank, pair in enumerate(merges):
+            left, right, result = (symbols.setdefault(part, len(symbols)) for part in (*pair, b"".join(pair)))
+            ranks[left << 24 | right] = rank
+            results.append(result)
+        return cls(ranks, results, specials)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -53,8 +70,12 @@ def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     ]
     if not is_byte_level or any(extras):
         raise ValueError(f"{path} is not a plain byte-level byte-pair encoding")
-    pairs = (tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"])
-    return Vocabulary({pair: rank for rank, pair in enumerate(pairs)}, tuple(token["content"] for token in added))
+    # The file spells printable bytes as themselves, and the others, in their order, as the characters from 256 on.
+    unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    as_bytes = dict(enumerate(unprintable, start=256))
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = (tuple(part.translate(as_bytes).encode("latin-1") for part in pair) for pair in pairs)
+    return Vocabulary.of_merges(merges, [token["content"] for token in added])
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,13 +84,13 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No token is added at either end and nothing is cut off. A null text counts as empty, and bytes that aren't valid
     UTF-8 are tokenised as the replacement character. Every input row gives one output row.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    merges = documents.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.results))
     longest_first = sorted(vocabulary.specials, key=len, reverse=True)
     special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     @F.arrow_udf("bigint")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _text_counter(ranks.value, special)
+        count = _text_counter(*merges.value, special)
         for texts in batches:
             yield pa.array([count(text) for _, portion in in_portions(texts) for text in decoded(portion)], pa.int64())
 
@@ -77,28 +98,34 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(documents, F.struct(n_bytes.alias("n_bytes"), token_count(utf8()).alias("n_tokens")))
 
 
-def merged_length(piece: str, ranks: Ranks) -> int:
+def merged_length(piece: bytes, ranks: Mapping[int, int], results: Sequence[int]) -> int:
     """How many symbols remain of ``piece`` once all pairs are merged, by rank and then from the left."""
-    # The closing None stands beyond both ends of the list, and pairs with nothing.
-    symbols: list[str | None] = [*piece, None]
-    before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
-    heap = [(rank, left) for left, rank in enumerate(map(ranks.get, zip(piece, piece[1:]))) if rank is not None]
-    heapq.heapify(heap)
+    # The closing symbol stands beyond both ends of the list, and pairs with nothing.
+    symbols, rank_of = [*piece, _NO_SYMBOL], ranks.get
+    before, after = [*range(-1, len(piece))], [*range(1, len(piece) + 1)]
+    # A heap entry is a pair's rank and, in the low 32 bits, the place of its left symbol.
+    heap = [
+        rank << 32 | left
+        for left in range(len(piece) - 1)
+        if (rank := rank_of(symbols[left] << 24 | symbols[left + 1])) is not None
+    ]
+    heapify(heap)
     merges = 0
     while heap:
-        rank, left = heapq.heappop(heap)
+        entry = heappop(heap)
+        rank, left = entry >> 32, entry & 0xFFFFFFFF
         right = after[left]
         # An entry is stale if either of its symbols has been merged since it was pushed.
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if rank_of(symbols[left] << 24 | symbols[right]) != rank:
             continue
-        symbols[left] += symbols[right]
-        symbols[right] = None
-        after[left] = after[right]
-        before[after[left]] = left
+        symbols[left], symbols[right] = results[rank], _NO_SYMBOL
+        previous, following = before[left], after[right]
+        after[left], before[following] = following, left
         merges += 1
-        for first, second in ((before[left], left), (left, after[left])):
-            if (rank := ranks.get((symbols[first], symbols[second]))) is not None:
-                heapq.heappush(heap, (rank, first))
+        if (rank := rank_of(symbols[previous] << 24 | symbols[left])) is not None:
+            heappush(heap, rank << 32 | previous)
+        if (rank := rank_of(symbols[left] << 24 | symbols[following])) is not None:
+            heappush(heap, rank << 32 | left)
     return len(piece) - merges
 
 
@@ -118,14 +145,19 @@ class _Remembered(dict):
         return count
 
 
-def _text_counter(ranks: Ranks, special: re.Pattern) -> Callable[[str], int]:
-    # The library only cuts words into pieces, because its Unicode tables define what a letter is.
+def _text_counter(ranks: Mapping[int, int], results: Sequence[int], special: re.Pattern) -> Callable[[str], int]:
+    # The library only cuts the less usual chunks into pieces, because its Unicode tables define what a letter is.
     split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-    pieces = _Remembered(lambda piece: merged_length(piece, ranks))
-    words = _Remembered(lambda word: sum(pieces[piece] for piece, _ in split(word)))
+
+    def count_chunk(chunk: str) -> int:
+        if _PLAIN_PIECE.fullmatch(chunk):
+            return merged_length(chunk.encode(), ranks, results)
+        return sum(merged_length(chunk[start:end].encode(), ranks, results) for _, (start, end) in split(chunk))
+
+    remembered = _Remembered(count_chunk).__getitem__
 
     def count(text: str) -> int:
         parts = special.split(text)
-        return len(parts) - 1 + sum(sum(map(words.__getitem__, _SPACED_WORD.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(remembered, _CHUNK.findall(part))) for part in parts)
 
     return count

@@ -46,7 +46,8 @@ def test_empty_table(agrees_with_library):
 def test_white_space_contractions_and_special_strings(agrees_with_library, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED", 50)
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + [chr(0x180E), chr(0x200B), chr(0xFEFF)]
-    parts = [*spaces, *[" "] * 20, "the", "'s", "'LL", "12", "é", "!?", "😀", "\0", "<|endoftext|>", "<|endof"]
+    parts = [*spaces, *[" "] * 20, "<|endoftext|>", "<|endof"]
+    parts += 4 * ["the", "'", "s", "'LL", "12", "é", "ж", "×", "!?", "😀", "\0"]
     draws = random.Random(0)
     agrees_with_library([(row, "".join(draws.choices(parts, k=12))) for row in range(3000)])
 
@@ -63,7 +64,8 @@ def test_the_heap_merges_as_a_rescan_does(piece, merges):
     while ranked := [(ranks[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]:
         _, at = min(ranked)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    assert tokens.merged_length(piece, ranks) == len(symbols)
+    own = tokens.Vocabulary.of_merges(tuple(merge.encode().split()) for merge in merges)
+    assert tokens.merged_length(piece.encode(), own.ranks, own.results) == len(symbols)
 
 
 def test_a_vocabulary_of_another_kind_is_refused(spark):
