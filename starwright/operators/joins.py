@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.dedup import first_per_key
-from starwright.operators.reshape import all_of, where_present
+from starwright.operators.reshape import all_of, project, where_present
 from starwright.scratch import materialize
 from starwright.session import task_count
 
@@ -19,15 +19,19 @@ from starwright.session import task_count
 Salts = Mapping[int, int]
 
 _SALTS_PER_TASK = 8
-_SAMPLED_ROWS_PER_TASK = 1000
-_STORED_SAMPLE_ONE_IN = 256
+_SAMPLE_ONE_IN = 256
+_UNSAMPLED_ROWS_PER_TASK = 4096
 
 
 def hot_key_salts(keys: DataFrame) -> Salts:
-    """Salts for all hot keys, found by scanning ``keys``: the larger side's join columns, in the join's order."""
-    sample_size = _SAMPLED_ROWS_PER_TASK * task_count(keys.sparkSession)
-    sample = keys.sample(sample_size / max(keys.count(), sample_size), seed=0)
-    return sampled_key_salts(sample.select(F.xxhash64(*keys.columns)))
+    """Salts for all hot keys, found in one scan of ``keys``: the larger side's join columns, in the join's order.
+
+    Each task counts its first rows exactly and the rest from a sample, so that it has little to shuffle.
+    """
+    placed = project(keys, digest=F.xxhash64(*keys.columns), row=F.monotonically_increasing_id())
+    is_early = F.col("row") % (1 << 33) < _UNSAMPLED_ROWS_PER_TASK
+    weight = F.when(is_early, 1).when(F.hash("row") % _SAMPLE_ONE_IN == 0, _SAMPLE_ONE_IN)
+    return _salts(placed.withColumn("weight", weight))
 
 
 def key_sample(key: Sequence[str], row_id: Column) -> Column:
@@ -35,13 +39,17 @@ def key_sample(key: Sequence[str], row_id: Column) -> Column:
 
     Stored beside the rows it takes next to no space, and spares a later join the scan of :func:`hot_key_salts`.
     """
-    return F.when(F.hash(row_id) % _STORED_SAMPLE_ONE_IN == 0, F.xxhash64(*key))
+    return F.when(F.hash(row_id) % _SAMPLE_ONE_IN == 0, F.xxhash64(*key))
 
 
 def sampled_key_salts(digests: DataFrame) -> Salts:
     """Salts for all hot keys, from one column of sampled digests."""
-    tasks = task_count(digests.sparkSession)
-    counts = where_present(digests, *digests.columns).rollup(*digests.columns).count()
+    return _salts(digests.toDF("digest").withColumn("weight", F.lit(1)))
+
+
+def _salts(sample: DataFrame) -> Salts:
+    tasks = task_count(sample.sparkSession)
+    counts = where_present(sample, "digest", "weight").rollup("digest").agg(F.sum("weight").alias("count"))
     frequent = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
     rows_per_task = frequent.pop(None, 0) / tasks
     return {

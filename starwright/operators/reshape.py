@@ -71,7 +71,10 @@ def pad_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
+    # Spark analyses each union anew, so halving costs less than adding one frame at a time.
+    parts = list(parts)
+    half = len(parts) // 2
+    return stack(parts[:half]).unionByName(stack(parts[half:])) if half else parts[0]
 
 
 def union_by_name(batches: Iterable[DataFrame]) -> DataFrame:

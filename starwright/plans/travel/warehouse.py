@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -79,18 +79,22 @@ def check(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     def stored(name: str, report: DataFrame) -> dict[str, DataFrame]:
         return {name: write_table(TableSpec(name, dict(report.dtypes)), report, f"{output}/_quality")}
 
+    def together(*steps: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        return {name: report for reports in run_together(spark, steps) for name, report in reports.items()}
+
     def rows_and_files() -> dict[str, DataFrame]:
         marked = {folder: _marked(tables[spec.name], spec) for folder, spec in TABLES.items()}
         counted = storage.file_counts(spark, output, marked, "all_null_rows")
-        files = storage.judged_files(counted, f"{output}/_quality")
-        return stored("tables", _contents(counted)) | stored("files", files)
+        return together(
+            lambda: stored("tables", _contents(counted)),
+            lambda: stored("files", storage.judged_files(counted, f"{output}/_quality")),
+        )
 
-    steps = [
+    return together(
         rows_and_files,
         lambda: stored("schemas", storage.stored_schema_report(spark, output, TABLES)),
         lambda: stored("joins", _coverage(tables)),
-    ]
-    return {name: report for reports in run_together(spark, steps) for name, report in reports.items()}
+    )
 
 
 def _marked(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -48,17 +49,13 @@ def file_counts(spark: SparkSession, root: str, scans: Mapping[str, DataFrame],
     ``marks`` name boolean columns of the scans, whose true rows are counted in the same pass. A scan shows no trace
     of a file without rows, so a listing adds each file with a count of zero, and each table gets a row without a path.
     """
-
-    def listed(name: str) -> DataFrame:
-        return spark.read.load(f"{root}/{name}", "binaryFile", recursiveFileLookup=True)
-
-    def by_file(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-        path = F.col("_metadata.file_path").alias("path")
-        return stack(rows.select(F.lit(name).alias("table_name"), path, *columns) for name, rows in tables.items())
-
-    files = by_file(dict(zip(scans, run_together(spark, [partial(listed, name) for name in scans]))))
+    path = F.col("_metadata.file_path").alias("path")
+    scanned = stack(rows.select(F.lit(name).alias("table_name"), path, *marks) for name, rows in scans.items())
+    listing = spark.read.load([f"{root}/{name}" for name in scans], "binaryFile", recursiveFileLookup=True)
+    folder = F.regexp_extract(filesystem.relative_path(spark, root), f"^({'|'.join(map(re.escape, scans))})/", 1)
+    files = in_few_tasks(listing.select(folder.alias("table_name"), path))
     tables = literal_table(spark, {"table_name": "string"}, [(name,) for name in scans])
-    entries = union_by_name([by_file(scans, *marks).withColumn("row_count", F.lit(True)), in_few_tasks(files), tables])
+    entries = union_by_name([scanned.withColumn("row_count", F.lit(True)), files, tables])
     counts = [F.count_if(name).alias(name) for name in ("row_count", *marks)]
     return materialize(entries.groupBy("table_name", "path").agg(*counts), "files")
 

@@ -20,6 +20,7 @@ from starwright import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _WIDE_ROW_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 _lock = threading.Lock()
@@ -71,7 +72,7 @@ def materialize(rows: DataFrame, purpose: str = "rows", wide_rows: bool = False)
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(folder)
+    rows.write.options(**_NO_SUCCESS_MARKER, **(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _materialized[stored] = folder
     return stored

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.streaming.stateless.enabled": "true",
     # The JVM compiles no method above this size, so a larger one is better left to Spark's per-operator code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job generates several hundred classes, and the default of 100 has the same ones compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
