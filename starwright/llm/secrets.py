@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.frames import let, with_fields
-from starwright.operators.reshape import project, where_present, with_computed
+from starwright.operators.reshape import project, where_present
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,12 @@ def train_markov(samples: DataFrame) -> MarkovModel:
     Spark counts the steps, so at most one row per label and pair of characters is collected. A label without
     samples gets the chain in which all characters are equally likely.
     """
-    tokens = F.explode(F.regexp_extract_all("text", F.lit(f"{_TOKEN_CHARACTER}{{2,}}"), 0))
-    labelled = project(where_present(samples, "is_secret"), is_secret="is_secret", token=tokens)
-    counts = np.zeros((2, len(_ALPHABET) ** 2))
-    steps = project(labelled, is_secret="is_secret", step=F.explode(_steps(F.col("token"))))
-    for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect():
-        counts[int(is_secret), step] = count
-    ordinary, secret = (_log_probabilities(label.reshape(len(_ALPHABET), -1)) for label in counts)
+    pair = F.explode(F.regexp_extract_all("text", F.lit(f"(?=({_TOKEN_CHARACTER}{{2}}))"), 1))
+    steps = project(where_present(samples, "is_secret"), is_secret="is_secret", pair=pair)
+    counts = np.zeros((2, len(_ALPHABET), len(_ALPHABET)))
+    for is_secret, (first, second), count in steps.groupBy("is_secret", "pair").count().collect():
+        counts[int(is_secret), _ALPHABET.index(first), _ALPHABET.index(second)] = count
+    ordinary, secret = map(_log_probabilities, counts)
     return MarkovModel(secret - ordinary)
 
 
@@ -102,9 +101,7 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 500) -> DataF
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     in_code = F.concat_ws(" ", *[code_words[F.pmod(F.hash("id", F.lit(word)), len(CODE_WORDS))] for word in range(3)])
     phrases = project(phrases, phrase=F.explode(F.array_compact(F.array("phrase", in_code))))
-    pairs = with_computed(phrases, digest=F.sha2("phrase", 256)).select(
-        _one_of(_identifiers(F.col("phrase"))).alias("ordinary"), _one_of(_keys(F.col("digest"))).alias("secret")
-    )
+    pairs = project(phrases, ordinary=_one_of(_identifiers(F.col("phrase"))), secret=_one_of(_keys(F.md5("phrase"))))
     return pairs.select(F.stack(F.lit(2), "ordinary", F.lit(False), "secret", F.lit(True)).alias("text", "is_secret"))
 
 
@@ -163,9 +160,9 @@ def _identifiers(phrase: Column) -> list[Column]:
 
 
 def _keys(hexadecimal: Column) -> list[Column]:
-    base64 = F.base64(F.unhex(hexadecimal))
+    base64 = F.base64(F.unhex(F.substring(hexadecimal, 1, 30)))
     base62 = F.translate(base64, "+/", "")
-    base36 = F.concat(*[F.conv(F.substring(hexadecimal, start, 16), 16, 36) for start in (1, 17, 33)])
+    base36 = F.concat(*[F.conv(F.substring(hexadecimal, start, 16), 16, 36) for start in (1, 17)])
     return [hexadecimal, F.upper(hexadecimal), base36, F.lower(base36), base62, base64, F.translate(base64, "+/", "-_")]
 
 
