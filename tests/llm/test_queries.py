@@ -61,7 +61,9 @@ def test_surrogate_texts_hold_no_real_value(spark, zone, texts):
         assert personal.sub("", text) == personal.sub("", texts[doc_id])
 
 
-def test_secret_spans(spark, zone, texts):
+def test_secret_spans(spark, data_root):
+    zone = f"{data_root}/sf0.01"
+    texts = dict(sql_rows("SELECT doc_id, text FROM documents", zone))
     rows = queries.secret_spans(spark, zone).collect()
     assert len(rows) == len(texts) and any(row.n_random for row in rows)
     for row in rows:
