@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.frames import document_key, keyed_rows
+from starwright.llm.frames import KEY_TYPE, document_key, keyed_rows
 from starwright.llm.segments import from_lists, owners, places, starts_of, to_lists, totals
 from starwright.llm.words import in_portions, ngram_hashes, scrambled, utf8, word_hashes
 from starwright.operators.joins import balanced_join
@@ -99,7 +99,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, shing
 
     sketch = partial(_sketch_documents, shingle_words, functions, known)
     hits = project(documents, key=document_key(), text=utf8()).mapInArrow(
-        sketch, "key struct<doc_id: bigint, digest: bigint>, minima array<bigint>, shingles array<bigint>"
+        sketch, f"key {KEY_TYPE}, minima array<bigint>, shingles array<bigint>"
     )
     hits = materialize(hits.withColumn("overlap", F.xxhash64("shingles")), "hits")
     verified = _verified(hits, index, items, threshold)

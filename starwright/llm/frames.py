@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starwright.scratch import unique_name
 
+KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
+
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a costly struct as a column. It is computed once per row, whatever filters follow."""
@@ -24,7 +26,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated: the id together with a hash of the text."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    # In the type that it has once stored, or a join with a stored key would cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

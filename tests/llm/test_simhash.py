@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from starwright.llm import simhash
-from tests.comparison import assert_rows, in_order
+from tests.comparison import assert_rows, executed_plan, in_order
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
 
@@ -79,3 +79,9 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(simhash.drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
+    assert "Exchange" not in plan.partition("Window")[0]
