@@ -48,8 +48,11 @@ def _tree_reader(spark: SparkSession, pattern: str = "*") -> DataFrameReader:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, modified)`` of the files at any depth under a folder, hidden and zero-length ones aside."""
-    files = _tree_reader(spark).format("binaryFile").load(folder)
+    """``(file_path, modified)`` of the files at any depth under a folder, hidden and zero-length ones aside.
+
+    A file that is gone by the time the result is read, such as an upload under its temporary name, is left out.
+    """
+    files = _tree_reader(spark).load(folder, "binaryFile", ignoreMissingFiles=True)
     listed = project(files, file_path=filesystem.relative_path(spark, folder), modified="modificationTime")
     # No file is opened, so a task can take far more of them than Spark would give it.
     return listed.coalesce(task_count(spark))
