@@ -70,10 +70,19 @@ def materialize(rows: DataFrame, purpose: str = "rows", wide_rows: bool = False)
 
     ``wide_rows`` is for rows of up to megabytes, of which a reader should hold only a few at once.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose), wide_rows)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str = "rows") -> DataFrame:
+    """:func:`materialize` what ``step`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _stored(step(), folder)
+
+
+def _stored(rows: DataFrame, folder: str, wide_rows: bool = False) -> DataFrame:
     rows.write.options(**_NO_SUCCESS_MARKER, **(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _materialized[stored] = folder
     return stored
 
