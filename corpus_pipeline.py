@@ -3,12 +3,14 @@
     spark-submit --py-files starwright.zip --conf spark.checkpoint.dir=SHARED corpus_pipeline.py RAW_ZONE OUTPUT
 
 Each stage takes the session, the documents that the stage before it kept, and the raw zone's folder. Its result is
-written as Parquet and read again, so a lost executor never repeats an earlier stage.
+written as Parquet and read again, so a lost executor never repeats an earlier stage. Its working tables and the result
+before it are then removed, so the shared folder holds two copies of the corpus at most.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from starwright.datasets import read_raw
 from starwright.llm import contamination, language, mixing, secrets, simhash
 from starwright.llm.queries import weighted_copies
-from starwright.scratch import materialize, release_scratch
+from starwright.scratch import discard, materialize_step, release_scratch
 from starwright.session import build_session
 
 
@@ -57,9 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the raw zone's ``documents``, and return the mix."""
-    docs = read_raw(spark, sf_dir, "documents")
+    docs = raw = read_raw(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        given, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
+        if given is not raw:
+            discard(given)
     return docs
 
 

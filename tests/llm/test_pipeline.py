@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from starwright.scratch import materialize
+from starwright import filesystem
+from starwright.scratch import materialize, scratch_folder, scratch_scope
 from starwright.sources.literals import literal_table
 from tests.comparison import in_order
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
@@ -47,5 +48,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert words == pytest.approx({"s0": 600, "s1": 1200, "s2": 1800}, abs=30)
 
 
-def test_an_empty_zone_gives_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_zone(spark, tmp_path, [], [])).isEmpty()
+def test_an_empty_zone_gives_an_empty_mix_and_leaves_no_other_table(spark, tmp_path):
+    with scratch_scope(spark):
+        scratch = scratch_folder(spark, "unused").rpartition("/")[0]
+        assert corpus_pipeline.run(spark, write_zone(spark, tmp_path, [], [])).isEmpty()
+        assert [name.rpartition("_")[0] for name in filesystem.subfolders(spark, scratch)] == ["source_mix"]
