@@ -40,7 +40,8 @@ MAX_ATTEMPTS = 64
 
 _ANY_PATTERN = "|".join(PATTERNS.values())
 _NUMBERS = ("card", "national_id", "phone")
-_COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|\d)"
+# The international calling codes of one and two digits. No code begins another, and all the others have three.
+_COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 _GIVEN_NAMES = [name for pool in names.GIVEN_NAMES.values() for name in pool.split()]
 _TITLE = rf"(?:(?:{'|'.join(names.SHORT_TITLES)})\.?|{'|'.join(names.FULL_TITLES)}) "
 _NAME_WORD = rf"(?!{_TITLE})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++)?{_END}"

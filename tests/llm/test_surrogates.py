@@ -26,6 +26,7 @@ SHAPES = {
 COREFERENT = [
     "Prof. Dr. Anna Keller met John Keller. Ms. Keller left, KELLER stayed, Anna too, Kellerman not",
     "Jo.Doe7@post.example.org JO.DOE7@POST.EXAMPLE.ORG 4111-1111-1111-1111 4111111111111111 017.555.0113",
+    "+33123456789 or +35310000000",
 ]
 
 
@@ -67,6 +68,13 @@ def test_spellings_of_an_entity_stay_together_across_documents(replaced):
     assert sum(sum(divmod(int(digit) << (place % 2), 10)) for place, digit in enumerate(card[::-1])) % 10 == 0
 
 
+def test_a_country_code_is_kept_whole_without_a_separator(replaced):
+    spaced = replaced["tel +33 1 23 45 67 89"].removeprefix("tel ")
+    joined, three_digit_code = replaced[COREFERENT[2]].split(" or ")
+    assert joined == spaced.replace(" ", "")
+    assert re.fullmatch(r"\+353\d{8}", three_digit_code) and three_digit_code not in COREFERENT[2]
+
+
 def test_the_key_decides(spark, replaced):
     assert rewritten(spark, list(replaced)[::-1]) == replaced
     assert all(new != replaced[old] for old, new in rewritten(spark, list(replaced), "another key").items())
