@@ -6,6 +6,7 @@ of random strings and one of ordinary identifiers, and is a secret if the first
 
 from __future__ import annotations
 
+import codecs
 import json
 import string
 from collections.abc import Callable
@@ -45,6 +46,8 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _CLASS_SMOOTHING = 0.1
 _LEAST_CODE_PHRASES = 5000
 _TOTALS_CHUNK = 256
+# Decoding drops one such mark at the start, so each piece is given one and keeps any of its own.
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 # Words that are common in source code, so that a corpus of prose still teaches what identifiers look like.
 CODE_WORDS = """
@@ -221,12 +224,18 @@ def _running_totals(values: Column) -> Column:
 
 
 def _without(text: Column, secrets: Column) -> Column:
-    """With starts and ends each sorted, the text outside all spans lies between the n-th end and the next start."""
+    """With starts and ends each sorted, the text outside all spans lies between the n-th end and the next start.
+
+    It is cut in UTF-32, where a position is found without reading the text up to it. A list of checksums has so many
+    spans that reading it once for each would take hours.
+    """
     ends = F.concat(F.array(F.lit(0)), F.sort_array(secrets["end"]))
-    starts = F.array_append(secrets["start"], F.length(text))
-    gaps = F.filter(F.zip_with(ends, starts, lambda end, start: F.array(end, start - end)), lambda gap: gap[1] >= 0)
 
-    def kept(characters: Column) -> Column:
-        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap[0] + 1, gap[1]), ""))
+    def kept(wide: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            piece = F.substr(wide, 4 * end + 1, 4 * (start - end))
+            return F.when(start >= end, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+
+        return F.zip_with(ends, F.array_append(secrets["start"], F.shiftright(F.length(wide), 2)), between)
 
-    return F.array_join(let(F.split(text, ""), kept), REDACTED)
+    return F.array_join(let(F.encode(text, "UTF-32"), kept), REDACTED)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
@@ -86,6 +87,12 @@ def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark, model):
     assert not re.search("Python|Pandas|Arrow|Exchange", executed_plan(redacted))
 
 
+def test_a_long_list_of_checksums_is_redacted_to_its_end(spark, model):
+    line, lines = "{}\ufeff 😀 packages/é.tar\n", 20_000
+    ((_, redacted),) = in_order(secrets.redact_secrets(documents(spark, [(1, line.format(HEX) * lines)]), model))
+    assert Counter(redacted.splitlines(keepends=True)) == {line.format(secrets.REDACTED): lines}
+
+
 def test_empty_tables(spark, frame):
     empty = documents(spark, [])
     untrained = secrets.train_markov(frame("text string, is_secret boolean"))
