@@ -97,7 +97,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, shing
     entries = sum(shingles + count * functions[window] for window, _, shingles, count in sizes)
     known = _bloom_filter(index.select("minimum").union(items.select(F.explode("shingles"))), entries)
 
-    sketch = partial(_sketch_documents, shingle_words, functions, known)
+    sketch = partial(_sketch_documents, shingle_words, threshold, functions, known)
     hits = project(documents, key=document_key(), text=utf8()).mapInArrow(
         sketch, f"key {KEY_TYPE}, minima array<bigint>, shingles array<bigint>"
     )
@@ -131,7 +131,8 @@ def _index(items: DataFrame, functions: Mapping[int, int]) -> DataFrame:
         minima = np.empty(sizes.sum(), np.uint64)
         for window in set(windows.tolist()):
             hashes, counts = from_lists(shingles.filter(windows == window))
-            by_function = _window_minima(hashes.view(np.uint64), counts, window, functions[window])
+            whole = np.ones_like(counts)
+            by_function = _window_minima(hashes.view(np.uint64), counts, whole, window, functions[window])
             minima[np.repeat(windows == window, sizes)] = np.stack(list(by_function), axis=1).ravel()
         return to_lists(minima.view(np.int64), sizes)
 
@@ -183,9 +184,18 @@ def _shingles(texts: Sequence[bytes], shingle_words: int) -> tuple[np.ndarray, n
     return scrambled(longest[ends_shingle]), totals(ends_shingle.astype(np.int64), sizes)
 
 
-def _window_minima(shingles: np.ndarray, sizes: np.ndarray, window: int, functions: int) -> Iterator[np.ndarray]:
-    """For each hash function of a partition, the minimum of every window of every text."""
-    windows = -(-sizes // window)
+def _window_counts(sizes: np.ndarray, window: int, threshold: float) -> np.ndarray:
+    """How many windows each text has in a partition: none if it is too short to contain any of its items.
+
+    Those all fill over half a window, so what a text costs is bounded by its own length, however long they are.
+    """
+    return np.where(sizes / (window // 2 + 1) >= threshold, -(-sizes // window), 0)
+
+
+def _window_minima(
+    shingles: np.ndarray, sizes: np.ndarray, windows: np.ndarray, window: int, functions: int
+) -> Iterator[np.ndarray]:
+    """For each hash function of a partition, the minimum of each of every text's ``windows``."""
     firsts = np.repeat(starts_of(sizes), windows) + places(windows) * window
     # A text's last window is filled up with its last shingle, which changes no minimum.
     members = shingles[np.minimum(firsts + np.arange(window)[:, None], np.repeat(np.cumsum(sizes) - 1, windows))]
@@ -194,7 +204,11 @@ def _window_minima(shingles: np.ndarray, sizes: np.ndarray, window: int, functio
 
 
 def _sketch_documents(
-    shingle_words: int, functions: Mapping[int, int], known: Broadcast, batches: Iterator[pa.RecordBatch]
+    shingle_words: int,
+    threshold: float,
+    functions: Mapping[int, int],
+    known: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """For each document with a minimum that the index may hold: those minima, and its shingles that an item may."""
     for keys, texts in (batch.columns for batch in batches if functions):
@@ -202,9 +216,10 @@ def _sketch_documents(
             shingles, sizes = _shingles(portion, shingle_words)
             found = []
             for window, count in functions.items():
-                minima = np.stack(list(_window_minima(shingles, sizes, window, count)))
+                windows = _window_counts(sizes, window, threshold)
+                minima = np.stack(list(_window_minima(shingles, sizes, windows, window, count)))
                 held = _may_hold(known.value, minima)
-                found.append((np.broadcast_to(owners(-(-sizes // window)), held.shape)[held], minima[held]))
+                found.append((np.broadcast_to(owners(windows), held.shape)[held], minima[held]))
             owner, minima = map(np.concatenate, zip(*found))
             if len(hit := np.unique(owner)):
                 held = _may_hold(known.value, shingles) & np.isin(owners(sizes), hit)

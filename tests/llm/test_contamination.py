@@ -44,6 +44,15 @@ def test_a_saturated_filter_changes_nothing(spark, frame, monkeypatch):
     assert_rows(found, [(seed, seed, 1.0) for seed in range(30, 40)])
 
 
+def test_a_very_long_item_among_many_short_documents(spark, frame):
+    # 32,770 shingles barely pass half a window, and the excerpt has exactly four fifths of them.
+    book = [f"w{place}" for place in range(32_774)]
+    rows = [(doc_id, f"note {doc_id}") for doc_id in range(20_000)]
+    rows += [(-1, " ".join(book[:26_220])), (-2, " ".join(book[:26_219]))]
+    found = contamination.find_contamination(documents(spark, rows), frame(BENCHMARK, [(1, " ".join(book))]))
+    assert_rows(found, [(-1, 1, 0.8)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, frame):
     items = [(1, None), (2, "..."), (3, "solo"), (4, "ka"), *[(5, prose(9008, 20))] * 2, (None, prose(9010, 20))]
     rows, benchmark = with_clashes(documents(spark, odd_documents())), with_clashes(frame(BENCHMARK, items))
