@@ -22,6 +22,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _RANGES_PER_TASK = 16
 _BOUND_BYTES = 512
+# These two bytes sort after all that UTF-8 text can hold.
+_BEFORE_PATH, _AFTER_PATH = b"\xfe", b"\xff"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -51,17 +53,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     rules = rules.withColumn("key", _host_key(F.col("host")))
 
-    # A suffix that differs between pages lets the ranges cut through a host that has a large share of them.
-    salt = F.hex(F.xxhash64("page_id", "path", F.spark_partition_id()))
-    urls = urls.withColumn("point", F.concat("key", salt.cast("binary")))
-    range_of = _range_finder(urls.select("point"))
-    # No UTF-8 text has the byte 0xFF, so this ends the interval of the keys that start with the rule's.
-    covered = F.sequence(range_of(F.col("key")), range_of(F.concat("key", F.lit(b"\xff"))))
-    both = rules.withColumn("range", F.explode(covered)).unionByName(
-        urls.withColumn("range", range_of(F.col("point"))).drop("point"), allowMissingColumns=True
-    )
     judged = (
-        both.repartition(task_count(pages.sparkSession), "range")
+        _in_ranges(urls, rules)
+        .repartition(task_count(pages.sparkSession), "range")
         .sortWithinPartitions("range", "key", F.asc_nulls_last("verdict"))
         .mapInArrow(_sweep, "page_id bigint, host string, path string, rule string, verdict string")
     )
@@ -77,6 +71,23 @@ def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")).cast("binary")
 
 
+def _in_ranges(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Both sides with their ``range``: each URL once, and each rule wherever a URL that it fits can lie.
+
+    A host's subdomains come first, then its own URLs by path. A rule covers the former and one interval of the
+    latter, so the many path rules of a large site are dealt out with its pages and not copied to all of them.
+    """
+    own_host = F.concat("key", F.lit(_BEFORE_PATH))
+    own_path = F.concat(own_host, F.substring(F.col("path").cast("binary"), 1, _BOUND_BYTES // 2))
+    # A suffix that differs between pages lets the ranges cut through one URL that has a large share of them.
+    point = F.concat(own_path, F.hex(F.xxhash64("page_id", "path", F.spark_partition_id())).cast("binary"))
+    range_of = _range_finder(project(urls, point=point))
+    intervals = [(F.col("key"), own_host), (own_path, F.concat(own_path, F.lit(_AFTER_PATH)))]
+    covered = F.array_union(*[F.sequence(range_of(low), range_of(high)) for low, high in intervals])
+    dealt = rules.withColumn("range", F.explode(covered))
+    return dealt.unionByName(urls.withColumn("range", range_of(point)), allowMissingColumns=True)
+
+
 def _range_finder(points: DataFrame) -> Callable[[Column], Column]:
     """A function from a key to its range. The bounds are a sample of ``points``, and only affect the balance."""
     wanted = _RANGES_PER_TASK * task_count(points.sparkSession)

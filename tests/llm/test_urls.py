@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starwright.llm.urls import judge_urls
+from starwright.llm.urls import _in_ranges, judge_urls
 from tests.comparison import assert_rows, in_order
 from tests.llm.corpus import with_clashes
 
@@ -59,3 +59,22 @@ def test_one_repeated_url_is_spread_over_tasks(spark, frame):
     judged = judge_urls(pages, frame(RULES, [("hot.example.com", "/", "block")]))
     per_task = in_order(judged.groupBy(F.spark_partition_id(), "verdict").count())
     assert all(verdict == "block" and count < 6000 for _, verdict, count in per_task)
+
+
+def test_the_path_rules_of_a_large_site_are_dealt_out_with_its_pages(frame, monkeypatch):
+    rule_copies = []
+
+    def counting_rules(urls, rules):
+        both = _in_ranges(urls, rules)
+        rule_copies.append(both.where("verdict IS NOT NULL").count())
+        return both
+
+    monkeypatch.setattr("starwright.llm.urls._in_ranges", counting_rules)
+    folders = [f"/user{number}/{'deep/' * (number % 3 * 40)}" for number in range(1000)]
+    blocked = set(folders[::2])
+    places = [*(("site.org", folder) for folder in folders), ("www.site.org", folders[0])]
+    pages = frame(PAGES, [(page_id, f"x://{host}{folder}index") for page_id, (host, folder) in enumerate(places)])
+    judged = judge_urls(pages, frame(RULES, [("site.org", folder, "block") for folder in blocked]))
+    expected = [f"site.org{folder}" if folder in blocked else None for _, folder in places]
+    assert_rows(judged.select("page_id", "rule"), list(enumerate(expected)))
+    assert rule_copies[0] <= 4 * len(blocked)
