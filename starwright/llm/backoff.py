@@ -208,17 +208,28 @@ def _shard_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.R
             yield int(shard[first]), batch.slice(first, size)
 
 
+def _added_up(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of several ``(grams, counts)``, ascending, and their total counts."""
+    grams, counts = map(np.concatenate, zip(*parts))
+    ascending = np.argsort(grams)
+    grams = grams[ascending]
+    firsts, sizes = runs(grams)
+    return grams[firsts], totals(counts[ascending], sizes)
+
+
 def _add_up_shards(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One table row per shard. Rows are added as they stream by, so only the distinct n-grams are held."""
+    """One table row per shard.
+
+    Rows are added up whenever they have doubled what is held. Memory thus follows the distinct n-grams, and the
+    sorting doesn't grow with the number of batches, of which a shard of a large corpus has hundreds.
+    """
     for shard, pieces in groupby(_shard_pieces(batches), itemgetter(0)):
-        grams = counts = np.empty(0, np.int64)
+        held = []
         for _, piece in pieces:
-            grams = np.append(grams, from_lists(piece["grams"])[0])
-            counts = np.append(counts, from_lists(piece["counts"])[0])
-            ascending = np.argsort(grams)
-            grams = grams[ascending]
-            firsts, sizes = runs(grams)
-            grams, counts = grams[firsts], totals(counts[ascending], sizes)
+            if held and sum(len(grams) for grams, _ in held) >= 2 * len(held[0][0]):
+                held = [_added_up(held)]
+            held.append((from_lists(piece["grams"])[0], from_lists(piece["counts"])[0]))
+        grams, counts = _added_up(held)
         kept = counts >= min_count
         size = [kept.sum()]
         yield pa.record_batch(
