@@ -18,6 +18,8 @@ from tests import odd_rows, samples
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, on which the optimising compiler spends more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone, so the tests use one far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
