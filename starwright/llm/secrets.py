@@ -109,7 +109,11 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 500) -> DataF
 
 
 def find_secrets(
-    documents: DataFrame, model: MarkovModel, min_length: int = 20, nats_per_character: float = 0.6
+    documents: DataFrame,
+    model: MarkovModel,
+    min_length: int = 20,
+    nats_per_character: float = 0.6,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``(start, kind, end)`` of every find in each whole ``text``, without a shuffle.
 
@@ -117,9 +121,13 @@ def find_secrets(
     ``RULES``, and may overlap. The model adds, as ``random``, each token of ``min_length`` or more characters whose
     log-likelihood ratio reaches ``nats_per_character``, whether or not a rule found it too. A null or empty text
     has no finds. Every input row gives one output row.
+
+    A find covers the secret alone, which is what redaction removes. With ``whole_matches`` it covers all that its
+    rule matched, so that of ``token = "..."`` starts at the name.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return with_fields(documents, F.struct(_secrets(text, model, min_length, nats_per_character).alias("secrets")))
+    finds = _secrets(text, model, min_length, nats_per_character, whole_matches)
+    return with_fields(documents, F.struct(finds.alias("secrets")))
 
 
 def redact_secrets(documents: DataFrame, model: MarkovModel) -> DataFrame:
@@ -169,7 +177,9 @@ def _keys(hexadecimal: Column) -> list[Column]:
     return [hexadecimal, F.upper(hexadecimal), base36, F.lower(base36), base62, base64, F.translate(base64, "+/", "-_")]
 
 
-def _secrets(text: Column, model: MarkovModel, min_length: int, nats_per_character: float) -> Column:
+def _secrets(
+    text: Column, model: MarkovModel, min_length: int, nats_per_character: float, whole_matches: bool
+) -> Column:
     def looks_random(token: Column) -> Column:
         return model.log_ratio(token) >= nats_per_character * F.length(token)
 
@@ -177,7 +187,8 @@ def _secrets(text: Column, model: MarkovModel, min_length: int, nats_per_charact
         return F.transform(spans, lambda span: F.array(F.shiftright(span, 32), rank, span.bitwiseAND(0xFFFFFFFF)))
 
     tokens = Rule(RANDOM, f"{_TOKEN_CHARACTER}{{{max(min_length, 2)},}}")
-    by_kind = F.array(*[_spans(text, rule) for rule in RULES], _spans(text, tokens, looks_random))
+    by_model = _spans(text, tokens, looks_random)
+    by_kind = F.array(*[_spans(text, rule, whole_matches=whole_matches) for rule in RULES], by_model)
     finds = F.sort_array(F.flatten(F.transform(by_kind, ranked))).cast("array<array<int>>")
     kinds = F.lit([*(rule.kind for rule in RULES), RANDOM])
     return F.transform(
@@ -185,8 +196,10 @@ def _secrets(text: Column, model: MarkovModel, min_length: int, nats_per_charact
     )
 
 
-def _spans(text: Column, rule: Rule, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The accepted secrets of one rule, each as ``start << 32 | end``.
+def _spans(
+    text: Column, rule: Rule, accept: Callable[[Column], Column] = F.isnotnull, whole_matches: bool = False
+) -> Column:
+    """The accepted secrets of one rule, or the whole matches that hold them, each as ``start << 32 | end``.
 
     Spark doesn't tell where matches lie, so the lengths of the matches and of the text between them are added up.
     Only a text with an accepted match pays for that.
@@ -195,11 +208,15 @@ def _spans(text: Column, rule: Rule, accept: Callable[[Column], Column] = F.isno
     def length_if_accepted(secret: Column) -> Column:
         return F.when((F.length(secret) >= rule.min_length) & accept(secret), F.length(secret))
 
+    def width_if_accepted(length: Column, match: Column) -> Column:
+        return F.when(length.isNotNull(), F.length(match))
+
     def located(lengths: Column) -> Column:
         before = F.slice(F.split(text, rule.pattern), 1, F.size(lengths))
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
         ends = _running_totals(F.zip_with(before, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(ends, lengths, lambda end, length: F.shiftleft((end - length).cast("bigint"), 32) + end)
+        widths = F.zip_with(lengths, matches, width_if_accepted) if whole_matches and rule.group else lengths
+        spans = F.zip_with(ends, widths, lambda end, width: F.shiftleft((end - width).cast("bigint"), 32) + end)
         return F.when(F.exists(lengths, F.isnotnull), F.array_compact(spans)).otherwise(F.array())
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), length_if_accepted), located)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starwright.llm import expected_sql, queries
 from tests.comparison import assert_matches_sql, assert_rows, in_order, sql_rows
 from tests.llm import test_contamination, test_secrets, test_simhash
+from tests.llm.corpus import documents
 
 
 @pytest.fixture(scope="module")
@@ -67,13 +68,31 @@ def test_secret_spans(spark, data_root):
     rows = queries.secret_spans(spark, zone).collect()
     assert len(rows) == len(texts) and any(row.n_random for row in rows)
     for row in rows:
-        by_rule = ["{kind}:{start}:{end}".format(**span) for span in test_secrets.rule_spans(texts[row.doc_id])]
+        matches = test_secrets.rule_spans(texts[row.doc_id], whole_matches=True)
+        by_rule = ["{kind}:{start}:{end}".format(**span) for span in matches]
         counts = [sum(span.startswith(kind) for span in by_rule) for kind in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(by_rule).encode()).hexdigest())
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == by_rule
         assert by_rule or not row.n_random
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ("😀 Password = 'abcdefgh'", (1, 0, 0), "assign:2:22"),
+        ("password=1234567 token:12345678", (1, 0, 0), "assign:17:31"),
+        (f"token={test_secrets.HEX}", (1, 0, 1), "assign:0:38,hex:6:38"),
+        ('{"api_key": "AKIAABCDEFGH1234"}', (1, 1, 0), "assign:2:29,access:13:29"),
+        (None, (0, 0, 0), ""),
+    ]
+    texts = documents(spark, [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)])
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, (_, counts, spans) in zip(rows, cases, strict=True):
+        assert ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)) == spans
+        assert row[1:5] == (*counts, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_benchmark_contamination(spark, zone, texts):
     leaks = test_contamination.brute_force(texts.items(), sql_rows("SELECT item_id, text FROM benchmark", zone), 0.8)
     flags = queries.benchmark_contamination(spark, zone).select("doc_id", "contaminated")

@@ -17,11 +17,11 @@ KEY = "q7Zp0XvB3nLk9TdW2yHc8RfM5sJg"
 HEX = "0f3a9c71d2b84e65a1c07d93f8b2e614"
 
 
-def rule_spans(text):
+def rule_spans(text, whole_matches=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        {"start": match.start(group), "kind": kind, "end": match.end(group)}
+        {"start": match.start(0 if whole_matches else group), "kind": kind, "end": match.end(group)}
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,15 @@ def test_rules_against_brute_force(spark, model):
     assert by_rule == [rule_spans(text) for text in texts]
 
 
+def test_whole_matches_against_brute_force(spark, model):
+    parts = ["token=", 'API_key" : "', "Passwd", "=", " ", "😀é", "\n", "AKIA", "AB12CD", HEX[:16], "x.y"]
+    draws = random.Random(2)
+    texts = ["".join(draws.choices(parts, k=25)) for _ in range(300)] + [f"😀 token=x secret={HEX} " * 600]
+    scanned = secrets.find_secrets(documents(spark, list(enumerate(texts))), model, whole_matches=True)
+    by_rule = [[find for find in row[-1] if find["kind"] != "random"] for row in sorted(in_order(scanned))]
+    assert by_rule == [rule_spans(text, whole_matches=True) for text in texts]
+
+
 def test_held_out_keys_are_found_and_identifiers_are_not(spark, model):
     draws = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
