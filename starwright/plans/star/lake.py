@@ -19,7 +19,7 @@ BY_MONTH = ("year", "month")
 SONGPLAYS = replace(
     tables.SONGPLAYS, columns={**tables.SONGPLAYS.columns, "month": "int", "year": "int"}, partition_by=BY_MONTH
 )
-TIME = replace(tables.TEXT_WEEKDAY_TIME, partition_by=BY_MONTH)
+TIME = replace(tables.TEXT_WEEKDAY_TIME, partition_by=BY_MONTH, gather_by_day="start_time")
 
 
 def songs_spec(by_artist: bool = False) -> TableSpec:

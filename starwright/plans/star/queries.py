@@ -46,6 +46,7 @@ TIME_IN_ALL_STYLES = replace(
     tables.TIME,
     columns={**tables.TIME.columns, "weekday_sunday": "int", "weekday_name": "string"},
     partition_by=lake.BY_MONTH,
+    gather_by_day="start_time",
 )
 NUMBERED_PLAYS = TableSpec(
     "numbered_plays",

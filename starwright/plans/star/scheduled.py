@@ -37,6 +37,7 @@ SONGPLAYS = replace(
     HASHED_SONGPLAYS,
     columns={**HASHED_SONGPLAYS.columns, "load_id": "int", "year": "int", "month": "int"},
     partition_by=("load_id", "year", "month"),
+    gather_by_day="start_time",
 )
 TIME = replace(TEXT_WEEKDAY_TIME, partition_by=("year", "month"), gather=False)
 LEDGER = TableSpec("loaded_files", {"file_path": "string", "load_id": "int"}, key=("file_path",))

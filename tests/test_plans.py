@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.functions.times import DAY, utc_time
 from starwright.operators.dedup import first_per_key, top_per_group
 from starwright.operators.joins import (
     balanced_join,
@@ -19,6 +20,7 @@ from starwright.operators.joins import (
 )
 from starwright.operators.loads import upsert_rows
 from starwright.operators.numbering import number_rows
+from starwright.plans.star import lake, scheduled
 from starwright.queries import QUERIES
 from starwright.scratch import materialize
 from starwright.sinks import CatalogTable, FolderTable, Namespace
@@ -84,6 +86,29 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, skewed):
     assert largest_file(table.read()) < ROWS / 10
 
 
+@pytest.fixture
+def one_month(spark, configure):
+    """Plays all over January 1970: enough for several tasks, but too few bytes for Spark to split them as skewed."""
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    return spark.range(0, 30 * DAY, 30 * DAY // ROWS, 4).toDF("ts").withColumn("page", F.lit("NextSong"))
+
+
+def test_the_times_of_one_month_are_written_by_many_tasks(spark, one_month, tmp_path):
+    one_month.write.parquet(str(tmp_path / "activity_log.parquet"))
+    stored = QUERIES["star_time"](spark, str(tmp_path), str(tmp_path / "star"))
+    assert stored.count() == ROWS and largest_file(stored) < ROWS / 5
+    assert all(re.search("/time/year=1970/month=1/[^/]+$", file) for file in stored.inputFiles())
+    assert len(stored.inputFiles()) <= 30
+
+
+@pytest.mark.parametrize("spec", [lake.TIME, scheduled.SONGPLAYS], ids=["time", "loads"])
+def test_no_monthly_table_leaves_a_month_to_one_task(spark, one_month, spec):
+    values = {name: F.lit(1).cast(kind) for name, kind in spec.columns.items() if name != "start_time"}
+    table = FolderTable.under(spark, spec)
+    table.replace(one_month.withColumns({**values, "start_time": utc_time(F.col("ts"))}))
+    assert table.read().count() == ROWS and largest_file(table.read()) < ROWS / 5
+
+
 def test_a_table_that_need_not_be_gathered_keeps_its_tasks(spark):
     spec = TableSpec("t", {"id": "bigint", "key": "int"}, partition_by=("key",))
     rows = spark.range(100, numPartitions=4).withColumn("key", F.lit(1))
